@@ -27,19 +27,16 @@ def infer_column_types(files: DataFrame, file_types: Sequence[FileType] = CSV_FI
     # A repeated name counts at its first place only.
     names = "transform(header, (name, i) -> if(array_position(header, name) = i + 1, name, NULL)) AS names"
     headed = _headed(files, file_types).selectExpr("*", names)
-    values = (
-        csv_files.records(headed, "file_type", "names")
-        .selectExpr("file_type", "names", "posexplode_outer(fields) AS (place, value)")
-        .where("value IS NOT NULL")
-        .selectExpr("file_type", "get(names, place) AS column_name", "value")
-    )
-    mentions = headed.selectExpr("file_type", "explode_outer(names) AS column_name", "string(NULL) AS value")
+    cells = "transform(fields, (value, i) -> if(value IS NULL, NULL, (get(names, i) AS name, value AS value)))"
+    values = csv_files.records(headed, "file_type", "names").selectExpr("file_type", f"{cells} AS cells")
+    values = values.selectExpr("file_type", "inline_outer(cells)")
+    mentions = headed.selectExpr("file_type", "explode_outer(names) AS name", "string(NULL) AS value")
     narrowest = " ".join(
-        f"WHEN count({convert('value', name)}) = count(value) THEN '{name}'" for name in CONVERTIBLE_TYPES
+        f"WHEN count({convert('value', kind)}) = count(value) THEN '{kind}'" for kind in CONVERTIBLE_TYPES
     )
     return aggregate(
-        values.unionByName(mentions).where("column_name IS NOT NULL"),
-        ["file_type", "column_name"],
+        values.unionByName(mentions).where("name IS NOT NULL"),
+        ["file_type", "name AS column_name"],
         f"CASE WHEN count(value) = 0 THEN 'string' {narrowest} ELSE 'string' END AS inferred_type",
         "count_if(value IS NULL) AS files",
         "count(value) AS filled_values",

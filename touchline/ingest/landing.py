@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from touchline.operators.relational import aggregate
+from touchline.operators.relational import aggregate, union_all
 from touchline.sources.raw_zone import RawZone
 from touchline.sources.schemas import CORE_FILE_TYPES, FileType
 
@@ -96,3 +96,17 @@ def land_files(
         .join(receipts, "path", "left")
         .selectExpr("path", "match_id", f"{action} AS action", "old_size_bytes", "size_bytes", "sha256")
     )
+
+
+def land_from_folder(
+    provider: RawZone, raw_zone: RawZone, file_types: Sequence[FileType] = CORE_FILE_TYPES, force: bool = False
+) -> DataFrame:
+    """`land_files` for a provider that publishes a folder, with its index as a JSON array in `matches.json`.
+
+    Index and listings are read afresh on every call, and only the pending files are opened.
+    """
+    index = provider.spark.read.json(f"{provider.uri}/matches.json", "id bigint", multiLine=True, mode="FAILFAST")
+    landed = raw_zone.listing(file_types)
+    wanted = provider.listing(file_types).join(pending_files(index, landed, file_types, force), "path", "left_semi")
+    offered = union_all(provider.read(kind, wanted) for kind in file_types)
+    return land_files(index, landed, offered, raw_zone, file_types, force)

@@ -22,6 +22,7 @@ from touchline.quality.rules import (
     rows_per_match,
     unique_within_match,
 )
+from touchline.sources.match_documents import accepted_documents
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,11 @@ class Model:
     rules: Sequence[Rule] = ()
     guarded_by: Sequence[str] = ()
 
+    @property
+    def parents(self) -> list[str]:
+        """The tables that the rules look matches up in."""
+        return [rule.parent for rule in self.rules if rule.parent]
+
 
 def _as_delivered(rows: DataFrame) -> DataFrame:
     return rows
@@ -62,7 +68,7 @@ CORE_MODELS = (
         "stg_matches",
         grain="match",
         inputs=["documents"],
-        build=staging.matches,
+        build=lambda documents: staging.matches(accepted_documents(documents)),
         rules=[*primary_key("match_id"), *not_null("match_date", "home_team_name", "away_team_name")],
     ),
     Model(
@@ -70,7 +76,7 @@ CORE_MODELS = (
         "stg_match_players",
         grain="match and listed player",
         inputs=["documents"],
-        build=staging.match_players,
+        build=lambda documents: staging.match_players(accepted_documents(documents)),
         rules=not_null("match_id", "player_id"),
     ),
     Model(
@@ -224,7 +230,7 @@ def with_upstream(names: Iterable[str], models: Sequence[Model] = ALL_MODELS) ->
         raise ValueError(f"There is no model named {', '.join(sorted(unknown))}")
     for model in reversed(models):
         if model.name in wanted:
-            wanted.update(model.inputs, (rule.parent for rule in model.rules))
+            wanted.update(model.inputs, model.parents)
     return [model for model in models if model.name in wanted]
 
 

@@ -53,20 +53,20 @@ def nearest_neighbours(points: DataFrame, k: int, points_per_cell: int = POINTS_
 
 def _search(points: DataFrame, wanted: int, points_per_cell: int) -> DataFrame:
     """(asker, neighbour, distance) rows that include the `wanted` nearest of each point at position 1."""
-    # The broadcast tree has at most MAX_SAMPLE / wanted leaves.
-    tree = points.sparkSession.sparkContext.broadcast(_sample_tree(points, wanted, points_per_cell))
+    # Every task gets the tree, whose size MAX_SAMPLE bounds.
+    tree = _sample_tree(points, wanted, points_per_cell)
 
     def place(batches):
         for batch in batches:
             cells = np.zeros(len(batch), np.int64)
-            for cell, rows in _cells_within(tree.value, _matrix(batch), np.zeros(len(batch))):
+            for cell, rows in _cells_within(tree, _matrix(batch), np.zeros(len(batch))):
                 cells[rows] = cell
             yield batch.append_column("cell", pa.array(cells))
 
     def plan_visits(residents):
         askers = residents.filter(residents["position"].to_numpy() == 1).select(["id", "vector"])
         reach = _closest(_matrix(askers), _matrix(residents), wanted)[1].max(axis=1)
-        cells, rows = zip(*_cells_within(tree.value, _matrix(askers), reach**2))
+        cells, rows = zip(*_cells_within(tree, _matrix(askers), reach**2))
         return askers.take(np.concatenate(rows)).append_column("cell", pa.array(np.repeat(cells, list(map(len, rows)))))
 
     def answer(visitors, residents):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from touchline.functions.text import literal
+
 
 def aggregate(rows: DataFrame, keys: Iterable[str], *measures: str) -> DataFrame:
     """`groupBy(keys).agg(measures)`, with both given as SQL expressions."""
@@ -28,6 +30,15 @@ def side_by_side(**counts: DataFrame) -> DataFrame:
     return stacked.selectExpr(*(f"coalesce(sum(if(name = '{name}', n, NULL)), 0) AS {name}" for name in counts))
 
 
+def row_counts(spark: SparkSession, tables: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
+    """(layer, model, row_count) for tables given by layer and name, in that order."""
+    counts = [
+        rows.selectExpr(f"{literal(layer)} AS layer", f"{literal(name)} AS model", "count(*) AS row_count")
+        for (layer, name), rows in sorted(tables.items())
+    ]
+    return union_all(counts) if counts else literal_table(spark, [], "layer string, model string, row_count bigint")
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *measures: str) -> DataFrame:
     """One row per key: the `order` columns of its greatest row, null lowest, beside any other `measures`.
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from touchline.ingest.loading import load_documents
+from touchline.ingest.loading import load_documents, of_type, read_records
 from touchline.models.catalog import CORE_MODELS, Model
 from touchline.operators.relational import literal_table, union_all
 from touchline.quality.rules import check_results, never
@@ -19,6 +20,11 @@ from touchline.sources.schemas import DOCUMENT_FILES, EVENT_FILES, PHASE_FILES,
 from touchline.sources.warehouse import Warehouse
 from touchline.threads import submit, together
 
+# Raw rows for a build, or a function that prepares them while the other sources are already being read.
+Source = DataFrame | Callable[[], DataFrame]
+
+_FILE_TYPES = {"documents": DOCUMENT_FILES, "events": EVENT_FILES, "phases": PHASE_FILES}
+
 _CHECK_SCHEMA = "model string, rule string, column_name string, failures bigint, passed boolean"
 _LOG_SCHEMA = (
     "layer string, model string, status string, row_count bigint, checks bigint, failed_checks bigint,"
@@ -92,82 +98,99 @@ def build_from_files(
 
     If a type that the models need has no files, `NoFilesError` is raised before any model is replaced.
     """
-    readers = {
-        "documents": lambda: load_documents(files_of(DOCUMENT_FILES), warehouse),
-        "events": lambda: csv_files.read_csv_files(files_of(EVENT_FILES), EVENT_FILES),
-        "phases": lambda: csv_files.read_csv_files(files_of(PHASE_FILES), PHASE_FILES),
-    }
-    needed = [name for name in readers if name == "documents" or any(name in model.inputs for model in models)]
-    sources = dict(zip(needed, together(warehouse.spark, *(readers[name] for name in needed))))
-    documents = sources["documents"]
-    sources["documents"] = accepted_documents(documents)
-    return build(sources, warehouse, models, gated, rejected=rejected_files(documents))
+    needed = {name: kind for name, kind in _FILE_TYPES.items() if any(name in model.inputs for model in models)}
+
+    def source(kind: FileType) -> Source:
+        files = of_type(files_of(kind), kind)
+        if kind is DOCUMENT_FILES:
+            return lambda: load_documents(files, warehouse, required=False)
+        return lambda: read_records(files, kind, required=False)
+
+    found = together(warehouse.spark, *(partial(source, kind) for kind in needed.values()))
+    return build(dict(zip(needed, found)), warehouse, models, gated)
 
 
 def build(
-    sources: Mapping[str, DataFrame],
-    warehouse: Warehouse,
-    models: Sequence[Model] = CORE_MODELS,
-    gated: bool = False,
-    rejected: DataFrame | None = None,
+    sources: Mapping[str, Source], warehouse: Warehouse, models: Sequence[Model] = CORE_MODELS, gated: bool = False
 ) -> BuildReport:
-    """Replace and check each model, starting it as soon as what it reads is stored.
+    """Replace and check the models.
 
     By default a failed check is recorded and stops nothing. In a `gated` build, a model is skipped and
     keeps its earlier table unless everything it depends on has passed.
 
     The report is also stored, in the `audit` layer: `build_log`, `check_results`, and `file_problems`,
-    which holds what the CSV reader noted together with the `rejected` documents.
+    which holds the rejected documents and what the CSV reader noted.
     """
     spark = warehouse.spark
-    stored: dict[str, Future] = {}
-    outcomes: dict[str, Future] = {}
+    tables, gate_outcomes = store_models(sources, warehouse, models, gated)
+    report = BuildReport(
+        *together(
+            spark,
+            lambda: gate_outcomes if gated else _check(tables, models),
+            lambda: _record_file_problems(tables, models, warehouse),
+        )
+    )
+    together(
+        spark,
+        lambda: warehouse.table("audit", "build_log").replace(report.log(spark).coalesce(1)),
+        lambda: warehouse.table("audit", "check_results").replace(report.checks(spark).coalesce(1)),
+    )
+    return report
+
 
-    def table(name: str) -> DataFrame | None:
-        return stored[name].result() if name in stored else sources[name]
+def store_models(
+    sources: Mapping[str, Source], warehouse: Warehouse, models: Sequence[Model] = CORE_MODELS, gated: bool = False
+) -> tuple[dict[str, DataFrame | None], list[Outcome]]:
+    """Store each model as soon as what it reads is stored and, if `gated`, has passed its checks.
+
+    Returns the sources and stored tables by name, None for a skipped one, and the outcomes of the gates.
+    """
+    tables: dict[str, Future] = {}
+    gates: dict[str, Future] = {}
 
     def store(model: Model) -> DataFrame | None:
-        guards = [outcomes[name] for name in (*model.inputs, *model.guarded_by) if name in outcomes]
-        if gated and any(guard.result().status != "passed" for guard in guards):
+        guards = [gates[name] for name in (*model.inputs, *model.guarded_by) if name in gates]
+        if any(guard.result().status != "passed" for guard in guards):
             return None
-        return warehouse.store(model.layer, model.name, model.build(*map(table, model.inputs)))
+        rows = model.build(*(tables[name].result() for name in model.inputs))
+        return warehouse.store(model.layer, model.name, rows)
 
-    def check(model: Model) -> Outcome:
-        return Outcome(model) if table(model.name) is None else _check(table, [model])[0]
+    def gate(model: Model) -> Outcome:
+        if tables[model.name].result() is None:
+            return Outcome(model)
+        return _check({name: tables[name].result() for name in (model.name, *model.parents)}, [model])[0]
 
-    def record_file_problems() -> dict[str, int]:
-        staged = [table(model.name) for model in models if model.layer == "staging"]
-        found = [csv_files.problems(rows) for rows in staged if "_problems" in rows.columns]
-        found.append(literal_table(spark, [], _PROBLEM_SCHEMA) if rejected is None else rejected)
-        return dict(warehouse.store("audit", "file_problems", union_all(found)).groupBy("problem").count().collect())
-
-    with ThreadPoolExecutor(2 * len(models) + 1) as pool:
+    with ThreadPoolExecutor(len(sources) + 2 * len(models)) as pool:
+        for name, source in sources.items():
+            tables[name] = submit(pool, warehouse.spark, lambda rows: rows() if callable(rows) else rows, source)
         for model in models:
-            stored[model.name] = submit(pool, spark, store, model)
-            outcomes[model.name] = submit(pool, spark, check, model)
-        file_problems = submit(pool, spark, record_file_problems)
-    report = BuildReport([outcome.result() for outcome in outcomes.values()], file_problems.result())
-    together(
-        spark,
-        lambda: warehouse.table("audit", "build_log").replace(report.log(spark).coalesce(1)),
-        lambda: warehouse.table("audit", "check_results").replace(report.checks(spark).coalesce(1)),
-    )
-    return report
+            tables[model.name] = submit(pool, warehouse.spark, store, model)
+            if gated:
+                gates[model.name] = submit(pool, warehouse.spark, gate, model)
+    return {name: table.result() for name, table in tables.items()}, [done.result() for done in gates.values()]
 
 
 def check_warehouse(warehouse: Warehouse, models: Sequence[Model] = CORE_MODELS) -> BuildReport:
     """Run every check on the stored tables, without rebuilding or writing anything."""
-    tables = {model.name: warehouse.read(model.layer, model.name) for model in models}
-    return BuildReport(_check(tables.__getitem__, models))
+    return BuildReport(_check({model.name: warehouse.read(model.layer, model.name) for model in models}, models))
 
 
-def _check(table: Callable[[str], DataFrame], models: Sequence[Model]) -> list[Outcome]:
+def _check(tables: Mapping[str, DataFrame], models: Sequence[Model]) -> list[Outcome]:
     rules = {model.name: [_ROW_COUNT, *model.rules] for model in models}
-    needed = {*rules, *(rule.parent for model in models for rule in model.rules if rule.parent)}
-    results = check_results({name: table(name) for name in needed}, rules).collect()
-    found = {(row["model"], row["rule"], row["column_name"]): row for row in results}
+    results = {(row["model"], row["rule"], row["column_name"]): row for row in check_results(tables, rules).collect()}
     outcomes = []
     for model in models:
-        size, *checks = (found[model.name, rule.name, rule.column] for rule in rules[model.name])
+        size, *checks = (results[model.name, rule.name, rule.column] for rule in rules[model.name])
         outcomes.append(Outcome(model, size["failures"], checks))
     return outcomes
+
+
+def _record_file_problems(
+    tables: Mapping[str, DataFrame], models: Sequence[Model], warehouse: Warehouse
+) -> dict[str, int]:
+    staged = [tables[model.name] for model in models if model.layer == "staging"]
+    found = [csv_files.problems(rows) for rows in staged if "_problems" in rows.columns]
+    if "documents" in tables:
+        found.append(rejected_files(tables["documents"]))
+    problems = union_all(found) if found else literal_table(warehouse.spark, [], _PROBLEM_SCHEMA)
+    return dict(warehouse.store("audit", "file_problems", problems).groupBy("problem").count().collect())

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.exact import sum_or_zero
+from touchline.ingest.loading import read_records
 from touchline.models import intermediate, marts
 from touchline.operators.relational import aggregate
-from touchline.sources import csv_files
 from touchline.sources.schemas import EVENT_FILES
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Table
@@ -30,13 +30,11 @@ def merge_republished_events(events: Table, stamps: Table, changed: DataFrame, o
     due = materialize(changed.selectExpr("match_id", "last_modified"))
 
     # Rows are chosen by their own match id, whichever file they are in, so every offered file is parsed.
-    parsed = materialize(csv_files.read_columns(offered.where(EVENT_FILES.matches("path")), EVENT_FILES.columns))
-    refreshed = materialize(due.join(parsed.select("match_id").distinct(), "match_id", "left_semi"))
-    if not refreshed.isEmpty():
-        delivery = parsed.join(refreshed, "match_id", "left_semi")
-        events.merge(delivery.to(events.read().schema) if events.exists() else delivery, ["match_id"])
-        stamps.merge(refreshed, ["match_id"])
-    return refreshed.select("match_id")
+    parsed = read_records(offered, EVENT_FILES, required=False).selectExpr("*", "_loaded_at AS landed_at")
+    delivery = parsed.join(due, "match_id", "left_semi")
+    merged = events.merge(delivery.to(events.read().schema) if events.exists() else delivery, ["match_id"])
+    refreshed = due.join(merged.select("match_id").distinct(), "match_id", "left_semi")
+    return stamps.merge(refreshed, ["match_id"]).select("match_id")
 
 
 def describe_merge(before: DataFrame, after: DataFrame, refreshed: DataFrame) -> DataFrame:

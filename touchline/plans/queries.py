@@ -6,14 +6,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.ingest.landing import land_files
 from touchline.ingest.queries import ingest_changed_items
-from touchline.models.catalog import with_upstream
+from touchline.models.catalog import ALL_MODELS, with_upstream
 from touchline.models.marts import TEAM_MATCH
 from touchline.models.queries import stg_matches, team_match_summary
 from touchline.operators.diff import diff_tables
 from touchline.plans import build, cross_provider, incremental, update
 from touchline.sources.feeds import Feeds
 from touchline.sources.raw_zone import RawZone
+from touchline.sources.schemas import ALL_FILE_TYPES
 from touchline.sources.warehouse import Warehouse
 
 CUT_OFF = datetime(2026, 1, 1)
@@ -21,7 +23,7 @@ CUT_OFF = datetime(2026, 1, 1)
 
 def _build_log(spark: SparkSession, feed_dir: str, gated: bool) -> DataFrame:
     files, warehouse = Feeds(spark, feed_dir).offered_files(), Warehouse.scratch(spark)
-    build.build_from_files(lambda kind: files.where(kind.matches("path")), warehouse, gated=gated)
+    build.build_from_files(lambda _: files, warehouse, gated=gated)
     return warehouse.read("audit", "build_log")
 
 
@@ -38,8 +40,17 @@ def build_gated_by_checks(spark: SparkSession, feed_dir: str) -> DataFrame:
 def check_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Store the models of the loaded feeds, and return the result of each check on the stored tables."""
     warehouse = Warehouse.scratch(spark)
-    build.build(Feeds(spark, feed_dir).sources(), warehouse)
-    return warehouse.read("audit", "check_results")
+    build.store_models(Feeds(spark, feed_dir).sources(), warehouse)
+    return build.check_warehouse(warehouse).checks(spark)
+
+
+def bootstrap_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Start from nothing: land every indexed file on offer, build all models from that folder, and log each."""
+    feeds, raw_zone, warehouse = Feeds(spark, feed_dir), RawZone.scratch(spark), Warehouse.scratch(spark)
+    landed = raw_zone.listing(ALL_FILE_TYPES)
+    land_files(feeds.read("match_index"), landed, feeds.offered_files(), raw_zone, ALL_FILE_TYPES)
+    build.build_from_folder(raw_zone, warehouse, ALL_MODELS)
+    return warehouse.read("audit", "build_log")
 
 
 def update_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -83,7 +94,7 @@ def upsert_republished_events(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Store the loaded events, merge in new and re-published matches, and say what became of each match."""
     feeds, warehouse = Feeds(spark, feed_dir), Warehouse.scratch(spark)
     events, stamps = warehouse.table("staging", "stg_dynamic_events"), warehouse.table("audit", "match_stamps")
-    events.replace(feeds.events().drop("landed_at"))
+    events.replace(feeds.events())
     before = events.read()
     changed = ingest_changed_items(spark, feed_dir)
     refreshed = incremental.merge_republished_events(events, stamps, changed, feeds.offered_files())

@@ -11,19 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from touchline.ingest.landing import land_files
-from touchline.ingest.loading import load_documents
+from touchline.ingest.loading import load_documents, read_records
 from touchline.models import staging
 from touchline.models.catalog import CORE_MODELS, PHASE_MODELS, Model
 from touchline.plans.build import BuildReport, build
 from touchline.quality import reconcile
-from touchline.sources.csv_files import read_csv_files
 from touchline.sources.feeds import Feeds
-from touchline.sources.match_documents import accepted_documents, rejected_files
 from touchline.sources.raw_zone import RawZone
 from touchline.sources.schemas import CORE_FILE_TYPES, DOCUMENT_FILES, EVENT_FILES, PHASE_FILES, FileType
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse
-from touchline.threads import together
 
 
 class ReconciliationError(RuntimeError):
@@ -38,23 +35,20 @@ def update_warehouse(
     A new document replaces an earlier one with its id. Events are only added.
     """
     arrivals = _land(feeds, raw_zone, CORE_FILE_TYPES)
-    parsed, new_events = together(
-        feeds.spark,
-        lambda: load_documents(raw_zone.read(DOCUMENT_FILES, arrivals), warehouse, required=False),
-        lambda: read_csv_files(raw_zone.read(EVENT_FILES, arrivals), EVENT_FILES, required=False),
-    )
-    new_documents = accepted_documents(parsed)
-    sources = {
-        "documents": _combined(feeds.documents().join(new_documents, "id", "left_anti"), new_documents),
-        "events": _combined(feeds.events(), new_events),
-    }
-    return build(sources, warehouse, models, rejected=rejected_files(parsed))
+
+    def documents() -> DataFrame:
+        new = load_documents(raw_zone.read(DOCUMENT_FILES, arrivals), warehouse, required=False)
+        return _combined(feeds.documents().join(new, "id", "left_anti"), new)
+
+    def events() -> DataFrame:
+        return _combined(feeds.events(), _new_records(raw_zone, arrivals, EVENT_FILES))
+
+    return build({"documents": documents, "events": events}, warehouse, models)
 
 
 def add_phases(feeds: Feeds, raw_zone: RawZone, warehouse: Warehouse) -> BuildReport:
     """Top up the phase files alone, build and check their three models, and reconcile the layers."""
-    arrivals = _land(feeds, raw_zone, [PHASE_FILES])
-    new_phases = read_csv_files(raw_zone.read(PHASE_FILES, arrivals), PHASE_FILES, required=False)
+    new_phases = _new_records(raw_zone, _land(feeds, raw_zone, [PHASE_FILES]), PHASE_FILES)
     sources = {"phases": _combined(feeds.phases(), new_phases), "stg_matches": staging.matches(feeds.documents())}
     report = build(sources, warehouse, PHASE_MODELS)
 
@@ -70,5 +64,9 @@ def _land(feeds: Feeds, raw_zone: RawZone, file_types: Sequence[FileType]) -> Da
     return materialize(report.where("action = 'landed'"))
 
 
+def _new_records(raw_zone: RawZone, arrivals: DataFrame, file_type: FileType) -> DataFrame:
+    return read_records(raw_zone.read(file_type, arrivals), file_type, required=False)
+
+
 def _combined(earlier: DataFrame, new: DataFrame) -> DataFrame:
     return new.unionByName(earlier.drop("landed_at"), allowMissingColumns=True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.models import catalog, marts, staging, vocabulary
 from touchline.models.queries import mart_inputs
-from touchline.operators.relational import union_all
+from touchline.operators.relational import row_counts, union_all
 from touchline.quality import invariants, profiling, quarantine, reconcile, rules, versions
 from touchline.sources.feeds import Feeds
 from touchline.sources.warehouse import Warehouse
@@ -102,6 +102,18 @@ def reconcile_team_player_totals(spark: SparkSession, feed_dir: str) -> DataFram
     return reconcile.team_player_totals(marts.team_match_summary(*inputs), players)
 
 
+def check_event_rosters(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Players who have events in a match but are not listed, did not play, or are listed for another team."""
+    feeds = Feeds(spark, feed_dir)
+    return reconcile.events_off_roster(feeds.read("dynamic_events"), staging.match_players(feeds.documents()))
+
+
+def layer_row_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How many rows each model of each layer has."""
+    tables = _models(spark, feed_dir, [model.name for model in catalog.ALL_MODELS])
+    return row_counts(spark, {(model.layer, model.name): tables[model.name] for model in catalog.ALL_MODELS})
+
+
 def profile_candidate_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
     """For each source, whether its id is unique alone or only within a match."""
     feeds = Feeds(spark, feed_dir)

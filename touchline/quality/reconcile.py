@@ -6,9 +6,9 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from touchline.models.marts import TEAM_MATCH
-from touchline.operators.relational import aggregate, side_by_side, union_all
 from touchline.functions.text import one_of
+from touchline.models.marts import PLAYER_MATCH, TEAM_MATCH
+from touchline.operators.relational import aggregate, side_by_side, union_all
 from touchline.sources.schemas import ALL_FILE_TYPES
 
 
@@ -68,3 +68,26 @@ def team_player_totals(team_matches: DataFrame, player_matches: DataFrame) -> Da
     )
     totals = aggregate(both, TEAM_MATCH, "sum(of_team) AS team_events", "sum(of_players) AS player_events")
     return totals.selectExpr("*", "team_events - player_events AS difference").where("difference <> 0")
+
+
+def events_off_roster(events: DataFrame, match_players: DataFrame) -> DataFrame:
+    """Who acts in a match's events although its roster says otherwise: the reasons behind `team_player_totals`.
+
+    The `problem` is 'not_listed', 'did_not_play' or 'other_team'. Matches without a roster are left to the
+    relationship checks, and events without a player or team to the null checks.
+    """
+    actors = aggregate(events.where("player_id IS NOT NULL"), [*PLAYER_MATCH, "team_id"], "count(*) AS events")
+    listed = aggregate(
+        match_players, PLAYER_MATCH, "count_if(minutes_played > 0) > 0 AS played", "collect_set(team_id) AS teams"
+    )
+    problem = """CASE
+        WHEN played IS NULL THEN 'not_listed'
+        WHEN NOT played THEN 'did_not_play'
+        WHEN NOT array_contains(teams, team_id) THEN 'other_team'
+    END"""
+    return (
+        actors.join(listed, list(PLAYER_MATCH), "left")
+        .selectExpr(*PLAYER_MATCH, "team_id", f"{problem} AS problem", "events")
+        .where("problem IS NOT NULL")
+        .join(match_players.select("match_id").distinct(), "match_id", "left_semi")
+    )

@@ -14,8 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One build compiles more than the default hundred classes, and would evict its own.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The JVM never JIT-compiles a longer method; past this size Spark's split code is faster.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # With a class loader per session, compiling generated code asks over the network for every class name.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site costs several JVM calls for every Column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.conversions import CONVERTIBLE_TYPES, convert
 from touchline.functions.text import literal
-from touchline.sources.schemas import FileType, NoFilesError
 
 # More distinct header names than this means that files lack their header line.
 MAX_COLUMNS = 5000
 
 # What `read_columns` adds to the files' own columns.
-READER_COLUMNS = ("_source_file", "_loaded_at", "_line_number", "_problems")
+READER_COLUMNS = ("_source_file", "_loaded_at", "_line_number", "_further", "_problems")
 
 # A comma and the field after it. Groups: the text inside quotes, the text outside.
 _FIELD = """r',(?:"((?:[^"]|"")*+)"?)?([^,]*+)'"""
@@ -68,38 +67,41 @@ def records(headed_files: DataFrame, *carried: str) -> DataFrame:
 def read_columns(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One row per record, with `columns` (header name to type) followed by `READER_COLUMNS`.
 
-    Absent columns, empty fields and values that do not convert are null. `_problems` lists such values
-    and a wrong number of fields; it is null for a clean record.
+    Absent columns, empty fields and values that do not convert are null. Nothing is lost: `_further` maps
+    the file's other header names to their values, and `_problems` lists the values that did not convert
+    and a wrong number of fields. Both are null for a plain, clean record. The schema depends on `columns`
+    alone, so it stays the same from one delivery to the next.
     """
-    wanted = f"array({', '.join(map(literal, columns))})"
+    wanted = f"CAST(array({', '.join(map(literal, columns))}) AS array<string>)"
+    place = "int(array_position(header, name)) - 1"
     located = with_headers(files).selectExpr(
         "*",
+        "localtimestamp() AS loaded_at",
         "size(header) AS width",
-        f"transform({wanted}, name -> int(array_position(header, string(name))) - 1) AS places",
+        f"transform({wanted}, name -> {place}) AS places",
+        f"transform(array_except(header, {wanted}), name -> (name AS name, {place} AS place)) AS others",
     )
-    rows = records(located, "path", "width", "places").selectExpr(
-        *(convert(_cell(slot), type_name) for slot, type_name in enumerate(columns.values())),
+    filled_others = "filter(others, other -> get(fields, other.place) IS NOT NULL)"
+    further = f"map_from_entries(transform({filled_others}, other -> (other.name, fields[other.place])))"
+    typed = records(located, "path", "loaded_at", "width", "places", "others").selectExpr(
+        *(f"{convert(_cell(slot), kind)} AS value_{slot}" for slot, kind in enumerate(columns.values())),
         "path",
-        "localtimestamp()",
+        "loaded_at",
         "line_number",
-        _problems(columns),
+        f"if(size(others) > 0, {further}, NULL) AS further",
+        "width",
+        "places",
+        "fields",
     )
+    rows = typed.selectExpr("* EXCEPT (width, places, fields)", f"{_problems(columns)} AS problems")
     return rows.toDF(*_storable_names(columns), *READER_COLUMNS)
 
 
-def read_csv_files(files: DataFrame, file_type: FileType, required: bool = True) -> DataFrame:
-    """Read the files of one type: its declared columns typed, then every further column of any file as text.
-
-    With `required`, having no file of the type raises `NoFilesError`.
-    """
-    files = files.where(file_type.matches("path")).select("path", "content")
-    # An empty file yields one null name, which tells it apart from no file.
+def all_columns(files: DataFrame, declared: Mapping[str, str]) -> dict[str, str]:
+    """The `declared` columns, then every further name in any file's header as a text column."""
     names = with_headers(files).selectExpr("explode_outer(header)").distinct()
-    found = {name for (name,) in collect_columns(names)}
-    if required and not found:
-        raise NoFilesError(file_type)
-    further = sorted(found - {None, *file_type.columns})
-    return read_columns(files, {**file_type.columns, **dict.fromkeys(further, "string")})
+    further = {name for (name,) in collect_columns(names)} - {None, *declared}
+    return {**declared, **dict.fromkeys(sorted(further), "string")}
 
 
 def problems(rows: DataFrame) -> DataFrame:
@@ -129,23 +131,23 @@ def _cell(slot: int | str) -> str:
 
 
 def _problems(columns: Mapping[str, str]) -> str:
-    """SQL: a record's problems. The test reuses the row's conversions; only bad records build the list."""
+    """SQL: a record's problems. A cheap test on its converted values comes first, so only bad ones are searched."""
     typed = [(slot, name, kind) for slot, (name, kind) in enumerate(columns.items()) if kind != "string"]
-
-    def fails(text: str, kind: str) -> str:
-        return f"({convert(text, kind)} IS NULL AND {text} IS NOT NULL)"
+    wrong_length = "size(fields) <> width"
 
     def entry(problem: str, name: str, text: str) -> str:
-        return f"named_struct('problem', '{problem}', 'column_name', string({name}), 'raw_value', string({text}))"
+        return f"('{problem}' AS problem, string({name}) AS column_name, string({text}) AS raw_value)"
 
-    lists = [f"if(size(fields) <> width, array({entry('field_count', 'NULL', 'NULL')}), array())"]
+    lists = [f"if({wrong_length}, array({entry('field_count', 'NULL', 'NULL')}), array())"]
     for wanted in CONVERTIBLE_TYPES:
         cells = [f"({slot} AS slot, {literal(name)} AS name)" for slot, name, kind in typed if kind == wanted]
         if cells:
             entries = f"transform(array({', '.join(cells)}), c -> {entry('bad_value', 'c.name', _cell('c.slot'))})"
-            lists.append(f"filter({entries}, e -> {fails('e.raw_value', wanted)})")
-    tests = ["size(fields) <> width", *(fails(_cell(slot), kind) for slot, _, kind in typed)]
-    return f"if(greatest(false, {', '.join(tests)}), concat({', '.join(lists)}), NULL)"
+            misfit = f"e.raw_value IS NOT NULL AND {convert('e.raw_value', wanted)} IS NULL"
+            lists.append(f"filter({entries}, e -> {misfit})")
+    lost = (f"value_{slot} IS NULL AND {_cell(slot)} IS NOT NULL" for slot, _, _ in typed)
+    # greatest() is a flat OR; a chain of hundreds of ORs would nest too deeply to analyse.
+    return f"if(greatest(false, {', '.join([wrong_length, *lost])}), concat({', '.join(lists)}), NULL)"
 
 
 def _storable_names(names: Iterable[str]) -> list[str]:

@@ -31,7 +31,8 @@ class Feeds:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{self.folder}/{{{name}}}.parquet")
 
     def documents(self) -> DataFrame:
-        return with_provenance(self.read("match_info"))
+        """The loaded documents, in the columns that documents read from raw files have."""
+        return with_provenance(self.read("match_info")).selectExpr("*", "true AS accepted")
 
     def events(self) -> DataFrame:
         return with_provenance(self.read("dynamic_events"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.sources.schemas import DOCUMENT_COLUMNS, DOCUMENT_FILES, NoFilesError, ddl
+from touchline.sources.schemas import DOCUMENT_COLUMNS, DOCUMENT_FILES, ddl
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -14,17 +14,12 @@ _STRICT_JSON = {
 }
 
 
-def read_documents(files: DataFrame, required: bool = True) -> DataFrame:
-    """One row per JSON file among (path, content) rows: provenance, `accepted` and the document's fields.
+def read_documents(files: DataFrame) -> DataFrame:
+    """One row per (path, content) file: provenance, `accepted` and the document's fields.
 
     A file is accepted if it is one complete JSON object stored under its own integer id. A field of the
-    wrong type is null, and so is every field of a rejected file. With `required`, having no file raises
-    `NoFilesError`.
+    wrong type is null, and so is every field of a rejected file.
     """
-    files = files.where(DOCUMENT_FILES.matches("path"))
-    if required and files.isEmpty():
-        raise NoFilesError(DOCUMENT_FILES)
-
     schema = ddl(DOCUMENT_COLUMNS | {"_misfit": "string"})
     parsed = files.withColumn("document", F.from_json("content", schema, _STRICT_JSON))
     # from_json salvages the start of a cut-off file and ignores whatever follows a whole object.

@@ -181,10 +181,3 @@ PHASE_FILES = FileType("phases_of_play", "phases_of_play", "csv", PHASE_COLUMNS)
 CORE_FILE_TYPES = (DOCUMENT_FILES, EVENT_FILES)
 ALL_FILE_TYPES = (*CORE_FILE_TYPES, PHASE_FILES)
 CSV_FILE_TYPES = (EVENT_FILES, PHASE_FILES)
-
-
-class NoFilesError(FileNotFoundError):
-    """A file type has no files at all, which usually means a wrong folder or a skipped ingest."""
-
-    def __init__(self, file_type: FileType):
-        super().__init__(f"No file matches {file_type.glob}")

@@ -18,8 +18,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from touchline.operators.relational import aggregate, literal_table, union_all
-from touchline.functions.text import literal
+from touchline.operators.relational import aggregate, row_counts
 from touchline.sources.folder import Folder
 from touchline.sources.scratch import scratch_folder
 
@@ -41,6 +40,10 @@ class _Published:
     batch_id: int | None = None
 
 
+def _without_removals(changes: DataFrame) -> DataFrame:
+    return changes.where("_removed IS NULL").drop("_removed", "_version")
+
+
 class Table:
     """One stored table. A DataFrame from `read` keeps showing the rows of that moment."""
 
@@ -61,19 +64,17 @@ class Table:
         if not current.versions:
             raise MissingTableError(f"There is no table at {self.location}")
         schema = StructType.fromJson(current.schema)
-        full_write, *merges = map(self._path, current.versions)
-        rows = self.spark.read.schema(schema).parquet(full_write)
+        full_write, *merges = current.versions
+        rows = self.spark.read.schema(schema).parquet(self._path(full_write))
         if not merges:
             return rows
 
         key = current.merge_key
-        schema = schema.add("_removed", "boolean").add("_version", "long")
-        changes = self.spark.read.schema(schema).option("basePath", self.location).parquet(*merges)
+        changes = self._read_merges(schema, merges)
         newest = aggregate(changes, key, "max(_version) AS _version")
         if len(merges) > 1:
             changes = changes.join(newest, [*key, "_version"], "left_semi")
-        merged = changes.where("_removed IS NULL").drop("_removed", "_version")
-        return rows.join(newest, key, "left_anti").unionByName(merged).to(rows.schema)
+        return rows.join(newest, key, "left_anti").unionByName(_without_removals(changes)).to(rows.schema)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), batch_id: int | None = None) -> None:
         """Make `rows` the whole table."""
@@ -81,34 +82,29 @@ class Table:
         rows.write.partitionBy(*partition_by).parquet(self._path(version))
         self._publish(version, _Published([version], rows.schema.jsonValue(), None, batch_id))
 
-    def merge(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        also_remove: DataFrame | None = None,
-        batch_id: int | None = None,
-    ) -> None:
+    def merge(self, rows: DataFrame, key: Sequence[str], also_remove: DataFrame | None = None) -> DataFrame:
         """Replace all stored rows of each `key` value that `rows` has, writing nothing but the change.
 
-        `rows` must have the table's columns and no null keys. `also_remove` holds keys whose stored rows
-        go even if `rows` has nothing to put in their place.
+        `rows` must have the table's columns and no null keys, and is returned as stored. `also_remove`
+        holds keys whose stored rows go even if `rows` has nothing to put in their place.
         """
         current = self._current()
         if not current.versions:
-            self.replace(rows, batch_id=batch_id)
-            return
-        stored_columns = {column.name: column.dataType.simpleString() for column in StructType.fromJson(current.schema)}
-        if dict(rows.dtypes) != stored_columns:
+            self.replace(rows)
+            return self.read()
+        schema = StructType.fromJson(current.schema)
+        if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in schema}:
             raise ValueError(f"The rows to merge do not have the columns of {self.location}")
         if len(current.versions) > MERGES_BEFORE_REWRITE or current.merge_key not in (None, list(key)):
-            self.replace(self.read(), batch_id=current.batch_id)
+            self.replace(self.read())
             current = self._current()
 
         if also_remove is not None:
             rows = rows.unionByName(also_remove.selectExpr(*key, "true AS _removed"), allowMissingColumns=True)
         version = self._next_version()
         rows.write.parquet(self._path(version))
-        self._publish(version, _Published([*current.versions, version], current.schema, list(key), batch_id))
+        self._publish(version, _Published([*current.versions, version], current.schema, list(key)))
+        return _without_removals(self._read_merges(schema, [version]))
 
     def drop(self) -> None:
         self._publish(self._next_version(), _Published())
@@ -122,6 +118,10 @@ class Table:
     def _path(self, version: int) -> str:
         return f"{self.location}/_version={version}"
 
+    def _read_merges(self, schema: StructType, versions: Sequence[int]) -> DataFrame:
+        marked = StructType(list(schema)).add("_removed", "boolean").add("_version", "long")
+        return self.spark.read.schema(marked).option("basePath", self.location).parquet(*map(self._path, versions))
+
     def _numbers(self, prefix: str) -> list[int]:
         found = (re.match(rf"(?:{prefix})(\d+)", name) for name in self._folder.names())
         return sorted(int(match[1]) for match in found if match)
@@ -168,13 +168,8 @@ class Warehouse:
         return {place: table for place, table in self._table_folders().items() if table.exists()}
 
     def row_counts(self) -> DataFrame:
-        """(layer, model, row_count): the exact size of every table, in that order."""
-        counts = [
-            table.read().selectExpr(f"{literal(layer)} AS layer", f"{literal(name)} AS model", "count(*) AS row_count")
-            for (layer, name), table in self.tables().items()
-        ]
-        nothing = literal_table(self.spark, [], "layer string, model string, row_count bigint")
-        return union_all([nothing, *counts]).orderBy("layer", "model")
+        """The exact size of every table."""
+        return row_counts(self.spark, {place: table.read() for place, table in self.tables().items()})
 
     def register_views(self) -> None:
         """Make every table available to `spark.sql` under its name."""

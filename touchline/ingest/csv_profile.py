@@ -27,8 +27,8 @@ def infer_column_types(files: DataFrame, file_types: Sequence[FileType] = CSV_FI
     # A repeated name counts at its first place only.
     names = "transform(header, (name, i) -> if(array_position(header, name) = i + 1, name, NULL)) AS names"
     headed = _headed(files, file_types).selectExpr("*", names)
-    cells = "transform(fields, (value, i) -> if(value IS NULL, NULL, (get(names, i) AS name, value AS value)))"
-    values = csv_files.records(headed, "file_type", "names").selectExpr("file_type", f"{cells} AS cells")
+    cells = "transform(fields, (value, i) -> if(value = '', NULL, (get(names, i) AS name, value AS value)))"
+    values = csv_files.records(headed).selectExpr("file_type", f"{cells} AS cells")
     values = values.selectExpr("file_type", "inline_outer(cells)")
     mentions = headed.selectExpr("file_type", "explode_outer(names) AS name", "string(NULL) AS value")
     narrowest = " ".join(

@@ -27,6 +27,9 @@ READER_COLUMNS = ("_source_file", "_loaded_at", "_line_number", "_further", "_pr
 # A comma and the field after it. Groups: the text inside quotes, the text outside.
 _FIELD = """r',(?:"((?:[^"]|"")*+)"?)?([^,]*+)'"""
 
+# Whether a record has a non-empty field at `place`.
+_FILLED = "get(fields, place) <> ''"
+
 
 class BadValuesError(ValueError):
     """A strict load met a value that does not convert, or a record of the wrong length."""
@@ -54,13 +57,11 @@ def with_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def records(headed_files: DataFrame, *carried: str) -> DataFrame:
-    """One row per record of `with_headers` files: `carried`, line_number, and fields with null for empty."""
-    lines = headed_files.selectExpr(*carried, "header_line", r"posexplode(split(body, '\n')) AS (step, line)")
+def records(headed_files: DataFrame) -> DataFrame:
+    """One row per record of `with_headers` files, with its `line_number` and `fields` in place of the body."""
+    lines = headed_files.selectExpr("* EXCEPT (body)", r"posexplode(split(body, '\n')) AS (step, line)")
     return lines.where("step > 0 AND line <> ''").selectExpr(
-        *carried,
-        "header_line + step AS line_number",
-        f"transform({_split_fields('line')}, field -> if(field = '', NULL, field)) AS fields",
+        "* EXCEPT (header_line, step, line)", "header_line + step AS line_number", f"{_split_fields('line')} AS fields"
     )
 
 
@@ -69,31 +70,35 @@ def read_columns(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
     Absent columns, empty fields and values that do not convert are null. Nothing is lost: `_further` maps
     the file's other header names to their values, and `_problems` lists the values that did not convert
-    and a wrong number of fields. Both are null for a plain, clean record. The schema depends on `columns`
-    alone, so it stays the same from one delivery to the next.
+    and a wrong number of fields. The schema depends on `columns` alone, so it stays the same from one
+    delivery to the next.
     """
-    wanted = f"CAST(array({', '.join(map(literal, columns))}) AS array<string>)"
-    place = "int(array_position(header, name)) - 1"
-    located = with_headers(files).selectExpr(
+    # Each type's columns are converted as one array. An expression per column would generate far more
+    # code, and takes up to twice as long.
+    by_type = {kind: [name for name in columns if columns[name] == kind] for kind in columns.values()}
+    place = "name -> int(array_position(header, name)) - 1"
+    located = with_headers(files.selectExpr("path", "content")).selectExpr(
         "*",
         "localtimestamp() AS loaded_at",
-        "size(header) AS width",
-        f"transform({wanted}, name -> {place}) AS places",
-        f"transform(array_except(header, {wanted}), name -> (name AS name, {place} AS place)) AS others",
+        f"transform(array_except(header, {_array(columns)}), {place}) AS other_places",
+        *(f"transform({_array(names)}, {place}) AS {kind}_places" for kind, names in by_type.items()),
+    )
+    converted = records(located).selectExpr(
+        "*",
+        *(
+            f"transform({kind}_places, place -> if({_FILLED}, {convert('fields[place]', kind)}, NULL)) AS {kind}_values"
+            for kind in by_type
+        ),
     )
-    filled_others = "filter(others, other -> get(fields, other.place) IS NOT NULL)"
-    further = f"map_from_entries(transform({filled_others}, other -> (other.name, fields[other.place])))"
-    typed = records(located, "path", "loaded_at", "width", "places", "others").selectExpr(
-        *(f"{convert(_cell(slot), kind)} AS value_{slot}" for slot, kind in enumerate(columns.values())),
+    rows = converted.selectExpr(
+        *(f"{kind}_values[{by_type[kind].index(name)}] AS value" for name, kind in columns.items()),
         "path",
         "loaded_at",
         "line_number",
-        f"if(size(others) > 0, {further}, NULL) AS further",
-        "width",
-        "places",
-        "fields",
+        f"""map_from_entries(transform(
+            filter(other_places, place -> {_FILLED}), place -> (header[place], fields[place]))) AS further""",
+        f"{_problems(by_type)} AS problems",
     )
-    rows = typed.selectExpr("* EXCEPT (width, places, fields)", f"{_problems(columns)} AS problems")
     return rows.toDF(*_storable_names(columns), *READER_COLUMNS)
 
 
@@ -126,28 +131,20 @@ def collect_columns(one_row_per_column: DataFrame) -> list:
     return rows
 
 
-def _cell(slot: int | str) -> str:
-    return f"get(fields, get(places, {slot}))"
-
-
-def _problems(columns: Mapping[str, str]) -> str:
-    """SQL: a record's problems. A cheap test on its converted values comes first, so only bad ones are searched."""
-    typed = [(slot, name, kind) for slot, (name, kind) in enumerate(columns.items()) if kind != "string"]
-    wrong_length = "size(fields) <> width"
+def _array(names: Iterable[str]) -> str:
+    return f"CAST(array({', '.join(map(literal, names))}) AS array<string>)"
 
-    def entry(problem: str, name: str, text: str) -> str:
-        return f"('{problem}' AS problem, string({name}) AS column_name, string({text}) AS raw_value)"
 
-    lists = [f"if({wrong_length}, array({entry('field_count', 'NULL', 'NULL')}), array())"]
-    for wanted in CONVERTIBLE_TYPES:
-        cells = [f"({slot} AS slot, {literal(name)} AS name)" for slot, name, kind in typed if kind == wanted]
-        if cells:
-            entries = f"transform(array({', '.join(cells)}), c -> {entry('bad_value', 'c.name', _cell('c.slot'))})"
-            misfit = f"e.raw_value IS NOT NULL AND {convert('e.raw_value', wanted)} IS NULL"
-            lists.append(f"filter({entries}, e -> {misfit})")
-    lost = (f"value_{slot} IS NULL AND {_cell(slot)} IS NOT NULL" for slot, _, _ in typed)
-    # greatest() is a flat OR; a chain of hundreds of ORs would nest too deeply to analyse.
-    return f"if(greatest(false, {', '.join([wrong_length, *lost])}), concat({', '.join(lists)}), NULL)"
+def _problems(types: Iterable[str]) -> str:
+    """SQL: a record's wrong length, and each filled field that its conversion turned into null."""
+    wrong_length = "('field_count' AS problem, string(NULL) AS column_name, string(NULL) AS raw_value)"
+    bad_value = "('bad_value' AS problem, header[place] AS column_name, fields[place] AS raw_value)"
+    lists = [f"if(size(fields) <> size(header), array({wrong_length}), array())"]
+    for kind in types:
+        if kind in CONVERTIBLE_TYPES:
+            lost = f"filter({kind}_places, (place, i) -> {kind}_values[i] IS NULL AND {_FILLED})"
+            lists.append(f"transform({lost}, place -> {bad_value})")
+    return f"concat({', '.join(lists)})"
 
 
 def _storable_names(names: Iterable[str]) -> list[str]:

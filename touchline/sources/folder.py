@@ -11,8 +11,7 @@ class Folder:
     """One folder, reached through the session's Hadoop file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,12 +23,10 @@ class Folder:
         """The names of the files and folders directly inside."""
         if not self._fs.exists(self._path):
             return []
-        # Joining the paths on the JVM side takes one call, where walking the listing takes several each.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
-        listing = getattr(self._jvm, "org.apache.hadoop.util.StringUtils").join(
-            "\r\n", getattr(self._jvm, "java.util.Arrays").asList(paths)
-        )
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._new_path(self._path, name))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))

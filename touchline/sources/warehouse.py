@@ -11,11 +11,12 @@ A table has one writer at a time and any number of readers.
 from __future__ import annotations
 
 import json
-import re
+import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from touchline.operators.relational import aggregate, row_counts
@@ -34,16 +35,13 @@ class MissingTableError(LookupError):
 class _Published:
     """A table's folders: the last full write, then each merge since. A dropped table has none."""
 
-    versions: list[int] = field(default_factory=list)
+    number: int = 0
+    folders: list[str] = field(default_factory=list)
     schema: dict | None = None
     merge_key: list[str] | None = None
     batch_id: int | None = None
 
 
-def _without_removals(changes: DataFrame) -> DataFrame:
-    return changes.where("_removed IS NULL").drop("_removed", "_version")
-
-
 class Table:
     """One stored table. A DataFrame from `read` keeps showing the rows of that moment."""
 
@@ -53,7 +51,7 @@ class Table:
         self._folder = Folder(spark, location)
 
     def exists(self) -> bool:
-        return bool(self._current().versions)
+        return bool(self._current().folders)
 
     def last_batch_id(self) -> int | None:
         """The stream batch that was stored last, by which a restarted stream recognises a replay."""
@@ -61,26 +59,26 @@ class Table:
 
     def read(self) -> DataFrame:
         current = self._current()
-        if not current.versions:
+        if not current.folders:
             raise MissingTableError(f"There is no table at {self.location}")
         schema = StructType.fromJson(current.schema)
-        full_write, *merges = current.versions
-        rows = self.spark.read.schema(schema).parquet(self._path(full_write))
+        full_write, *merges = current.folders
+        rows = self.spark.read.schema(schema).parquet(f"{self.location}/{full_write}")
         if not merges:
             return rows
 
-        key = current.merge_key
         changes = self._read_merges(schema, merges)
-        newest = aggregate(changes, key, "max(_version) AS _version")
+        newest = aggregate(changes, current.merge_key, "max(_version) AS _version")
         if len(merges) > 1:
-            changes = changes.join(newest, [*key, "_version"], "left_semi")
-        return rows.join(newest, key, "left_anti").unionByName(_without_removals(changes)).to(rows.schema)
+            changes = changes.join(newest, newest.columns, "left_semi")
+        untouched = rows.join(newest, current.merge_key, "left_anti")
+        return untouched.unionByName(_without_removals(changes)).to(rows.schema)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), batch_id: int | None = None) -> None:
         """Make `rows` the whole table."""
-        version = self._next_version()
-        rows.write.partitionBy(*partition_by).parquet(self._path(version))
-        self._publish(version, _Published([version], rows.schema.jsonValue(), None, batch_id))
+        number = self._current().number + 1
+        folder = self._write(rows.write.partitionBy(*partition_by), number)
+        self._publish(_Published(number, [folder], rows.schema.jsonValue(), batch_id=batch_id))
 
     def merge(self, rows: DataFrame, key: Sequence[str], also_remove: DataFrame | None = None) -> DataFrame:
         """Replace all stored rows of each `key` value that `rows` has, writing nothing but the change.
@@ -89,54 +87,61 @@ class Table:
         holds keys whose stored rows go even if `rows` has nothing to put in their place.
         """
         current = self._current()
-        if not current.versions:
+        if not current.folders:
             self.replace(rows)
             return self.read()
         schema = StructType.fromJson(current.schema)
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in schema}:
             raise ValueError(f"The rows to merge do not have the columns of {self.location}")
-        if len(current.versions) > MERGES_BEFORE_REWRITE or current.merge_key not in (None, list(key)):
+        if len(current.folders) > MERGES_BEFORE_REWRITE or current.merge_key not in (None, list(key)):
             self.replace(self.read())
             current = self._current()
 
         if also_remove is not None:
             rows = rows.unionByName(also_remove.selectExpr(*key, "true AS _removed"), allowMissingColumns=True)
-        version = self._next_version()
-        rows.write.parquet(self._path(version))
-        self._publish(version, _Published([*current.versions, version], current.schema, list(key)))
-        return _without_removals(self._read_merges(schema, [version]))
+        folder = self._write(rows.write, current.number + 1)
+        self._publish(_Published(current.number + 1, [*current.folders, folder], current.schema, list(key)))
+        return _without_removals(self._read_merges(schema, [folder]))
 
     def drop(self) -> None:
-        self._publish(self._next_version(), _Published())
+        self._publish(_Published(self._current().number + 1))
 
     def unused_paths(self) -> list[str]:
-        """Folders of replaced, dropped or abandoned versions. A write in progress is never among them."""
-        newest = max(self._numbers("_published-"), default=0)
-        in_use = self._current().versions
-        return [self._path(n) for n in self._numbers("_version=") if n < newest and n not in in_use]
-
-    def _path(self, version: int) -> str:
-        return f"{self.location}/_version={version}"
+        """The folders of replaced and dropped versions. A write in progress is never among them."""
+        current = self._current()
+        superseded = {f"_version={number}" for number in range(current.number + 1)}
+        superseded -= {folder.partition("/")[0] for folder in current.folders}
+        return [f"{self.location}/{name}" for name in self._folder.names() if name in superseded]
 
-    def _read_merges(self, schema: StructType, versions: Sequence[int]) -> DataFrame:
-        marked = StructType(list(schema)).add("_removed", "boolean").add("_version", "long")
-        return self.spark.read.schema(marked).option("basePath", self.location).parquet(*map(self._path, versions))
+    def _write(self, writer: DataFrameWriter, number: int) -> str:
+        # Each attempt has its own folder, so what a stopped one left behind is never in the way.
+        folder = f"_version={number}/_attempt={uuid.uuid4().hex}"
+        writer.parquet(f"{self.location}/{folder}")
+        return folder
 
-    def _numbers(self, prefix: str) -> list[int]:
-        found = (re.match(rf"(?:{prefix})(\d+)", name) for name in self._folder.names())
-        return sorted(int(match[1]) for match in found if match)
+    def _read_merges(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        marked = StructType(list(schema)).add("_removed", "boolean").add("_version", "long").add("_attempt", "string")
+        reader = self.spark.read.schema(marked).option("basePath", self.location)
+        return reader.parquet(*(f"{self.location}/{folder}" for folder in folders))
 
-    def _next_version(self) -> int:
-        return max(self._numbers("_published-|_version="), default=0) + 1
+    def _publish(self, state: _Published) -> None:
+        self._folder.add_text(_marker(state.number), json.dumps(asdict(state)))
 
     def _current(self) -> _Published:
-        published = self._numbers("_published-")
-        if not published:
-            return _Published()
-        return _Published(**json.loads(self._folder.read_text(f"_published-{published[-1]}.json")))
+        # Markers are numbered without gaps, so the last is found without listing a long history.
+        beyond = 1
+        while self._folder.has(_marker(beyond)):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._folder.has(_marker(n))) - 1
+        return _Published(**json.loads(self._folder.read_text(_marker(last)))) if last else _Published()
 
-    def _publish(self, version: int, state: _Published) -> None:
-        self._folder.add_text(f"_published-{version}.json", json.dumps(asdict(state)))
+
+def _marker(number: int) -> str:
+    return f"_published-{number}.json"
+
+
+def _without_removals(changes: DataFrame) -> DataFrame:
+    return changes.where("_removed IS NULL").drop("_removed", "_version", "_attempt")
 
 
 @dataclass(frozen=True)

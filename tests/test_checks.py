@@ -76,8 +76,8 @@ def test_more_runs_received_than_made_is_found_and_its_rows_are_available(spark)
     mart = tables["player_match_metrics"]
     tables["player_match_metrics"] = mart.selectExpr("* EXCEPT (runs_received)", "1L AS runs_received")
     only_the_mart = {"player_match_metrics": RULES["player_match_metrics"]}
-    assert_rows(failed(tables, only_the_mart), [("player_match_metrics", "received_within_made", None, 1)])
-    assert_rows(violating_rows(tables)["received_within_made"].select("player_match_id"), [("1-201",)])
+    assert_rows(failed(tables, only_the_mart), [("player_match_metrics", "received_within_made", None, 2)])
+    assert_rows(violating_rows(tables)["received_within_made"].select("player_match_id"), [("1-201",), ("2-201",)])
 
 
 def test_selecting_a_model_brings_what_it_and_its_rules_read():

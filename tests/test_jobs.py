@@ -11,10 +11,10 @@ from touchline import specs
 from touchline.ingest.loading import NoFilesError
 from touchline.models.catalog import CORE_MODELS, with_upstream
 from touchline.operators.relational import literal_table
+from touchline.partner.mapping import MappingError, require_one_to_one
 from touchline.plans import incremental, queries
 from touchline.plans.build import build_from_files
 from touchline.plans.update import update_warehouse
-from touchline.partner.mapping import MappingError, require_one_to_one
 from touchline.sources.feeds import Feeds, with_provenance
 from touchline.sources.warehouse import Table
 
@@ -71,7 +71,9 @@ def test_a_build_from_files_stores_what_the_statements_say(spark, awkward_feeds,
         wanted = stated(expected, model.name)
         assert_rows(warehouse.read(model.layer, model.name).select(wanted.columns), wanted.fetchall())
     assert_rows(warehouse.read("audit", "check_results"), stated(expected, "check_warehouse").fetchall())
-    assert report.file_problems == {"rejected_document": 1, "bad_value": 14, "field_count": 1}
+    rejected = ("match_info/51_match.json", None, "rejected_document", None, None)
+    unconverted = stated(expected, "csv_cast_failures").fetchall()
+    assert_rows(warehouse.read("audit", "file_problems"), [rejected, *unconverted])
     assert not report.ok
 
 

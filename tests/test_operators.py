@@ -12,7 +12,7 @@ from touchline.operators.graphs import connected_components, pagerank
 from touchline.operators.linear import solve_symmetric
 from touchline.operators.neighbours import nearest_neighbours
 from touchline.operators.ranking import with_position, with_trailing
-from touchline.operators.relational import literal_table
+from touchline.operators.relational import literal_table, with_ids
 from touchline.operators.sequences import with_chain_start, with_covering_interval
 
 
@@ -30,6 +30,13 @@ def many_partitions(spark):
     spark.conf.unset(setting)
 
 
+@pytest.mark.parametrize("max_listed", [1, 10])
+def test_rows_are_picked_by_id_through_a_filter_or_a_join(spark, max_listed):
+    rows = literal_table(spark, [("a", 1), ("b", -(2**63)), ("c", 3), ("d", None), ("a", 1)], "v string, k bigint")
+    ids = literal_table(spark, [(1,), (-(2**63),), (None,), (9,)], "id bigint")
+    assert_rows(with_ids(rows, "k", ids, max_listed), [("a", 1), ("a", 1), ("b", -(2**63))])
+
+
 def test_positions_run_on_across_partitions_with_nulls_last(spark, rng, many_partitions):
     rows = [(rng.choice([5, 5, 5, None, rng.randrange(50)]), n) for n in range(3000)]
     ordered = sorted(rows, key=lambda row: (row[0] is None, -(row[0] or 0), row[1]))

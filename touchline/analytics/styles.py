@@ -40,10 +40,11 @@ def assign_styles(players: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def _k_means(points: DataFrame, styles: int, attempts: int) -> dict[int, list[float]]:
-    if points.isEmpty():
+    k = points.select("vector").distinct().limit(styles).count()
+    if k < 2:
         return {0: [0.0] * len(PROFILE)}
     features = points.select(array_to_vector("vector").alias("features"))
-    fits = [partial(KMeans(k=styles, seed=seed, maxIter=100, tol=0.005).fit, features) for seed in range(attempts)]
+    fits = [partial(KMeans(k=k, seed=seed, maxIter=100, tol=0.005).fit, features) for seed in range(attempts)]
     best = min(together(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
     return {style: centre.tolist() for style, centre in enumerate(best.clusterCenters())}
 

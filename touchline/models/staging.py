@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from touchline.functions.conversions import written_timestamp
@@ -24,26 +26,34 @@ _MATCH_DETAILS = (
     "pitch_width",
 )
 
-_PLAYER_DETAILS = (
-    "player.id AS player_id",
-    "player.team_id",
-    "player.short_name AS player_short_name",
-    "player.first_name AS player_first_name",
-    "player.last_name AS player_last_name",
-    "player.birthday",
-    "player.number AS shirt_number",
-    "player.player_role.acronym AS position_acronym",
-    "player.player_role.position_group",
-    "player.start_time",
-    "player.end_time",
-    "player.goal AS goals",
-    "player.own_goal AS own_goals",
-    "player.yellow_card AS yellow_cards",
-    "player.red_card AS red_cards",
-    "player.playing_time.total.minutes_played",
-    "player.playing_time.total.minutes_tip",
-    "player.playing_time.total.minutes_otip",
-)
+# Each roster column's path within an element of `players`.
+_PLAYER_DETAILS = {
+    "player_id": "id",
+    "team_id": "team_id",
+    "player_short_name": "short_name",
+    "player_first_name": "first_name",
+    "player_last_name": "last_name",
+    "birthday": "birthday",
+    "shirt_number": "number",
+    "position_acronym": "player_role.acronym",
+    "position_group": "player_role.position_group",
+    "start_time": "start_time",
+    "end_time": "end_time",
+    "goals": "goal",
+    "own_goals": "own_goal",
+    "yellow_cards": "yellow_card",
+    "red_cards": "red_card",
+    "minutes_played": "playing_time.total.minutes_played",
+    "minutes_tip": "playing_time.total.minutes_tip",
+    "minutes_otip": "playing_time.total.minutes_otip",
+}
+_UNUSED_DOWNSTREAM = {"player_first_name", "player_last_name", "birthday", "start_time", "end_time", "own_goals"}
+
+
+def _each_player(names: Collection[str]) -> str:
+    """SQL: a row per listed player. Exploding `players` itself would make the scan read all its fields."""
+    fields = ", ".join(f"players.{_PLAYER_DETAILS[name]}" for name in names)
+    return f"inline(arrays_zip({fields})) AS ({', '.join(names)})"
 
 
 def _flatten(documents: DataFrame, *carried: str) -> DataFrame:
@@ -58,11 +68,10 @@ def matches(documents: DataFrame) -> DataFrame:
 
 def match_players(documents: DataFrame) -> DataFrame:
     """One row per listed player, unused substitutes and repeats included."""
-    listed = documents.selectExpr("id AS match_id", "explode(players) AS player", *PROVENANCE)
-    return listed.selectExpr("match_id", *_PLAYER_DETAILS, *PROVENANCE)
+    return documents.selectExpr("id AS match_id", _each_player(_PLAYER_DETAILS), *PROVENANCE)
 
 
 def rosters(documents: DataFrame) -> DataFrame:
-    """`match_players` beside the columns of `matches`. Both come from one document, so nothing is joined."""
-    listed = _flatten(documents, "players").selectExpr("* EXCEPT (players)", "explode(players) AS player")
-    return listed.selectExpr("* EXCEPT (player)", *_PLAYER_DETAILS)
+    """What later layers need of `match_players` and `matches`. Both are in one document, so nothing is joined."""
+    needed = [name for name in _PLAYER_DETAILS if name not in _UNUSED_DOWNSTREAM]
+    return _flatten(documents, "players").selectExpr("* EXCEPT (players)", _each_player(needed))

@@ -24,6 +24,18 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), tables)
 
 
+def with_ids(rows: DataFrame, column: str, ids: DataFrame, max_listed: int = 5000) -> DataFrame:
+    """The rows whose integer `column` occurs in `ids`, a stored table of distinct values.
+
+    Up to `max_listed` ids become a filter that reaches the scan, which then skips the Parquet row groups
+    without them. More are joined.
+    """
+    listed = [str(value) for (value,) in ids.dropna().take(max_listed + 1)]
+    if len(listed) > max_listed:
+        return rows.join(ids.toDF("_wanted"), F.expr(f"{column} = _wanted"), "left_semi")
+    return rows.where(f"{column} IN ({', '.join(listed)})" if listed else "false")
+
+
 def side_by_side(**counts: DataFrame) -> DataFrame:
     """One row that holds, under each argument's name, the count in that one-cell table."""
     stacked = union_all(table.toDF("n").selectExpr(f"'{name}' AS name", "n") for name, table in counts.items())

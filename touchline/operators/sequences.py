@@ -56,7 +56,7 @@ def _winner_at(cuts: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
     As in a segment tree, an interval is the union of at most two aligned blocks of each size 2 ** level.
     Every block keeps only its best interval, and a cut asks the one block per level that it lies in.
     """
-    top_level = "int(least(62, ceil(log2(coalesce(try_subtract(end, start), 1e19)))))"
+    top_level = "int(least(63, ceil(log2(coalesce(try_subtract(end, start), 1e19)))))"
     spans = intervals.selectExpr("*", f"explode(sequence(0, {top_level})) AS level").selectExpr(
         "*",
         "shiftright(start, level) + int(shiftleft(shiftright(start, level), level) < start) AS low",

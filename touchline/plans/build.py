@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -14,7 +15,7 @@ from touchline.models.catalog import CORE_MODELS, Model
 from touchline.operators.relational import literal_table, union_all
 from touchline.quality.rules import check_results, never
 from touchline.sources import csv_files
-from touchline.sources.match_documents import accepted_documents, rejected_files
+from touchline.sources.match_documents import rejected_files
 from touchline.sources.raw_zone import RawZone
 from touchline.sources.schemas import DOCUMENT_FILES, EVENT_FILES, PHASE_FILES, FileType
 from touchline.sources.warehouse import Warehouse
@@ -122,14 +123,16 @@ def build(
     which holds the rejected documents and what the CSV reader noted.
     """
     spark = warehouse.spark
-    tables, gate_outcomes = store_models(sources, warehouse, models, gated)
-    report = BuildReport(
-        *together(
-            spark,
-            lambda: gate_outcomes if gated else _check(tables, models),
-            lambda: _record_file_problems(tables, models, warehouse),
-        )
-    )
+    # Checking a layer at once takes fewer jobs, but a gate must not wait for a model's neighbours.
+    batches = [list(batch) for _, batch in groupby(models, lambda model: model.name if gated else model.layer)]
+    with ThreadPoolExecutor(len(sources) + len(models) + len(batches) + 1) as pool:
+        run = _Run(pool, sources, warehouse)
+        for batch in batches:
+            for model in batch:
+                run.store(model, gated)
+            run.check(batch)
+        file_problems = run.start(_record_file_problems, run.table, models, warehouse)
+    report = BuildReport([run.outcome(model.name) for model in models], file_problems.result())
     together(
         spark,
         lambda: warehouse.table("audit", "build_log").replace(report.log(spark).coalesce(1)),
@@ -138,59 +141,75 @@ def build(
     return report
 
 
-def store_models(
-    sources: Mapping[str, Source], warehouse: Warehouse, models: Sequence[Model] = CORE_MODELS, gated: bool = False
-) -> tuple[dict[str, DataFrame | None], list[Outcome]]:
-    """Store each model as soon as what it reads is stored and, if `gated`, has passed its checks.
+def store_models(sources: Mapping[str, Source], warehouse: Warehouse, models: Sequence[Model] = CORE_MODELS) -> None:
+    """Replace the models without checking them."""
+    with ThreadPoolExecutor(len(sources) + len(models)) as pool:
+        run = _Run(pool, sources, warehouse)
+        for model in models:
+            run.store(model)
+        for model in models:
+            run.table(model.name)
 
-    Returns the sources and stored tables by name, None for a skipped one, and the outcomes of the gates.
-    """
-    tables: dict[str, Future] = {}
-    gates: dict[str, Future] = {}
 
-    def store(model: Model) -> DataFrame | None:
-        guards = [gates[name] for name in (*model.inputs, *model.guarded_by) if name in gates]
-        if any(guard.result().status != "passed" for guard in guards):
-            return None
-        rows = model.build(*(tables[name].result() for name in model.inputs))
-        return warehouse.store(model.layer, model.name, rows)
+def check_warehouse(warehouse: Warehouse, models: Sequence[Model] = CORE_MODELS) -> BuildReport:
+    """Run every check on the stored tables, without rebuilding or writing anything."""
+    tables = {model.name: warehouse.read(model.layer, model.name) for model in models}
+    return BuildReport(list(_check(tables.get, models).values()))
 
-    def gate(model: Model) -> Outcome:
-        if tables[model.name].result() is None:
-            return Outcome(model)
-        return _check({name: tables[name].result() for name in (model.name, *model.parents)}, [model])[0]
 
-    with ThreadPoolExecutor(len(sources) + 2 * len(models)) as pool:
-        for name, source in sources.items():
-            tables[name] = submit(pool, warehouse.spark, lambda rows: rows() if callable(rows) else rows, source)
-        for model in models:
-            tables[model.name] = submit(pool, warehouse.spark, store, model)
-            if gated:
-                gates[model.name] = submit(pool, warehouse.spark, gate, model)
-    return {name: table.result() for name, table in tables.items()}, [done.result() for done in gates.values()]
+class _Run:
+    """The writes and checks of one build. Each has a thread, which waits for the results it needs."""
 
+    def __init__(self, pool: Executor, sources: Mapping[str, Source], warehouse: Warehouse):
+        self.start = partial(submit, pool, warehouse.spark)
+        self._warehouse = warehouse
+        self._tables = {name: self.start(_resolve, source) for name, source in sources.items()}
+        self._checks: dict[str, Future] = {}
 
-def check_warehouse(warehouse: Warehouse, models: Sequence[Model] = CORE_MODELS) -> BuildReport:
-    """Run every check on the stored tables, without rebuilding or writing anything."""
-    return BuildReport(_check({model.name: warehouse.read(model.layer, model.name) for model in models}, models))
+    def table(self, name: str) -> DataFrame | None:
+        """A source or stored model, once it is there. None for a skipped model."""
+        return self._tables[name].result()
+
+    def outcome(self, name: str) -> Outcome:
+        return self._checks[name].result()[name]
+
+    def store(self, model: Model, gated: bool = False) -> None:
+        gates = [name for name in (*model.inputs, *model.guarded_by) if gated and name in self._checks]
+        self._tables[model.name] = self.start(self._store, model, gates)
+
+    def check(self, models: Sequence[Model]) -> None:
+        outcomes = self.start(_check, self.table, models)
+        self._checks.update({model.name: outcomes for model in models})
+
+    def _store(self, model: Model, gates: Sequence[str]) -> DataFrame | None:
+        if any(self.outcome(name).status != "passed" for name in gates):
+            return None
+        return self._warehouse.store(model.layer, model.name, model.build(*map(self.table, model.inputs)))
+
+
+def _resolve(source: Source) -> DataFrame:
+    return source() if callable(source) else source
 
 
-def _check(tables: Mapping[str, DataFrame], models: Sequence[Model]) -> list[Outcome]:
-    rules = {model.name: [_ROW_COUNT, *model.rules] for model in models}
-    results = {(row["model"], row["rule"], row["column_name"]): row for row in check_results(tables, rules).collect()}
-    outcomes = []
-    for model in models:
-        size, *checks = (results[model.name, rule.name, rule.column] for rule in rules[model.name])
-        outcomes.append(Outcome(model, size["failures"], checks))
+def _check(table: Callable[[str], DataFrame | None], models: Sequence[Model]) -> dict[str, Outcome]:
+    outcomes = {model.name: Outcome(model) for model in models}
+    built = [model for model in models if table(model.name) is not None]
+    if built:
+        rules = {model.name: [_ROW_COUNT, *model.rules] for model in built}
+        tables = {name: table(name) for model in built for name in (model.name, *model.parents)}
+        results = {row[:3]: row for row in check_results(tables, rules).collect()}
+        for model in built:
+            size, *checks = (results[model.name, rule.name, rule.column] for rule in rules[model.name])
+            outcomes[model.name] = Outcome(model, size["failures"], checks)
     return outcomes
 
 
 def _record_file_problems(
-    tables: Mapping[str, DataFrame], models: Sequence[Model], warehouse: Warehouse
+    table: Callable[[str], DataFrame], models: Sequence[Model], warehouse: Warehouse
 ) -> dict[str, int]:
-    staged = [tables[model.name] for model in models if model.layer == "staging"]
+    staged = [table(model.name) for model in models if model.layer == "staging"]
     found = [csv_files.problems(rows) for rows in staged if "_problems" in rows.columns]
-    if "documents" in tables:
-        found.append(rejected_files(tables["documents"]))
+    if any("documents" in model.inputs for model in models):
+        found.append(rejected_files(table("documents")))
     problems = union_all(found) if found else literal_table(warehouse.spark, [], _PROBLEM_SCHEMA)
     return dict(warehouse.store("audit", "file_problems", problems).groupBy("problem").count().collect())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions.exact import sum_or_zero
 from touchline.ingest.loading import read_records
 from touchline.models import intermediate, marts
-from touchline.operators.relational import aggregate
+from touchline.operators.relational import aggregate, with_ids
 from touchline.sources.schemas import EVENT_FILES
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Table
@@ -70,11 +70,7 @@ def refresh_team_mart(mart: Table, documents: DataFrame, events: DataFrame, sinc
     is_new = f"landed_at >= TIMESTAMP_NTZ '{since}'"
     deliveries = events.where(is_new).select("match_id").union(documents.where(is_new).select("id"))
     touched = materialize(deliveries.dropna().distinct())
-    rows = _team_mart(
-        documents.join(touched.toDF("id"), "id", "left_semi"),
-        events.join(touched, "match_id", "left_semi"),
-        refreshed=True,
-    )
+    rows = _team_mart(with_ids(documents, "id", touched), with_ids(events, "match_id", touched), refreshed=True)
     mart.merge(rows, ["match_id"], also_remove=touched)
 
 

@@ -53,4 +53,4 @@ class Feeds:
         stored = self.read("provider_files")
         files = self.stream("provider_files") if streaming else stored
         cores = self.spark.sparkContext.defaultParallelism
-        return files.repartition(cores, "path") if 2 * stored.rdd.getNumPartitions() <= cores else files
+        return files.repartition(cores) if 2 * stored.rdd.getNumPartitions() <= cores else files

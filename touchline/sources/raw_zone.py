@@ -52,7 +52,7 @@ class RawZone:
         listed = (self.listing([file_type]) if listed is None else listed).where(file_type.matches("path"))
         files, size = listed.selectExpr("count(*)", "coalesce(sum(size_bytes), 0)").first()
         cores = self.spark.sparkContext.defaultParallelism
-        paths = listed.select("path").repartition(max(1, min(files, cores), size // BYTES_PER_TASK), "path")
+        paths = listed.select("path").repartition(max(1, min(files, cores), size // BYTES_PER_TASK))
         contents = paths.mapInArrow(partial(_read_files, self.uri), "path string, content binary")
         return contents.selectExpr("path", "string(content) AS content")
 

@@ -17,7 +17,7 @@ from touchline.models.intermediate import appearances
 from touchline.models.marts import TEAM_MATCH, TEAM_MATCH_RATES, TEAM_MEASURES, team_clocks
 from touchline.models.measures import attach_totals, event_totals, summed
 from touchline.models.vocabulary import EVENT_TYPES
-from touchline.operators.relational import aggregate
+from touchline.operators.relational import aggregate, with_ids
 from touchline.quality.versions import EVENT_KEY, HAS_EVENT_KEY, latest_versions
 from touchline.sources import csv_files
 from touchline.sources.schemas import DOCUMENT_FILES, EVENT_FILES, FileType
@@ -46,8 +46,9 @@ def keep_latest_events(events: DataFrame, latest: Table, keyless: Table, every:
         set_aside = batch.where(f"NOT ({HAS_EVENT_KEY})").selectExpr("*", f"{batch_id}L AS batch_id")
         keyless.merge(set_aside, ["batch_id"])
         if latest.exists():
-            keys = batch.selectExpr(*EVENT_KEY).distinct()
-            batch = batch.unionByName(latest.read().join(keys, list(EVENT_KEY), "left_semi"))
+            stored = with_ids(latest.read(), "match_id", materialize(batch.select("match_id").distinct()))
+            rivals = stored.join(batch.selectExpr(*EVENT_KEY).distinct(), list(EVENT_KEY), "left_semi")
+            batch = batch.unionByName(rivals)
         latest.merge(latest_versions(batch).drop("versions"), EVENT_KEY)
 
     return _for_each_batch(events, upsert, latest, every)
@@ -64,7 +65,7 @@ def keep_team_summary(
 
     def upsert(changed: DataFrame, _: int) -> None:
         totals = materialize(changed)
-        touched = documents.join(totals.selectExpr("match_id AS id"), "id", "left_semi")
+        touched = with_ids(documents, "id", totals.select("match_id").distinct())
         rows = attach_totals(team_clocks(appearances(touched)), totals, TEAM_MATCH, "inner")
         columns = (*TEAM_MATCH, "team_name", *TEAM_MEASURES, *TEAM_MATCH_RATES, "last_landed_at")
         summary.merge(rows.selectExpr(*columns), TEAM_MATCH)

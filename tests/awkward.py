@@ -14,6 +14,7 @@ TEAM_NAMES = {1: "Åby Town", 2: 'Зенит, "B"', 3: " padded ", 4: "Åby Town
 # Values whose sums, means and rates often fall exactly on a rounding tie or a zone border.
 MEASURES = [0.05, 0.15, 0.25, 0.35, 1.005, 2.675, 0.00005, 0.7, 15.0, 17.5, -17.5, 17.0, -0.05, 0.0, 140.0]
 CLOCKS = [16.0, 48.0, 9.6, 22.5, 30.05, 44.95, 3.2, 0.04, 0.0, -1.0]
+VALUES = {"double": MEASURES, "boolean": [True, True, False], "string": ["", "shot", 'a, "b"'], "bigint": [1, 2]}
 KICK_OFFS = [
     "2025-03-06T02:30:00Z",
     "2025-03-06 02:30:00",
@@ -68,8 +69,7 @@ def awkward_tables(seed=7):
 
     def match_event(match):
         team = rng.choice(sides[match])
-        values = {"double": MEASURES, "boolean": [True, True, False], "string": ["", "shot", 'a, "b"'], "bigint": [1, 2]}
-        row = {name: rng.choice(values[kind]) for name, kind in EVENT_COLUMNS.items()}
+        row = {name: rng.choice(VALUES[kind]) for name, kind in EVENT_COLUMNS.items()}
         kind = rng.choice([*vocabulary.EVENT_TYPES * 5, "Off_Ball_Run", ""])
         row |= event(match, rng.randrange(150), player_id(team, rng.randrange(1, 11)), team, kind)
         row |= {

@@ -54,7 +54,8 @@ def test_adjusted_rates_are_the_ridge_minimum(spark, request, feeds):
     sides = defaultdict(list)
     for match, *side in mart.fetchall():
         sides[match].append(side)
-    usable = [pair for pair in sides.values() if len(pair) == 2 and all(team and (tip or 0) > 0 for team, tip, _ in pair)]
+    pairs = [pair for pair in sides.values() if len(pair) == 2]
+    usable = [pair for pair in pairs if all(team is not None and (tip or 0) > 0 for team, tip, _ in pair)]
     own, opposing = ([side for pair in usable for side in pair[::step]] for step in (1, -1))
 
     teams = sorted({team for team, _, _ in own})
@@ -98,7 +99,8 @@ def k_means_cost(points, rng):
 
 def test_styles_are_close_to_the_best_of_ten_k_means_runs(spark, sample_feeds):
     ids, profiles = standard_profiles(sample_feeds)
-    players, _, labels, reported = map(np.array, zip(*sorted(rows_of(queries.player_style_clusters(spark, sample_feeds)))))
+    found = sorted(rows_of(queries.player_style_clusters(spark, sample_feeds)))
+    players, _, labels, reported = map(np.array, zip(*found))
     assert list(players) == ids and set(labels) == set(range(6))
 
     centres = np.array([profiles[labels == label].mean(axis=0) for label in range(6)])
@@ -167,8 +169,8 @@ def test_cardinalities_are_within_five_percent(spark, request, feeds):
 
 
 def test_any_months_can_be_totalled_from_their_sketches(spark):
-    months = {1: (7, 101), 2: (7, 102), 3: (None, None)}
-    rows = [event(match, "a", player, 10, landed_at=datetime(2025, month, 1)) for month, (match, player) in months.items()]
+    arrivals = [(1, 7, 101), (2, 7, 102), (3, None, None)]
+    rows = [event(match, "a", player, 10, landed_at=datetime(2025, month, 1)) for month, match, player in arrivals]
     monthly = sketches.monthly_sketches(feed(spark, "dynamic_events", rows))
     assert_rows(sketches.total_cardinalities(monthly, ["2025-01", "2025-02"]), [(2, 1, 1, 2)])
     assert_rows(sketches.total_cardinalities(monthly, ["2025-03"]), [(1, 0, 0, 0)])

@@ -168,7 +168,8 @@ def test_a_delivery_is_merged_once_even_across_a_stop(spark, warehouse, monkeypa
     events, stamps = warehouse.table("staging", "events"), warehouse.table("audit", "stamps")
     events.replace(with_provenance(feed(spark, "dynamic_events", [*two_matches()[1], event(None, 1, 101, 10)])))
     delivery = raw_files(events=[event(match, "new", 101, 10) for match in (1, 1, 2, 3)])
-    changed = literal_table(spark, [(1, LANDED), (3, None), (4, LANDED)], "match_id bigint, last_modified timestamp_ntz")
+    stamped = [(1, LANDED), (3, None), (4, LANDED)]
+    changed = literal_table(spark, stamped, "match_id bigint, last_modified timestamp_ntz")
 
     def merge():
         files = feed(spark, "provider_files", offered(delivery))
@@ -179,7 +180,8 @@ def test_a_delivery_is_merged_once_even_across_a_stop(spark, warehouse, monkeypa
         merge()
     assert_rows(merge(), [(1,), (3,)])
     assert_rows(merge(), [])
-    assert_rows(events.read().select("match_id", "event_id"), [(1, "new"), (1, "new"), (2, "1"), (3, "new"), (None, "1")])
+    stored = events.read().select("match_id", "event_id")
+    assert_rows(stored, [(1, "new"), (1, "new"), (2, "1"), (3, "new"), (None, "1")])
     assert_rows(stamps.read(), [(1, LANDED), (3, None)])
 
 
@@ -191,7 +193,8 @@ def test_the_refreshed_mart_equals_a_full_build_wherever_the_cut_off_lies(spark,
 
 def test_a_refresh_can_empty_a_match_and_can_be_repeated(spark, warehouse):
     documents, events = two_matches()
-    mart, events, cut_off = warehouse.table("marts", "teams"), feed(spark, "dynamic_events", events), datetime(2026, 1, 1)
+    events = feed(spark, "dynamic_events", events)
+    mart, cut_off = warehouse.table("marts", "teams"), datetime(2026, 1, 1)
     incremental.build_team_mart(mart, feed(spark, "match_info", documents), events, cut_off)
     documents[0] |= {"players": [], "landed_at": cut_off}
     for _ in range(2):

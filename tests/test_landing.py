@@ -37,7 +37,8 @@ def test_landing_is_exact_then_idle_then_tops_up(provider, raw_zone, tmp_path):
     landed = on_disk(tmp_path / "raw")
     assert {path: file.read_bytes() for path, file in landed.items()} == expected
     assert_rows(
-        report, [(path, 1, "landed", None, len(data), hashlib.sha256(data).hexdigest()) for path, data in expected.items()]
+        report,
+        [(path, 1, "landed", None, len(data), hashlib.sha256(data).hexdigest()) for path, data in expected.items()],
     )
 
     written_at = [file.stat().st_mtime_ns for file in landed.values()]

@@ -29,8 +29,9 @@ def test_player_rows(spark, feeds):
         mart.select("player_match_id", "off_ball_runs", "runs_received", "run_distance_m", "avg_run_speed_kmh"),
         [("1-101", 2, 1, 30.5, 19.5), ("1-102", 1, 0, 0.0, None), ("1-201", 0, 0, 0.0, None)],
     )
+    rates = ["off_ball_runs_per_30_tip", "engagements_per_30_otip"]
     assert_rows(
-        mart.select("player_id", "option_xthreat", "times_beaten", "off_ball_runs_per_30_tip", "engagements_per_30_otip"),
+        mart.select("player_id", "option_xthreat", "times_beaten", *rates),
         [(101, 0.0125, 0, 2.0, 0.0), (102, 0.0, 0, None, 0.0), (201, 0.0, 1, 0.0, 1.0)],
     )
 

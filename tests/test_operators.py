@@ -66,10 +66,12 @@ def test_a_chain_breaks_only_after_more_than_the_gap(spark, rng):
 
 def test_each_point_gets_the_latest_interval_that_holds_it(spark, rng):
     starts = [rng.randrange(-3000, 3000) for _ in range(150)]
-    intervals = [(rng.randrange(3), at, at + rng.choice([-1, 0, 1, 2, 33, 64, 900]), rng.choice("abc")) for at in starts * 2]
+    lengths = [-1, 0, 1, 2, 33, 64, 900]
+    intervals = [(rng.randrange(3), at, at + rng.choice(lengths), rng.choice("abc")) for at in starts * 2]
     intervals += [(2, -(2**63), 2**63 - 1, "all"), (1, 2**40, 2**62, "far"), (0, 5, None, "open"), (None, 0, 9, "lost")]
     edges = [(key, edge + step) for key, start, end, _ in intervals[:300] for edge in (start, end) for step in (-1, 0)]
-    extremes = [(key, at) for key in (0, 1, 2, 3, None) for at in (-(2**63), 5, 2**61, 2**62, 2**63 - 2, 2**63 - 1, None)]
+    far_ticks = (-(2**63), 5, 2**61, 2**62, 2**63 - 2, 2**63 - 1, None)
+    extremes = [(key, at) for key in (0, 1, 2, 3, None) for at in far_ticks]
     points = [*edges, *extremes, *((rng.randrange(3), rng.randrange(-4000, 4000)) for _ in range(1000))]
 
     def winner(key, at):
@@ -80,12 +82,9 @@ def test_each_point_gets_the_latest_interval_that_holds_it(spark, rng):
         ]
         return max(holding, default=(None, None))
 
-    found = with_covering_interval(
-        literal_table(spark, points, "k int, at bigint"),
-        "at",
-        literal_table(spark, intervals, "k int, start bigint, end bigint, label string"),
-        "k",
-    )
+    spans = literal_table(spark, intervals, "k int, start bigint, end bigint, label string")
+    valued = spans.selectExpr("*", "(start, label) AS value")
+    found = with_covering_interval(literal_table(spark, points, "k int, at bigint"), "at", valued, "k")
     assert_rows(found.selectExpr("k", "at", "covering.*"), [(*point, *winner(*point)) for point in points])
 
 
@@ -122,10 +121,21 @@ def test_pagerank_is_the_same_in_a_task_and_through_joins(spark, rng):
     assert {(graph, node): rank for graph, node, rank in rows_of(found)} == pytest.approx(expected, abs=1e-6)
 
 
-def test_a_system_that_does_not_converge_in_time_is_an_error(spark):
-    equations = literal_table(spark, [(0, 2.0, 1.0), (1, 3.0, 5.0)], "unknown int, diagonal double, constant double")
-    couplings = literal_table(spark, [(0, 1, 1.0), (1, 0, 1.0)], "unknown int, other int, coefficient double")
-    assert_rows(solve_symmetric(equations, couplings), [(0, -0.4), (1, 1.8)])
+def test_a_system_is_solved_across_families_and_blocks(spark):
+    random_numbers = np.random.default_rng(8)
+    links = np.triu(random_numbers.random((40, 40)) * (random_numbers.random((40, 40)) < 0.1), 1)
+    links += links.T
+    diagonal, constants = links.sum(axis=1) + 20, random_numbers.normal(size=40)
+    equations = literal_table(
+        spark,
+        zip(range(40), ["large"] * 30 + [None] * 9 + ["alone"], diagonal, constants),
+        "unknown bigint, family string, diagonal double, constant double",
+    )
+    entries = [(i, j, links[i, j]) for i, j in np.argwhere(links)]
+    couplings = literal_table(spark, entries, "unknown bigint, other bigint, coefficient double")
+
+    solution = [x for _, x in sorted(rows_of(solve_symmetric(equations, couplings, unknowns_per_block=10)))]
+    assert solution == pytest.approx(np.linalg.solve(links + np.diag(diagonal), constants), abs=1e-8)
     with pytest.raises(ArithmeticError):
         solve_symmetric(equations, couplings, max_steps=1)
 
@@ -151,7 +161,8 @@ def test_no_close_pair_is_missed_and_few_others_come_up(spark, rng, max_edits):
         return text
 
     left = ["", "a", "ab" * 150, *("".join(rng.choices(letters, k=rng.randrange(3, 45))) for _ in range(110))]
-    right = [*map(edited, left), *(text[max_edits:] for text in left[:25]), *("x" * max_edits + text for text in left[:25])]
+    shifted = [moved for text in left[:25] for moved in (text[max_edits:], "x" * max_edits + text)]
+    right = [*map(edited, left), *shifted]
     pairs = candidate_pairs(
         literal_table(spark, [(0, text, i) for i, text in enumerate(left)], "block int, text string, i int"),
         literal_table(spark, [(0, text, j) for j, text in enumerate(right)], "block int, text string, j int"),

@@ -29,7 +29,11 @@ def files(spark, contents):
     ("kind", "taken", "refused"),
     [
         ("bigint", {" +07 ": 7, "-9223372036854775808": -(2**63)}, ["1.0", "1e3", "9223372036854775808", "\t1", "٣"]),
-        ("double", {"1": 1.0, " -.5": -0.5, "2.": 2.0, "1E-2": 0.01}, ["NaN", "inf", "1e999", "1d", "0x1p3", ".", "1,5"]),
+        (
+            "double",
+            {"1": 1.0, " -.5": -0.5, "2.": 2.0, "1E-2": 0.01},
+            ["NaN", "inf", "1e999", "1d", "0x1p3", ".", "1,5"],
+        ),
         ("boolean", {"TRUE": True, " y ": True, "1": True, "No": False, "f": False}, ["1.0", "maybe", "on", "01"]),
     ],
 )
@@ -91,8 +95,9 @@ def test_a_folder_is_staged_by_name_with_every_further_column(spark, tmp_path, r
     stored = loading.load_csv_files(raw_zone.read(EVENT_FILES), EVENT_FILES, warehouse)
 
     assert stored.where("_loaded_at IS NULL").isEmpty()
+    further = ["PERIOD_", "`x.y ``z```", "_", "_source_file_", "only_a_header"]
     assert_rows(
-        stored.select("_source_file", "match_id", "period", "PERIOD_", "`x.y ``z```", "_", "_source_file_", "only_a_header"),
+        stored.select("_source_file", "match_id", "period", *further),
         [(A, 1, 2, *[None] * 5), (B, 7, 1, "second", "odd", "blank", "fake", None), (B, 8, *[None] * 6)],
     )
     assert_rows(
@@ -128,7 +133,8 @@ def test_one_value_anywhere_decides_a_type(spark):
 
 
 def test_an_inferred_schema_loses_no_value(spark, awkward_feeds):
-    profile = stated(database(awkward_feeds), "infer_csv_column_types").filter("file_type = 'dynamic_events'").fetchall()
+    inferred = stated(database(awkward_feeds), "infer_csv_column_types")
+    profile = inferred.filter("file_type = 'dynamic_events'").fetchall()
     rows = stg_events_inferred_schema(spark, awkward_feeds).drop("_source_file", "_line_number")
     assert dict(rows.dtypes) == {name: kind for _, name, kind, _, _ in profile}
     table = rows.toArrow()
@@ -144,7 +150,11 @@ def test_the_usual_header_is_the_commonest_and_then_the_first(spark):
 
 
 def test_only_a_whole_object_under_its_own_id_is_accepted(spark):
-    good = ['{"id": 1}', json.dumps({"new": [{"id": 2}], "id": 1}, indent=2) + "\n", '{"id": 1, "home_team_score": "two"}']
+    good = [
+        '{"id": 1}',
+        '{"id": 1, "home_team_score": "two"}',
+        json.dumps({"new": [{"id": 2}], "id": 1}, indent=2) + "\n",
+    ]
     bad = [
         "",
         "null",
@@ -158,8 +168,8 @@ def test_only_a_whole_object_under_its_own_id_is_accepted(spark):
         '{"id": 1, "players": [{"id": 5}',
         """{"id": 1, "stadium": {"name": 'single quotes'}}""",
     ]
-    rows = literal_table(spark, [("match_info/1_match.json", text) for text in good + bad], "path string, content string")
-    documents = read_documents(rows)
+    rows = [("match_info/1_match.json", text) for text in good + bad]
+    documents = read_documents(literal_table(spark, rows, "path string, content string"))
     assert [row["accepted"] for row in documents.collect()] == [True] * len(good) + [False] * len(bad)
     assert documents.where("NOT accepted AND (id IS NOT NULL OR players IS NOT NULL)").isEmpty()
     assert rejected_files(documents).count() == len(bad)

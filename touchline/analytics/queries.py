@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.analytics import players, reception, sketches, styles, tactics, teams
-from touchline.models.queries import player_match_metrics, stg_matches, team_match_summary
+from touchline.models import marts
+from touchline.models.queries import mart_inputs, player_match_metrics, stg_matches, team_match_summary
 from touchline.sources.feeds import Feeds
 from touchline.sources.warehouse import Warehouse
 
@@ -25,7 +26,8 @@ def team_rolling_form(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def opponent_adjusted_run_rates(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each team's run rate, corrected for whom it met and how often it played."""
-    return teams.opponent_adjusted_run_rates(team_match_summary(spark, feed_dir))
+    team_matches = marts.team_match_summary(*mart_inputs(spark, feed_dir), carry=["competition_name"])
+    return teams.opponent_adjusted_run_rates(team_matches)
 
 
 def passing_network(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ WITH gaps AS (
     WHERE event_type = 'on_ball_engagement' AND pressing_chain
         AND COLUMNS('^(match_id|team_id|period|frame_start)$') IS NOT NULL
 ), chained AS (
-    SELECT *, count(*) FILTER (WHERE gap > 40) OVER (PARTITION BY match_id, team_id, period ORDER BY frame_start) AS chain
+    SELECT *,
+        count(*) FILTER (WHERE gap > 40) OVER (PARTITION BY match_id, team_id, period ORDER BY frame_start) AS chain
     FROM gaps
 )
 SELECT match_id, team_id, period, min(frame_start) AS first_frame, max(frame_start) AS last_frame,

@@ -8,6 +8,7 @@ WITH runs AS (
         AND pitch_length > 0 AND pitch_width > 0
 )
 SELECT team_id, zone_x, zone_y, count(*) AS runs, count(*) FILTER (WHERE received) AS runs_received,
-    coalesce(fsum(xthreat), 0) AS xthreat, 100 * count(*) / sum(count(*)) OVER (PARTITION BY team_id) AS pct_of_team_runs
+    coalesce(fsum(xthreat), 0) AS xthreat,
+    100 * count(*) / sum(count(*)) OVER (PARTITION BY team_id) AS pct_of_team_runs
 FROM runs
 GROUP BY team_id, zone_x, zone_y

@@ -53,9 +53,15 @@ def passing_centrality(events: DataFrame) -> DataFrame:
 
 
 def events_by_phase(events: DataFrame, phases: DataFrame) -> DataFrame:
-    """Each team's runs, options and engagements by the staged phase of play in which they began."""
+    """Each team's runs, options and engagements by the staged phase of play in which they began.
+
+    Where phases overlap, the one that started last counts, so no event is counted twice.
+    """
     spans = phases.selectExpr(
-        "match_id", "frame_start AS start", "frame_end AS end", "team_in_possession_phase_type AS label"
+        "match_id",
+        "frame_start AS start",
+        "frame_end AS end",
+        "(frame_start, team_in_possession_phase_type AS label) AS value",
     )
     counted = events.where(IS_COUNTED).selectExpr(
         "match_id",

@@ -53,27 +53,44 @@ def opponent_adjusted_run_rates(team_matches: DataFrame, shrinkage: float = 5.0)
     A match's rate is modelled as the overall mean plus the team's attacking effect plus the opponent's
     defending effect, weighted by time in possession. The ridge penalty `shrinkage` pulls teams with few
     matches towards the mean.
+
+    The mart must carry competition_name. Teams mostly meet within their league, which the solver uses.
     """
     meetings = materialize(_meetings(team_matches))
-    mean = meetings.selectExpr("coalesce(sum(runs) / sum(weight), 0D)").first()[0]
+    mean = f"{meetings.selectExpr('coalesce(sum(runs) / sum(weight), 0D)').first()[0]!r}D"
+    teams = materialize(
+        aggregate(
+            meetings,
+            ["team_id"],
+            "sum(matches) AS matches",
+            "sum(runs) / sum(weight) AS raw_rate",
+            "mode(competition_name) AS league",
+        ).selectExpr("*", "2 * monotonically_increasing_id() AS attack")
+    ).selectExpr("*", "attack + 1 AS defence")
 
-    attack, defence = "(team_id, true AS attacking)", "(opponent_id AS team_id, false AS attacking)"
-    terms = meetings.selectExpr(
-        f"stack(2, {attack}, {defence}, {defence}, {attack}) AS (unknown, other)",
+    numbered = meetings.join(teams.selectExpr("team_id", "attack", "league"), "team_id").join(
+        teams.selectExpr("team_id AS opponent_id", "defence", "league AS opposing_league"), "opponent_id"
+    )
+    terms = numbered.selectExpr(
+        "stack(2, attack, league, defence, defence, opposing_league, attack) AS (unknown, family, other)",
         "weight AS coefficient",
-        f"runs - weight * {mean!r}D AS surplus",
+        f"runs - weight * {mean} AS surplus",
     )
     equations = aggregate(
-        terms, ["unknown"], f"sum(coefficient) + {shrinkage!r}D AS diagonal", "sum(surplus) AS constant"
+        terms, ["unknown", "family"], f"sum(coefficient) + {shrinkage!r}D AS diagonal", "sum(surplus) AS constant"
     )
-    effects = aggregate(
-        solve_symmetric(equations, terms.drop("surplus")),
-        ["unknown.team_id AS team_id"],
-        f"{mean!r}D + sum(x) FILTER (WHERE unknown.attacking) AS adjusted_rate",
-        f"{mean!r}D + sum(x) FILTER (WHERE NOT unknown.attacking) AS adjusted_rate_conceded",
+    effects = solve_symmetric(equations, terms.selectExpr("unknown", "other", "coefficient"))
+    return (
+        teams.join(effects.toDF("attack", "made"), "attack")
+        .join(effects.toDF("defence", "conceded"), "defence")
+        .selectExpr(
+            "team_id",
+            "matches",
+            "raw_rate",
+            f"{mean} + made AS adjusted_rate",
+            f"{mean} + conceded AS adjusted_rate_conceded",
+        )
     )
-    observed = aggregate(meetings, ["team_id"], "sum(matches) AS matches", "sum(runs) / sum(weight) AS raw_rate")
-    return observed.join(effects, "team_id")
 
 
 def _meetings(team_matches: DataFrame) -> DataFrame:
@@ -85,10 +102,11 @@ def _meetings(team_matches: DataFrame) -> DataFrame:
         "count(*) = 2 AND count_if(team_id IS NOT NULL AND team_minutes_tip > 0) = 2 AS usable",
         f"min({side}) AS one",
         f"max({side}) AS two",
+        "max(competition_name) AS competition_name",
     )
     return aggregate(
-        pairs.where("usable").selectExpr("stack(2, one, two, two, one) AS (own, opposing)"),
-        ["own.team_id AS team_id", "opposing.team_id AS opponent_id"],
+        pairs.where("usable").selectExpr("competition_name", "stack(2, one, two, two, one) AS (own, opposing)"),
+        ["own.team_id AS team_id", "opposing.team_id AS opponent_id", "competition_name"],
         "count(*) AS matches",
         "sum(own.weight) AS weight",
         "sum(own.runs) AS runs",

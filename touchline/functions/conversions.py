@@ -50,4 +50,5 @@ def written_timestamp(text: str) -> str:
         f"regexp_extract({text}, {_whole(_DATE_TIME)}, {group})" for group in range(1, 6)
     )
     clock = ", ':', ".join(f"lpad({part}, 2, '0')" for part in (hour, minute, second))
-    return f"try_cast(concat(nullif({day}, ''), ' ', {clock}, '.', rpad({fraction}, 6, '0')) AS timestamp_ntz)"
+    canonical = f"concat({day}, ' ', {clock}, '.', rpad({fraction}, 6, '0'))"
+    return f"if({text} RLIKE {_whole(_DATE_TIME)}, try_cast({canonical} AS timestamp_ntz), NULL)"

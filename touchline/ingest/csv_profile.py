@@ -45,7 +45,8 @@ def infer_column_types(files: DataFrame, file_types: Sequence[FileType] = CSV_FI
 
 def header_drift(files: DataFrame, file_types: Sequence[FileType] = CSV_FILE_TYPES) -> DataFrame:
     """For each file, the columns it added, dropped or reordered against its type's most common header."""
-    headers = materialize(_headed(files, file_types).selectExpr("path", "file_type", "array_distinct(header) AS header"))
+    headed = _headed(files, file_types)
+    headers = materialize(headed.selectExpr("path", "file_type", "array_distinct(header) AS header"))
     layouts = aggregate(
         headers.where("size(header) > 0"), ["file_type", "header"], "count(*) AS files", "min(path) AS first_path"
     )

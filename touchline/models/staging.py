@@ -11,8 +11,6 @@ from touchline.functions.conversions import written_timestamp
 PROVENANCE = ("_source_file", "_loaded_at")
 
 _MATCH_DETAILS = (
-    "kicked_off_at",
-    "date(kicked_off_at) AS match_date",
     "competition_edition.competition.name AS competition_name",
     "competition_edition.season.name AS season_name",
     "home_team.id AS home_team_id",
@@ -50,15 +48,20 @@ _PLAYER_DETAILS = {
 _UNUSED_DOWNSTREAM = {"player_first_name", "player_last_name", "birthday", "start_time", "end_time", "own_goals"}
 
 
-def _each_player(names: Collection[str]) -> str:
-    """SQL: a row per listed player. Exploding `players` itself would make the scan read all its fields."""
-    fields = ", ".join(f"players.{_PLAYER_DETAILS[name]}" for name in names)
-    return f"inline(arrays_zip({fields})) AS ({', '.join(names)})"
+def _as_arrays(names: Collection[str]) -> list[str]:
+    """One array per roster column. Exploding `players` itself would make the scan read all its fields."""
+    return [f"players.{_PLAYER_DETAILS[name]} AS {name}" for name in names]
+
+
+def _row_per_player(arrays: DataFrame, names: Collection[str]) -> DataFrame:
+    return arrays.selectExpr(f"* EXCEPT ({', '.join(names)})", f"inline(arrays_zip({', '.join(names)}))")
 
 
 def _flatten(documents: DataFrame, *carried: str) -> DataFrame:
-    timed = documents.selectExpr("*", f"{written_timestamp('date_time')} AS kicked_off_at")
-    return timed.selectExpr("id AS match_id", *_MATCH_DETAILS, *carried)
+    flat = documents.selectExpr("id", f"{written_timestamp('date_time')} AS kick_off", *_MATCH_DETAILS, *carried)
+    return flat.selectExpr(
+        "id AS match_id", "kick_off AS kicked_off_at", "date(kick_off) AS match_date", "* EXCEPT (id, kick_off)"
+    )
 
 
 def matches(documents: DataFrame) -> DataFrame:
@@ -68,10 +71,11 @@ def matches(documents: DataFrame) -> DataFrame:
 
 def match_players(documents: DataFrame) -> DataFrame:
     """One row per listed player, unused substitutes and repeats included."""
-    return documents.selectExpr("id AS match_id", _each_player(_PLAYER_DETAILS), *PROVENANCE)
+    arrays = documents.selectExpr("id AS match_id", *_as_arrays(_PLAYER_DETAILS), *PROVENANCE)
+    return _row_per_player(arrays, _PLAYER_DETAILS).selectExpr("match_id", *_PLAYER_DETAILS, *PROVENANCE)
 
 
 def rosters(documents: DataFrame) -> DataFrame:
     """What later layers need of `match_players` and `matches`. Both are in one document, so nothing is joined."""
     needed = [name for name in _PLAYER_DETAILS if name not in _UNUSED_DOWNSTREAM]
-    return _flatten(documents, "players").selectExpr("* EXCEPT (players)", _each_player(needed))
+    return _row_per_player(_flatten(documents, *_as_arrays(needed)), needed)

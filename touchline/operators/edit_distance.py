@@ -43,7 +43,8 @@ def candidate_pairs(left: DataFrame, right: DataFrame, max_edits: int) -> DataFr
     # The first untouched piece has at most as many edits before it as pieces, and the rest after it.
     moved = "(_found - _start)"
     in_reach = f"abs({moved}) <= _piece AND abs(_other_length - _length - {moved}) <= {max_edits} - _piece"
-    pairs = pieces.join(probes, ["block", "_piece", "_letters"]).where(in_reach)
+    # Spark's size estimates overlook how the rows have multiplied, so it must not consider a broadcast.
+    pairs = pieces.join(probes.hint("merge"), ["block", "_piece", "_letters"]).where(in_reach)
     return pairs.drop("block", "_piece", "_letters", "_length", "_start", "_other_length", "_found")
 
 

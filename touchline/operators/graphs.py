@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not links.isEmpty():
         choices = links.selectExpr("a", "explode(array(a, b)) AS choice")
-        leaders = materialize(aggregate(choices, ["a AS node"], f"min_by(choice, xxhash64({len(merges)}, choice)) AS leader"))
+        lowest = f"min_by(choice, xxhash64({len(merges)}, choice))"
+        leaders = materialize(aggregate(choices, ["a AS node"], f"{lowest} AS leader"))
         merged = links.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
         links = materialize(merged.where("new_a <> new_b").selectExpr("new_a AS a", "new_b AS b").distinct())
         merges.append(leaders)

@@ -2,46 +2,70 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from touchline.operators.relational import aggregate
 from touchline.sources.scratch import materialize
 
-_STATE = ("diagonal", "x", "residual", "direction", "image")
+UNKNOWNS_PER_BLOCK = 1000
+
+_STATE = "unknown bigint, block bigint, diagonal double, x double, residual double, direction double, image double"
 
 
 def solve_symmetric(
-    equations: DataFrame, couplings: DataFrame, tolerance: float = 1e-7, max_steps: int = 1000
+    equations: DataFrame,
+    couplings: DataFrame,
+    tolerance: float = 1e-7,
+    max_steps: int = 1000,
+    unknowns_per_block: int = UNKNOWNS_PER_BLOCK,
 ) -> DataFrame:
     """(unknown, x) such that no equation of a positive definite system is off by more than `tolerance`.
 
-    `equations` has one row (unknown, diagonal, constant) per equation. `couplings` has the entries
-    (unknown, other, coefficient) off the diagonal, in both directions.
+    `equations` has one row (unknown, family, diagonal, constant) per bigint unknown. `couplings` has the
+    entries (unknown, other, coefficient) off the diagonal, in both directions.
 
-    The method is conjugate gradients, scaled by the diagonal, in the arrangement of Chronopoulos and
-    Gear (1989): each step takes one join and one stored table, and collects three numbers.
+    The method is conjugate gradients in the arrangement of Chronopoulos and Gear (1989), which needs one
+    stored table and three collected numbers per step. As its preconditioner, tasks solve each family's
+    equations on their own, with large families cut into blocks. Families never affect the solution, but
+    the more couplings stay inside them, the fewer steps it takes.
     """
-    couplings = materialize(couplings)
-    state = equations.selectExpr(
-        "unknown", "diagonal", "0D AS x", "constant AS residual", "0D AS direction", "0D AS image"
+    sizes = aggregate(equations, ["xxhash64(family) AS kin"], f"ceil(count(*) / {unknowns_per_block}) AS blocks")
+    state = materialize(
+        equations.selectExpr("*", "xxhash64(family) AS kin")
+        .join(sizes, "kin")
+        .selectExpr(
+            "unknown",
+            "xxhash64(kin, pmod(xxhash64(unknown), blocks)) AS block",
+            "diagonal",
+            "0D AS x",
+            "constant AS residual",
+            "0D AS direction",
+            "0D AS image",
+        )
     )
+    homes = state.selectExpr("unknown", "block")
+    couplings = materialize(couplings.join(homes, "unknown").join(homes.toDF("other", "other_block"), "other"))
+    within, across = couplings.where("block = other_block"), couplings.where("block <> other_block")
+
     last_energy = last_stride = None
     for _ in range(max_steps):
-        state = materialize(_with_product(state, couplings))
+        blocks = state.groupBy("block").cogroup(within.groupBy("block"))
+        state = materialize(blocks.applyInArrow(_solve_block, f"{_STATE}, correction double"))
+        state = _with_product(state, across)
         worst, energy, curvature = state.selectExpr(
-            "coalesce(max(abs(residual)), 0D)",
-            "sum(residual * residual / diagonal)",
-            "sum(product * residual / diagonal)",
+            "coalesce(max(abs(residual)), 0D)", "sum(residual * correction)", "sum(product * correction)"
         ).first()
         if worst <= tolerance:
             return state.selectExpr("unknown", "x")
 
         momentum = energy / last_energy if last_energy else 0.0
         stride = energy / (curvature - (momentum * energy / last_stride if last_stride else 0.0))
-        direction = f"(residual / diagonal + {momentum!r}D * direction)"
-        image = f"(product + {momentum!r}D * image)"
+        direction, image = f"(correction + {momentum!r}D * direction)", f"(product + {momentum!r}D * image)"
         state = state.selectExpr(
             "unknown",
+            "block",
             "diagonal",
             f"x + {stride!r}D * {direction} AS x",
             f"residual - {stride!r}D * {image} AS residual",
@@ -52,9 +76,18 @@ def solve_symmetric(
     raise ArithmeticError(f"The system was not solved within {max_steps} steps")
 
 
-def _with_product(state: DataFrame, couplings: DataFrame) -> DataFrame:
-    """Add `product`: the matrix times the residual scaled by the diagonal."""
-    scaled = state.selectExpr("unknown AS other", "residual / diagonal AS scaled")
-    off_diagonal = couplings.join(scaled, "other").selectExpr("unknown", "coefficient * scaled AS product")
-    terms = state.selectExpr("*", "residual AS product").unionByName(off_diagonal, allowMissingColumns=True)
-    return aggregate(terms, ["unknown"], *(f"sum({name}) AS {name}" for name in (*_STATE, "product")))
+def _solve_block(equations: pa.Table, couplings: pa.Table) -> pa.Table:
+    """Add the `correction` that would remove the residual if the block were the whole system."""
+    equations = equations.sort_by("unknown")
+    matrix = np.diag(equations["diagonal"].to_numpy())
+    if len(couplings):
+        places = (np.searchsorted(equations["unknown"], couplings[end]) for end in ("unknown", "other"))
+        np.add.at(matrix, tuple(places), couplings["coefficient"].to_numpy())
+    return equations.append_column("correction", pa.array(np.linalg.solve(matrix, equations["residual"].to_numpy())))
+
+
+def _with_product(state: DataFrame, across: DataFrame) -> DataFrame:
+    """Add `product`, the matrix times the correction. Inside the blocks that is the residual itself."""
+    terms = across.join(state.selectExpr("unknown AS other", "correction"), "other")
+    from_outside = aggregate(terms, ["unknown"], "sum(coefficient * correction) AS outside")
+    return state.join(from_outside, "unknown", "left").selectExpr("*", "residual + coalesce(outside, 0D) AS product")

@@ -109,7 +109,9 @@ def _grow(sample: np.ndarray, leaf_size: float, least: int, first_cell: int = 1)
     return first_cell
 
 
-def _cells_within(tree: _Split | int, vectors: np.ndarray, squared_reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _cells_within(
+    tree: _Split | int, vectors: np.ndarray, squared_reach: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
     """Each cell with the rows of `vectors` that lie in it or strictly within their reach of it."""
     pending = [(tree, np.arange(len(vectors)), np.zeros_like(vectors), np.ones(len(vectors), bool))]
     while pending:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.relational import aggregate
+from touchline.sources.scratch import materialize
 
-# Points meet intervals in slices of 2 ** SLICE_BITS ticks.
-SLICE_BITS = 9
+# An interval that touches more slices than this is not given a row for each.
+MAX_LISTED_SLICES = 256
 
 
 def with_chain_start(rows: DataFrame, groups: Sequence[str], at: str, max_gap: int) -> DataFrame:
@@ -28,45 +29,40 @@ def with_chain_start(rows: DataFrame, groups: Sequence[str], at: str, max_gap: i
 
 
 def with_covering_interval(points: DataFrame, at: str, intervals: DataFrame, key: str) -> DataFrame:
-    """Add `covering`: the (start, label) of the interval that holds the point, or null if none does.
+    """Add `covering`: the greatest value among the intervals that hold the point, or null if none does.
 
-    `intervals` has `key`, start, end (excluded) and label. Where they overlap, the greatest start wins,
-    and then the greatest label. They are first flattened into disjoint pieces, so every point comes out
-    exactly once, and neither a crowded key nor a very long interval multiplies the work.
+    `intervals` has `key`, start, end (excluded) and value. The clock is cut into slices of 64 ticks, so
+    that an interval's part of a slice is one bit mask, from which the ticks of greater intervals are then
+    removed. A point is joined on key and slice, which spreads a crowded key, and meets at most 64 masks of
+    which at most one has its bit.
     """
-    intervals = intervals.where(f"{key} IS NOT NULL AND start < end")
-    # The winner changes only where an interval starts or ends. Cutting at the start of each slice that
-    # has points as well keeps every piece inside one slice, which makes the lookup an equi-join.
-    cuts = intervals.selectExpr(key, "explode(array(start, end)) AS cut").union(
-        points.selectExpr(key, f"shiftleft(shiftright({at}, {SLICE_BITS}), {SLICE_BITS})")
+    spans = intervals.where(f"{key} IS NOT NULL AND start < end").selectExpr(
+        "*", "shiftright(start, 6) AS first", "shiftright(end - 1, 6) AS last"
     )
-    winners = _winner_at(cuts.where("cut IS NOT NULL").distinct(), intervals, key)
-    sliced = winners.selectExpr(f"{key} AS _key", f"shiftright(cut, {SLICE_BITS}) AS _slice", "cut AS _from", "covering")
-    pieces = sliced.selectExpr("*", "lead(_from) OVER (PARTITION BY _key, _slice ORDER BY _from) AS _until")
-    inside = F.expr(
-        f"{key} = _key AND shiftright({at}, {SLICE_BITS}) = _slice"
-        f" AND {at} >= _from AND (_until IS NULL OR {at} < _until)"
-    )
-    return points.join(pieces.where("covering IS NOT NULL"), inside, "left").drop("_key", "_slice", "_from", "_until")
+    is_long = f"last - first > {MAX_LISTED_SLICES}"
+    from_start = "shiftleft(-1L, if(slice = first, int(start & 63), 0))"
+    up_to_end = "shiftrightunsigned(-1L, if(slice = last, 63 - int((end - 1) & 63), 0))"
+    listed = spans.selectExpr("*", f"explode(if({is_long}, array(first, last), sequence(first, last))) AS slice")
+    parts = listed.selectExpr(key, "slice", f"{from_start} & {up_to_end} AS mask", "value")
 
+    inner_slices = spans.where(is_long).selectExpr(key, "first + 1 AS start", "last AS end", "value")
+    if not inner_slices.isEmpty():
+        occupied = points.selectExpr(key, f"shiftright({at}, 6) AS slice").distinct()
+        parts = parts.union(_covered_whole(materialize(occupied), inner_slices, key))
 
-def _winner_at(cuts: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
-    """The winning interval at each cut, found without pairing cuts with intervals.
+    # Intervals with equal masks are reduced first, which leaves a slice at most 2080 rows to put in order.
+    rivals = aggregate(parts, [f"{key} AS _key", "slice AS _slice", "mask"], "max(value) AS covering")
+    greater = "PARTITION BY _key, _slice ORDER BY covering DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    winners = rivals.selectExpr("* EXCEPT (mask)", f"mask & ~coalesce(bit_or(mask) OVER ({greater}), 0) AS _ticks")
+    holds = F.expr(f"{key} = _key AND shiftright({at}, 6) = _slice AND getbit(_ticks, int({at} & 63)) = 1")
+    return points.join(winners.where("_ticks <> 0"), holds, "left").drop("_key", "_slice", "_ticks")
 
-    As in a segment tree, an interval is the union of at most two aligned blocks of each size 2 ** level.
-    Every block keeps only its best interval, and a cut asks the one block per level that it lies in.
-    """
-    top_level = "int(least(63, ceil(log2(coalesce(try_subtract(end, start), 1e19)))))"
-    spans = intervals.selectExpr("*", f"explode(sequence(0, {top_level})) AS level").selectExpr(
-        "*",
-        "shiftright(start, level) + int(shiftleft(shiftright(start, level), level) < start) AS low",
-        "shiftright(end, level) AS high",
-    )
-    ends = "array(if(low & 1 = 1, low, NULL), if(high & 1 = 1, high - 1, NULL))"
-    parts = spans.where("low < high").selectExpr("*", f"explode({ends}) AS block").where("block IS NOT NULL")
-    blocks = aggregate(parts, [key, "level", "block"], "max(struct(start, label)) AS best")
 
-    depths = aggregate(intervals, [key], f"max({top_level}) AS top")
-    asked = cuts.join(depths, key).selectExpr(key, "cut", "explode(sequence(0, top)) AS level")
-    answers = asked.selectExpr("*", "shiftright(cut, level) AS block").join(blocks, [key, "level", "block"], "left")
-    return aggregate(answers, [key, "cut"], "max(best) AS covering")
+def _covered_whole(slices: DataFrame, long_intervals: DataFrame, key: str) -> DataFrame:
+    """A full mask for each of the slices that lies inside a long interval: the same search on a coarser clock."""
+    low, high = slices.selectExpr("coalesce(min(slice), 0)", "coalesce(max(slice), 0)").first()
+    clipped = long_intervals.selectExpr(
+        key, f"greatest(start, {low}) AS start", f"least(end, {high + 1}) AS end", "value"
+    )
+    covered = with_covering_interval(slices, "slice", materialize(clipped), key).where("covering IS NOT NULL")
+    return covered.selectExpr(key, "slice", "-1L", "covering")

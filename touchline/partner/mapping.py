@@ -41,7 +41,7 @@ def map_matches(partner_matches: DataFrame, matches: DataFrame) -> DataFrame:
         .selectExpr(
             "partner_match_id",
             "coalesce(published_id, if(namesakes = 1, named_id, NULL)) AS match_id",
-            "CASE WHEN published_id IS NOT NULL THEN 'reference' WHEN namesakes > 0 THEN 'date_and_names' END AS method",
+            "if(published_id IS NOT NULL, 'reference', if(namesakes > 0, 'date_and_names', NULL)) AS method",
             "if(published_id IS NOT NULL, 1, coalesce(namesakes, 0)) AS candidates",
         )
     )
@@ -147,11 +147,8 @@ def identity_groups(links: DataFrame, played: DataFrame) -> DataFrame:
     # Each partner id is represented by its least player. Most people then need no edge at all.
     anchors = aggregate(trusted, ["partner_player_id"], "min(player_id) AS anchor")
     edges = trusted.join(anchors, "partner_player_id").selectExpr("player_id AS a", "anchor AS b")
-    players = aggregate(
-        played.where("player_id IS NOT NULL").selectExpr("player_id", "0 AS n").union(anchors.selectExpr("anchor", "1")),
-        ["player_id"],
-        "sum(n) AS anchored",
-    )
+    everyone = played.where("player_id IS NOT NULL").selectExpr("player_id", "0 AS n")
+    players = aggregate(everyone.union(anchors.selectExpr("anchor", "1")), ["player_id"], "sum(n) AS anchored")
     people = players.join(connected_components(edges).toDF("player_id", "component"), "player_id", "left").selectExpr(
         "player_id", "coalesce(component, player_id) AS person_id", "anchored"
     )

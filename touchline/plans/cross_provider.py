@@ -33,9 +33,10 @@ def build_cross_provider_mart(
     (fixtures, match_ids), lineups = together(
         warehouse.spark, map_matches, lambda: stage("stg_partner_lineups", partner_lineups)
     )
+    team_votes = mapping.map_teams(fixtures, matches, match_ids)
     team_ids, *_ = together(
         warehouse.spark,
-        lambda: warehouse.store("intermediate", "int_partner_team_ids", mapping.map_teams(fixtures, matches, match_ids)),
+        lambda: warehouse.store("intermediate", "int_partner_team_ids", team_votes),
         lambda: warehouse.store("audit", "partner_mapping_issues", mapping.mapping_issues(match_ids, matches)),
         lambda: mapping.require_one_to_one(match_ids),
     )

@@ -39,7 +39,10 @@ def match_verdicts(documents: DataFrame, events: DataFrame) -> DataFrame:
             AND NOT bool_or({_BAD_APPEARANCE}) AS sound_roster""",
     )
     per_event = aggregate(
-        events.where("match_id IS NOT NULL"), ["match_id", "event_id"], "count(event_id) AS n", f"bool_or({_BAD_EVENT}) AS bad"
+        events.where("match_id IS NOT NULL"),
+        ["match_id", "event_id"],
+        "count(event_id) AS n",
+        f"bool_or({_BAD_EVENT}) AS bad",
     )
     per_match = aggregate(per_event, ["match_id"], "max(n) > 1 AS repeated", "bool_or(bad) AS bad")
     flags = (

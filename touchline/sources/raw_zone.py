@@ -62,8 +62,8 @@ class RawZone:
         Without `overwrite`, a file that is already there is left alone and described as it is, so a
         retried task or a restarted run gives the same answer as an undisturbed one.
         """
-        task = partial(_write_files, self.uri, overwrite)
-        return materialize(files.select("path", "content").mapInArrow(task, "path string, size_bytes bigint, sha256 string"))
+        task, schema = partial(_write_files, self.uri, overwrite), "path string, size_bytes bigint, sha256 string"
+        return materialize(files.select("path", "content").mapInArrow(task, schema))
 
 
 def _connect(uri: str) -> tuple[fs.FileSystem, str]:

@@ -111,7 +111,8 @@ def monitor_quality(events: DataFrame, matches: DataFrame, daily: Table, every:
             counts = counts.unionByName(daily.read())
         daily.replace(aggregate(counts, ["landed_on"], *summed(*counts.columns[1:])), batch_id=batch_id)
 
-    return _for_each_batch(events, add, daily, every)
+    # Spark cannot prune the scan for what a batch function uses, so the columns are chosen beforehand.
+    return _for_each_batch(events.select(*EVENT_KEY, "event_type", "landed_at"), add, daily, every)
 
 
 def _defects(events: DataFrame, matches: DataFrame) -> DataFrame:

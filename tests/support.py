@@ -1,24 +1,14 @@
 """Comparing results, and running the library's SQL statements."""
 
-import importlib
-import inspect
 from collections import Counter
 
 import duckdb
 
 from touchline import specs
+from touchline.registry import feed_queries
 from touchline.sources.schemas import FEED_COLUMNS
 
-PACKAGES = ("analytics", "ingest", "models", "partner", "plans", "quality", "reports", "streaming")
-
-QUERIES = {
-    name: function
-    for module in (importlib.import_module(f"touchline.{package}.queries") for package in PACKAGES)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and function.__annotations__["return"] == "DataFrame"
-}
+QUERIES = feed_queries()
 
 
 def rows_of(frame):

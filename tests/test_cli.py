@@ -44,3 +44,13 @@ def test_models_are_described_with_their_lineage_and_rules(capsys):
     described = capsys.readouterr().out
     assert "marts.team_season_summary\n  one row per: team\n  built from:  team_match_summary\n" in described
     assert "accepted_values(run_type)" in described
+
+
+def test_a_listed_job_runs_on_feeds_and_remembers_what_it_stored(spark, awkward_feeds, tmp_path, capsys):
+    assert main(["jobs"]) == 0
+    assert "\nupsert_republished_events " in capsys.readouterr().out
+
+    command = ["run", "upsert_republished_events", f"--feeds={awkward_feeds}", f"--warehouse-dir={tmp_path / 'tables'}"]
+    for attempt, actions in enumerate([{"kept", "replaced", "inserted"}, {"kept"}]):
+        assert main([*command, f"--output={tmp_path / str(attempt)}"]) == 0
+        assert {row["action"] for row in spark.read.parquet(str(tmp_path / str(attempt))).collect()} == actions

@@ -187,7 +187,7 @@ def test_a_delivery_is_merged_once_even_across_a_stop(spark, warehouse, monkeypa
 
 @pytest.mark.parametrize("cut_off", [datetime(2000, 1, 1), datetime(2025, 3, 9, 2, 45), datetime(2100, 1, 1)])
 def test_the_refreshed_mart_equals_a_full_build_wherever_the_cut_off_lies(spark, awkward_feeds, cut_off):
-    refreshed = queries.refresh_team_mart_incrementally(spark, awkward_feeds, cut_off)
+    refreshed = queries.refresh_team_mart_incrementally(spark, awkward_feeds, cut_off=cut_off)
     assert_rows(refreshed.drop("refreshed"), stated(database(awkward_feeds), "team_match_summary").fetchall())
 
 

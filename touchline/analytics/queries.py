@@ -1,4 +1,7 @@
-"""Each analysis run straight on a feed folder. Models and sketches go to the shared working folder."""
+"""Each analysis run straight on a feed folder.
+
+Learned models and sketches are stored under `warehouse_dir`, by default in the shared working folder.
+"""
 
 from __future__ import annotations
 
@@ -65,20 +68,23 @@ def similar_players(spark: SparkSession, feed_dir: str) -> DataFrame:
     return players.similar_players(player_match_metrics(spark, feed_dir))
 
 
-def player_style_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
+def player_style_clusters(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each player's playing style, out of six learned from the data."""
-    return styles.learn_styles(players.profiles(player_match_metrics(spark, feed_dir)), Warehouse.scratch(spark))
+    profiles = players.profiles(player_match_metrics(spark, feed_dir))
+    return styles.learn_styles(profiles, Warehouse(spark, warehouse_dir))
 
 
-def pass_reception_model(spark: SparkSession, feed_dir: str, held_out_from: datetime = HELD_OUT_FROM) -> DataFrame:
+def pass_reception_model(
+    spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None, held_out_from: datetime = HELD_OUT_FROM
+) -> DataFrame:
     """The learned chance that each played pass arrives."""
-    return reception.learn_and_score(_events(spark, feed_dir), Warehouse.scratch(spark), held_out_from)
+    return reception.learn_and_score(_events(spark, feed_dir), Warehouse(spark, warehouse_dir), held_out_from)
 
 
-def approx_event_cardinalities(spark: SparkSession, feed_dir: str) -> DataFrame:
+def approx_event_cardinalities(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Distinct events, matches and players per month of arrival and overall, from stored sketches."""
     monthly = sketches.monthly_sketches(_events(spark, feed_dir))
-    return sketches.cardinalities(Warehouse.scratch(spark).store("marts", "monthly_event_sketches", monthly))
+    return sketches.cardinalities(Warehouse(spark, warehouse_dir).store("marts", "monthly_event_sketches", monthly))
 
 
 def approx_speed_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from touchline.ingest import loading
 from touchline.ingest.landing import land_from_folder
 from touchline.models.catalog import ALL_MODELS, CORE_MODELS, Model, with_upstream
 from touchline.plans.build import BuildReport, build_from_folder, check_warehouse
+from touchline.registry import feed_queries
 from touchline.reports import sheets
 from touchline.session import get_session
 from touchline.sources.csv_files import BadValuesError
@@ -49,6 +51,10 @@ _OPTIONS = {
     "--team-name": {"help": "the team to list"},
     "--rows": {"type": int, "default": 100, "help": "how many rows to print (default 100)"},
     "--output": {"help": "write the whole result as Parquet to this new folder instead of printing"},
+    "--feeds": {"required": True, "help": "folder of Parquet feed tables"},
+    "--raw-dir": {"help": "where the job lands files (default: a new working folder)"},
+    "--warehouse-dir": {"help": "where the job keeps its tables (default: a new working folder)"},
+    "job": {"choices": list(feed_queries()), "metavar": "job", "help": "a name from the jobs command"},
     "file_type": {"choices": [kind.folder for kind in CSV_FILE_TYPES]},
     "name": {"choices": list(REPORTS)},
     "statement": {"help": "Spark SQL over the tables, which go by their model names"},
@@ -114,6 +120,13 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> bool:
     return _deliver(spark.sql(options.statement), options)
 
 
+def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """run any job, stream or analysis on a folder of Parquet feeds"""
+    job = feed_queries()[options.job]
+    places = {"raw_dir", "warehouse_dir"} & inspect.signature(job).parameters.keys()
+    return _deliver(job(spark, options.feeds, **{name: getattr(options, name) for name in places}), options)
+
+
 def _clean(spark: SparkSession, options: argparse.Namespace) -> bool:
     """drop every table, and print the folders that can now be deleted"""
     warehouse = Warehouse(spark, options.warehouse)
@@ -131,6 +144,7 @@ _COMMANDS = {
     "tables": (_tables, ["--warehouse", "--rows", "--output"]),
     "report": (_report, ["name", "--warehouse", "--match-id", "--team-name", "--rows", "--output"]),
     "sql": (_sql, ["statement", "--warehouse", "--rows", "--output"]),
+    "run": (_run, ["job", "--feeds", "--raw-dir", "--warehouse-dir", "--rows", "--output"]),
     "clean": (_clean, ["--warehouse"]),
 }
 
@@ -144,11 +158,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for option in accepted:
             command.add_argument(option, **_OPTIONS[option])
     commands.add_parser("models", help="describe every model: its grain, lineage and rules")
+    commands.add_parser("jobs", help="list what the run command can run")
     options = parser.parse_args(arguments)
 
     if options.command == "models":
         print(*map(_describe, ALL_MODELS), sep="\n\n")
         return 0
+    if options.command == "jobs":
+        print(*(f"{name:34}{job.__doc__.splitlines()[0]}" for name, job in feed_queries().items()), sep="\n")
+        return 0
     run, _ = _COMMANDS[options.command]
     try:
         return 0 if run(get_session(), options) else 1

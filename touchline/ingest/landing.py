@@ -70,7 +70,7 @@ def changed_matches(
     )
 
 
-def land_files(
+def fetch_pending(
     index: DataFrame,
     landed: DataFrame,
     offered: DataFrame,
@@ -80,12 +80,27 @@ def land_files(
 ) -> DataFrame:
     """Copy the pending files among `offered` (path, content) into the raw zone, byte for byte.
 
-    Returns one row per expected file. Its `action` is relative to the `landed` listing: 'landed',
-    'replaced' (only with `force`), 'kept' or 'unavailable'. Without `force`, a file that a stopped run has
-    already written is reported but not written again. Nothing is ever removed.
+    Returns their path, size_bytes and sha256. Without `force`, a file that a stopped run has already
+    written is returned but not written again. Nothing is ever removed.
     """
     wanted = offered.join(pending_files(index, landed, file_types, force), "path", "left_semi")
-    receipts = raw_zone.write(wanted, overwrite=force)
+    return raw_zone.write(wanted, overwrite=force)
+
+
+def land_files(
+    index: DataFrame,
+    landed: DataFrame,
+    offered: DataFrame,
+    raw_zone: RawZone,
+    file_types: Sequence[FileType] = CORE_FILE_TYPES,
+    force: bool = False,
+) -> DataFrame:
+    """`fetch_pending`, with a report of one row per expected file.
+
+    Its `action` is relative to the `landed` listing: 'landed', 'replaced' (only with `force`), 'kept' or
+    'unavailable'.
+    """
+    receipts = fetch_pending(index, landed, offered, raw_zone, file_types, force)
     action = """CASE
         WHEN sha256 IS NULL THEN if(old_size_bytes IS NULL, 'unavailable', 'kept')
         ELSE if(old_size_bytes IS NULL, 'landed', 'replaced')

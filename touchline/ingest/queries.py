@@ -1,4 +1,7 @@
-"""Landing and loading, run on a feed folder. Files and tables go to the shared working folder."""
+"""Landing and loading, run on a feed folder.
+
+Files go to `raw_dir` and tables to `warehouse_dir`, by default new folders in the shared working folder.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from touchline.ingest import csv_profile, landing, loading
 from touchline.sources.feeds import Feeds
 from touchline.sources.match_documents import describe_documents
 from touchline.sources.raw_zone import RawZone
-from touchline.sources.schemas import ALL_FILE_TYPES, EVENT_FILES, PHASE_FILES, FileType
+from touchline.sources.schemas import ALL_FILE_TYPES, EVENT_FILES, PHASE_FILES
 from touchline.sources.warehouse import Warehouse
 
 
@@ -21,11 +24,6 @@ def _offered(spark: SparkSession, feed_dir: str) -> DataFrame:
     return Feeds(spark, feed_dir).offered_files()
 
 
-def _staged(spark: SparkSession, feed_dir: str, file_type: FileType) -> DataFrame:
-    stored = loading.load_csv_files(_offered(spark, feed_dir), file_type, Warehouse.scratch(spark))
-    return stored.selectExpr(*file_type.columns, "_source_file")
-
-
 def ingest_pending_files(spark: SparkSession, feed_dir: str, force: bool = False) -> DataFrame:
     """The document, event and phase files still to fetch."""
     return landing.pending_files(*_index_and_listing(spark, feed_dir), ALL_FILE_TYPES, force)
@@ -41,27 +39,33 @@ def ingest_changed_items(spark: SparkSession, feed_dir: str) -> DataFrame:
     return landing.changed_matches(*_index_and_listing(spark, feed_dir))
 
 
-def ingest_land_files(spark: SparkSession, feed_dir: str) -> DataFrame:
+def ingest_land_files(spark: SparkSession, feed_dir: str, raw_dir: str | None = None) -> DataFrame:
     """Land the provider's missing files, and say what became of each expected file."""
     index, landed = _index_and_listing(spark, feed_dir)
-    report = landing.land_files(index, landed, _offered(spark, feed_dir), RawZone.scratch(spark))
+    report = landing.land_files(index, landed, _offered(spark, feed_dir), RawZone(spark, raw_dir))
     return report.drop("old_size_bytes")
 
 
-def ingest_force_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
+def ingest_force_refresh(spark: SparkSession, feed_dir: str, raw_dir: str | None = None) -> DataFrame:
     """Fetch every indexed file again, and say what became of each."""
     index, landed = _index_and_listing(spark, feed_dir)
-    return landing.land_files(index, landed, _offered(spark, feed_dir), RawZone.scratch(spark), force=True)
+    return landing.land_files(index, landed, _offered(spark, feed_dir), RawZone(spark, raw_dir), force=True)
 
 
-def stg_dynamic_events(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stg_dynamic_events(
+    spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Stage the offered event files, and return the stored table's modelled columns."""
-    return _staged(spark, feed_dir, EVENT_FILES)
+    stored = loading.load_csv_files(_offered(spark, feed_dir), EVENT_FILES, Warehouse(spark, warehouse_dir), strict)
+    return stored.selectExpr(*EVENT_FILES.columns, "_source_file")
 
 
-def stg_phases_of_play(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stg_phases_of_play(
+    spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Stage the offered phase files, and return the stored table's modelled columns."""
-    return _staged(spark, feed_dir, PHASE_FILES)
+    stored = loading.load_csv_files(_offered(spark, feed_dir), PHASE_FILES, Warehouse(spark, warehouse_dir), strict)
+    return stored.selectExpr(*PHASE_FILES.columns, "_source_file")
 
 
 def stg_events_inferred_schema(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -69,9 +73,9 @@ def stg_events_inferred_schema(spark: SparkSession, feed_dir: str) -> DataFrame:
     return loading.read_with_inferred_types(_offered(spark, feed_dir), EVENT_FILES).drop("_loaded_at")
 
 
-def read_match_documents(spark: SparkSession, feed_dir: str) -> DataFrame:
+def read_match_documents(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the offered match documents, and account for every file."""
-    return describe_documents(loading.load_documents(_offered(spark, feed_dir), Warehouse.scratch(spark)))
+    return describe_documents(loading.load_documents(_offered(spark, feed_dir), Warehouse(spark, warehouse_dir)))
 
 
 def infer_csv_column_types(spark: SparkSession, feed_dir: str) -> DataFrame:

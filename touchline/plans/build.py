@@ -151,9 +151,15 @@ def store_models(sources: Mapping[str, Source], warehouse: Warehouse, models: Se
             run.table(model.name)
 
 
-def check_warehouse(warehouse: Warehouse, models: Sequence[Model] = CORE_MODELS) -> BuildReport:
-    """Run every check on the stored tables, without rebuilding or writing anything."""
-    tables = {model.name: warehouse.read(model.layer, model.name) for model in models}
+def check_warehouse(
+    warehouse: Warehouse, models: Sequence[Model] = CORE_MODELS, elsewhere: Mapping[str, DataFrame] | None = None
+) -> BuildReport:
+    """Run every check on the stored tables, without rebuilding or writing anything.
+
+    `elsewhere` supplies, by model name, the tables that are kept outside the warehouse.
+    """
+    tables = dict(elsewhere or {})
+    tables |= {model.name: warehouse.read(model.layer, model.name) for model in models if model.name not in tables}
     return BuildReport(list(_check(tables.get, models).values()))
 
 

@@ -1,4 +1,7 @@
-"""Each whole job run on a feed folder, into a new raw zone and warehouse in the shared working folder."""
+"""Each whole job run on a feed folder.
+
+Files land in `raw_dir` and tables go to `warehouse_dir`, by default new folders in the shared working folder.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +9,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.ingest.landing import land_files
+from touchline.ingest.landing import fetch_pending
 from touchline.ingest.queries import ingest_changed_items
-from touchline.models.catalog import ALL_MODELS, with_upstream
-from touchline.models.marts import TEAM_MATCH
+from touchline.models import marts
+from touchline.models.catalog import ALL_MODELS, CORE_MODELS
+from touchline.models.intermediate import appearances
 from touchline.models.queries import stg_matches, team_match_summary
 from touchline.operators.diff import diff_tables
 from touchline.plans import build, cross_provider, incremental, update
@@ -17,68 +21,89 @@ from touchline.sources.feeds import Feeds
 from touchline.sources.raw_zone import RawZone
 from touchline.sources.schemas import ALL_FILE_TYPES
 from touchline.sources.warehouse import Warehouse
+from touchline.threads import together
 
 CUT_OFF = datetime(2026, 1, 1)
 
 
-def _build_log(spark: SparkSession, feed_dir: str, gated: bool) -> DataFrame:
-    files, warehouse = Feeds(spark, feed_dir).offered_files(), Warehouse.scratch(spark)
+def _build_log(feeds: Feeds, warehouse: Warehouse, gated: bool) -> DataFrame:
+    files = feeds.offered_files()
     build.build_from_files(lambda _: files, warehouse, gated=gated)
     return warehouse.read("audit", "build_log")
 
 
-def build_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
+def build_warehouse(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build and check all ten models from the offered raw files, and list what was stored."""
-    return _build_log(spark, feed_dir, gated=False).selectExpr("layer", "model", "row_count", "checks", "failed_checks")
+    log = _build_log(Feeds(spark, feed_dir), Warehouse(spark, warehouse_dir), gated=False)
+    return log.selectExpr("layer", "model", "row_count", "checks", "failed_checks")
 
 
-def build_gated_by_checks(spark: SparkSession, feed_dir: str) -> DataFrame:
+def build_gated_by_checks(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build from the offered raw files, skipping every model that depends on a failed one."""
-    return _build_log(spark, feed_dir, gated=True).selectExpr("model", "status", "row_count", "failed_checks")
+    log = _build_log(Feeds(spark, feed_dir), Warehouse(spark, warehouse_dir), gated=True)
+    return log.selectExpr("model", "status", "row_count", "failed_checks")
 
 
-def check_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Store the models of the loaded feeds, and return the result of each check on the stored tables."""
-    warehouse = Warehouse.scratch(spark)
-    build.store_models(Feeds(spark, feed_dir).sources(), warehouse)
-    return build.check_warehouse(warehouse).checks(spark)
+def check_warehouse(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Run each check on the stored models of the loaded feeds. Only models that are missing are built first."""
+    feeds, warehouse = Feeds(spark, feed_dir), Warehouse(spark, warehouse_dir)
+    # The event feed already is a stored staging table, and by far the largest, so it is not copied.
+    loaded = {"stg_dynamic_events": feeds.events()}
+    present = loaded | {name: table.read() for (_, name), table in warehouse.tables().items()}
+    missing = [model for model in CORE_MODELS if model.name not in present]
+    build.store_models({"documents": feeds.documents(), **present}, warehouse, missing)
+    return build.check_warehouse(warehouse, elsewhere=present).checks(spark)
 
 
-def bootstrap_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
+def bootstrap_warehouse(
+    spark: SparkSession, feed_dir: str, raw_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Start from nothing: land every indexed file on offer, build all models from that folder, and log each."""
-    feeds, raw_zone, warehouse = Feeds(spark, feed_dir), RawZone.scratch(spark), Warehouse.scratch(spark)
+    feeds, raw_zone, warehouse = Feeds(spark, feed_dir), RawZone(spark, raw_dir), Warehouse(spark, warehouse_dir)
     landed = raw_zone.listing(ALL_FILE_TYPES)
-    land_files(feeds.read("match_index"), landed, feeds.offered_files(), raw_zone, ALL_FILE_TYPES)
+    fetch_pending(feeds.read("match_index"), landed, feeds.offered_files(), raw_zone, ALL_FILE_TYPES)
     build.build_from_folder(raw_zone, warehouse, ALL_MODELS)
     return warehouse.read("audit", "build_log")
 
 
-def update_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
+def update_warehouse(
+    spark: SparkSession, feed_dir: str, raw_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Pick up newly published matches, rebuild everything, and return the season mart."""
-    warehouse = Warehouse.scratch(spark)
-    update.update_warehouse(Feeds(spark, feed_dir), RawZone.scratch(spark), warehouse)
+    warehouse = Warehouse(spark, warehouse_dir)
+    update.update_warehouse(Feeds(spark, feed_dir), RawZone(spark, raw_dir), warehouse)
     return warehouse.read("marts", "team_season_summary")
 
 
-def diff_mart_builds(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Store the team mart, update it, and show which of its rows the update changed."""
-    warehouse = Warehouse.scratch(spark)
-    old = warehouse.store("marts", "team_match_summary", team_match_summary(spark, feed_dir))
-    models = with_upstream(["team_match_summary"])
-    update.update_warehouse(Feeds(spark, feed_dir), RawZone.scratch(spark), warehouse, models)
-    return diff_tables(old, warehouse.read("marts", "team_match_summary"), TEAM_MATCH).selectExpr(
-        *TEAM_MATCH, "change", "changed_columns", "old.off_ball_runs AS old_runs", "new.off_ball_runs AS new_runs"
+def diff_mart_builds(
+    spark: SparkSession, feed_dir: str, raw_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the team mart as it is before and after an update, and show which of its rows differ."""
+    feeds, warehouse = Feeds(spark, feed_dir), Warehouse(spark, warehouse_dir)
+
+    def stored_mart(name: str, sources: dict[str, DataFrame]) -> DataFrame:
+        mart = marts.team_match_summary(appearances(sources["documents"]), sources["events"])
+        return warehouse.store("audit", name, mart)
+
+    old, new = together(
+        spark,
+        lambda: stored_mart("team_mart_before", feeds.sources()),
+        lambda: stored_mart("team_mart_after", update.updated_sources(feeds, RawZone(spark, raw_dir), warehouse)),
     )
+    runs = "old.off_ball_runs AS old_runs", "new.off_ball_runs AS new_runs"
+    return diff_tables(old, new, marts.TEAM_MATCH).selectExpr("* EXCEPT (old, new)", *runs)
 
 
-def build_phases_source(spark: SparkSession, feed_dir: str) -> DataFrame:
+def build_phases_source(
+    spark: SparkSession, feed_dir: str, raw_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Add phases of play as a file type, from landing to a checked mart, and return that mart."""
-    warehouse = Warehouse.scratch(spark)
-    update.add_phases(Feeds(spark, feed_dir), RawZone.scratch(spark), warehouse)
+    warehouse = Warehouse(spark, warehouse_dir)
+    update.add_phases(Feeds(spark, feed_dir), RawZone(spark, raw_dir), warehouse)
     return warehouse.read("marts", "team_phase_summary")
 
 
-def build_cross_provider_mart(spark: SparkSession, feed_dir: str) -> DataFrame:
+def build_cross_provider_mart(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Put the second provider's shots beside our team measures."""
     feeds = Feeds(spark, feed_dir)
     return cross_provider.build_cross_provider_mart(
@@ -86,25 +111,35 @@ def build_cross_provider_mart(spark: SparkSession, feed_dir: str) -> DataFrame:
         feeds.read("partner_lineups"),
         stg_matches(spark, feed_dir),
         team_match_summary(spark, feed_dir),
-        Warehouse.scratch(spark),
+        Warehouse(spark, warehouse_dir),
     )
 
 
-def upsert_republished_events(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Store the loaded events, merge in new and re-published matches, and say what became of each match."""
-    feeds, warehouse = Feeds(spark, feed_dir), Warehouse.scratch(spark)
-    events, stamps = warehouse.table("staging", "stg_dynamic_events"), warehouse.table("audit", "match_stamps")
-    events.replace(feeds.events())
+def upsert_republished_events(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Merge new and re-published matches into the stored events, and say what became of each match.
+
+    On the first run the table starts as the loaded events.
+    """
+    feeds, warehouse = Feeds(spark, feed_dir), Warehouse(spark, warehouse_dir)
+    events, stamps = warehouse.table("current", "current_events"), warehouse.table("current", "match_stamps")
+    if not events.exists():
+        events.replace(feeds.events())
     before = events.read()
     changed = ingest_changed_items(spark, feed_dir)
     refreshed = incremental.merge_republished_events(events, stamps, changed, feeds.offered_files())
     return incremental.describe_merge(before, events.read(), refreshed)
 
 
-def refresh_team_mart_incrementally(spark: SparkSession, feed_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:
-    """Store the team mart as of the cut-off, merge in what landed later, and return it."""
-    feeds, mart = Feeds(spark, feed_dir), Warehouse.scratch(spark).table("marts", "team_match_summary")
+def refresh_team_mart_incrementally(
+    spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None, cut_off: datetime = CUT_OFF
+) -> DataFrame:
+    """Merge what landed from the cut-off on into the stored team mart, and return that mart.
+
+    On the first run the mart starts as a build from what landed earlier.
+    """
+    feeds, mart = Feeds(spark, feed_dir), Warehouse(spark, warehouse_dir).table("current", "current_team_matches")
     documents, events = feeds.read("match_info"), feeds.read("dynamic_events")
-    incremental.build_team_mart(mart, documents, events, before=cut_off)
+    if not mart.exists():
+        incremental.build_team_mart(mart, documents, events, before=cut_off)
     incremental.refresh_team_mart(mart, documents, events, since=cut_off)
     return mart.read()

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from touchline.ingest.landing import land_files
+from touchline.ingest.landing import fetch_pending
 from touchline.ingest.loading import load_documents, read_records
 from touchline.models import staging
 from touchline.models.catalog import CORE_MODELS, PHASE_MODELS, Model
@@ -19,31 +19,36 @@ from touchline.quality import reconcile
 from touchline.sources.feeds import Feeds
 from touchline.sources.raw_zone import RawZone
 from touchline.sources.schemas import CORE_FILE_TYPES, DOCUMENT_FILES, EVENT_FILES, PHASE_FILES, FileType
-from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse
+from touchline.threads import together
 
 
 class ReconciliationError(RuntimeError):
     """Rows went missing, or were multiplied, between two layers."""
 
 
-def update_warehouse(
-    feeds: Feeds, raw_zone: RawZone, warehouse: Warehouse, models: Sequence[Model] = CORE_MODELS
-) -> BuildReport:
-    """Land the missing documents and event files, and rebuild and check the models in full.
+def updated_sources(feeds: Feeds, raw_zone: RawZone, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Land the missing documents and event files, and return old and new rows as the sources of a build.
 
     A new document replaces an earlier one with its id. Events are only added.
     """
     arrivals = _land(feeds, raw_zone, CORE_FILE_TYPES)
+    new_documents, new_events = together(
+        feeds.spark,
+        lambda: load_documents(raw_zone.read(DOCUMENT_FILES, arrivals), warehouse, required=False),
+        lambda: _new_records(raw_zone, arrivals, EVENT_FILES),
+    )
+    return {
+        "documents": _combined(feeds.documents().join(new_documents, "id", "left_anti"), new_documents),
+        "events": _combined(feeds.events(), new_events),
+    }
 
-    def documents() -> DataFrame:
-        new = load_documents(raw_zone.read(DOCUMENT_FILES, arrivals), warehouse, required=False)
-        return _combined(feeds.documents().join(new, "id", "left_anti"), new)
-
-    def events() -> DataFrame:
-        return _combined(feeds.events(), _new_records(raw_zone, arrivals, EVENT_FILES))
 
-    return build({"documents": documents, "events": events}, warehouse, models)
+def update_warehouse(
+    feeds: Feeds, raw_zone: RawZone, warehouse: Warehouse, models: Sequence[Model] = CORE_MODELS
+) -> BuildReport:
+    """Land what is missing, and rebuild and check the models in full."""
+    return build(updated_sources(feeds, raw_zone, warehouse), warehouse, models)
 
 
 def add_phases(feeds: Feeds, raw_zone: RawZone, warehouse: Warehouse) -> BuildReport:
@@ -60,8 +65,7 @@ def add_phases(feeds: Feeds, raw_zone: RawZone, warehouse: Warehouse) -> BuildRe
 
 def _land(feeds: Feeds, raw_zone: RawZone, file_types: Sequence[FileType]) -> DataFrame:
     index, listing = feeds.read("match_index"), feeds.read("landed_files")
-    report = land_files(index, listing, feeds.offered_files(), raw_zone, file_types)
-    return materialize(report.where("action = 'landed'"))
+    return fetch_pending(index, listing, feeds.offered_files(), raw_zone, file_types)
 
 
 def _new_records(raw_zone: RawZone, arrivals: DataFrame, file_type: FileType) -> DataFrame:

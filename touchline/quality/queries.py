@@ -64,11 +64,11 @@ def check_row_invariants(spark: SparkSession, feed_dir: str) -> DataFrame:
     return invariants.invariant_summary(_models(spark, feed_dir, invariants.ROW_INVARIANTS))
 
 
-def quarantine_bad_matches(spark: SparkSession, feed_dir: str) -> DataFrame:
+def quarantine_bad_matches(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store sound and unsound matches apart, and return the verdict on each."""
     feeds = Feeds(spark, feed_dir)
     documents, events = feeds.read("match_info"), feeds.read("dynamic_events")
-    return quarantine.screen_matches(documents, events, Warehouse.scratch(spark))
+    return quarantine.screen_matches(documents, events, Warehouse(spark, warehouse_dir))
 
 
 def reconcile_event_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -133,5 +133,4 @@ def profile_event_columns(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def latest_event_versions(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The latest version of each event, in the columns that decide which that is."""
-    events = Feeds(spark, feed_dir).read("dynamic_events")
-    return versions.latest_versions(events.selectExpr(*versions.EVENT_KEY, *versions.VERSION_ORDER))
+    return versions.latest_versions(Feeds(spark, feed_dir).read("dynamic_events"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from touchline.operators.ranking import number_within
 from touchline.operators.relational import greatest_per_key
 
 EVENT_KEY = ("match_id", "event_id")
@@ -26,7 +27,12 @@ VERSION_ORDER = (
 
 
 def latest_versions(events: DataFrame) -> DataFrame:
-    """The winning row of each keyed event, whole, with the number of `versions` it was chosen from."""
+    """The `VERSION_ORDER` columns of each keyed event's winning row, and how many `versions` it has."""
+    return greatest_per_key(events.where(HAS_EVENT_KEY), EVENT_KEY, VERSION_ORDER, "count(*) AS versions")
+
+
+def latest_rows(events: DataFrame) -> DataFrame:
+    """Each keyed event's winning row, whole. The remaining columns settle any tie that is left."""
     remaining = [name for name in events.columns if name not in (*EVENT_KEY, *VERSION_ORDER)]
-    order = [*VERSION_ORDER, *remaining]
-    return greatest_per_key(events.where(HAS_EVENT_KEY), EVENT_KEY, order, "count(*) AS versions")
+    order = [f"-{name}" for name in (*VERSION_ORDER, *remaining)]
+    return number_within(events.where(HAS_EVENT_KEY), EVENT_KEY, order, limit=1).drop("position")

@@ -24,6 +24,8 @@ MAX_COLUMNS = 5000
 # What `read_columns` adds to the files' own columns.
 READER_COLUMNS = ("_source_file", "_loaded_at", "_line_number", "_further", "_problems")
 
+_TYPES = (*CONVERTIBLE_TYPES, "string")
+
 # A comma and the field after it. Groups: the text inside quotes, the text outside.
 _FIELD = """r',(?:"((?:[^"]|"")*+)"?)?([^,]*+)'"""
 
@@ -61,7 +63,9 @@ def records(headed_files: DataFrame) -> DataFrame:
     """One row per record of `with_headers` files, with its `line_number` and `fields` in place of the body."""
     lines = headed_files.selectExpr("* EXCEPT (body)", r"posexplode(split(body, '\n')) AS (step, line)")
     return lines.where("step > 0 AND line <> ''").selectExpr(
-        "* EXCEPT (header_line, step, line)", "header_line + step AS line_number", f"{_split_fields('line')} AS fields"
+        "* EXCEPT (header_line, step, line)",
+        "header_line + step AS line_number",
+        _computed_once({"fields": _split_fields("line")}),
     )
 
 
@@ -75,7 +79,7 @@ def read_columns(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """
     # Each type's columns are converted as one array. An expression per column would generate far more
     # code, and takes up to twice as long.
-    by_type = {kind: [name for name in columns if columns[name] == kind] for kind in columns.values()}
+    by_type = {kind: [name for name in columns if columns[name] == kind] for kind in _TYPES}
     place = "name -> int(array_position(header, name)) - 1"
     located = with_headers(files.selectExpr("path", "content")).selectExpr(
         "*",
@@ -83,13 +87,11 @@ def read_columns(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         f"transform(array_except(header, {_array(columns)}), {place}) AS other_places",
         *(f"transform({_array(names)}, {place}) AS {kind}_places" for kind, names in by_type.items()),
     )
-    converted = records(located).selectExpr(
-        "*",
-        *(
-            f"transform({kind}_places, place -> if({_FILLED}, {convert('fields[place]', kind)}, NULL)) AS {kind}_values"
-            for kind in by_type
-        ),
-    )
+    values = {
+        f"{kind}_values": f"transform({kind}_places, place -> if({_FILLED}, {convert('fields[place]', kind)}, NULL))"
+        for kind in by_type
+    }
+    converted = records(located).selectExpr("*", _computed_once(values))
     rows = converted.selectExpr(
         *(f"{kind}_values[{by_type[kind].index(name)}] AS value" for name, kind in columns.items()),
         "path",
@@ -97,7 +99,7 @@ def read_columns(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         "line_number",
         f"""map_from_entries(transform(
             filter(other_places, place -> {_FILLED}), place -> (header[place], fields[place]))) AS further""",
-        f"{_problems(by_type)} AS problems",
+        f"{_problems()} AS problems",
     )
     return rows.toDF(*_storable_names(columns), *READER_COLUMNS)
 
@@ -111,9 +113,7 @@ def all_columns(files: DataFrame, declared: Mapping[str, str]) -> dict[str, str]
 
 def problems(rows: DataFrame) -> DataFrame:
     """(path, line_number, problem, column_name, raw_value) for each problem noted in rows read here."""
-    # Filtering after an outer explode keeps Spark from pushing a copy of the parse into a filter.
-    noted = rows.selectExpr("_source_file AS path", "_line_number AS line_number", "inline_outer(_problems)")
-    return noted.where("problem IS NOT NULL")
+    return rows.selectExpr("_source_file AS path", "_line_number AS line_number", "inline(_problems)")
 
 
 def require_no_problems(rows: DataFrame) -> None:
@@ -131,19 +131,27 @@ def collect_columns(one_row_per_column: DataFrame) -> list:
     return rows
 
 
+def _computed_once(columns: Mapping[str, str]) -> str:
+    """SQL: the columns as the one row of a generator.
+
+    Spark moves a later filter in front of a plain projection by copying the expressions into it, which
+    would parse each line many times over. It cannot move one in front of a generator.
+    """
+    return f"inline(array(struct({', '.join(f'{value} AS {name}' for name, value in columns.items())})))"
+
+
 def _array(names: Iterable[str]) -> str:
     return f"CAST(array({', '.join(map(literal, names))}) AS array<string>)"
 
 
-def _problems(types: Iterable[str]) -> str:
+def _problems() -> str:
     """SQL: a record's wrong length, and each filled field that its conversion turned into null."""
     wrong_length = "('field_count' AS problem, string(NULL) AS column_name, string(NULL) AS raw_value)"
     bad_value = "('bad_value' AS problem, header[place] AS column_name, fields[place] AS raw_value)"
     lists = [f"if(size(fields) <> size(header), array({wrong_length}), array())"]
-    for kind in types:
-        if kind in CONVERTIBLE_TYPES:
-            lost = f"filter({kind}_places, (place, i) -> {kind}_values[i] IS NULL AND {_FILLED})"
-            lists.append(f"transform({lost}, place -> {bad_value})")
+    for kind in CONVERTIBLE_TYPES:
+        lost = f"filter({kind}_places, (place, i) -> {kind}_values[i] IS NULL AND {_FILLED})"
+        lists.append(f"transform({lost}, place -> {bad_value})")
     return f"concat({', '.join(lists)})"
 
 

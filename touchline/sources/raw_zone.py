@@ -30,16 +30,14 @@ Batches = Iterator[pa.RecordBatch]
 
 
 class RawZone:
-    """The files under `root`. All paths are relative to it, such as `match_info/7_match.json`."""
+    """The files under `root`, by default a new folder in the shared working folder.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.uri = Folder(spark, root).uri()
+    All paths are relative to the root, such as `match_info/7_match.json`.
+    """
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> RawZone:
-        """An empty raw zone in the cluster's shared working folder."""
-        return cls(spark, scratch_folder(spark, "raw"))
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.uri = Folder(spark, root or scratch_folder(spark, "raw")).uri()
 
     def listing(self, file_types: Sequence[FileType]) -> DataFrame:
         """(path, size_bytes, landed_at) of every file now in the types' folders; times are in UTC."""

@@ -144,17 +144,12 @@ def _without_removals(changes: DataFrame) -> DataFrame:
     return changes.where("_removed IS NULL").drop("_removed", "_version", "_attempt")
 
 
-@dataclass(frozen=True)
 class Warehouse:
-    """The tables under `<root>/<layer>/<name>`."""
-
-    spark: SparkSession
-    root: str
+    """The tables under `<root>/<layer>/<name>`. Without a root, a new one in the shared working folder."""
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the cluster's shared working folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = root or scratch_folder(spark, "warehouse")
 
     def table(self, layer: str, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{layer}/{name}")

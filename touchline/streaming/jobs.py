@@ -18,7 +18,7 @@ from touchline.models.marts import TEAM_MATCH, TEAM_MATCH_RATES, TEAM_MEASURES,
 from touchline.models.measures import attach_totals, event_totals, summed
 from touchline.models.vocabulary import EVENT_TYPES
 from touchline.operators.relational import aggregate, with_ids
-from touchline.quality.versions import EVENT_KEY, HAS_EVENT_KEY, latest_versions
+from touchline.quality.versions import EVENT_KEY, HAS_EVENT_KEY, latest_rows
 from touchline.sources import csv_files
 from touchline.sources.schemas import DOCUMENT_FILES, EVENT_FILES, FileType
 from touchline.sources.scratch import materialize
@@ -49,7 +49,7 @@ def keep_latest_events(events: DataFrame, latest: Table, keyless: Table, every:
             stored = with_ids(latest.read(), "match_id", materialize(batch.select("match_id").distinct()))
             rivals = stored.join(batch.selectExpr(*EVENT_KEY).distinct(), list(EVENT_KEY), "left_semi")
             batch = batch.unionByName(rivals)
-        latest.merge(latest_versions(batch).drop("versions"), EVENT_KEY)
+        latest.merge(latest_rows(batch), EVENT_KEY)
 
     return _for_each_batch(events, upsert, latest, every)
 

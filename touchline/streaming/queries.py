@@ -1,4 +1,8 @@
-"""Each stream run over a feed folder until it has caught up, with its result read from what it stored."""
+"""Each stream run over a feed folder until it has caught up, with its result read from what it stored.
+
+Given the same `warehouse_dir` again, a stream carries on where it stopped. Without one it starts afresh in
+the shared working folder.
+"""
 
 from __future__ import annotations
 
@@ -8,16 +12,15 @@ from touchline.functions.exact import sum_or_zero
 from touchline.models.queries import stg_matches
 from touchline.operators.relational import aggregate
 from touchline.sources.feeds import Feeds
-from touchline.sources.scratch import scratch_folder
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import jobs
 
 LAYER = "live"
 
 
-def stream_ingest_event_files(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stream_ingest_event_files(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load event files as they arrive, and summarise the stored rows by file, match and type."""
-    location = scratch_folder(spark, "events")
+    location = f"{Warehouse(spark, warehouse_dir).root}/{LAYER}/arrived_events"
     jobs.ingest_files(Feeds(spark, feed_dir).offered_files(streaming=True), location).awaitTermination()
     return aggregate(
         spark.read.parquet(location),
@@ -29,9 +32,9 @@ def stream_ingest_event_files(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def stream_distinct_events(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stream_distinct_events(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the latest version of each event, and summarise the stored rows by match and type."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse(spark, warehouse_dir)
     latest, keyless = warehouse.table(LAYER, "latest_events"), warehouse.table(LAYER, "keyless_events")
     jobs.keep_latest_events(Feeds(spark, feed_dir).stream("dynamic_events"), latest, keyless).awaitTermination()
     return aggregate(
@@ -44,23 +47,23 @@ def stream_distinct_events(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def stream_team_match_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stream_team_match_summary(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each team's match counts and rates, kept up to date as events arrive."""
-    feeds, summary = Feeds(spark, feed_dir), Warehouse.scratch(spark).table(LAYER, "live_team_matches")
+    feeds, summary = Feeds(spark, feed_dir), Warehouse(spark, warehouse_dir).table(LAYER, "live_team_matches")
     jobs.keep_team_summary(feeds.stream("dynamic_events"), feeds.read("match_info"), summary).awaitTermination()
     return summary.read()
 
 
-def stream_match_readiness(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stream_match_readiness(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """When each match came to have both its document and its events."""
-    status = Warehouse.scratch(spark).table(LAYER, "match_readiness")
+    status = Warehouse(spark, warehouse_dir).table(LAYER, "match_readiness")
     jobs.watch_match_readiness(Feeds(spark, feed_dir).stream("landed_files"), status).awaitTermination()
     return status.read()
 
 
-def stream_quality_monitor(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Defective and late events per day of arrival."""
-    daily = Warehouse.scratch(spark).table(LAYER, "daily_quality")
+    daily = Warehouse(spark, warehouse_dir).table(LAYER, "daily_quality")
     events = Feeds(spark, feed_dir).stream("dynamic_events")
     jobs.monitor_quality(events, stg_matches(spark, feed_dir), daily).awaitTermination()
     return daily.read()

@@ -25,9 +25,15 @@ def tally(rows):
     return Counter(tuple(map(settled, row)) for row in rows)
 
 
+def assert_same(rows, expected):
+    """The same rows the same number of times, in any order. A failure shows a few that differ."""
+    found, wanted = tally(rows), tally(expected)
+    surplus, missing = list(found - wanted)[:3], list(wanted - found)[:3]
+    assert not surplus and not missing, f"unexpected: {surplus}, missing: {missing}"
+
+
 def assert_rows(frame, expected):
-    found, wanted = tally(rows_of(frame)), tally(expected)
-    assert not (surplus := list(found - wanted)[:3]) + (missing := list(wanted - found)[:3]), (surplus, missing)
+    assert_same(rows_of(frame), expected)
 
 
 def database(feed_dir, **replaced):

@@ -1,10 +1,12 @@
 """Every query that SQL can state returns exactly what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import QUERIES, assert_rows, database, stated
+from tests.support import QUERIES, assert_same, database, rows_of, stated
 from touchline import specs
-from touchline.ingest.loading import NoFilesError
+from touchline.sources.schemas import NoFilesError
 
 STATED = sorted(QUERIES.keys() & specs.names())
 
@@ -21,27 +23,44 @@ NEED_FILES = {
 SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
-def compare(spark, name, feed_dir):
-    result, expected = QUERIES[name](spark, feed_dir), stated(database(feed_dir), name)
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The future (dtypes, rows) of each selected case. Such small jobs mostly wait, so a few run at once."""
+
+    def run(name, feed_dir):
+        result = QUERIES[name](spark, feed_dir)
+        return result.dtypes, rows_of(result)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["feeds"]): pool.submit(run, case["name"], request.getfixturevalue(case["feeds"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+def compare(result, name, feed_dir):
+    (dtypes, rows), expected = result.result(), stated(database(feed_dir), name)
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types))
-    assert_rows(result, rows := expected.fetchall())
+    assert dtypes == list(zip(expected.columns, types))
+    assert_same(rows, expected.fetchall())
     return rows
 
 
-@pytest.mark.parametrize("feeds", ["awkward_feeds", "sample_feeds"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(spark, request, name, feeds):
-    assert compare(spark, name, request.getfixturevalue(feeds)), "two empty results prove nothing"
+@pytest.mark.parametrize("feeds", ["awkward_feeds", "sample_feeds"])
+def test_query_equals_its_statement(results, request, name, feeds):
+    assert compare(results[name, feeds], name, request.getfixturevalue(feeds)), "two empty results prove nothing"
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_copes_with_empty_feeds(spark, empty_feeds, name):
+@pytest.mark.parametrize("feeds", ["empty_feeds"])
+def test_query_copes_without_rows(results, request, name, feeds):
+    result = results[name, feeds]
     if name in NEED_FILES:
-        with pytest.raises(NoFilesError):
-            QUERIES[name](spark, empty_feeds)
+        assert isinstance(result.exception(), NoFilesError)
     elif name in STATED:
-        compare(spark, name, empty_feeds)
+        compare(result, name, request.getfixturevalue(feeds))
     else:
-        expected = [("all", 0, 0, 0, 0)] if name == "approx_event_cardinalities" else []
-        assert_rows(QUERIES[name](spark, empty_feeds), expected)
+        assert result.result()[1] == ([("all", 0, 0, 0, 0)] if name == "approx_event_cardinalities" else [])

@@ -1,21 +1,23 @@
 """Whole jobs: what they store, how they fail, and that running them again changes nothing."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
-from tests.builders import LANDED, event, feed, offered, raw_files, two_matches
+from tests.builders import LANDED, event, feed, offered, raw_files, two_matches, write_files
 from tests.support import assert_rows, database, rows_of, stated
 from touchline import specs
-from touchline.ingest.loading import NoFilesError
 from touchline.models.catalog import CORE_MODELS, with_upstream
 from touchline.operators.relational import literal_table
 from touchline.partner.mapping import MappingError, require_one_to_one
 from touchline.plans import incremental, queries
-from touchline.plans.build import build_from_files
+from touchline.plans.build import build_from_files, build_from_folder
 from touchline.plans.update import update_warehouse
 from touchline.sources.feeds import Feeds, with_provenance
+from touchline.sources.raw_zone import RawZone
+from touchline.sources.schemas import NoFilesError
 from touchline.sources.warehouse import Table
 
 PARSED = {
@@ -41,8 +43,9 @@ def updated(awkward_feeds):
 
 
 def build(spark, files, warehouse, **options):
-    table = feed(spark, "provider_files", offered(files))
-    return build_from_files(lambda _: table, warehouse, **options)
+    folder = Path(warehouse.root).with_name("raw")
+    write_files(folder, files)
+    return build_from_folder(RawZone(spark, str(folder)), warehouse, **options)
 
 
 def statuses(report):
@@ -63,8 +66,7 @@ def stop_once(monkeypatch, method, table_name):
 
 
 def test_a_build_from_files_stores_what_the_statements_say(spark, awkward_feeds, warehouse):
-    files = Feeds(spark, awkward_feeds).offered_files()
-    report = build_from_files(lambda _: files, warehouse)
+    report = build_from_files(Feeds(spark, awkward_feeds).required_files, warehouse)
 
     expected = with_offered_rows(awkward_feeds)
     for model in CORE_MODELS:

@@ -1,6 +1,7 @@
 """Each operator against a brute-force version, on random rows with a hot key, ties and extremes."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from touchline.operators.neighbours import nearest_neighbours
 from touchline.operators.ranking import with_position, with_trailing
 from touchline.operators.relational import literal_table, with_ids
 from touchline.operators.sequences import with_chain_start, with_covering_interval
+from touchline.operators.skew import salted_join
 
 
 @pytest.fixture
@@ -37,6 +39,17 @@ def test_rows_are_picked_by_id_through_a_filter_or_a_join(spark, max_listed):
     assert_rows(with_ids(rows, "k", ids, max_listed), [("a", 1), ("a", 1), ("b", -(2**63))])
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_gives_the_plain_result_with_the_hot_key_spread(spark, rng, many_partitions, how):
+    facts = [(rng.choice([7, 7, None, rng.randrange(40)]), n % 50) for n in range(2000)]
+    left = literal_table(spark, facts, "k int, n int")
+    right = literal_table(spark, [(7, "again"), (None, "none"), *((k, str(k)) for k in range(30))], "k int, v string")
+    joined = salted_join(left, right, ["k"], how, rows_per_task=50, strategy="merge")
+    assert_rows(joined, rows_of(left.join(right, "k", how)))
+    tasks = Counter(task for k, task in rows_of(joined.selectExpr("k", "spark_partition_id()")) if k == 7)
+    assert max(tasks.values()) < tasks.total() / 2
+
+
 def test_positions_run_on_across_partitions_with_nulls_last(spark, rng, many_partitions):
     rows = [(rng.choice([5, 5, 5, None, rng.randrange(50)]), n) for n in range(3000)]
     ordered = sorted(rows, key=lambda row: (row[0] is None, -(row[0] or 0), row[1]))

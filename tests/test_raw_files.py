@@ -16,7 +16,7 @@ from touchline.ingest.queries import stg_events_inferred_schema
 from touchline.operators.relational import literal_table
 from touchline.sources import csv_files
 from touchline.sources.match_documents import read_documents, rejected_files
-from touchline.sources.schemas import EVENT_FILES
+from touchline.sources.schemas import EVENT_FILES, NoFilesError
 
 A, B, C = (f"dynamic_events/{name}.csv" for name in "abc")
 
@@ -114,7 +114,7 @@ def test_a_strict_load_fails_and_keeps_the_earlier_table(spark, warehouse):
 
 
 def test_a_folder_without_matching_files_is_an_error(raw_zone, warehouse):
-    with pytest.raises(loading.NoFilesError, match=r"dynamic_events/\*\.csv"):
+    with pytest.raises(NoFilesError, match=r"dynamic_events/\*\.csv"):
         loading.load_csv_files(raw_zone.read(EVENT_FILES), EVENT_FILES, warehouse)
 
 

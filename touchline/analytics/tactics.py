@@ -10,6 +10,7 @@ from touchline.models.vocabulary import IS_COUNTED, IS_ENGAGEMENT, IS_OPTION, IS
 from touchline.operators.graphs import pagerank
 from touchline.operators.relational import aggregate
 from touchline.operators.sequences import with_chain_start, with_covering_interval
+from touchline.operators.skew import salted_join
 from touchline.sources.scratch import materialize
 
 _BETWEEN_TEAM_MATES = f"{IS_OPTION} AND team_id IS NOT NULL AND player_in_possession_id <> player_id"
@@ -98,7 +99,11 @@ def run_zone_heatmap(events: DataFrame, matches: DataFrame, along: int = 6, acro
     runs = events.where(f"{IS_RUN} AND team_id IS NOT NULL AND x_end IS NOT NULL AND y_end IS NOT NULL")
     pitches = matches.where("pitch_length > 0 AND pitch_width > 0")
     zones = aggregate(
-        runs.join(pitches.selectExpr("match_id", "pitch_length", "pitch_width"), "match_id"),
+        salted_join(
+            runs.selectExpr("match_id", "team_id", "x_end", "y_end", "received", "xthreat"),
+            pitches.selectExpr("match_id", "pitch_length", "pitch_width"),
+            ["match_id"],
+        ),
         [
             "team_id",
             f"{_zone('x_end', 'pitch_length', along)} AS zone_x",

@@ -17,7 +17,7 @@ from touchline.reports import sheets
 from touchline.session import get_session
 from touchline.sources.csv_files import BadValuesError
 from touchline.sources.raw_zone import RawZone
-from touchline.sources.schemas import ALL_FILE_TYPES, CORE_FILE_TYPES, CSV_FILE_TYPES
+from touchline.sources.schemas import ALL_FILE_TYPES, CORE_FILE_TYPES, CSV_FILE_TYPES, NoFilesError
 from touchline.sources.warehouse import MissingTableError, Warehouse
 
 # Each report's function, the models it reads and the options it takes.
@@ -170,7 +170,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     run, _ = _COMMANDS[options.command]
     try:
         return 0 if run(get_session(), options) else 1
-    except (loading.NoFilesError, BadValuesError, MissingTableError) as error:
+    except (NoFilesError, BadValuesError, MissingTableError) as error:
         parser.exit(1, f"{error}\n")
 
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from touchline.functions.conversions import CONVERTIBLE_TYPES, convert
 from touchline.operators.relational import aggregate, union_all
 from touchline.sources import csv_files
-from touchline.sources.schemas import CSV_FILE_TYPES, FileType
+from touchline.sources.schemas import CSV_FILE_TYPES, FileType, matches_any
 from touchline.sources.scratch import materialize
 
 
 def _headed(files: DataFrame, file_types: Sequence[FileType]) -> DataFrame:
-    chosen = files.where(" OR ".join(kind.matches("path") for kind in file_types))
+    chosen = files.where(matches_any(file_types, "path"))
     return csv_files.with_headers(chosen.selectExpr("path", "substring_index(path, '/', 1) AS file_type", "content"))
 
 

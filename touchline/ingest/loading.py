@@ -1,7 +1,7 @@
 """Load raw files into staging tables, and record what could not be read.
 
-`files` holds (path, content) rows: `RawZone.read` gives them for a folder, `Feeds.offered_files` for a
-table.
+`files` holds the (path, content) rows of one file type: `RawZone.read` gives them for a folder, and
+`Feeds.required_files` for a table.
 """
 
 from __future__ import annotations
@@ -11,31 +11,13 @@ from pyspark.sql import DataFrame
 from touchline.ingest.csv_profile import infer_column_types
 from touchline.sources import csv_files
 from touchline.sources.match_documents import read_documents
-from touchline.sources.schemas import DOCUMENT_FILES, FileType
+from touchline.sources.schemas import FileType
 from touchline.sources.warehouse import Warehouse
 
 
-class NoFilesError(FileNotFoundError):
-    """A file type has no files at all, which usually means a wrong folder or a skipped ingest."""
-
-
-def of_type(files: DataFrame, file_type: FileType, required: bool = True) -> DataFrame:
-    """The files of one type. If they are `required`, having none raises `NoFilesError`."""
-    chosen = files.where(file_type.matches("path")).selectExpr("path", "content")
-    if required and chosen.isEmpty():
-        raise NoFilesError(f"No file matches {file_type.glob}")
-    return chosen
-
-
-def load_documents(files: DataFrame, warehouse: Warehouse, required: bool = True) -> DataFrame:
+def load_documents(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store `staging.match_documents`: accepted documents in full, and a row for each rejected file."""
-    documents = read_documents(of_type(files, DOCUMENT_FILES, required))
-    return warehouse.store("staging", "match_documents", documents)
-
-
-def read_records(files: DataFrame, file_type: FileType, required: bool = True) -> DataFrame:
-    """One type's records in its declared columns, with whatever else a file holds in the map `_further`."""
-    return csv_files.read_columns(of_type(files, file_type, required), file_type.columns)
+    return warehouse.store("staging", "match_documents", read_documents(files))
 
 
 def load_csv_files(files: DataFrame, file_type: FileType, warehouse: Warehouse, strict: bool = False) -> DataFrame:
@@ -44,7 +26,6 @@ def load_csv_files(files: DataFrame, file_type: FileType, warehouse: Warehouse,
     Their problems go to `audit.<folder>_problems`. With `strict`, a problem raises `BadValuesError`
     instead, and the earlier table stays.
     """
-    files = of_type(files, file_type)
     rows = csv_files.read_columns(files, csv_files.all_columns(files, file_type.columns))
     if strict:
         csv_files.require_no_problems(rows)
@@ -55,7 +36,6 @@ def load_csv_files(files: DataFrame, file_type: FileType, warehouse: Warehouse,
 
 def read_with_inferred_types(files: DataFrame, file_type: FileType) -> DataFrame:
     """Read one type's files with no declared schema: every column of any file, typed from all its values."""
-    files = of_type(files, file_type)
     inferred = infer_column_types(files, [file_type]).select("column_name", "inferred_type")
     columns = dict(sorted(csv_files.collect_columns(inferred)))
     return csv_files.read_columns(files, columns).drop("_further", "_problems")

@@ -11,7 +11,7 @@ from touchline.ingest import csv_profile, landing, loading
 from touchline.sources.feeds import Feeds
 from touchline.sources.match_documents import describe_documents
 from touchline.sources.raw_zone import RawZone
-from touchline.sources.schemas import ALL_FILE_TYPES, EVENT_FILES, PHASE_FILES
+from touchline.sources.schemas import ALL_FILE_TYPES, CSV_FILE_TYPES, DOCUMENT_FILES, EVENT_FILES, PHASE_FILES
 from touchline.sources.warehouse import Warehouse
 
 
@@ -20,8 +20,14 @@ def _index_and_listing(spark: SparkSession, feed_dir: str) -> tuple[DataFrame, D
     return feeds.read("match_index"), feeds.read("landed_files")
 
 
-def _offered(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return Feeds(spark, feed_dir).offered_files()
+def _land(spark: SparkSession, feed_dir: str, raw_dir: str | None, force: bool) -> DataFrame:
+    offered = Feeds(spark, feed_dir).read("provider_files")
+    return landing.land_files(*_index_and_listing(spark, feed_dir), offered, RawZone(spark, raw_dir), force=force)
+
+
+def _stage(feeds: Feeds, file_type: FileType, warehouse: Warehouse, strict: bool) -> DataFrame:
+    stored = loading.load_csv_files(feeds.required_files(file_type), file_type, warehouse, strict)
+    return stored.selectExpr(*file_type.columns, "_source_file")
 
 
 def ingest_pending_files(spark: SparkSession, feed_dir: str, force: bool = False) -> DataFrame:
@@ -41,46 +47,43 @@ def ingest_changed_items(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def ingest_land_files(spark: SparkSession, feed_dir: str, raw_dir: str | None = None) -> DataFrame:
     """Land the provider's missing files, and say what became of each expected file."""
-    index, landed = _index_and_listing(spark, feed_dir)
-    report = landing.land_files(index, landed, _offered(spark, feed_dir), RawZone(spark, raw_dir))
-    return report.drop("old_size_bytes")
+    return _land(spark, feed_dir, raw_dir, force=False).drop("old_size_bytes")
 
 
 def ingest_force_refresh(spark: SparkSession, feed_dir: str, raw_dir: str | None = None) -> DataFrame:
     """Fetch every indexed file again, and say what became of each."""
-    index, landed = _index_and_listing(spark, feed_dir)
-    return landing.land_files(index, landed, _offered(spark, feed_dir), RawZone(spark, raw_dir), force=True)
+    return _land(spark, feed_dir, raw_dir, force=True)
 
 
 def stg_dynamic_events(
     spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Stage the offered event files, and return the stored table's modelled columns."""
-    stored = loading.load_csv_files(_offered(spark, feed_dir), EVENT_FILES, Warehouse(spark, warehouse_dir), strict)
-    return stored.selectExpr(*EVENT_FILES.columns, "_source_file")
+    return _stage(Feeds(spark, feed_dir), EVENT_FILES, Warehouse(spark, warehouse_dir), strict)
 
 
 def stg_phases_of_play(
     spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Stage the offered phase files, and return the stored table's modelled columns."""
-    stored = loading.load_csv_files(_offered(spark, feed_dir), PHASE_FILES, Warehouse(spark, warehouse_dir), strict)
-    return stored.selectExpr(*PHASE_FILES.columns, "_source_file")
+    return _stage(Feeds(spark, feed_dir), PHASE_FILES, Warehouse(spark, warehouse_dir), strict)
 
 
 def stg_events_inferred_schema(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The offered event files with every column, each typed from its values."""
-    return loading.read_with_inferred_types(_offered(spark, feed_dir), EVENT_FILES).drop("_loaded_at")
+    files = Feeds(spark, feed_dir).required_files(EVENT_FILES)
+    return loading.read_with_inferred_types(files, EVENT_FILES).drop("_loaded_at")
 
 
 def read_match_documents(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the offered match documents, and account for every file."""
-    return describe_documents(loading.load_documents(_offered(spark, feed_dir), Warehouse(spark, warehouse_dir)))
+    files = Feeds(spark, feed_dir).required_files(DOCUMENT_FILES)
+    return describe_documents(loading.load_documents(files, Warehouse(spark, warehouse_dir)))
 
 
 def infer_csv_column_types(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every column of the offered CSV files, with the type that its values call for."""
-    return csv_profile.infer_column_types(_offered(spark, feed_dir))
+    return csv_profile.infer_column_types(Feeds(spark, feed_dir).offered_files(*CSV_FILE_TYPES))
 
 
 def csv_header_drift(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -90,4 +93,4 @@ def csv_header_drift(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def csv_cast_failures(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The values and records of the offered files that a strict load would refuse."""
-    return csv_profile.cast_failures(_offered(spark, feed_dir))
+    return csv_profile.cast_failures(Feeds(spark, feed_dir).offered_files(*CSV_FILE_TYPES))

@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.relational import literal_table
+from touchline.operators.skew import salted_join
+
+# A common piece, such as the end of "United", meets many substrings, so a task takes only this many of it.
+PIECES_PER_TASK = 250
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
@@ -43,9 +47,10 @@ def candidate_pairs(left: DataFrame, right: DataFrame, max_edits: int) -> DataFr
     # The first untouched piece has at most as many edits before it as pieces, and the rest after it.
     moved = "(_found - _start)"
     in_reach = f"abs({moved}) <= _piece AND abs(_other_length - _length - {moved}) <= {max_edits} - _piece"
+    signature = ["block", "_piece", "_letters"]
     # Spark's size estimates overlook how the rows have multiplied, so it must not consider a broadcast.
-    pairs = pieces.join(probes.hint("merge"), ["block", "_piece", "_letters"]).where(in_reach)
-    return pairs.drop("block", "_piece", "_letters", "_length", "_start", "_other_length", "_found")
+    pairs = salted_join(pieces, probes, signature, rows_per_task=PIECES_PER_TASK, strategy="merge")
+    return pairs.where(in_reach).drop(*signature, "_length", "_start", "_other_length", "_found")
 
 
 def _places(max_edits: int) -> list[tuple[int, int, int, int]]:

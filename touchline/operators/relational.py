@@ -25,7 +25,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def with_ids(rows: DataFrame, column: str, ids: DataFrame, max_listed: int = 5000) -> DataFrame:
-    """The rows whose integer `column` occurs in `ids`, a stored table of distinct values.
+    """The rows whose integer `column` occurs in `ids`, a cheap table of distinct values.
 
     Up to `max_listed` ids become a filter that reaches the scan, which then skips the Parquet row groups
     without them. More are joined.

@@ -10,7 +10,7 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from touchline.ingest.loading import load_documents, of_type, read_records
+from touchline.ingest.loading import load_documents
 from touchline.models.catalog import CORE_MODELS, Model
 from touchline.operators.relational import literal_table, union_all
 from touchline.quality.rules import check_results, never
@@ -97,15 +97,15 @@ def build_from_files(
 ) -> BuildReport:
     """Build the models from the (path, content) rows that `files_of` gives for each file type.
 
-    If a type that the models need has no files, `NoFilesError` is raised before any model is replaced.
+    It is asked for every type before anything is written, so a `NoFilesError` leaves the warehouse as it was.
     """
     needed = {name: kind for name, kind in _FILE_TYPES.items() if any(name in model.inputs for model in models)}
 
     def source(kind: FileType) -> Source:
-        files = of_type(files_of(kind), kind)
+        files = files_of(kind)
         if kind is DOCUMENT_FILES:
-            return lambda: load_documents(files, warehouse, required=False)
-        return lambda: read_records(files, kind, required=False)
+            return lambda: load_documents(files, warehouse)
+        return lambda: csv_files.read_columns(files, kind.columns)
 
     found = together(warehouse.spark, *(partial(source, kind) for kind in needed.values()))
     return build(dict(zip(needed, found)), warehouse, models, gated)

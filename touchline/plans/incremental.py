@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.exact import sum_or_zero
-from touchline.ingest.loading import read_records
 from touchline.models import intermediate, marts
 from touchline.operators.relational import aggregate, with_ids
-from touchline.sources.schemas import EVENT_FILES
+from touchline.sources.csv_files import read_columns
+from touchline.sources.schemas import EVENT_COLUMNS
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Table
 
 
 def merge_republished_events(events: Table, stamps: Table, changed: DataFrame, offered: DataFrame) -> DataFrame:
-    """Replace, whole, each `changed` (match_id, last_modified) match that the `offered` files have rows for.
+    """Replace, whole, each `changed` (match_id, last_modified) match that the `offered` event files have rows for.
 
     Returns the ids of those matches. `stamps` remembers which version of each is stored, so the same
     delivery is not applied twice. Stamps are written after the events: a stop in between makes the next
@@ -30,7 +30,7 @@ def merge_republished_events(events: Table, stamps: Table, changed: DataFrame, o
     due = materialize(changed.selectExpr("match_id", "last_modified"))
 
     # Rows are chosen by their own match id, whichever file they are in, so every offered file is parsed.
-    parsed = read_records(offered, EVENT_FILES, required=False).selectExpr("*", "_loaded_at AS landed_at")
+    parsed = read_columns(offered, EVENT_COLUMNS).selectExpr("*", "_loaded_at AS landed_at")
     delivery = parsed.join(due, "match_id", "left_semi")
     merged = events.merge(delivery.to(events.read().schema) if events.exists() else delivery, ["match_id"])
     refreshed = due.join(merged.select("match_id").distinct(), "match_id", "left_semi")

@@ -19,7 +19,7 @@ from touchline.operators.diff import diff_tables
 from touchline.plans import build, cross_provider, incremental, update
 from touchline.sources.feeds import Feeds
 from touchline.sources.raw_zone import RawZone
-from touchline.sources.schemas import ALL_FILE_TYPES
+from touchline.sources.schemas import ALL_FILE_TYPES, EVENT_FILES
 from touchline.sources.warehouse import Warehouse
 from touchline.threads import together
 
@@ -27,8 +27,7 @@ CUT_OFF = datetime(2026, 1, 1)
 
 
 def _build_log(feeds: Feeds, warehouse: Warehouse, gated: bool) -> DataFrame:
-    files = feeds.offered_files()
-    build.build_from_files(lambda _: files, warehouse, gated=gated)
+    build.build_from_files(feeds.required_files, warehouse, gated=gated)
     return warehouse.read("audit", "build_log")
 
 
@@ -61,7 +60,7 @@ def bootstrap_warehouse(
     """Start from nothing: land every indexed file on offer, build all models from that folder, and log each."""
     feeds, raw_zone, warehouse = Feeds(spark, feed_dir), RawZone(spark, raw_dir), Warehouse(spark, warehouse_dir)
     landed = raw_zone.listing(ALL_FILE_TYPES)
-    fetch_pending(feeds.read("match_index"), landed, feeds.offered_files(), raw_zone, ALL_FILE_TYPES)
+    fetch_pending(feeds.read("match_index"), landed, feeds.read("provider_files"), raw_zone, ALL_FILE_TYPES)
     build.build_from_folder(raw_zone, warehouse, ALL_MODELS)
     return warehouse.read("audit", "build_log")
 
@@ -126,7 +125,7 @@ def upsert_republished_events(spark: SparkSession, feed_dir: str, warehouse_dir:
         events.replace(feeds.events())
     before = events.read()
     changed = ingest_changed_items(spark, feed_dir)
-    refreshed = incremental.merge_republished_events(events, stamps, changed, feeds.offered_files())
+    refreshed = incremental.merge_republished_events(events, stamps, changed, feeds.offered_files(EVENT_FILES))
     return incremental.describe_merge(before, events.read(), refreshed)
 
 

@@ -11,11 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from touchline.ingest.landing import fetch_pending
-from touchline.ingest.loading import load_documents, read_records
+from touchline.ingest.loading import load_documents
 from touchline.models import staging
 from touchline.models.catalog import CORE_MODELS, PHASE_MODELS, Model
 from touchline.plans.build import BuildReport, build
 from touchline.quality import reconcile
+from touchline.sources.csv_files import read_columns
 from touchline.sources.feeds import Feeds
 from touchline.sources.raw_zone import RawZone
 from touchline.sources.schemas import CORE_FILE_TYPES, DOCUMENT_FILES, EVENT_FILES, PHASE_FILES, FileType
@@ -35,7 +36,7 @@ def updated_sources(feeds: Feeds, raw_zone: RawZone, warehouse: Warehouse) -> di
     arrivals = _land(feeds, raw_zone, CORE_FILE_TYPES)
     new_documents, new_events = together(
         feeds.spark,
-        lambda: load_documents(raw_zone.read(DOCUMENT_FILES, arrivals), warehouse, required=False),
+        lambda: load_documents(raw_zone.read(DOCUMENT_FILES, arrivals), warehouse),
         lambda: _new_records(raw_zone, arrivals, EVENT_FILES),
     )
     return {
@@ -65,11 +66,11 @@ def add_phases(feeds: Feeds, raw_zone: RawZone, warehouse: Warehouse) -> BuildRe
 
 def _land(feeds: Feeds, raw_zone: RawZone, file_types: Sequence[FileType]) -> DataFrame:
     index, listing = feeds.read("match_index"), feeds.read("landed_files")
-    return fetch_pending(index, listing, feeds.offered_files(), raw_zone, file_types)
+    return fetch_pending(index, listing, feeds.read("provider_files"), raw_zone, file_types)
 
 
 def _new_records(raw_zone: RawZone, arrivals: DataFrame, file_type: FileType) -> DataFrame:
-    return read_records(raw_zone.read(file_type, arrivals), file_type, required=False)
+    return read_columns(raw_zone.read(file_type, arrivals), file_type.columns)
 
 
 def _combined(earlier: DataFrame, new: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from touchline.functions.text import one_of
 from touchline.models import intermediate, staging, vocabulary
 from touchline.models.vocabulary import IS_ENGAGEMENT, IS_OPTION, IS_RUN
 from touchline.operators.relational import aggregate
+from touchline.operators.skew import salted_join
 from touchline.sources.feeds import with_provenance
 from touchline.sources.warehouse import Warehouse
 from touchline.threads import together
@@ -67,12 +68,11 @@ def screen_matches(documents: DataFrame, events: DataFrame, warehouse: Warehouse
     """
     verdicts = warehouse.store(LAYER, "match_verdicts", match_verdicts(documents, events))
     reasons = "concat_ws(',', " + ", ".join(f"if({name}, '{name}', NULL)" for name in REASONS) + ")"
-    failed = verdicts.where("quarantined").selectExpr("match_id AS _failed_id", f"{reasons} AS _reasons")
+    failed = verdicts.where("quarantined").selectExpr("match_id", f"{reasons} AS _reasons")
 
     def store(name: str, rows: DataFrame, match_id: str) -> None:
-        judged = rows.join(failed, rows[match_id] == failed["_failed_id"], "left").selectExpr(
-            "* EXCEPT (_failed_id, _reasons)",
-            f"if({match_id} IS NULL, 'no_match_id', _reasons) AS quarantine_reasons",
+        judged = salted_join(rows, failed.toDF(match_id, "_reasons"), [match_id], "left").selectExpr(
+            *rows.columns, f"if({match_id} IS NULL, 'no_match_id', _reasons) AS quarantine_reasons"
         )
         marked = judged.selectExpr("*", "if(quarantine_reasons IS NULL, 'passed', 'quarantined') AS verdict")
         warehouse.table(LAYER, name).replace(marked, partition_by=["verdict"])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from touchline.functions.text import one_of
 from touchline.models.marts import PLAYER_MATCH, TEAM_MATCH
 from touchline.operators.relational import aggregate, side_by_side, union_all
-from touchline.sources.schemas import ALL_FILE_TYPES
+from touchline.sources.schemas import ALL_FILE_TYPES, matches_any
 
 
 def event_counts(staged: DataFrame, typed_tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -50,7 +50,7 @@ def landed_files(listing: DataFrame, staged_tables: Iterable[DataFrame]) -> Data
     status = f"""CASE
         WHEN size_bytes IS NULL THEN 'not_listed'
         WHEN staged_rows > 0 THEN 'loaded'
-        WHEN NOT ({" OR ".join(kind.matches("path") for kind in ALL_FILE_TYPES)}) THEN 'ignored'
+        WHEN NOT {matches_any(ALL_FILE_TYPES, "path")} THEN 'ignored'
         WHEN size_bytes = 0 THEN 'empty'
         ELSE 'not_loaded'
     END"""

@@ -44,6 +44,16 @@ def _split_fields(line: str) -> str:
     return f"""if(contains({line}, '"'), {unquoted}, split({line}, ','))"""
 
 
+def spread_for_parsing(files: DataFrame, partitions: int) -> DataFrame:
+    """Deal the files out to every core if they arrive in too few `partitions`.
+
+    Parsing costs far more than reading, so one split can be worth the whole cluster. A large input has
+    enough splits, and is parsed where it is read.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores) if 2 * partitions <= cores else files
+
+
 def with_headers(files: DataFrame) -> DataFrame:
     """Replace `content` by `header` (its names), `body` (from the header on) and the header's line number."""
     without_mark = r"if(startswith(content, '\uFEFF'), substring(content, 2), content)"

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.sources.schemas import FEED_COLUMNS, ddl
+from touchline.sources.csv_files import spread_for_parsing
+from touchline.sources.schemas import FEED_COLUMNS, FileType, NoFilesError, ddl, matches_any
 
 
 def with_provenance(rows: DataFrame) -> DataFrame:
@@ -44,13 +45,17 @@ class Feeds:
         """The loaded rows under the names by which models ask for them."""
         return {"documents": self.documents(), "events": self.events(), "phases": self.phases()}
 
-    def offered_files(self, streaming: bool = False) -> DataFrame:
-        """The provider's files as (path, content), spread over the cluster for parsing.
-
-        Text compresses so well that a table worth every core can be a single split. Only then is it
-        shuffled; a large table is parsed where it is read.
-        """
+    def offered_files(self, *file_types: FileType, streaming: bool = False) -> DataFrame:
+        """The provider's files of some types as (path, content) rows, ready to be parsed."""
         stored = self.read("provider_files")
         files = self.stream("provider_files") if streaming else stored
-        cores = self.spark.sparkContext.defaultParallelism
-        return files.repartition(cores) if 2 * stored.rdd.getNumPartitions() <= cores else files
+        chosen = files.where(matches_any(file_types, "path"))
+        if all(kind.extension == "csv" for kind in file_types):
+            return spread_for_parsing(chosen, stored.rdd.getNumPartitions())
+        return chosen
+
+    def required_files(self, file_type: FileType) -> DataFrame:
+        """`offered_files` of one type. Raises `NoFilesError` if there are none."""
+        if self.read("provider_files").where(file_type.matches("path")).isEmpty():
+            raise NoFilesError(file_type)
+        return self.offered_files(file_type)

@@ -19,11 +19,12 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.relational import literal_table
+from touchline.sources.csv_files import spread_for_parsing
 from touchline.sources.folder import Folder
-from touchline.sources.schemas import FileType
+from touchline.sources.schemas import FileType, NoFilesError
 from touchline.sources.scratch import materialize, scratch_folder
 
-BYTES_PER_TASK = 256 << 20
+BYTES_PER_TASK = 64 << 20
 BYTES_PER_BATCH = 16 << 20
 
 Batches = Iterator[pa.RecordBatch]
@@ -46,13 +47,19 @@ class RawZone:
         return materialize(folders.mapInArrow(partial(_list_files, self.uri), schema))
 
     def read(self, file_type: FileType, listed: DataFrame | None = None) -> DataFrame:
-        """(path, content) of the type's files: all, or only those that `listed` has with their size_bytes."""
-        listed = (self.listing([file_type]) if listed is None else listed).where(file_type.matches("path"))
-        files, size = listed.selectExpr("count(*)", "coalesce(sum(size_bytes), 0)").first()
-        cores = self.spark.sparkContext.defaultParallelism
-        paths = listed.select("path").repartition(max(1, min(files, cores), size // BYTES_PER_TASK))
+        """(path, content) of the type's files that `listed` names with their size_bytes.
+
+        By default that is all of them, and having none raises `NoFilesError`.
+        """
+        wanted = (self.listing([file_type]) if listed is None else listed).where(file_type.matches("path"))
+        size = wanted.selectExpr("sum(size_bytes)").first()[0]
+        if size is None and listed is None:
+            raise NoFilesError(file_type)
+        tasks = 1 + (size or 0) // BYTES_PER_TASK
+        paths = wanted.select("path").repartition(tasks)
         contents = paths.mapInArrow(partial(_read_files, self.uri), "path string, content binary")
-        return contents.selectExpr("path", "string(content) AS content")
+        files = contents.selectExpr("path", "string(content) AS content")
+        return spread_for_parsing(files, tasks) if file_type.extension == "csv" else files
 
     def write(self, files: DataFrame, overwrite: bool = False) -> DataFrame:
         """Write (path, content) rows now, and return (path, size_bytes, sha256) of the resulting files.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 # The event file's modelled columns. Four event types are stacked, so most are empty in any one row.
@@ -152,12 +152,8 @@ class FileType:
     extension: str
     columns: Mapping[str, str]
 
-    @property
-    def glob(self) -> str:
-        return f"{self.folder}/*.{self.extension}"
-
     def matches(self, path: str) -> str:
-        """SQL: whether `path` matches this type's glob."""
+        """SQL: whether `path` lies directly in this type's folder and has its extension."""
         return (
             f"(startswith({path}, '{self.folder}/') AND endswith({path}, '.{self.extension}')"
             f" AND locate('/', {path}, {len(self.folder) + 2}) = 0)"
@@ -173,6 +169,11 @@ class FileType:
         return f"bigint(nullif(regexp_extract({path}, r'{pattern}', 1), ''))"
 
 
+def matches_any(file_types: Iterable[FileType], path: str) -> str:
+    """SQL: whether `path` matches one of the types."""
+    return "(" + " OR ".join(kind.matches(path) for kind in file_types) + ")"
+
+
 DOCUMENT_FILES = FileType("match_info", "match", "json", DOCUMENT_COLUMNS)
 EVENT_FILES = FileType("dynamic_events", "dynamic_events", "csv", EVENT_COLUMNS)
 PHASE_FILES = FileType("phases_of_play", "phases_of_play", "csv", PHASE_COLUMNS)
@@ -181,3 +182,10 @@ PHASE_FILES = FileType("phases_of_play", "phases_of_play", "csv", PHASE_COLUMNS)
 CORE_FILE_TYPES = (DOCUMENT_FILES, EVENT_FILES)
 ALL_FILE_TYPES = (*CORE_FILE_TYPES, PHASE_FILES)
 CSV_FILE_TYPES = (EVENT_FILES, PHASE_FILES)
+
+
+class NoFilesError(FileNotFoundError):
+    """A file type has no files at all, which usually means a wrong folder or a skipped ingest."""
+
+    def __init__(self, file_type: FileType):
+        super().__init__(f"No file matches {file_type.folder}/*.{file_type.extension}")

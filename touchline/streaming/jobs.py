@@ -21,11 +21,12 @@ from touchline.operators.relational import aggregate, with_ids
 from touchline.quality.versions import EVENT_KEY, HAS_EVENT_KEY, latest_rows
 from touchline.sources import csv_files
 from touchline.sources.schemas import DOCUMENT_FILES, EVENT_FILES, FileType
-from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Table
 
 LATE_AFTER_HOURS = 72
 
+BatchFunction = Callable[[DataFrame, int], object]
+
 
 def ingest_files(
     files: DataFrame, location: str, file_type: FileType = EVENT_FILES, every: str | None = None
@@ -46,12 +47,12 @@ def keep_latest_events(events: DataFrame, latest: Table, keyless: Table, every:
         set_aside = batch.where(f"NOT ({HAS_EVENT_KEY})").selectExpr("*", f"{batch_id}L AS batch_id")
         keyless.merge(set_aside, ["batch_id"])
         if latest.exists():
-            stored = with_ids(latest.read(), "match_id", materialize(batch.select("match_id").distinct()))
+            stored = with_ids(latest.read(), "match_id", batch.select("match_id").distinct())
             rivals = stored.join(batch.selectExpr(*EVENT_KEY).distinct(), list(EVENT_KEY), "left_semi")
             batch = batch.unionByName(rivals)
         latest.merge(latest_rows(batch), EVENT_KEY)
 
-    return _for_each_batch(events, upsert, latest, every)
+    return _for_each_batch(events, _computing_once(upsert), latest, every)
 
 
 def keep_team_summary(
@@ -63,15 +64,14 @@ def keep_team_summary(
     instead of increments, so a replayed batch cannot count twice.
     """
 
-    def upsert(changed: DataFrame, _: int) -> None:
-        totals = materialize(changed)
+    def upsert(totals: DataFrame, _: int) -> None:
         touched = with_ids(documents, "id", totals.select("match_id").distinct())
         rows = attach_totals(team_clocks(appearances(touched)), totals, TEAM_MATCH, "inner")
         columns = (*TEAM_MATCH, "team_name", *TEAM_MEASURES, *TEAM_MATCH_RATES, "last_landed_at")
         summary.merge(rows.selectExpr(*columns), TEAM_MATCH)
 
     running = event_totals(events, TEAM_MATCH, TEAM_MEASURES, "max(landed_at) AS last_landed_at")
-    return _for_each_batch(running, upsert, summary, every)
+    return _for_each_batch(running, _computing_once(upsert), summary, every)
 
 
 def watch_match_readiness(listing: DataFrame, status: Table, every: str | None = None) -> StreamingQuery:
@@ -135,9 +135,19 @@ def _defects(events: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def _for_each_batch(
-    rows: DataFrame, store: Callable[[DataFrame, int], None], table: Table, every: str | None
-) -> StreamingQuery:
+def _computing_once(store: BatchFunction) -> BatchFunction:
+    """For a batch function that reads its batch more than once."""
+
+    def store_cached(batch: DataFrame, batch_id: int) -> None:
+        try:
+            store(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
+    return store_cached
+
+
+def _for_each_batch(rows: DataFrame, store: BatchFunction, table: Table, every: str | None) -> StreamingQuery:
     return _start(rows.writeStream.outputMode("update").foreachBatch(store), table.location, every)
 
 

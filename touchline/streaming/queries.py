@@ -12,6 +12,7 @@ from touchline.functions.exact import sum_or_zero
 from touchline.models.queries import stg_matches
 from touchline.operators.relational import aggregate
 from touchline.sources.feeds import Feeds
+from touchline.sources.schemas import EVENT_FILES
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import jobs
 
@@ -21,7 +22,7 @@ LAYER = "live"
 def stream_ingest_event_files(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load event files as they arrive, and summarise the stored rows by file, match and type."""
     location = f"{Warehouse(spark, warehouse_dir).root}/{LAYER}/arrived_events"
-    jobs.ingest_files(Feeds(spark, feed_dir).offered_files(streaming=True), location).awaitTermination()
+    jobs.ingest_files(Feeds(spark, feed_dir).offered_files(EVENT_FILES, streaming=True), location).awaitTermination()
     return aggregate(
         spark.read.parquet(location),
         ["_source_file", "match_id", "event_type"],

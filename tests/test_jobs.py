@@ -129,6 +129,13 @@ def test_an_unreadable_file_fails_a_build_whose_checks_pass(spark, warehouse, de
     assert_rows(warehouse.read("audit", "file_problems").select("path"), [tuple(defect)])
 
 
+@pytest.mark.parametrize(("wide", "column", "value"), [(False, "_further['pace']", "2.5"), (True, "pace", 2.5)])
+def test_staging_keeps_columns_that_no_model_declares(spark, warehouse, wide, column, value):
+    files = {"dynamic_events/1.csv": "pace,match_id,event_id,event_type\n2.5,1,07,player_possession\n"}
+    assert build(spark, files, warehouse, models=with_upstream(["stg_dynamic_events"]), wide=wide).ok
+    assert_rows(warehouse.read("staging", "stg_dynamic_events").selectExpr("event_id", column), [("07", value)])
+
+
 def test_a_missing_file_type_stops_a_build_before_it_writes(spark, warehouse):
     with pytest.raises(NoFilesError):
         build(spark, raw_files(two_matches()[0]), warehouse)

@@ -46,6 +46,7 @@ _OPTIONS = {
     "--force": {"action": "store_true", "help": "fetch files again even if they have landed"},
     "--select": {"nargs": "+", "metavar": "MODEL", "help": "only these models and what they read"},
     "--gated": {"action": "store_true", "help": "skip every model that depends on a failed one"},
+    "--wide": {"action": "store_true", "help": "give every CSV column a typed column of its own in staging"},
     "--strict": {"action": "store_true", "help": "refuse files with a bad value or a record of the wrong length"},
     "--match-id": {"type": int, "help": "only this match"},
     "--team-name": {"help": "the team to list"},
@@ -75,7 +76,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
     """build and check the models from the landed files"""
     raw_zone, warehouse = RawZone(spark, options.raw), Warehouse(spark, options.warehouse)
-    return _print_report(build_from_folder(raw_zone, warehouse, _chosen_models(options), options.gated))
+    return _print_report(build_from_folder(raw_zone, warehouse, _chosen_models(options), options.gated, options.wide))
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -137,8 +138,8 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 _COMMANDS = {
     "ingest": (_ingest, ["--provider", "--raw", "--all", "--force"]),
-    "build": (_build, ["--raw", "--warehouse", "--all", "--select", "--gated"]),
-    "update": (_update, ["--provider", "--raw", "--warehouse", "--all", "--force", "--select", "--gated"]),
+    "build": (_build, ["--raw", "--warehouse", "--all", "--select", "--gated", "--wide"]),
+    "update": (_update, ["--provider", "--raw", "--warehouse", "--all", "--force", "--select", "--gated", "--wide"]),
     "test": (_test, ["--warehouse", "--all", "--select"]),
     "stage": (_stage, ["file_type", "--raw", "--warehouse", "--strict"]),
     "tables": (_tables, ["--warehouse", "--rows", "--output"]),

@@ -34,8 +34,12 @@ def load_csv_files(files: DataFrame, file_type: FileType, warehouse: Warehouse,
     return stored
 
 
+def inferred_columns(files: DataFrame, file_type: FileType) -> dict[str, str]:
+    """Every name in any file's header, with the type that all of its values call for."""
+    inferred = infer_column_types(files, [file_type]).select("column_name", "inferred_type")
+    return dict(sorted(csv_files.collect_columns(inferred)))
+
+
 def read_with_inferred_types(files: DataFrame, file_type: FileType) -> DataFrame:
     """Read one type's files with no declared schema: every column of any file, typed from all its values."""
-    inferred = infer_column_types(files, [file_type]).select("column_name", "inferred_type")
-    columns = dict(sorted(csv_files.collect_columns(inferred)))
-    return csv_files.read_columns(files, columns).drop("_further", "_problems")
+    return csv_files.read_columns(files, inferred_columns(files, file_type)).drop("_further", "_problems")

@@ -11,7 +11,7 @@ from touchline.ingest import csv_profile, landing, loading
 from touchline.sources.feeds import Feeds
 from touchline.sources.match_documents import describe_documents
 from touchline.sources.raw_zone import RawZone
-from touchline.sources.schemas import ALL_FILE_TYPES, CSV_FILE_TYPES, DOCUMENT_FILES, EVENT_FILES, PHASE_FILES
+from touchline.sources.schemas import ALL_FILE_TYPES, CSV_FILE_TYPES, DOCUMENT_FILES, EVENT_FILES, PHASE_FILES, FileType
 from touchline.sources.warehouse import Warehouse
 
 

@@ -18,7 +18,7 @@ def salted_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    rows_per_task: int = 1_000_000,
+    rows_per_task: int = 10_000,
     strategy: str | None = None,
 ) -> DataFrame:
     """An inner or left equi-join that splits each key with over `rows_per_task` left rows across tasks.

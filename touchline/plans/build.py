@@ -10,7 +10,7 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from touchline.ingest.loading import load_documents
+from touchline.ingest.loading import inferred_columns, load_documents
 from touchline.models.catalog import CORE_MODELS, Model
 from touchline.operators.relational import literal_table, union_all
 from touchline.quality.rules import check_results, never
@@ -83,10 +83,14 @@ class BuildReport:
 
 
 def build_from_folder(
-    raw_zone: RawZone, warehouse: Warehouse, models: Sequence[Model] = CORE_MODELS, gated: bool = False
+    raw_zone: RawZone,
+    warehouse: Warehouse,
+    models: Sequence[Model] = CORE_MODELS,
+    gated: bool = False,
+    wide: bool = False,
 ) -> BuildReport:
-    """Build the models from every file in a raw zone."""
-    return build_from_files(raw_zone.read, warehouse, models, gated)
+    """Build the models from every file in a raw zone; see `build_from_files`."""
+    return build_from_files(raw_zone.read, warehouse, models, gated, wide)
 
 
 def build_from_files(
@@ -94,18 +98,26 @@ def build_from_files(
     warehouse: Warehouse,
     models: Sequence[Model] = CORE_MODELS,
     gated: bool = False,
+    wide: bool = False,
 ) -> BuildReport:
     """Build the models from the (path, content) rows that `files_of` gives for each file type.
 
     It is asked for every type before anything is written, so a `NoFilesError` leaves the warehouse as it was.
+
+    Staging keeps the CSV columns that no model declares in the map `_further`. With `wide` each gets a
+    column of its own instead, at the price of a pass over the files to infer its type.
     """
     needed = {name: kind for name, kind in _FILE_TYPES.items() if any(name in model.inputs for model in models)}
 
-    def source(kind: FileType) -> Source:
-        files = files_of(kind)
+    def read(files: DataFrame, kind: FileType) -> DataFrame:
         if kind is DOCUMENT_FILES:
-            return lambda: load_documents(files, warehouse)
-        return lambda: csv_files.read_columns(files, kind.columns)
+            return load_documents(files, warehouse)
+        inferred = inferred_columns(files, kind) if wide else {}
+        further = {name: type_name for name, type_name in inferred.items() if name not in kind.columns}
+        return csv_files.read_columns(files, {**kind.columns, **further})
+
+    def source(kind: FileType) -> Source:
+        return partial(read, files_of(kind), kind)
 
     found = together(warehouse.spark, *(partial(source, kind) for kind in needed.values()))
     return build(dict(zip(needed, found)), warehouse, models, gated)

@@ -26,10 +26,11 @@ class Feeds:
         return self.spark.read.schema(ddl(FEED_COLUMNS[name])).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
-        """The table as a stream that also picks up Parquet files added later."""
+        """The table as a stream that also picks up Parquet files added later, however old they are."""
         reader = self.spark.readStream.schema(ddl(FEED_COLUMNS[name]))
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="10000d")
         # A stream needs a folder or a glob; the braces make a glob that fits a single file as well.
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{self.folder}/{{{name}}}.parquet")
+        return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
 
     def documents(self) -> DataFrame:
         """The loaded documents, in the columns that documents read from raw files have."""

@@ -7,7 +7,8 @@ by default it works off what has arrived and ends, and with `every` (such as '5
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,6 +23,7 @@ from touchline.quality.versions import EVENT_KEY, HAS_EVENT_KEY, latest_rows
 from touchline.sources import csv_files
 from touchline.sources.schemas import DOCUMENT_FILES, EVENT_FILES, FileType
 from touchline.sources.warehouse import Table
+from touchline.threads import together
 
 LATE_AFTER_HOURS = 72
 
@@ -43,16 +45,20 @@ def keep_latest_events(events: DataFrame, latest: Table, keyless: Table, every:
     replaying a batch changes nothing.
     """
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def upsert(batch: DataFrame) -> None:
+        if not latest.exists():
+            latest.replace(latest_rows(batch))
+            return
+        with _cached(batch.selectExpr(*EVENT_KEY).distinct()) as keys:
+            stored = with_ids(latest.read(), "match_id", keys.select("match_id").distinct())
+            rivals = stored.join(keys, list(EVENT_KEY), "left_semi")
+            latest.merge(latest_rows(batch.unionByName(rivals)), EVENT_KEY)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
         set_aside = batch.where(f"NOT ({HAS_EVENT_KEY})").selectExpr("*", f"{batch_id}L AS batch_id")
-        keyless.merge(set_aside, ["batch_id"])
-        if latest.exists():
-            stored = with_ids(latest.read(), "match_id", batch.select("match_id").distinct())
-            rivals = stored.join(batch.selectExpr(*EVENT_KEY).distinct(), list(EVENT_KEY), "left_semi")
-            batch = batch.unionByName(rivals)
-        latest.merge(latest_rows(batch), EVENT_KEY)
+        together(batch.sparkSession, lambda: upsert(batch), lambda: keyless.merge(set_aside, ["batch_id"]))
 
-    return _for_each_batch(events, _computing_once(upsert), latest, every)
+    return _for_each_batch(events, store, latest, every)
 
 
 def keep_team_summary(
@@ -64,14 +70,15 @@ def keep_team_summary(
     instead of increments, so a replayed batch cannot count twice.
     """
 
-    def upsert(totals: DataFrame, _: int) -> None:
-        touched = with_ids(documents, "id", totals.select("match_id").distinct())
-        rows = attach_totals(team_clocks(appearances(touched)), totals, TEAM_MATCH, "inner")
-        columns = (*TEAM_MATCH, "team_name", *TEAM_MEASURES, *TEAM_MATCH_RATES, "last_landed_at")
-        summary.merge(rows.selectExpr(*columns), TEAM_MATCH)
+    def upsert(changed: DataFrame, _: int) -> None:
+        with _cached(changed) as totals:
+            touched = with_ids(documents, "id", totals.select("match_id").distinct())
+            rows = attach_totals(team_clocks(appearances(touched)), totals, TEAM_MATCH, "inner")
+            columns = (*TEAM_MATCH, "team_name", *TEAM_MEASURES, *TEAM_MATCH_RATES, "last_landed_at")
+            summary.merge(rows.selectExpr(*columns), TEAM_MATCH)
 
     running = event_totals(events, TEAM_MATCH, TEAM_MEASURES, "max(landed_at) AS last_landed_at")
-    return _for_each_batch(running, _computing_once(upsert), summary, every)
+    return _for_each_batch(running, upsert, summary, every)
 
 
 def watch_match_readiness(listing: DataFrame, status: Table, every: str | None = None) -> StreamingQuery:
@@ -135,16 +142,13 @@ def _defects(events: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def _computing_once(store: BatchFunction) -> BatchFunction:
-    """For a batch function that reads its batch more than once."""
-
-    def store_cached(batch: DataFrame, batch_id: int) -> None:
-        try:
-            store(batch.persist(), batch_id)
-        finally:
-            batch.unpersist()
-
-    return store_cached
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute part of a batch once for several uses, leaving nothing behind for a stream to pile up."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def _for_each_batch(rows: DataFrame, store: BatchFunction, table: Table, every: str | None) -> StreamingQuery:

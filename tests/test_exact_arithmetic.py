@@ -49,6 +49,14 @@ def test_rates_are_exact_for_every_small_count_and_clock(spark):
         assert rate == (600_000 * n + hundredths) // (2 * hundredths) / 100
 
 
+def test_a_clock_one_bit_beside_a_tie_rounds_to_its_own_side(spark):
+    ties = [(n, tenths / 10) for n in range(1, 30) for tenths in range(1, 999) if 60_000 * n % (2 * tenths) == tenths]
+    beside = [(n, math.nextafter(minutes, side)) for n, minutes in ties for side in (0, 999)]
+    pairs = literal_table(spark, beside, "n bigint, minutes double")
+    for n, minutes, rate in rows_of(pairs.selectExpr("*", per_30("n", "minutes"))):
+        assert rate == half_away(30 * n / written(minutes), 2)
+
+
 def test_a_rate_needs_a_positive_clock(spark):
     clocks = literal_table(spark, [(0.0,), (-5.0,), (None,), (1e-9,)], "minutes double")
     assert rows_of(clocks.selectExpr(per_30("0", "minutes"))) == [(None,), (None,), (None,), (0.0,)]

@@ -145,9 +145,11 @@ def test_a_missing_file_type_stops_a_build_before_it_writes(spark, warehouse):
 def test_an_update_that_was_stopped_ends_with_the_same_tables(
     spark, awkward_feeds, updated, raw_zone, warehouse, monkeypatch
 ):
+    warehouse.store("audit", "build_log", spark.range(1).selectExpr("true AS build_ok"))
     stop_once(monkeypatch, "replace", "team_match_summary")
     with pytest.raises(InterruptedError):
         update_warehouse(Feeds(spark, awkward_feeds), raw_zone, warehouse)
+    assert not warehouse.table("audit", "build_log").exists()
 
     update_warehouse(Feeds(spark, awkward_feeds), raw_zone, warehouse)
     assert_rows(warehouse.read("marts", "team_season_summary"), stated(updated, "team_season_summary").fetchall())

@@ -23,15 +23,6 @@ def rng():
     return random.Random(3)
 
 
-@pytest.fixture
-def many_partitions(spark):
-    """Keep Spark from merging the partitions of these tiny shuffles, as it could not on a large table."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
-
-
 @pytest.mark.parametrize("max_listed", [1, 10])
 def test_rows_are_picked_by_id_through_a_filter_or_a_join(spark, max_listed):
     rows = literal_table(spark, [("a", 1), ("b", -(2**63)), ("c", 3), ("d", None), ("a", 1)], "v string, k bigint")

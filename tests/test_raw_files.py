@@ -83,6 +83,14 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert rows_of(rows.select("note", "n")) == [(note, 1)]
 
 
+def test_an_outsized_file_is_parsed_by_several_tasks(spark, many_partitions):
+    content = "\nn,padding\r\n" + "".join(f"{n},{'x' * 400}\r\n" for n in range(25_000))
+    rows = csv_files.read_columns(files(spark, {A: content, B: "n\n-1"}), {"n": "bigint"})
+    found = rows_of(rows.selectExpr("n", "_line_number", "spark_partition_id()"))
+    assert sorted(row[:2] for row in found) == [(n, n + 3) for n in range(-1, 25_000)]
+    assert len({task for _, _, task in found}) > 4
+
+
 def test_a_folder_is_staged_by_name_with_every_further_column(spark, tmp_path, raw_zone, warehouse):
     contents = {
         A: "match_id,period\n1,2\n",

@@ -36,8 +36,12 @@ def _millionths_to_round(value: str) -> str:
 
 
 def millionths(value: str) -> str:
-    """`value` times a million: an exact integer when it has at most six decimals."""
-    return f"if({_has_finer_digits(value)}, ({value}) * 1e6, {_nearest_millionths(value)})"
+    """`value` times a million: an exact integer when it has at most six decimals.
+
+    Any other value is kept a few bits clear of that integer, so 48.00000000000001 never divides like 48.
+    """
+    rest = f"(({value}) - {_nearest_millionths(value)} / 1e6)"
+    return f"({_nearest_millionths(value)} + ({rest} * 1e6 + signum({rest}) * abs({value}) * 1e-9))"
 
 
 def exact_sum(value: str) -> str:

@@ -132,9 +132,12 @@ def build(
     keeps its earlier table unless everything it depends on has passed.
 
     The report is also stored, in the `audit` layer: `build_log`, `check_results`, and `file_problems`,
-    which holds the rejected documents and what the CSV reader noted.
+    which holds the rejected documents and what the CSV reader noted. The earlier log is dropped first, so
+    a warehouse without one is being built or was interrupted.
     """
-    spark = warehouse.spark
+    spark, log = warehouse.spark, warehouse.table("audit", "build_log")
+    if log.exists():
+        log.drop()
     # Checking a layer at once takes fewer jobs, but a gate must not wait for a model's neighbours.
     batches = [list(batch) for _, batch in groupby(models, lambda model: model.name if gated else model.layer)]
     with ThreadPoolExecutor(len(sources) + len(models) + len(batches) + 1) as pool:
@@ -147,7 +150,7 @@ def build(
     report = BuildReport([run.outcome(model.name) for model in models], file_problems.result())
     together(
         spark,
-        lambda: warehouse.table("audit", "build_log").replace(report.log(spark).coalesce(1)),
+        lambda: log.replace(report.log(spark).coalesce(1)),
         lambda: warehouse.table("audit", "check_results").replace(report.checks(spark).coalesce(1)),
     )
     return report

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Event tables compress about tenfold. Judging them by file size alone would broadcast too much.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # One build compiles more than the default hundred classes, and would evict its own.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With a class loader per session, compiling generated code asks over the network for every class name.

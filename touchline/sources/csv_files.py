@@ -3,7 +3,7 @@
 `spark.read.csv` matches the columns of several files by position, and silently swaps values when one
 file reorders them. Here each file is a (path, content) row: its header is resolved once, and its lines
 are exploded and split by built-in functions. That takes one pass and no shuffle however many layouts
-there are, and works on streams too. A file must fit in a row, which a match's few megabytes do.
+there are, and works on streams too. Only the lines of an outsized file are shuffled, to spread its work.
 
 A record is one line. Fields may be double-quoted, with inner quotes doubled; an unclosed quote ends
 with its line, so a cut-off file spoils only its last record.
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.functions.conversions import CONVERTIBLE_TYPES, convert
 from touchline.functions.text import literal
@@ -21,6 +22,10 @@ from touchline.functions.text import literal
 # More distinct header names than this means that files lack their header line.
 MAX_COLUMNS = 5000
 
+# A larger file is not parsed by the task that read it: its lines are dealt out in shares.
+MAX_BYTES_IN_PLACE = 8 << 20
+LINES_PER_SHARE = 500
+
 # What `read_columns` adds to the files' own columns.
 READER_COLUMNS = ("_source_file", "_loaded_at", "_line_number", "_further", "_problems")
 
@@ -55,11 +60,13 @@ def spread_for_parsing(files: DataFrame, partitions: int) -> DataFrame:
 
 
 def with_headers(files: DataFrame) -> DataFrame:
-    """Replace `content` by `header` (its names), `body` (from the header on) and the header's line number."""
+    """Replace `content` by its size, `header` (its names), the header's line number and the `body` from there."""
     without_mark = r"if(startswith(content, '\uFEFF'), substring(content, 2), content)"
     first_line = r"substring_index(body, '\n', 1)"
     return (
-        files.selectExpr("* EXCEPT (content)", rf"replace({without_mark}, '\r\n', '\n') AS text")
+        files.selectExpr(
+            "* EXCEPT (content)", "octet_length(content) AS bytes", rf"replace({without_mark}, '\r\n', '\n') AS text"
+        )
         .selectExpr("*", r"trim(LEADING '\n' FROM text) AS body")
         .selectExpr(
             "* EXCEPT (text)",
@@ -71,7 +78,11 @@ def with_headers(files: DataFrame) -> DataFrame:
 
 def records(headed_files: DataFrame) -> DataFrame:
     """One row per record of `with_headers` files, with its `line_number` and `fields` in place of the body."""
-    lines = headed_files.selectExpr("* EXCEPT (body)", r"posexplode(split(body, '\n')) AS (step, line)")
+    usual, outsized = (
+        headed_files.where(size).selectExpr("* EXCEPT (bytes, body)", r"posexplode(split(body, '\n')) AS (step, line)")
+        for size in (f"bytes <= {MAX_BYTES_IN_PLACE}", f"bytes > {MAX_BYTES_IN_PLACE}")
+    )
+    lines = usual.union(outsized.repartition("path", F.expr(f"step div {LINES_PER_SHARE}")))
     return lines.where("step > 0 AND line <> ''").selectExpr(
         "* EXCEPT (header_line, step, line)",
         "header_line + step AS line_number",

@@ -157,10 +157,10 @@ class Warehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.table(layer, name).read()
 
-    def store(self, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def store(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its stored rows."""
         table = self.table(layer, name)
-        table.replace(rows, partition_by)
+        table.replace(rows)
         return table.read()
 
     def tables(self) -> dict[tuple[str, str], Table]:

@@ -13,6 +13,7 @@ from touchline.models.queries import stg_matches
 from touchline.sources.feeds import Feeds
 from touchline.sources.warehouse import Table
 from touchline.streaming import jobs
+from touchline.streaming.queries import stream_distinct_events
 
 
 class StoppingTable(Table):
@@ -64,15 +65,17 @@ def test_event_files_are_loaded_exactly_once(spark, awkward_feeds, deliveries, t
     assert_rows(stored.select(expected.columns), expected.fetchall())
 
 
-def test_a_late_old_version_never_overwrites_a_newer_one(awkward_feeds, deliveries, table, warehouse):
-    keyless = warehouse.table("live", "keyless")
-    run_with_a_stop(deliveries("dynamic_events"), lambda events: jobs.keep_latest_events(events, table, keyless))
-
-    connection = database(awkward_feeds)
-    expected = stated(connection, "latest_event_versions").select("* EXCLUDE (versions)")
+def test_a_late_old_version_never_overwrites_a_newer_one(awkward_feeds, deliveries, table):
+    run_with_a_stop(deliveries("dynamic_events"), lambda events: jobs.keep_latest_events(events, table))
+    expected = stated(database(awkward_feeds), "latest_event_versions").select("* EXCLUDE (versions)")
     assert_rows(table.read().select(expected.columns), expected.fetchall())
-    set_aside = connection.sql("SELECT * FROM dynamic_events WHERE match_id IS NULL OR event_id IS NULL")
-    assert_rows(keyless.read().select(set_aside.columns), set_aside.fetchall())
+
+
+def test_events_without_a_key_are_set_aside_once(spark, awkward_feeds, tmp_path):
+    for _ in range(2):
+        stream_distinct_events(spark, awkward_feeds, str(tmp_path))
+    expected = database(awkward_feeds).sql("SELECT * FROM dynamic_events WHERE match_id IS NULL OR event_id IS NULL")
+    assert_rows(spark.read.parquet(str(tmp_path / "live" / "keyless_events")), expected.fetchall())
 
 
 def test_team_totals_count_no_batch_twice(spark, awkward_feeds, deliveries, table):

@@ -16,6 +16,9 @@ SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     # One build compiles more than the default hundred classes, and would evict its own.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM needs some twenty seconds to optimise one fused method over all event columns, and the stage
+    # crawls until then. Above this many fields Spark generates small methods instead.
+    "spark.sql.codegen.maxFields": "40",
     # With a class loader per session, compiling generated code asks over the network for every class name.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site costs several JVM calls for every Column operation.

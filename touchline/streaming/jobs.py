@@ -23,7 +23,6 @@ from touchline.quality.versions import EVENT_KEY, HAS_EVENT_KEY, latest_rows
 from touchline.sources import csv_files
 from touchline.sources.schemas import DOCUMENT_FILES, EVENT_FILES, FileType
 from touchline.sources.warehouse import Table
-from touchline.threads import together
 
 LATE_AFTER_HOURS = 72
 
@@ -35,17 +34,22 @@ def ingest_files(
 ) -> StreamingQuery:
     """Append the typed rows of each arriving (path, content) file to a Parquet folder, exactly once."""
     rows = csv_files.read_columns(files.where(file_type.matches("path")), file_type.columns)
-    return _start(rows.writeStream.format("parquet").option("path", location), location, every)
+    return _append(rows, location, every)
+
 
+def set_aside_keyless_events(events: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+    """Append the events that lack a match or event id to a Parquet folder, exactly once."""
+    return _append(events.where(f"NOT ({HAS_EVENT_KEY})"), location, every)
 
-def keep_latest_events(events: DataFrame, latest: Table, keyless: Table, every: str | None = None) -> StreamingQuery:
-    """Upsert each event's latest version into `latest`, and set rows without a key aside in `keyless`.
+
+def keep_latest_events(events: DataFrame, latest: Table, every: str | None = None) -> StreamingQuery:
+    """Upsert the latest version of each event that has a key into `latest`.
 
     The stored version competes with the arriving ones, so an old one cannot win by coming late, and
     replaying a batch changes nothing.
     """
 
-    def upsert(batch: DataFrame) -> None:
+    def upsert(batch: DataFrame, _: int) -> None:
         if not latest.exists():
             latest.replace(latest_rows(batch))
             return
@@ -54,11 +58,7 @@ def keep_latest_events(events: DataFrame, latest: Table, keyless: Table, every:
             rivals = stored.join(keys, list(EVENT_KEY), "left_semi")
             latest.merge(latest_rows(batch.unionByName(rivals)), EVENT_KEY)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        set_aside = batch.where(f"NOT ({HAS_EVENT_KEY})").selectExpr("*", f"{batch_id}L AS batch_id")
-        together(batch.sparkSession, lambda: upsert(batch), lambda: keyless.merge(set_aside, ["batch_id"]))
-
-    return _for_each_batch(events, store, latest, every)
+    return _for_each_batch(events, upsert, latest, every)
 
 
 def keep_team_summary(
@@ -151,6 +151,10 @@ def _cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _append(rows: DataFrame, location: str, every: str | None) -> StreamingQuery:
+    return _start(rows.writeStream.format("parquet").option("path", location), location, every)
+
+
 def _for_each_batch(rows: DataFrame, store: BatchFunction, table: Table, every: str | None) -> StreamingQuery:
     return _start(rows.writeStream.outputMode("update").foreachBatch(store), table.location, every)
 

@@ -34,10 +34,15 @@ def stream_ingest_event_files(spark: SparkSession, feed_dir: str, warehouse_dir:
 
 
 def stream_distinct_events(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Keep the latest version of each event, and summarise the stored rows by match and type."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    latest, keyless = warehouse.table(LAYER, "latest_events"), warehouse.table(LAYER, "keyless_events")
-    jobs.keep_latest_events(Feeds(spark, feed_dir).stream("dynamic_events"), latest, keyless).awaitTermination()
+    """Keep the latest version of each event, set keyless ones aside, and summarise by match and type."""
+    events, warehouse = Feeds(spark, feed_dir).stream("dynamic_events"), Warehouse(spark, warehouse_dir)
+    latest = warehouse.table(LAYER, "latest_events")
+    running = [
+        jobs.keep_latest_events(events, latest),
+        jobs.set_aside_keyless_events(events, f"{warehouse.root}/{LAYER}/keyless_events"),
+    ]
+    for stream in running:
+        stream.awaitTermination()
     return aggregate(
         latest.read(),
         ["match_id", "event_type"],

@@ -16,7 +16,7 @@ from touchline.sources.scratch import materialize
 
 def _headed(files: DataFrame, file_types: Sequence[FileType]) -> DataFrame:
     chosen = files.where(matches_any(file_types, "path"))
-    return csv_files.with_headers(chosen.selectExpr("path", "substring_index(path, '/', 1) AS file_type", "content"))
+    return csv_files.with_headers(chosen).selectExpr("*", "substring_index(path, '/', 1) AS file_type")
 
 
 def infer_column_types(files: DataFrame, file_types: Sequence[FileType] = CSV_FILE_TYPES) -> DataFrame:

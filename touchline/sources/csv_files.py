@@ -2,8 +2,8 @@
 
 `spark.read.csv` matches the columns of several files by position, and silently swaps values when one
 file reorders them. Here each file is a (path, content) row: its header is resolved once, and its lines
-are exploded and split by built-in functions. That takes one pass and no shuffle however many layouts
-there are, and works on streams too. Only the lines of an outsized file are shuffled, to spread its work.
+are exploded and split by built-in functions. Each line is parsed once, however many layouts there are,
+and streams work too. Only the lines of an outsized file are shuffled, to spread its work.
 
 A record is one line. Fields may be double-quoted, with inner quotes doubled; an unclosed quote ends
 with its line, so a cut-off file spoils only its last record.
@@ -60,13 +60,15 @@ def spread_for_parsing(files: DataFrame, partitions: int) -> DataFrame:
 
 
 def with_headers(files: DataFrame) -> DataFrame:
-    """Replace `content` by its size, `header` (its names), the header's line number and the `body` from there."""
+    """Each file's path, `header` names, the header's line number, `body` from there on, and if it is `outsized`.
+
+    A source that knows its sizes can supply `outsized` itself, and so spare `records` a second look.
+    """
+    outsized = "outsized" if "outsized" in files.columns else f"octet_length(content) > {MAX_BYTES_IN_PLACE}"
     without_mark = r"if(startswith(content, '\uFEFF'), substring(content, 2), content)"
     first_line = r"substring_index(body, '\n', 1)"
     return (
-        files.selectExpr(
-            "* EXCEPT (content)", "octet_length(content) AS bytes", rf"replace({without_mark}, '\r\n', '\n') AS text"
-        )
+        files.selectExpr("path", f"{outsized} AS outsized", rf"replace({without_mark}, '\r\n', '\n') AS text")
         .selectExpr("*", r"trim(LEADING '\n' FROM text) AS body")
         .selectExpr(
             "* EXCEPT (text)",
@@ -78,9 +80,10 @@ def with_headers(files: DataFrame) -> DataFrame:
 
 def records(headed_files: DataFrame) -> DataFrame:
     """One row per record of `with_headers` files, with its `line_number` and `fields` in place of the body."""
+    each_line = r"posexplode(split(body, '\n')) AS (step, line)"
     usual, outsized = (
-        headed_files.where(size).selectExpr("* EXCEPT (bytes, body)", r"posexplode(split(body, '\n')) AS (step, line)")
-        for size in (f"bytes <= {MAX_BYTES_IN_PLACE}", f"bytes > {MAX_BYTES_IN_PLACE}")
+        headed_files.where(size).selectExpr("* EXCEPT (outsized, body)", each_line)
+        for size in ("NOT outsized", "outsized")
     )
     lines = usual.union(outsized.repartition("path", F.expr(f"step div {LINES_PER_SHARE}")))
     return lines.where("step > 0 AND line <> ''").selectExpr(
@@ -102,7 +105,7 @@ def read_columns(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     # code, and takes up to twice as long.
     by_type = {kind: [name for name in columns if columns[name] == kind] for kind in _TYPES}
     place = "name -> int(array_position(header, name)) - 1"
-    located = with_headers(files.selectExpr("path", "content")).selectExpr(
+    located = with_headers(files).selectExpr(
         "*",
         "localtimestamp() AS loaded_at",
         f"transform(array_except(header, {_array(columns)}), {place}) AS other_places",

@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.relational import literal_table
-from touchline.sources.csv_files import spread_for_parsing
+from touchline.sources.csv_files import MAX_BYTES_IN_PLACE, spread_for_parsing
 from touchline.sources.folder import Folder
 from touchline.sources.schemas import FileType, NoFilesError
 from touchline.sources.scratch import materialize, scratch_folder
@@ -52,14 +52,18 @@ class RawZone:
         By default that is all of them, and having none raises `NoFilesError`.
         """
         wanted = (self.listing([file_type]) if listed is None else listed).where(file_type.matches("path"))
-        size = wanted.selectExpr("sum(size_bytes)").first()[0]
-        if size is None and listed is None:
+        count, size, outsized = wanted.selectExpr(
+            "count(*)", "coalesce(sum(size_bytes), 0)", f"count_if(size_bytes > {MAX_BYTES_IN_PLACE})"
+        ).first()
+        if not count and listed is None:
             raise NoFilesError(file_type)
-        tasks = 1 + (size or 0) // BYTES_PER_TASK
+        tasks = 1 + size // BYTES_PER_TASK
         paths = wanted.select("path").repartition(tasks)
         contents = paths.mapInArrow(partial(_read_files, self.uri), "path string, content binary")
         files = contents.selectExpr("path", "string(content) AS content")
-        return spread_for_parsing(files, tasks) if file_type.extension == "csv" else files
+        if file_type.extension != "csv":
+            return files
+        return spread_for_parsing(files if outsized else files.selectExpr("*", "false AS outsized"), tasks)
 
     def write(self, files: DataFrame, overwrite: bool = False) -> DataFrame:
         """Write (path, content) rows now, and return (path, size_bytes, sha256) of the resulting files.

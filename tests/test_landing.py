@@ -9,8 +9,9 @@ from tests.builders import write_files
 from tests.support import assert_rows, rows_of
 from touchline.ingest.landing import land_files, land_from_folder, pending_files
 from touchline.operators.relational import literal_table
+from touchline.sources.csv_files import read_columns
 from touchline.sources.raw_zone import RawZone
-from touchline.sources.schemas import ALL_FILE_TYPES, CORE_FILE_TYPES
+from touchline.sources.schemas import ALL_FILE_TYPES, CORE_FILE_TYPES, EVENT_FILES
 
 DOCUMENT, EVENTS = "match_info/1_match.json", "dynamic_events/1_dynamic_events.csv"
 PHASES, LATER = "phases_of_play/1_phases_of_play.csv", "match_info/2_match.json"
@@ -51,6 +52,15 @@ def test_landing_is_exact_then_idle_then_tops_up(provider, raw_zone, tmp_path):
     assert [file.stat().st_mtime_ns for file in landed.values()] == written_at
 
 
+def test_a_file_that_is_not_utf_8_lands_unchanged_and_is_still_read(provider, raw_zone, tmp_path):
+    content = "player_name,period\nRené,2\n".encode("latin-1")
+    (tmp_path / "the provider" / EVENTS).write_bytes(content)
+    land_from_folder(provider, raw_zone)
+    assert (tmp_path / "raw" / EVENTS).read_bytes() == content
+    rows = read_columns(raw_zone.read(EVENT_FILES), EVENT_FILES.columns)
+    assert_rows(rows.select("player_name", "period"), [("Ren\ufffd", 2)])
+
+
 def test_force_overwrites_what_is_offered_and_keeps_the_rest(spark, raw_zone, tmp_path):
     write_files(tmp_path / "raw", {DOCUMENT: "old document", EVENTS: "old events"})
     index, listing = literal_table(spark, [(1,)], "id bigint"), raw_zone.listing(CORE_FILE_TYPES)

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from tests.builders import write_files
 from tests.support import QUERIES
+from touchline.sources.csv_files import read_columns
+from touchline.sources.schemas import EVENT_FILES
 
 
 @pytest.fixture
@@ -44,6 +47,13 @@ def test_leaderboards_sort_nothing_but_their_top(plan_of):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+def test_a_raw_folder_is_read_once_and_a_filter_does_not_repeat_the_parse(raw_zone, tmp_path, capsys):
+    write_files(tmp_path / "raw", {"dynamic_events/1.csv": "match_id\n1\n"})
+    read_columns(raw_zone.read(EVENT_FILES), EVENT_FILES.columns).where("match_id = 1").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == plan.count("split(line") == 1
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -123,5 +123,5 @@ def land_from_folder(
     index = provider.spark.read.json(f"{provider.uri}/matches.json", "id bigint", multiLine=True, mode="FAILFAST")
     landed = raw_zone.listing(file_types)
     wanted = provider.listing(file_types).join(pending_files(index, landed, file_types, force), "path", "left_semi")
-    offered = union_all(provider.read(kind, wanted) for kind in file_types)
+    offered = union_all(provider.read(kind, wanted).select("path", "content") for kind in file_types)
     return land_files(index, landed, offered, raw_zone, file_types, force)

@@ -7,13 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.builders import arrow_feed
+from tests.builders import arrow_feed, two_matches, write_feeds
 from tests.support import assert_rows, database, stated
 from touchline.models.queries import stg_matches
 from touchline.sources.feeds import Feeds
 from touchline.sources.warehouse import Table
 from touchline.streaming import jobs
-from touchline.streaming.queries import stream_distinct_events
+from touchline.streaming.queries import stream_distinct_events, stream_team_match_summary
 
 
 class StoppingTable(Table):
@@ -81,7 +81,22 @@ def test_events_without_a_key_are_set_aside_once(spark, awkward_feeds, tmp_path)
 def test_team_totals_count_no_batch_twice(spark, awkward_feeds, deliveries, table):
     documents = Feeds(spark, awkward_feeds).read("match_info")
     run_with_a_stop(deliveries("dynamic_events"), lambda events: jobs.keep_team_summary(events, documents, table))
-    assert_rows(table.read(), stated(database(awkward_feeds), "stream_team_match_summary").fetchall())
+    expected = stated(database(awkward_feeds), "stream_team_match_summary").fetchall()
+    assert_rows(table.read().where("fielded").drop("fielded"), expected)
+
+
+def test_a_late_document_brings_in_its_match_and_a_cleaned_table_is_rebuilt(spark, warehouse, tmp_path):
+    documents, events = two_matches()
+
+    def summary(landed):
+        feeds = write_feeds(tmp_path / "feeds", match_info=landed, dynamic_events=events)
+        rows = stream_team_match_summary(spark, feeds, warehouse.root).where("team_id = 10")
+        return rows.select("match_id", "off_ball_runs", "off_ball_runs_per_30_tip")
+
+    assert_rows(summary(documents[:1]), [(1, 4, 4.0)])
+    assert_rows(summary(documents), [(1, 4, 4.0), (2, 1, 2.0)])
+    warehouse.clean()
+    assert_rows(summary(documents), [(1, 4, 4.0), (2, 1, 2.0)])
 
 
 def test_half_landed_matches_are_remembered(awkward_feeds, deliveries, table):

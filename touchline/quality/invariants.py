@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.exact import as_decimal
 from touchline.models.catalog import RECEIVED_WITHIN_MADE
-from touchline.operators.relational import aggregate, union_all
+from touchline.operators.relational import aggregate, literal_table, union_all
 from touchline.quality.rules import Rules, never
 
 _CLOCKS_TOO_LONG = (
@@ -41,9 +41,10 @@ def invariant_summary(tables: Mapping[str, DataFrame], rules: Rules = ROW_INVARI
         per_match = aggregate(tables[model], ["match_id"], "count(*) AS n", f"array({tallies}) AS tallies")
         summaries.append(per_match.selectExpr(f"'{model}' AS model", "match_id", "n", "inline_outer(tallies)"))
     # A row per rule that counts nothing keeps the rules of an empty table in the result.
-    names = ", ".join(f"('{model}', '{rule.name}')" for model, declared in rules.items() for rule in declared)
-    blanks = summaries[0].sparkSession.sql(
-        f"SELECT *, bigint(NULL) AS match_id, 0L AS n, 0L AS broken FROM VALUES {names} AS t(model, rule)"
+    blanks = literal_table(
+        summaries[0].sparkSession,
+        [(model, rule.name, None, 0, 0) for model, declared in rules.items() for rule in declared],
+        "model string, rule string, match_id bigint, n bigint, broken bigint",
     )
     return aggregate(
         union_all([*summaries, blanks]),

@@ -36,11 +36,15 @@ class _Published:
     """A table's folders: the last full write, then each merge since. A dropped table has none."""
 
     number: int = 0
+    drops: int = 0
     folders: list[str] = field(default_factory=list)
     schema: dict | None = None
     merge_key: list[str] | None = None
     batch_id: int | None = None
 
+    def followed_by(self, **contents) -> _Published:
+        return _Published(self.number + 1, self.drops, **contents)
+
 
 class Table:
     """One stored table. A DataFrame from `read` keeps showing the rows of that moment."""
@@ -57,6 +61,10 @@ class Table:
         """The stream batch that was stored last, by which a restarted stream recognises a replay."""
         return self._current().batch_id
 
+    def progress_folder(self) -> str:
+        """Where a stream into this table keeps its checkpoint. After a drop it is a new, empty one."""
+        return f"{self.location}/_progress-{self._current().drops}"
+
     def read(self) -> DataFrame:
         current = self._current()
         if not current.folders:
@@ -76,9 +84,9 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), batch_id: int | None = None) -> None:
         """Make `rows` the whole table."""
-        number = self._current().number + 1
-        folder = self._write(rows.write.partitionBy(*partition_by), number)
-        self._publish(_Published(number, [folder], rows.schema.jsonValue(), batch_id=batch_id))
+        current = self._current()
+        folder = self._write(rows.write.partitionBy(*partition_by), current.number + 1)
+        self._publish(current.followed_by(folders=[folder], schema=rows.schema.jsonValue(), batch_id=batch_id))
 
     def merge(self, rows: DataFrame, key: Sequence[str], also_remove: DataFrame | None = None) -> DataFrame:
         """Replace all stored rows of each `key` value that `rows` has, writing nothing but the change.
@@ -99,12 +107,13 @@ class Table:
 
         if also_remove is not None:
             rows = rows.unionByName(also_remove.selectExpr(*key, "true AS _removed"), allowMissingColumns=True)
-        folder = self._write(rows.write, current.number + 1)
-        self._publish(_Published(current.number + 1, [*current.folders, folder], current.schema, list(key)))
-        return _without_removals(self._read_merges(schema, [folder]))
+        folders = [*current.folders, self._write(rows.write, current.number + 1)]
+        self._publish(current.followed_by(folders=folders, schema=current.schema, merge_key=list(key)))
+        return _without_removals(self._read_merges(schema, folders[-1:]))
 
     def drop(self) -> None:
-        self._publish(_Published(self._current().number + 1))
+        current = self._current()
+        self._publish(_Published(current.number + 1, current.drops + 1))
 
     def unused_paths(self) -> list[str]:
         """The folders of replaced and dropped versions. A write in progress is never among them."""

@@ -68,17 +68,23 @@ def keep_team_summary(
 
     Spark's state holds the running totals. Each batch writes only the rows it changed, and as totals
     instead of increments, so a replayed batch cannot count twice.
+
+    Only rows marked `fielded` are results. The others are totals of a team that no document shows playing
+    in that match; since documents can land long after events, they are looked at again on every start.
     """
 
-    def upsert(changed: DataFrame, _: int) -> None:
+    def upsert(changed: DataFrame) -> None:
         with _cached(changed) as totals:
             touched = with_ids(documents, "id", totals.select("match_id").distinct())
-            rows = attach_totals(team_clocks(appearances(touched)), totals, TEAM_MATCH, "inner")
+            teams = team_clocks(appearances(touched)).selectExpr("*", "true AS fielded")
+            rows = attach_totals(teams, totals, TEAM_MATCH, "right")
             columns = (*TEAM_MATCH, "team_name", *TEAM_MEASURES, *TEAM_MATCH_RATES, "last_landed_at")
-            summary.merge(rows.selectExpr(*columns), TEAM_MATCH)
+            summary.merge(rows.selectExpr(*columns, "fielded IS TRUE AS fielded"), TEAM_MATCH)
 
+    if summary.exists():
+        upsert(summary.read().where("NOT fielded").selectExpr(*TEAM_MATCH, *TEAM_MEASURES, "last_landed_at"))
     running = event_totals(events, TEAM_MATCH, TEAM_MEASURES, "max(landed_at) AS last_landed_at")
-    return _for_each_batch(running, upsert, summary, every)
+    return _for_each_batch(running, lambda changed, _: upsert(changed), summary, every)
 
 
 def watch_match_readiness(listing: DataFrame, status: Table, every: str | None = None) -> StreamingQuery:
@@ -152,13 +158,13 @@ def _cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _append(rows: DataFrame, location: str, every: str | None) -> StreamingQuery:
-    return _start(rows.writeStream.format("parquet").option("path", location), location, every)
+    return _start(rows.writeStream.format("parquet").option("path", location), f"{location}/_progress", every)
 
 
 def _for_each_batch(rows: DataFrame, store: BatchFunction, table: Table, every: str | None) -> StreamingQuery:
-    return _start(rows.writeStream.outputMode("update").foreachBatch(store), table.location, every)
+    return _start(rows.writeStream.outputMode("update").foreachBatch(store), table.progress_folder(), every)
 
 
-def _start(writer: DataStreamWriter, location: str, every: str | None) -> StreamingQuery:
+def _start(writer: DataStreamWriter, progress_folder: str, every: str | None) -> StreamingQuery:
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", f"{location}/_progress").start()
+    return timed.option("checkpointLocation", progress_folder).start()

@@ -57,7 +57,7 @@ def stream_team_match_summary(spark: SparkSession, feed_dir: str, warehouse_dir:
     """Each team's match counts and rates, kept up to date as events arrive."""
     feeds, summary = Feeds(spark, feed_dir), Warehouse(spark, warehouse_dir).table(LAYER, "live_team_matches")
     jobs.keep_team_summary(feeds.stream("dynamic_events"), feeds.read("match_info"), summary).awaitTermination()
-    return summary.read()
+    return summary.read().where("fielded").drop("fielded")
 
 
 def stream_match_readiness(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Comparing results, and running the library's SQL statements."""
+"""Comparing results, and independent ways to compute them."""
 
 from collections import Counter
 
 import duckdb
+import numpy as np
 
 from touchline import specs
 from touchline.registry import feed_queries
@@ -50,3 +51,13 @@ def database(feed_dir, **replaced):
 def stated(connection, name):
     """The result of the library's SQL statement of that name."""
     return connection.sql(specs.statement(name))
+
+
+def dense_pagerank(weights, damping):
+    """The rank of each node, from a direct solution, given the weight of each (source, target)."""
+    nodes = sorted({node for edge in weights for node in edge})
+    flows = np.array([[weights.get((source, target), 0) for target in nodes] for source in nodes], float)
+    flows[flows.sum(axis=1) == 0] = 1
+    flows /= flows.sum(axis=1, keepdims=True)
+    teleport = np.full(len(nodes), (1 - damping) / len(nodes))
+    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - damping * flows.T, teleport)))

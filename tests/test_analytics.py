@@ -7,8 +7,7 @@ import numpy as np
 import pytest
 
 from tests.builders import event, feed
-from tests.support import assert_rows, database, rows_of, stated
-from tests.test_operators import dense_pagerank
+from tests.support import assert_rows, database, dense_pagerank, rows_of, stated
 from touchline.analytics import queries, reception, sketches, styles
 from touchline.analytics.players import PROFILE
 from touchline.operators.relational import literal_table

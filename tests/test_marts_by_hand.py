@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests.builders import phase, two_matches, write_feeds
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 from touchline.models import queries as models
 from touchline.reports import queries as reports
 
@@ -67,6 +67,22 @@ def test_phase_shares_come_from_rounded_seconds_and_are_null_without_time(spark,
     )
 
 
+@pytest.mark.parametrize(
+    ("typed_table", "condition", "measure"),
+    [
+        (models.int_off_ball_runs, "is_run_in_behind", "runs_in_behind"),
+        (models.int_passing_options, "breaks_last_line", "options_breaking_last_line"),
+        (models.int_on_ball_engagements, "engagement_type = 'counter_press'", "counter_press_engagements"),
+    ],
+)
+def test_the_single_scan_of_a_mart_counts_what_the_typed_tables_hold(
+    spark, awkward_feeds, typed_table, condition, measure
+):
+    key, mart = ["match_id", "team_id"], models.team_match_summary(spark, awkward_feeds)
+    counted = typed_table(spark, awkward_feeds).where(condition).groupBy(key).count().join(mart, key, "left_semi")
+    assert_rows(mart.where(f"{measure} > 0").select(*key, measure), rows_of(counted))
+
+
 def test_reports_can_be_narrowed(spark, feeds):
     for report in (reports.match_player_sheet, reports.match_top_run_rates):
         narrowed = report(spark, feeds, match_id=2)

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, dense_pagerank, rows_of
 from touchline.operators.diff import diff_tables
 from touchline.operators.edit_distance import candidate_pairs
 from touchline.operators.graphs import connected_components, pagerank
@@ -103,16 +103,6 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark, rng):
     assert_rows(connected_components(literal_table(spark, edges, "a bigint, b bigint")), expected)
 
 
-def dense_pagerank(weights, damping):
-    """The rank of each node, from a direct solution, given the weight of each (source, target)."""
-    nodes = sorted({node for edge in weights for node in edge})
-    flows = np.array([[weights.get((source, target), 0) for target in nodes] for source in nodes], float)
-    flows[flows.sum(axis=1) == 0] = 1
-    flows /= flows.sum(axis=1, keepdims=True)
-    teleport = np.full(len(nodes), (1 - damping) / len(nodes))
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - damping * flows.T, teleport)))
-
-
 def test_pagerank_is_the_same_in_a_task_and_through_joins(spark, rng):
     graphs = {
         graph: {(rng.randrange(8), rng.randrange(12)): rng.randint(1, 9) for _ in range(size)}
@@ -198,6 +188,12 @@ def test_nearest_neighbours_are_exact_even_among_copies(spark, count, points_per
         assert distance == pytest.approx(distances[point, other]) == np.sort(distances[point])[position]
 
 
+def test_a_crowd_of_copies_finds_its_neighbours_without_being_paired(spark):
+    points = spark.range(30_000).selectExpr("id", "array(double(id = 29999), 0D) AS vector")
+    found = nearest_neighbours(points, 2).where("id <> neighbour")
+    assert_rows(found.groupBy("distance").count(), [(0.0, 2 * 29_999), (1.0, 2)])
+
+
 def test_a_diff_tells_every_kind_of_change_and_takes_null_as_a_value(spark):
     old = literal_table(spark, [(None, None, "x"), (1, 1, None), (2, 2, "x")], "k int, z int, a string")
     new = literal_table(spark, [("x", None, None), ("y", None, 1), (None, None, 3)], "a string, z int, k int")

@@ -65,6 +65,14 @@ def test_cleaning_drops_every_table_and_deletes_no_file(spark, warehouse):
     assert [Path(path).is_dir() for path in warehouse.unused_paths()] == [True, True]
 
 
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert Path(shared_folder(session)).is_dir()
+    assert shared_folder(session) == folders[1]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

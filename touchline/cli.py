@@ -170,7 +170,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     run, _ = _COMMANDS[options.command]
     try:
-        return 0 if run(get_session(), options) else 1
+        return 0 if run(SparkSession.getActiveSession() or get_session(), options) else 1
     except (NoFilesError, BadValuesError, MissingTableError) as error:
         parser.exit(1, f"{error}\n")
 

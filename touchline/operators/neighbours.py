@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from touchline.operators.ranking import number_within
 from touchline.operators.relational import aggregate
+from touchline.operators.skew import salted_join
 from touchline.sources.scratch import materialize
 
 POINTS_PER_CELL = 1024
@@ -47,7 +48,7 @@ def nearest_neighbours(points: DataFrame, k: int, points_per_cell: int = POINTS_
     lists = aggregate(nearest, ["asker"], "array_sort(collect_list(struct(distance, neighbour))) AS nearest")
     by_place = stand_ins.selectExpr("id AS asker", "vector").join(lists, "asker")
     others = f"slice(filter(nearest, other -> other.neighbour <> id), 1, {k})"
-    listed = points.join(by_place, "vector").selectExpr("id", f"posexplode({others}) AS (place, other)")
+    listed = salted_join(points, by_place, ["vector"]).selectExpr("id", f"posexplode({others}) AS (place, other)")
     return listed.selectExpr("id", "place + 1L AS position", "other.neighbour", "other.distance")
 
 
@@ -57,6 +58,7 @@ def _search(points: DataFrame, wanted: int, points_per_cell: int) -> DataFrame:
     tree = _sample_tree(points, wanted, points_per_cell)
 
     def place(batches):
+        """Add each point's own cell."""
         for batch in batches:
             cells = np.zeros(len(batch), np.int64)
             for cell, rows in _cells_within(tree, _matrix(batch), np.zeros(len(batch))):
@@ -64,12 +66,14 @@ def _search(points: DataFrame, wanted: int, points_per_cell: int) -> DataFrame:
             yield batch.append_column("cell", pa.array(cells))
 
     def plan_visits(residents):
+        """Repeat each searching point of one cell for every cell that could hold a neighbour."""
         askers = residents.filter(residents["position"].to_numpy() == 1).select(["id", "vector"])
         reach = _closest(_matrix(askers), _matrix(residents), wanted)[1].max(axis=1)
         cells, rows = zip(*_cells_within(tree, _matrix(askers), reach**2))
         return askers.take(np.concatenate(rows)).append_column("cell", pa.array(np.repeat(cells, list(map(len, rows)))))
 
     def answer(visitors, residents):
+        """The residents of one cell that are closest to each of its visitors."""
         places, distances = _closest(_matrix(visitors), _matrix(residents), wanted)
         askers = np.repeat(visitors["id"].to_numpy(), places.shape[1])
         neighbours = residents["id"].to_numpy()[places.ravel()]
@@ -77,6 +81,7 @@ def _search(points: DataFrame, wanted: int, points_per_cell: int) -> DataFrame:
 
     placed = materialize(points.mapInArrow(place, "vector array<double>, position bigint, id bigint, cell bigint"))
     visits = placed.groupBy("cell").applyInArrow(plan_visits, "id bigint, vector array<double>, cell bigint")
+    # Both sides of the cogroup come from one table; new aliases let Spark tell their columns apart.
     residents = placed.selectExpr("id AS id", "vector AS vector", "cell AS cell")
     meetings = visits.groupBy("cell").cogroup(residents.groupBy("cell"))
     return meetings.applyInArrow(answer, "asker bigint, neighbour bigint, distance double")

@@ -1,8 +1,8 @@
 """A folder of provider files, kept byte for byte, with one sub-folder per file type.
 
 Spark's file sources skip empty files, take their paths from a list in one process and cannot name the
-files they write. A raw zone needs all three, so its files are listed, read and written inside tasks
-through Arrow's file systems (local, HDFS, S3, GCS and Azure).
+files they write. A raw zone can accept none of that, so its files are listed, read and written inside
+tasks, through Arrow's file systems.
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ from touchline.sources.folder import Folder
 from touchline.sources.schemas import FileType, NoFilesError
 from touchline.sources.scratch import materialize, scratch_folder
 
-BYTES_PER_TASK = 64 << 20
+# Tasks are small until every core has one, and then grow, so that a large build writes few, large files.
+MIN_BYTES_PER_TASK = 32 << 20
+MAX_BYTES_PER_TASK = 512 << 20
 BYTES_PER_BATCH = 16 << 20
 
 Batches = Iterator[pa.RecordBatch]
@@ -57,7 +59,8 @@ class RawZone:
         ).first()
         if not count and listed is None:
             raise NoFilesError(file_type)
-        tasks = 1 + size // BYTES_PER_TASK
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(min(1 + size // MIN_BYTES_PER_TASK, cores), size // MAX_BYTES_PER_TASK)
         paths = wanted.select("path").repartition(tasks)
         contents = paths.mapInArrow(partial(_read_files, self.uri), "path string, content binary")
         files = contents.selectExpr("path", "string(content) AS content")

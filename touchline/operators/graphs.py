@@ -3,43 +3,67 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from touchline.operators.relational import aggregate
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import Steps
 
 # A graph with more edges than this is never given to a single task.
 EDGES_PER_TASK = 1_000_000
+_STEPS_PER_WRITE = 4
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """(node, component) for every bigint node that (a, b) `edges` link to another.
 
     The component is its least node. In each pass every node merges into the neighbour, or itself, with
     the lowest hash. The hash changes from pass to pass, so a constant share of the nodes disappears each
-    time, and even a long chain needs only logarithmically many (Bögeholz, Brand and Todor, 2020).
+    time, and even a long chain needs only logarithmically many (Bögeholz, Brand and Todor, 2020). Once no
+    more than `edges_per_task` links are left, one task finishes them.
     """
-    links = materialize(edges.where("a <> b").selectExpr("inline(array((a, b), (b AS a, a AS b)))").distinct())
+    steps = Steps()
+    links = steps.store(edges.where("a <> b").select("a", "b"))
     merges = []
-    while not links.isEmpty():
-        choices = links.selectExpr("a", "explode(array(a, b)) AS choice")
-        lowest = f"min_by(choice, xxhash64({len(merges)}, choice))"
-        leaders = materialize(aggregate(choices, ["a AS node"], f"{lowest} AS leader"))
-        merged = links.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
-        links = materialize(merged.where("new_a <> new_b").selectExpr("new_a AS a", "new_b AS b").distinct())
+    while links.count() > edges_per_task:
+        choices = links.selectExpr("explode(array(a, b)) AS node", "a", "b").selectExpr("node", "explode(array(a, b))")
+        leaders = steps.store(aggregate(choices, ["node"], f"min_by(col, xxhash64({len(merges)}, col)) AS leader"))
+        merged = links.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b").where("x <> y")
+        links = steps.store(merged.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct(), links)
         merges.append(leaders)
 
-    roots = merges.pop() if merges else links.toDF("node", "leader")
+    roots = steps.store(links.coalesce(1).mapInArrow(_label_links, "node bigint, component bigint"), links)
+    if not merges:
+        return roots
     for leaders in reversed(merges):
         followed = leaders.join(roots.toDF("leader", "root"), "leader", "left")
-        roots = materialize(followed.selectExpr("node", "coalesce(root, leader) AS leader"))
+        roots = steps.store(followed.selectExpr("node", "coalesce(root, leader) AS leader"), leaders, roots)
     least = aggregate(roots, ["leader"], "min(node) AS component")
     return roots.join(least, "leader").selectExpr("node", "component")
 
 
+def least_linked(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to `size - 1`, the least one that the links from `a` to `b` connect it to."""
+    least = np.arange(size)
+    while len(a):
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(least[least], least):
+            least = least[least]
+        apart = least[a] != least[b]
+        a, b = least[a[apart]], least[b[apart]]
+    return least
+
+
+def _label_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        ends = np.concatenate([batch[end].to_numpy() for end in "ab" for batch in batches])
+        nodes, places = np.unique(ends, return_inverse=True)
+        yield pa.record_batch({"node": nodes, "component": nodes[least_linked(len(nodes), *np.split(places, 2))]})
+
+
 def pagerank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:
@@ -48,8 +72,8 @@ def pagerank(
     Ranks add up to 1 in each graph, and a node without outgoing edges spreads its rank evenly. That is
     the same as letting such rank leak away and rescaling at the end, which is how it is computed.
 
-    Graphs are sized first, so `edges` should be a stored table. Each small graph is solved inside a task;
-    the others iterate through joins.
+    Graphs are sized first, so `edges` should be a stored table. Each graph of up to `edges_per_task` edges is
+    solved inside a task. The others iterate through joins until their ranks are within `tolerance`.
     """
     large = aggregate(edges, ["graph"], "count(*) AS n").where(f"n > {edges_per_task}")
     steps = math.ceil(math.log(tolerance * (1 - damping)) / math.log(damping))
@@ -61,7 +85,7 @@ def pagerank(
 
     if large.isEmpty():
         return rank_in_tasks(edges)
-    by_joins = _rank_by_joins(edges.join(large, "graph", "left_semi"), damping, steps)
+    by_joins = _rank_by_joins(edges.join(large, "graph", "left_semi"), damping, steps, tolerance)
     return rank_in_tasks(edges.join(large, "graph", "left_anti")).unionByName(by_joins)
 
 
@@ -77,19 +101,29 @@ def _rank_one_graph(edges: pa.Table, damping: float, steps: int) -> pa.Table:
     return pa.table({"graph": np.full(len(nodes), edges["graph"][0].as_py()), "node": nodes, "rank": mass / mass.sum()})
 
 
-def _rank_by_joins(edges: DataFrame, damping: float, steps: int) -> DataFrame:
+def _rank_by_joins(edges: DataFrame, damping: float, max_steps: int, tolerance: float) -> DataFrame:
+    steps = Steps()
     outgoing = aggregate(edges, ["graph", "source"], "sum(weight) AS total")
-    shares = materialize(
+    shares = steps.store(
         edges.join(outgoing, ["graph", "source"]).selectExpr(
             "graph", "source AS node", "target", f"{damping!r}D * weight / total AS share"
         )
     )
-    start = materialize(edges.selectExpr("graph", "explode(array(source, target)) AS node", "1D AS mass").distinct())
-    masses = start
-    for step in range(steps, 0, -1):
-        inflow = shares.join(masses, ["graph", "node"]).selectExpr("graph", "target AS node", "share * mass AS mass")
-        masses = aggregate(inflow.unionByName(start), ["graph", "node"], "sum(mass) AS mass")
-        if step % 4 == 1:
-            masses = materialize(masses)
+    start = steps.store(edges.selectExpr("graph", "explode(array(source, target)) AS node", "1D AS mass").distinct())
+    # Without leaks this is the final mean mass, so only the distribution has to settle.
+    masses = steps.store(start.selectExpr("graph", "node", f"{1 / (1 - damping)!r}D AS mass"))
+    # The error shrinks at least by this factor between two writes, which bounds it by the last change.
+    shrinking = damping**_STEPS_PER_WRITE
+    for _ in range(0, max_steps, _STEPS_PER_WRITE):
+        moved = masses
+        for _ in range(_STEPS_PER_WRITE):
+            inflow = shares.join(moved, ["graph", "node"]).selectExpr("graph", "target AS node", "share * mass AS mass")
+            moved = aggregate(inflow.unionByName(start), ["graph", "node"], "sum(mass) AS mass")
+        before = masses.selectExpr("graph", "node", "mass AS before")
+        masses = steps.store(moved.join(before, ["graph", "node"]), masses)
+        changes = aggregate(masses, ["graph"], "sum(abs(mass - before)) / sum(mass) AS change")
+        if changes.where(f"2 * change * {shrinking!r}D > {tolerance * (1 - shrinking)!r}D").isEmpty():
+            break
     totals = aggregate(masses, ["graph"], "sum(mass) AS total")
-    return masses.join(totals, "graph").selectExpr("graph", "node", "mass / total AS rank")
+    ranks = masses.join(totals, "graph").selectExpr("graph", "node", "mass / total AS rank")
+    return steps.store(ranks, shares, start, masses)

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.relational import aggregate
-
-# Only this many of the largest keys are salted. Each other key then has under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+from touchline.sources.scratch import materialize
 
 
 def salted_join(
@@ -25,18 +23,19 @@ def salted_join(
 
     The left keys are counted first. A hot key's left rows are dealt out to shards, each of which gets a
     copy of its right rows; every other key is joined as usual. `strategy` is an optional join hint.
+
+    All hot keys are stored as a table, so Spark knows its size when it decides whether to broadcast it.
     """
 
     def join(one: DataFrame, other: DataFrame, *on: str) -> DataFrame:
         return one.join(other.hint(strategy) if strategy else other, list(on), how)
 
-    sizes = aggregate(left, keys, f"ceil(count(*) / {rows_per_task}) AS _shards").where("_shards > 1")
-    largest = sizes.orderBy(F.desc("_shards")).limit(MAX_HOT_KEYS).toArrow()
-    if not len(largest):
+    sizes = materialize(aggregate(left, keys, f"ceil(count(*) / {rows_per_task}) AS _shards").where("_shards > 1"))
+    if sizes.isEmpty():
         return join(left, right, *keys)
 
     hot_keys = [f"_hot_{key}" for key in keys]
-    hot = F.broadcast(left.sparkSession.createDataFrame(largest, sizes.schema).toDF(*hot_keys, "_shards"))
+    hot = sizes.toDF(*hot_keys, "_shards")
     is_hot = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in keys))
 
     def with_salt(rows: DataFrame, salt: str) -> DataFrame:

@@ -31,7 +31,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     Like a checkpoint, this cuts lineage and survives lost executors. Unlike one, it is compressed, lets
     later steps prune columns, and gives the planner a measured size to choose joins by.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Steps().store(rows)
+
+
+class Steps:
+    """The stored steps of one job, which frees those that a later step supersedes.
+
+    It can remove only tables that it wrote itself, under names that it chose.
+    """
+
+    def __init__(self) -> None:
+        self._paths: dict[DataFrame, str] = {}
+
+    def store(self, rows: DataFrame, *superseded: DataFrame) -> DataFrame:
+        """`materialize` the rows, and then delete the earlier results of this method that are `superseded`."""
+        spark = rows.sparkSession
+        path = scratch_folder(spark, "step")
+        rows.write.parquet(path)
+        for table in filter(self._paths.__contains__, superseded):
+            stale = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._paths.pop(table))
+            stale.getFileSystem(spark._jsc.hadoopConfiguration()).delete(stale, True)
+        stored = spark.read.schema(rows.schema).parquet(path)
+        self._paths[stored] = path
+        return stored

@@ -46,15 +46,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
 
     A null or empty text has no ids. Every row is encoded by itself, so null ids and repeated rows stay.
     """
-    merger = share(docs.sparkSession, Merger(ranks))
-    splitter, cache = regex.compile(pattern), PieceCache(capacity=300_000)
-
-    def token_ids(texts: pa.Array) -> list[pa.Array]:
-        found = [splitter.findall(text, concurrent=False) for text in texts.to_pylist()]
-        bounds, pieces = list_parts(pa.array(found, pa.list_(pa.string())))
-        return [cache.token_ids(pieces, bounds, merger.value.encode)]
-
-    return with_computed(docs, token_ids, "token_ids array<int>")
+    encoder = share(docs.sparkSession, Encoder(ranks, pattern))
+    return with_computed(docs, lambda texts: [encoder.value(texts)], "token_ids array<int>")
 
 
 def decode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -109,15 +102,20 @@ class PairTable:
         return self._ranks[slots].reshape(left.shape)
 
 
-class Merger:
-    """Encodes pieces of text by the ranks of one vocabulary, which must have all 256 single bytes."""
+class Encoder:
+    """Gives the ids of an array of texts by the ranks of one vocabulary, which must have all 256 single bytes."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self._ranks = ranks
-        self._pairs = PairTable(ranks)
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+        self._ranks, self._splitter = ranks, regex.compile(pattern)
+        self._pairs, self._cache = PairTable(ranks), PieceCache(capacity=300_000)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
 
-    def encode(self, pieces: list[str]) -> list[bytes]:
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        found = [self._splitter.findall(text, concurrent=False) for text in texts.to_pylist()]
+        bounds, pieces = list_parts(pa.array(found, pa.list_(pa.string())))
+        return self._cache.token_ids(pieces, bounds, self._packed_ids)
+
+    def _packed_ids(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece, packed as int32. A piece that is a token stays that token."""
         raw = [piece.encode() for piece in pieces]
         packed, buckets = [b""] * len(raw), defaultdict(list)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, pii, sharding
+from touchline.llm import bpe, decontamination, jaccard, language, pii, sharding, substrings, token_store
 from touchline.llm.batches import whole_text
 from touchline.llm.pieces import vocabulary_file
+from touchline.sources.scratch import scratch_folder
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 2
 # The kinds of the first four recognizers, whose findings stand in any context.
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -18,6 +20,16 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str = "documents") ->
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
 
 
+def stored_token_ids(
+    spark: SparkSession, corpus_dir: str, store_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents to a new token store, and read each one's place, length and checksum back from it."""
+    store_dir = store_dir or scratch_folder(spark, "tokens")
+    encoder = token_store.LibraryEncoder(vocabulary_file(WORD_TOKENIZER, tokenizer_dir))
+    token_store.write_tokens(read_table(spark, corpus_dir), store_dir, encoder, END_ID)
+    return token_store.read_tokens(spark, store_dir).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
 def bpe_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     ranks = bpe.read_ranks(vocabulary_file(BYTE_RANKS, tokenizer_dir))
@@ -46,6 +58,26 @@ def personal_data_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document that holds an item of `benchmark`, with the item and their best alignment."""
+    items = read_table(spark, corpus_dir, "benchmark")
+    return decontamination.find_leaks(read_table(spark, corpus_dir), items).drop("text_key")
+
+
+def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's group, where a Jaccard similarity of 0.85 on four-word shingles links two documents."""
+    groups = jaccard.components(read_table(spark, corpus_dir), shingle_words=4, threshold=0.85)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def language_predictions(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter of them marked `held_out`."""
+    held_out = "crc32(binary(string(doc_id))) % 4 <=> 2 AS held_out"
+    docs = read_table(spark, corpus_dir).selectExpr("doc_id", "text", "lang", held_out)
+    model = language.fit(docs.where("NOT held_out"))
+    return language.identify(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def document_shards(spark: SparkSession, corpus_dir: str, shards: int = 16) -> DataFrame:
     """Each document's shard and slot, and the shard it would have if there were one more."""
     manifest = read_table(spark, corpus_dir).select(
@@ -56,3 +88,9 @@ def document_shards(spark: SparkSession, corpus_dir: str, shards: int = 16) -> D
     )
     grown = sharding.shard_of(F.col("doc_id"), sharding.even_layout(shards + 1))
     return sharding.assign_shards(manifest, sharding.even_layout(shards)).withColumn("grown_shard", grown)
+
+
+def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """What is left of each document without the passages of twenty words or more that occurred before."""
+    cut = substrings.remove_repeats(read_table(spark, corpus_dir).select("doc_id", "text"), min_words=20)
+    return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256")

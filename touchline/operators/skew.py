@@ -1,4 +1,4 @@
-"""A join for rows that cannot be aggregated first, although one key may hold a large share of them."""
+"""Joins for rows that cannot be aggregated first, although one key may hold a large share of them."""
 
 from __future__ import annotations
 
@@ -11,6 +11,13 @@ from touchline.operators.relational import aggregate
 from touchline.sources.scratch import materialize
 
 
+def left_lookup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left equi-join that rows with a null key go around. They match nothing, yet would meet in one task."""
+    keyless = " OR ".join(f"{key} IS NULL" for key in keys)
+    joined = left.where(f"NOT ({keyless})").join(right, list(keys), "left")
+    return joined.unionByName(left.where(keyless), allowMissingColumns=True)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from touchline.functions.text import comparable_name
 from touchline.operators.graphs import connected_components
 from touchline.operators.relational import aggregate, union_all
+from touchline.operators.skew import left_lookup, salted_join
 from touchline.quality import rules
 from touchline.sources.scratch import materialize
 
@@ -34,11 +35,9 @@ def map_matches(partner_matches: DataFrame, matches: DataFrame) -> DataFrame:
     """
     fixtures = aggregate(with_fixture(matches), FIXTURE, "count(*) AS namesakes", "min(match_id) AS named_id")
     published = matches.selectExpr("match_id AS provider_match_id", "match_id AS published_id")
+    referenced = left_lookup(with_fixture(partner_matches), published, ["provider_match_id"])
     claims = materialize(
-        with_fixture(partner_matches)
-        .join(published, "provider_match_id", "left")
-        .join(fixtures, list(FIXTURE), "left")
-        .selectExpr(
+        left_lookup(referenced, fixtures, FIXTURE).selectExpr(
             "partner_match_id",
             "coalesce(published_id, if(namesakes = 1, named_id, NULL)) AS match_id",
             "if(published_id IS NOT NULL, 'reference', if(namesakes > 0, 'date_and_names', NULL)) AS method",
@@ -52,7 +51,7 @@ def map_matches(partner_matches: DataFrame, matches: DataFrame) -> DataFrame:
         WHEN claimants > 1 THEN 'contested'
         ELSE 'mapped'
     END"""
-    return claims.join(contested, "match_id", "left").selectExpr(
+    return left_lookup(claims, contested, ["match_id"]).selectExpr(
         "partner_match_id", "match_id", "method", f"{status} AS status", "candidates"
     )
 
@@ -102,7 +101,7 @@ def map_teams(partner_matches: DataFrame, matches: DataFrame, match_ids: DataFra
 def under_our_ids(lineups: DataFrame, match_ids: DataFrame, team_ids: DataFrame) -> DataFrame:
     """The lineup rows whose match and team are mapped, with our match_id and team_id."""
     teams = team_ids.where("team_id IS NOT NULL").selectExpr("partner_team_id", "team_id")
-    return lineups.join(mapped_pairs(match_ids), "partner_match_id").join(teams, "partner_team_id")
+    return salted_join(lineups, teams, ["partner_team_id"]).join(mapped_pairs(match_ids), "partner_match_id")
 
 
 def player_links(mapped_lineups: DataFrame, played: DataFrame) -> DataFrame:

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame
 from touchline.operators.edit_distance import candidate_pairs
 from touchline.operators.ranking import number_within
 from touchline.operators.relational import aggregate
+from touchline.operators.skew import salted_join
 from touchline.partner.mapping import FIXTURE, mapped_pairs, with_fixture
+from touchline.sources.scratch import materialize
+
+# Each of our fixtures meets all of theirs with a close name, so a task takes only this many under one name.
+FIXTURES_PER_TASK = 250
 
 
 def likely_matches(
@@ -29,18 +34,13 @@ def likely_matches(
         .distinct()
         .selectExpr("*", "explode(array(-1, 0, 1)) AS days")
         .selectExpr("*", "stack(2, false, home, away, true, away, home) AS (swapped, first, second)")
-        .selectExpr("*", "date_add(match_date, days) AS block", "concat(first, second) AS text")
+        .selectExpr("*", "date_add(match_date, days) AS block")
     )
     offers = number_within(unclaimed.selectExpr(*FIXTURE, "match_id").dropna(), FIXTURE, ["match_id"], limit)
-    offers = offers.selectExpr(
-        "match_id", "home AS our_home", "away AS our_away", "match_date AS block", "concat(home, away) AS text"
-    )
+    offers = offers.selectExpr("match_id", "home AS first", "away AS second", "match_date AS block")
 
-    measured = candidate_pairs(searches, offers, max_edits).selectExpr(
-        "*", "bigint(levenshtein(first, our_home) + levenshtein(second, our_away)) AS edits"
-    )
     close = aggregate(
-        measured.where(f"edits <= {max_edits}"),
+        compared_fixtures(materialize(searches), materialize(offers), max_edits).where("edits IS NOT NULL"),
         [*FIXTURE, "match_id"],
         "min(edits) AS name_distance",
         "bigint(min(abs(days))) AS day_gap",
@@ -50,3 +50,25 @@ def likely_matches(
     return waiting.join(best, list(FIXTURE)).selectExpr(
         "partner_match_id", "position", "match_id", "name_distance", "day_gap", "swapped"
     )
+
+
+def compared_fixtures(searches: DataFrame, offers: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs of stored (block, first, second) rows worth comparing, with `edits` if at most `max_edits`.
+
+    In a close pair the first names take at most half the edits, or else the second ones take less than half. So
+    the distinct names of a block are compared once, at half the distance, and fixtures meet only through those.
+    """
+    half = max_edits // 2
+    sides = f"stack(2, 1, first, second, {half}, 2, second, first, {max_edits - half - 1})"
+    theirs = searches.selectExpr("* EXCEPT (first, second)", f"{sides} AS (side, name, rest, allowed)")
+    ours = offers.selectExpr("* EXCEPT (first, second)", f"{sides} AS (side, our_name, our_rest, unused)").drop("unused")
+
+    their_names = theirs.selectExpr("block", "name", "name AS text").distinct()
+    our_names = ours.selectExpr("block", "our_name", "our_name AS text", "block AS day").distinct()
+    names = candidate_pairs(their_names, our_names, half).distinct()
+    names = names.selectExpr("day AS block", "name", "our_name", f"levenshtein(name, our_name, {half}) AS spent")
+
+    reaching = theirs.join(names, ["block", "name"]).where("spent BETWEEN 0 AND allowed")
+    pairs = salted_join(ours, reaching, ["block", "side", "our_name"], rows_per_task=FIXTURES_PER_TASK)
+    edits = f"bigint(spent + nullif(levenshtein(rest, our_rest, {max_edits} - spent), -1)) AS edits"
+    return pairs.selectExpr("* EXCEPT (side, name, rest, allowed, our_name, our_rest, spent)", edits)

@@ -15,6 +15,7 @@ from touchline.partner.mapping import MappingError, require_one_to_one
 from touchline.plans import incremental, queries
 from touchline.plans.build import build_from_files, build_from_folder
 from touchline.plans.update import update_warehouse
+from touchline.sources.csv_files import headers_of, with_further_values
 from touchline.sources.feeds import Feeds, with_provenance
 from touchline.sources.raw_zone import RawZone
 from touchline.sources.schemas import NoFilesError
@@ -133,7 +134,8 @@ def test_an_unreadable_file_fails_a_build_whose_checks_pass(spark, warehouse, de
 def test_staging_keeps_columns_that_no_model_declares(spark, warehouse, wide, column, value):
     files = {"dynamic_events/1.csv": "pace,match_id,event_id,event_type\n2.5,1,07,player_possession\n"}
     assert build(spark, files, warehouse, models=with_upstream(["stg_dynamic_events"]), wide=wide).ok
-    assert_rows(warehouse.read("staging", "stg_dynamic_events").selectExpr("event_id", column), [("07", value)])
+    staged = warehouse.read("staging", "stg_dynamic_events")
+    assert_rows(with_further_values(staged, headers_of(staged)).selectExpr("event_id", column), [("07", value)])
 
 
 def test_a_missing_file_type_stops_a_build_before_it_writes(spark, warehouse):
@@ -145,7 +147,7 @@ def test_a_missing_file_type_stops_a_build_before_it_writes(spark, warehouse):
 def test_an_update_that_was_stopped_ends_with_the_same_tables(
     spark, awkward_feeds, updated, raw_zone, warehouse, monkeypatch
 ):
-    warehouse.store("audit", "build_log", spark.range(1).selectExpr("true AS build_ok"))
+    warehouse.store("audit", "build_log", spark.sql("SELECT 'stg_matches' AS model, true AS build_ok"))
     stop_once(monkeypatch, "replace", "team_match_summary")
     with pytest.raises(InterruptedError):
         update_warehouse(Feeds(spark, awkward_feeds), raw_zone, warehouse)

@@ -4,11 +4,13 @@ import hashlib
 import json
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from tests.builders import write_files
 from tests.support import assert_rows, rows_of
 from touchline.ingest.landing import land_files, land_from_folder, pending_files
 from touchline.operators.relational import literal_table
+from touchline.sources import raw_zone as raw_files
 from touchline.sources.csv_files import read_columns
 from touchline.sources.raw_zone import RawZone
 from touchline.sources.schemas import ALL_FILE_TYPES, CORE_FILE_TYPES, EVENT_FILES
@@ -36,6 +38,7 @@ def test_landing_is_exact_then_idle_then_tops_up(provider, raw_zone, tmp_path):
     report = land_from_folder(provider, raw_zone)
     expected = {path: CONTENTS[path].encode() for path in (DOCUMENT, EVENTS)}
     landed = on_disk(tmp_path / "raw")
+    assert landed.pop("matches.json").read_bytes() == (tmp_path / "the provider" / "matches.json").read_bytes()
     assert {path: file.read_bytes() for path, file in landed.items()} == expected
     assert_rows(
         report,
@@ -52,6 +55,20 @@ def test_landing_is_exact_then_idle_then_tops_up(provider, raw_zone, tmp_path):
     assert [file.stat().st_mtime_ns for file in landed.values()] == written_at
 
 
+def test_landing_lists_no_folder_and_counts_an_empty_file_as_landed(provider, raw_zone, tmp_path, monkeypatch):
+    monkeypatch.delattr(RawZone, "listing")
+    write_files(tmp_path / "raw", {EVENTS: ""})
+    assert actions(land_from_folder(provider, raw_zone)) == {DOCUMENT: "landed", EVENTS: "kept"}
+
+
+def test_a_folder_is_listed_a_page_at_a_time(raw_zone, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_files, "ENTRIES_PER_PAGE", 4)
+    sizes = {f"dynamic_events/{n}.csv": n for n in range(10)}
+    write_files(tmp_path / "raw", {"dynamic_events/inner/1.csv": "", **{path: "x" * n for path, n in sizes.items()}})
+    assert [len(page) for page in raw_files._pages(LocalFileSystem(), f"{tmp_path}/raw/dynamic_events")] == [4, 4, 3]
+    assert_rows(raw_zone.listing(CORE_FILE_TYPES).drop("landed_at"), sizes.items())
+
+
 def test_a_file_that_is_not_utf_8_lands_unchanged_and_is_still_read(provider, raw_zone, tmp_path):
     content = "player_name,period\nRené,2\n".encode("latin-1")
     (tmp_path / "the provider" / EVENTS).write_bytes(content)

@@ -15,7 +15,8 @@ from touchline.operators.neighbours import nearest_neighbours
 from touchline.operators.ranking import with_position, with_trailing
 from touchline.operators.relational import literal_table, with_ids
 from touchline.operators.sequences import with_chain_start, with_covering_interval
-from touchline.operators.skew import salted_join
+from touchline.operators.skew import left_lookup, salted_join
+from touchline.sources.scratch import scratch_steps
 
 
 @pytest.fixture
@@ -41,6 +42,14 @@ def test_a_salted_join_gives_the_plain_result_with_the_hot_key_spread(spark, rng
     assert max(tasks.values()) < tasks.total() / 2
 
 
+def test_null_keys_go_around_a_lookup(spark, many_partitions):
+    left = spark.range(0, 900, numPartitions=4).selectExpr("id", "if(id % 3 = 0, id, NULL) AS k")
+    right = spark.range(500).selectExpr("id AS k", "-id AS v").hint("merge")
+    joined = left_lookup(left, right, ["k"])
+    assert_rows(joined, rows_of(left.join(right, "k", "left")))
+    assert len({task for k, task in rows_of(joined.selectExpr("k", "spark_partition_id()")) if k is None}) == 4
+
+
 def test_positions_run_on_across_partitions_with_nulls_last(spark, rng, many_partitions):
     rows = [(rng.choice([5, 5, 5, None, rng.randrange(50)]), n) for n in range(3000)]
     ordered = sorted(rows, key=lambda row: (row[0] is None, -(row[0] or 0), row[1]))
@@ -92,7 +101,8 @@ def test_each_point_gets_the_latest_interval_that_holds_it(spark, rng):
     assert_rows(found.selectExpr("k", "at", "covering.*"), [(*point, *winner(*point)) for point in points])
 
 
-def test_components_of_a_long_chain_a_star_and_random_edges(spark, rng):
+@pytest.mark.parametrize("edges_per_task", [0, 40, 10_000])
+def test_components_of_a_long_chain_a_star_and_random_edges(spark, rng, edges_per_task):
     edges = [(n, n + 1) for n in range(150)] + [(2**62, n) for n in range(200, 400)] + [(-1, -1), (-5, -4), (-4, -5)]
     edges += [(rng.randrange(500, 700), rng.randrange(500, 700)) for _ in range(110)]
     groups = {}
@@ -100,7 +110,9 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark, rng):
         merged = groups.get(a, {a}) | groups.get(b, {b})
         groups.update(dict.fromkeys(merged, merged))
     expected = [(node, min(group)) for node, group in groups.items() if len(group) > 1]
-    assert_rows(connected_components(literal_table(spark, edges, "a bigint, b bigint")), expected)
+    earlier_steps = len(scratch_steps(spark))
+    assert_rows(connected_components(literal_table(spark, edges, "a bigint, b bigint"), edges_per_task), expected)
+    assert len(scratch_steps(spark)) == earlier_steps + 1
 
 
 def test_pagerank_is_the_same_in_a_task_and_through_joins(spark, rng):

@@ -16,7 +16,7 @@ from touchline.ingest.queries import stg_events_inferred_schema
 from touchline.operators.relational import literal_table
 from touchline.sources import csv_files
 from touchline.sources.match_documents import read_documents, rejected_files
-from touchline.sources.schemas import EVENT_FILES, NoFilesError
+from touchline.sources.schemas import EVENT_FILES, PHASE_FILES, NoFilesError
 
 A, B, C = (f"dynamic_events/{name}.csv" for name in "abc")
 
@@ -72,6 +72,7 @@ def test_random_text_splits_as_the_csv_module_does_line_by_line(spark):
             expected.append((path, number, a, b, filled, len(fields) != len(header)))
 
     rows = csv_files.read_columns(files(spark, contents), {"a": "string", "b": "string"})
+    rows = csv_files.with_further_values(rows, csv_files.headers_of(rows))
     found = rows.selectExpr("_source_file", "_line_number", "a", "b", "_further", "size(_problems) > 0").collect()
     assert sorted(map(tuple, found)) == sorted(expected)
 
@@ -83,9 +84,10 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert rows_of(rows.select("note", "n")) == [(note, 1)]
 
 
-def test_an_outsized_file_is_parsed_by_several_tasks(spark, many_partitions):
+def test_an_outsized_file_is_parsed_by_several_tasks(raw_zone, tmp_path, many_partitions):
     content = "\nn,padding\r\n" + "".join(f"{n},{'x' * 400}\r\n" for n in range(25_000))
-    rows = csv_files.read_columns(files(spark, {A: content, B: "n\n-1"}), {"n": "bigint"})
+    write_files(tmp_path / "raw", {A: content, B: "n\n-1"})
+    rows = csv_files.read_columns(raw_zone.read(EVENT_FILES), {"n": "bigint"})
     found = rows_of(rows.selectExpr("n", "_line_number", "spark_partition_id()"))
     assert sorted(row[:2] for row in found) == [(n, n + 3) for n in range(-1, 25_000)]
     assert len({task for _, _, task in found}) > 4
@@ -110,10 +112,34 @@ def test_a_folder_is_staged_by_name_with_every_further_column(spark, tmp_path, r
     )
     assert_rows(
         warehouse.read("audit", "dynamic_events_problems"),
-        [(B, 3, "field_count", None, None), (B, 3, "bad_value", "period", "half")],
+        [
+            (B, 3, "field_count", None, None),
+            (B, 3, "bad_value", "period", "half"),
+            (C, None, "no_declared_column", None, None),
+        ],
     )
 
 
+@pytest.mark.parametrize(("kind", "inferred"), [(EVENT_FILES, False), (PHASE_FILES, False), (EVENT_FILES, True)])
+def test_files_without_a_header_do_not_stop_a_delivery(spark, warehouse, kind, inferred):
+    first_lines = [",".join(f"{file}.{place}" for place in range(322)) for file in range(16)]
+    headless = {f"{kind.folder}/{n}.csv": f"{line}\n{line}\n" for n, line in enumerate(first_lines)}
+    delivery = files(spark, {f"{kind.folder}/good.csv": "match_id\n7\n", **headless}).coalesce(1)
+    if inferred:
+        rows = loading.read_with_inferred_types(delivery, kind)
+    else:
+        rows = loading.load_csv_files(delivery, kind, warehouse)
+        reported = warehouse.read("audit", f"{kind.folder}_problems").select("path", "problem")
+        assert_rows(reported, [(path, "no_declared_column") for path in headless])
+    assert len(rows.columns) > 16 * 322
+    assert_rows(rows.selectExpr("match_id", "string(`15.321`)"), [(7, None), (None, "15.321"), *[(None, None)] * 15])
+
+
+def test_a_column_that_is_always_empty_is_still_on_record(spark):
+    rows = csv_files.read_columns(files(spark, {A: "n,unused\n\n1,\n2,\n"}), {"n": "bigint"})
+    assert rows_of(csv_files.headers_of(rows)) == [(A, ["n", "unused"])]
+
+
 def test_a_strict_load_fails_and_keeps_the_earlier_table(spark, warehouse):
     loading.load_csv_files(files(spark, {A: "received\nyes\n"}), EVENT_FILES, warehouse, strict=True)
     with pytest.raises(csv_files.BadValuesError, match="3 bad_value received maybe"):
@@ -161,6 +187,8 @@ def test_only_a_whole_object_under_its_own_id_is_accepted(spark):
     good = [
         '{"id": 1}',
         '{"id": 1, "home_team_score": "two"}',
+        '{"id":1,"x":1,"x":2,"home_team_score":"two"}',
+        '{"players": {"a": [1]}, "home_team": [], "stadium": 5, "id": 1}',
         json.dumps({"new": [{"id": 2}], "id": 1}, indent=2) + "\n",
     ]
     bad = [
@@ -173,6 +201,11 @@ def test_only_a_whole_object_under_its_own_id_is_accepted(spark):
         '{"id": 1} trailing',
         '{"id": 1}{"id": 1}',
         '{"id": 1}, {"id": 1}',
+        '{"id":1},{"id":8}]',
+        '{"id": 1}]',
+        '{"id": 1},',
+        '{"id": 1, "x": NaN}',
+        '{"id": 1, "x": "line\nbreak"}',
         '{"id": 1, "players": [{"id": 5}',
         """{"id": 1, "stadium": {"name": 'single quotes'}}""",
     ]

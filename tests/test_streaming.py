@@ -1,15 +1,17 @@
 """Streams give the batch result whatever the order of arrival, the batches and the restarts."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.builders import arrow_feed, two_matches, write_feeds
+from tests.builders import arrow_feed, event, two_matches, write_feeds
 from tests.support import assert_rows, database, stated
 from touchline.models.queries import stg_matches
+from touchline.sources import warehouse as storage
 from touchline.sources.feeds import Feeds
 from touchline.sources.warehouse import Table
 from touchline.streaming import jobs
@@ -55,13 +57,13 @@ def run_with_a_stop(streams, start):
     start(next(streams)).awaitTermination()
 
 
-def test_event_files_are_loaded_exactly_once(spark, awkward_feeds, deliveries, tmp_path):
-    location = str(tmp_path / "events")
+def test_event_files_are_loaded_exactly_once(spark, awkward_feeds, deliveries, warehouse):
+    arrived = warehouse.table("live", "events")
     for files in deliveries("provider_files"):
         for _ in range(2):
-            jobs.ingest_files(files, location).awaitTermination()
+            jobs.ingest_files(files, arrived).awaitTermination()
     expected = stated(database(awkward_feeds), "stg_dynamic_events")
-    stored = spark.read.parquet(location).where("_loaded_at IS NOT NULL")
+    stored = arrived.read().where("_loaded_at IS NOT NULL")
     assert_rows(stored.select(expected.columns), expected.fetchall())
 
 
@@ -71,11 +73,37 @@ def test_a_late_old_version_never_overwrites_a_newer_one(awkward_feeds, deliveri
     assert_rows(table.read().select(expected.columns), expected.fetchall())
 
 
-def test_events_without_a_key_are_set_aside_once(spark, awkward_feeds, tmp_path):
+def test_a_batch_reads_and_rewrites_only_the_range_of_its_match(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "MERGES_BEFORE_REWRITE", 1)
+    latest, folder = warehouse.table("live", "latest"), tmp_path / "dynamic_events.parquet"
+    folder.mkdir()
+
+    def deliver(name, rows):
+        pq.write_table(arrow_feed("dynamic_events", rows), folder / f"{name}.parquet")
+        jobs.keep_latest_events(Feeds(spark, str(tmp_path)).stream("dynamic_events"), latest).awaitTermination()
+        return set(Path(latest.location).rglob("*.parquet"))
+
+    matches = [n * jobs.MATCHES_PER_RANGE for n in range(4)]
+    first = deliver("all", [event(match, 1, 101, 10, duration=0.0) for match in matches])
+    # The other ranges are made unreadable for the test, so a batch that opened one would fail.
+    others = {file: file.read_bytes() for file in first if file.parent.name != "_range=2"}
+    for file in others:
+        file.write_bytes(b"unreadable")
+    for version in (1.0, 2.0, 3.0):
+        files = deliver(version, [event(matches[2], 1, 101, 10, duration=version)])
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    assert len(others) == 3 and {file.parent.name for file in files - first} == {"_range=2"}
+    assert_rows(latest.read().select("match_id", "duration"), zip(matches, [0.0, 0.0, 3.0, 0.0]))
+    assert [Path(path).name for path in latest.unused_paths()] == ["_range=2", "_version=2", "_version=3"]
+
+
+def test_events_without_a_key_are_set_aside_once(spark, awkward_feeds, warehouse):
     for _ in range(2):
-        stream_distinct_events(spark, awkward_feeds, str(tmp_path))
+        stream_distinct_events(spark, awkward_feeds, warehouse.root)
     expected = database(awkward_feeds).sql("SELECT * FROM dynamic_events WHERE match_id IS NULL OR event_id IS NULL")
-    assert_rows(spark.read.parquet(str(tmp_path / "live" / "keyless_events")), expected.fetchall())
+    assert_rows(warehouse.read("live", "keyless_events"), expected.fetchall())
 
 
 def test_team_totals_count_no_batch_twice(spark, awkward_feeds, deliveries, table):

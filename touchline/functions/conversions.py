@@ -11,8 +11,10 @@ CONVERTIBLE_TYPES = ("bigint", "double", "boolean")
 
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_TRUE = "(?i:true|t|yes|y|1)"
-_FALSE = "(?i:false|f|no|n|0)"
+# Too short to overflow, so it needs no test for infinity.
+_PLAIN_DECIMAL = r"-?[0-9]{1,99}+\.?[0-9]*+"
+_TRUE = ("true", "t", "yes", "y", "1")
+_FALSE = ("false", "f", "no", "n", "0")
 
 # An ISO 8601 date, optionally with a time and a zone. Groups: date, hour, minute, second, fraction.
 _DATE_TIME = (
@@ -34,10 +36,11 @@ def convert(text: str, type_name: str) -> str:
         return f"if({text} RLIKE {_whole(_INTEGER)}, try_cast({text} AS bigint), NULL)"
     if type_name == "double":
         number = f"try_cast({text} AS double)"
-        return f"if({text} RLIKE {_whole(_DECIMAL)} AND abs({number}) < double('inf'), {number}, NULL)"
+        finite = f"{text} RLIKE {_whole(_DECIMAL)} AND abs({number}) < double('inf')"
+        return f"if({text} RLIKE {_whole(_PLAIN_DECIMAL)} OR {finite}, {number}, NULL)"
     if type_name == "boolean":
-        is_false, is_true = f"{text} RLIKE {_whole(_FALSE)}", f"{text} RLIKE {_whole(_TRUE)}"
-        return f"CASE WHEN {is_false} THEN false WHEN {is_true} THEN true END"
+        word = f"lower(trim({text}))"
+        return f"CASE WHEN {word} IN {_FALSE} THEN false WHEN {word} IN {_TRUE} THEN true END"
     raise ValueError(f"Text cannot be converted to {type_name!r}")
 
 

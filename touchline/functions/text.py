@@ -10,6 +10,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
+def quoted(name: str) -> str:
+    """A reference to the column `name`, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def one_of(value: str, choices: Iterable[str]) -> str:
     """Whether `value` is exactly one of the `choices`; null if it is null."""
     return f"{value} IN ({', '.join(map(literal, choices))})"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.conversions import CONVERTIBLE_TYPES, convert
+from touchline.functions.text import one_of
 from touchline.operators.relational import aggregate, union_all
 from touchline.sources import csv_files
 from touchline.sources.schemas import CSV_FILE_TYPES, FileType, matches_any
@@ -27,15 +28,16 @@ def infer_column_types(files: DataFrame, file_types: Sequence[FileType] = CSV_FI
     # A repeated name counts at its first place only.
     names = "transform(header, (name, i) -> if(array_position(header, name) = i + 1, name, NULL)) AS names"
     headed = _headed(files, file_types).selectExpr("*", names)
-    cells = "transform(fields, (value, i) -> if(value = '', NULL, (get(names, i) AS name, value AS value)))"
-    values = csv_files.records(headed).selectExpr("file_type", f"{cells} AS cells")
-    values = values.selectExpr("file_type", "inline_outer(cells)")
-    mentions = headed.selectExpr("file_type", "explode_outer(names) AS name", "string(NULL) AS value")
+    # The header line mentions each name once, without a value.
+    filled = "transform(fields, (value, i) -> if(value = '', NULL, (get(names, i) AS name, value AS value)))"
+    mentions = "transform(names, name -> (name AS name, string(NULL) AS value))"
+    lines = csv_files.lines(headed, ["path", "file_type", "names"], with_header=True)
+    cells = lines.selectExpr("file_type", f"if(header IS NULL, {filled}, {mentions}) AS cells")
     narrowest = " ".join(
         f"WHEN count({convert('value', kind)}) = count(value) THEN '{kind}'" for kind in CONVERTIBLE_TYPES
     )
     return aggregate(
-        values.unionByName(mentions).where("name IS NOT NULL"),
+        cells.selectExpr("file_type", "inline_outer(cells)").where("name IS NOT NULL"),
         ["file_type", "name AS column_name"],
         f"CASE WHEN count(value) = 0 THEN 'string' {narrowest} ELSE 'string' END AS inferred_type",
         "count_if(value IS NULL) AS files",
@@ -67,7 +69,10 @@ def header_drift(files: DataFrame, file_types: Sequence[FileType] = CSV_FILE_TYP
 
 def cast_failures(files: DataFrame, file_types: Sequence[FileType] = CSV_FILE_TYPES) -> DataFrame:
     """Every value that does not fit its declared type and every record of the wrong length, by line."""
-    return union_all(
-        csv_files.problems(csv_files.read_columns(files.where(kind.matches("path")), kind.columns))
-        for kind in file_types
-    )
+    # Types that agree on the columns they share are read together, in one scan.
+    columns = {name: type_name for kind in file_types for name, type_name in kind.columns.items()}
+    if not all(kind.columns.items() <= columns.items() for kind in file_types):
+        return union_all(cast_failures(files, [kind]) for kind in file_types)
+    found = csv_files.problems(csv_files.read_columns(files.where(matches_any(file_types, "path")), columns))
+    declared = (f"{kind.matches('path')} AND {one_of('column_name', kind.columns)}" for kind in file_types)
+    return found.where(" OR ".join(["column_name IS NULL", *declared]))

@@ -11,10 +11,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from touchline.operators.relational import aggregate, union_all
+from touchline.operators.relational import aggregate, literal_table, union_all
 from touchline.sources.raw_zone import RawZone
 from touchline.sources.schemas import CORE_FILE_TYPES, FileType
 
+INDEX_FILE = "matches.json"
+
 
 def _index_entries(index: DataFrame, *measures: str) -> DataFrame:
     return aggregate(index, ["id AS match_id"], "count(*) AS entries", *measures)
@@ -118,10 +120,13 @@ def land_from_folder(
 ) -> DataFrame:
     """`land_files` for a provider that publishes a folder, with its index as a JSON array in `matches.json`.
 
-    Index and listings are read afresh on every call, and only the pending files are opened.
+    No folder is listed: the expected paths are looked up afresh on every call, and only the pending files are
+    opened. The index is landed as well, in place of any earlier one.
     """
-    index = provider.spark.read.json(f"{provider.uri}/matches.json", "id bigint", multiLine=True, mode="FAILFAST")
-    landed = raw_zone.listing(file_types)
-    wanted = provider.listing(file_types).join(pending_files(index, landed, file_types, force), "path", "left_semi")
+    index = provider.spark.read.json(f"{provider.uri}/{INDEX_FILE}", "id bigint", multiLine=True, mode="FAILFAST")
+    landed = raw_zone.look_up(expected_files(index, file_types))
+    wanted = provider.look_up(pending_files(index, landed, file_types, force))
     offered = union_all(provider.read(kind, wanted).select("path", "content") for kind in file_types)
-    return land_files(index, landed, offered, raw_zone, file_types, force)
+    report = land_files(index, landed, offered, raw_zone, file_types, force)
+    raw_zone.write(provider.contents(literal_table(provider.spark, [(INDEX_FILE,)], "path string")), overwrite=True)
+    return report

@@ -12,6 +12,7 @@ from touchline.ingest.csv_profile import infer_column_types
 from touchline.sources import csv_files
 from touchline.sources.match_documents import read_documents
 from touchline.sources.schemas import FileType
+from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse
 
 
@@ -23,23 +24,25 @@ def load_documents(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 def load_csv_files(files: DataFrame, file_type: FileType, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Store one type's records as `staging.stg_<folder>`, with a column for every name in any header.
 
-    Their problems go to `audit.<folder>_problems`. With `strict`, a problem raises `BadValuesError`
-    instead, and the earlier table stays.
+    Their problems go to `audit.<folder>_problems`, and so do files that seem to lack a header. With `strict`, a
+    bad record raises `BadValuesError` instead, and the earlier table stays.
     """
-    rows = csv_files.read_columns(files, csv_files.all_columns(files, file_type.columns))
+    headers = materialize(csv_files.with_headers(files).select("path", "header"))
+    rows = csv_files.read_columns(files, csv_files.all_columns(headers, file_type.columns))
     if strict:
         csv_files.require_no_problems(rows)
     stored = warehouse.store("staging", f"stg_{file_type.folder}", rows)
-    warehouse.store("audit", f"{file_type.folder}_problems", csv_files.problems(stored))
+    problems = csv_files.problems(stored).unionByName(csv_files.unrecognised_files(headers, file_type.columns))
+    warehouse.store("audit", f"{file_type.folder}_problems", problems)
     return stored
 
 
 def inferred_columns(files: DataFrame, file_type: FileType) -> dict[str, str]:
     """Every name in any file's header, with the type that all of its values call for."""
     inferred = infer_column_types(files, [file_type]).select("column_name", "inferred_type")
-    return dict(sorted(csv_files.collect_columns(inferred)))
+    return dict(sorted(inferred.collect()))
 
 
 def read_with_inferred_types(files: DataFrame, file_type: FileType) -> DataFrame:
     """Read one type's files with no declared schema: every column of any file, typed from all its values."""
-    return csv_files.read_columns(files, inferred_columns(files, file_type)).drop("_further", "_problems")
+    return csv_files.read_columns(files, inferred_columns(files, file_type)).drop("_header", "_record", "_problems")

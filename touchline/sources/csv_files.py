@@ -3,7 +3,8 @@
 `spark.read.csv` matches the columns of several files by position, and silently swaps values when one
 file reorders them. Here each file is a (path, content) row: its header is resolved once, and its lines
 are exploded and split by built-in functions. Each line is parsed once, however many layouts there are,
-and streams work too. Only the lines of an outsized file are shuffled, to spread its work.
+and streams work too. Only the lines of a file that its source marks as `outsized` are shuffled, to spread
+its work.
 
 A record is one line. Fields may be double-quoted, with inner quotes doubled; an unclosed quote ends
 with its line, so a cut-off file spoils only its last record.
@@ -11,23 +12,21 @@ with its line, so a cut-off file spoils only its last record.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from touchline.functions.conversions import CONVERTIBLE_TYPES, convert
-from touchline.functions.text import literal
+from touchline.functions.text import literal, quoted
 
-# More distinct header names than this means that files lack their header line.
-MAX_COLUMNS = 5000
-
-# A larger file is not parsed by the task that read it: its lines are dealt out in shares.
+# A larger file in a folder is not parsed by the task that read it: its lines are dealt out in shares.
 MAX_BYTES_IN_PLACE = 8 << 20
 LINES_PER_SHARE = 500
 
 # What `read_columns` adds to the files' own columns.
-READER_COLUMNS = ("_source_file", "_loaded_at", "_line_number", "_further", "_problems")
+READER_COLUMNS = ("_source_file", "_loaded_at", "_line_number", "_header", "_record", "_problems")
 
 _TYPES = (*CONVERTIBLE_TYPES, "string")
 
@@ -60,15 +59,12 @@ def spread_for_parsing(files: DataFrame, partitions: int) -> DataFrame:
 
 
 def with_headers(files: DataFrame) -> DataFrame:
-    """Each file's path, `header` names, the header's line number, `body` from there on, and if it is `outsized`.
-
-    A source that knows its sizes can supply `outsized` itself, and so spare `records` a second look.
-    """
-    outsized = "outsized" if "outsized" in files.columns else f"octet_length(content) > {MAX_BYTES_IN_PLACE}"
+    """Each file's path, `header` names, the header's line number, and its `body` from there on."""
+    carried = [name for name in ("path", "outsized") if name in files.columns]
     without_mark = r"if(startswith(content, '\uFEFF'), substring(content, 2), content)"
     first_line = r"substring_index(body, '\n', 1)"
     return (
-        files.selectExpr("path", f"{outsized} AS outsized", rf"replace({without_mark}, '\r\n', '\n') AS text")
+        files.selectExpr(*carried, rf"replace({without_mark}, '\r\n', '\n') AS text")
         .selectExpr("*", r"trim(LEADING '\n' FROM text) AS body")
         .selectExpr(
             "* EXCEPT (text)",
@@ -78,63 +74,103 @@ def with_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def records(headed_files: DataFrame) -> DataFrame:
-    """One row per record of `with_headers` files, with its `line_number` and `fields` in place of the body."""
-    each_line = r"posexplode(split(body, '\n')) AS (step, line)"
-    usual, outsized = (
-        headed_files.where(size).selectExpr("* EXCEPT (outsized, body)", each_line)
-        for size in ("NOT outsized", "outsized")
-    )
-    lines = usual.union(outsized.repartition("path", F.expr(f"step div {LINES_PER_SHARE}")))
-    return lines.where("step > 0 AND line <> ''").selectExpr(
-        "* EXCEPT (header_line, step, line)",
-        "header_line + step AS line_number",
-        _computed_once({"fields": _split_fields("line")}),
-    )
+def lines(headed_files: DataFrame, carried: Sequence[str], with_header: bool = False) -> DataFrame:
+    """One row per record of `with_headers` files: the `carried` columns, `line_number`, `line` and `fields`.
+
+    The first record also has the `header` names, which are null in the others. With `with_header` the header
+    line comes first, as a record of its own.
+    """
+    skipped = 0 if with_header else 1
+    numbered = r"transform(split(body, '\n'), (line, step) -> (header_line + step AS line_number, line AS line))"
+    wanted = f"filter({numbered}, (item, step) -> step >= {skipped} AND item.line <> '')"
+    marked = "(item.line_number AS line_number, item.line AS line, if(place = 0, header, NULL) AS header)"
+    each_line = f"inline(transform({wanted}, (item, place) -> {marked}))"
+    if "outsized" in headed_files.columns:
+        usual, large = (headed_files.where(size).selectExpr(*carried, each_line) for size in ("NOT outsized", "outsized"))
+        found = usual.union(large.repartition("path", F.expr(f"line_number div {LINES_PER_SHARE}")))
+    else:
+        found = headed_files.selectExpr(*carried, each_line)
+    return found.selectExpr("*", _computed_once({"fields": _split_fields("line")}))
 
 
 def read_columns(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One row per record, with `columns` (header name to type) followed by `READER_COLUMNS`.
 
-    Absent columns, empty fields and values that do not convert are null. Nothing is lost: `_further` maps
-    the file's other header names to their values, and `_problems` lists the values that did not convert
-    and a wrong number of fields. The schema depends on `columns` alone, so it stays the same from one
-    delivery to the next.
+    Absent columns, empty fields and values that do not convert are null, and `_problems` lists those values and
+    a wrong number of fields. Nothing is lost: a file's names are in the `_header` of its first record, and if some
+    are not among `columns`, its lines are kept as `_record` for `with_further_values`. The schema depends on
+    `columns` alone, so it stays the same from one delivery to the next.
     """
     # Each type's columns are converted as one array. An expression per column would generate far more
     # code, and takes up to twice as long.
     by_type = {kind: [name for name in columns if columns[name] == kind] for kind in _TYPES}
     place = "name -> int(array_position(header, name)) - 1"
-    located = with_headers(files).selectExpr(
-        "*",
-        "localtimestamp() AS loaded_at",
-        f"transform(array_except(header, {_array(columns)}), {place}) AS other_places",
-        *(f"transform({_array(names)}, {place}) AS {kind}_places" for kind, names in by_type.items()),
-    )
+    layout = {
+        "width": "size(header)",
+        "has_others": f"size(array_except(header, {_array(columns)})) > 0",
+        **{f"{kind}_places": f"transform({_array(names)}, {place})" for kind, names in by_type.items()},
+    }
+    located = with_headers(files).selectExpr("*", *(f"{value} AS {name}" for name, value in layout.items()))
     values = {
         f"{kind}_values": f"transform({kind}_places, place -> if({_FILLED}, {convert('fields[place]', kind)}, NULL))"
         for kind in by_type
     }
-    converted = records(located).selectExpr("*", _computed_once(values))
-    rows = converted.selectExpr(
-        *(f"{kind}_values[{by_type[kind].index(name)}] AS value" for name, kind in columns.items()),
+    slots = {name: slot for names in by_type.values() for slot, name in enumerate(names)}
+    rows = lines(located, ["path", *layout]).selectExpr("*", _computed_once(values)).selectExpr(
+        *(f"{kind}_values[{slots[name]}] AS value" for name, kind in columns.items()),
         "path",
-        "loaded_at",
+        "localtimestamp() AS loaded_at",
         "line_number",
-        f"""map_from_entries(transform(
-            filter(other_places, place -> {_FILLED}), place -> (header[place], fields[place]))) AS further""",
-        f"{_problems()} AS problems",
+        "header",
+        "if(has_others, line, NULL) AS record",
+        f"{_problems(by_type)} AS problems",
     )
-    return rows.toDF(*_storable_names(columns), *READER_COLUMNS)
+    storable = _storable_names(columns)
+    rows = rows.toDF(*storable, *READER_COLUMNS)
+    changed = ((old, new) for old, new in zip(columns, storable) if old != new)
+    renamed = {new: F.col(quoted(new)).alias(new, metadata={"header": old}) for old, new in changed}
+    return rows.select(*(renamed.get(name, quoted(name)) for name in rows.columns)) if renamed else rows
+
 
+def header_name(column: StructField) -> str:
+    """What the files call a column that was read here."""
+    return column.metadata.get("header", column.name)
 
-def all_columns(files: DataFrame, declared: Mapping[str, str]) -> dict[str, str]:
-    """The `declared` columns, then every further name in any file's header as a text column."""
-    names = with_headers(files).selectExpr("explode_outer(header)").distinct()
-    further = {name for (name,) in collect_columns(names)} - {None, *declared}
+
+def headers_of(rows: DataFrame) -> DataFrame:
+    """(path, header) of each file that gave some of the rows read here."""
+    return rows.where("_header IS NOT NULL").selectExpr("_source_file AS path", "_header AS header")
+
+
+def with_further_values(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """Add `_further`, a map of each record's filled fields that have no column, given `headers_of` their table."""
+    own = _array(header_name(column) for column in rows.schema if column.name not in READER_COLUMNS)
+    located = "(name AS name, int(array_position(header, name)) - 1 AS place)"
+    places = f"transform(array_except(header, {own}), name -> {located})"
+    named = rows.join(headers.selectExpr("path AS _source_file", f"{places} AS _places"), "_source_file", "left")
+    cells = "transform(_places, c -> (c.name AS name, get(_fields, c.place) AS value))"
+    further = f"coalesce(map_from_entries(filter({cells}, c -> c.value <> '')), map())"
+    split = named.selectExpr("*", _computed_once({"_fields": _split_fields("_record")}))
+    return split.selectExpr(*map(quoted, rows.columns), f"{further} AS _further")
+
+
+def all_columns(headers: DataFrame, declared: Mapping[str, str]) -> dict[str, str]:
+    """The `declared` columns, then every further name in any of the `headers` as a text column."""
+    further = {name for (name,) in headers.selectExpr("explode(header)").distinct().collect()} - set(declared)
     return {**declared, **dict.fromkeys(sorted(further), "string")}
 
 
+def unrecognised_files(headers: DataFrame, declared: Iterable[str]) -> DataFrame:
+    """As `problems`, the files whose first line names no `declared` column. They probably lack their header."""
+    return headers.where(f"size(header) > 0 AND NOT arrays_overlap(header, {_array(declared)})").selectExpr(
+        "path",
+        "bigint(NULL) AS line_number",
+        "'no_declared_column' AS problem",
+        "string(NULL) AS column_name",
+        "string(NULL) AS raw_value",
+    )
+
+
 def problems(rows: DataFrame) -> DataFrame:
     """(path, line_number, problem, column_name, raw_value) for each problem noted in rows read here."""
     return rows.selectExpr("_source_file AS path", "_line_number AS line_number", "inline(_problems)")
@@ -147,14 +183,6 @@ def require_no_problems(rows: DataFrame) -> None:
         raise BadValuesError("; ".join(" ".join(str(part) for part in row if part is not None) for row in found))
 
 
-def collect_columns(one_row_per_column: DataFrame) -> list:
-    """Fetch what a schema is made from, refusing a number of columns that no table could hold."""
-    rows = one_row_per_column.take(MAX_COLUMNS + 1)
-    if len(rows) > MAX_COLUMNS:
-        raise ValueError(f"The files name over {MAX_COLUMNS} columns; some probably lack a header")
-    return rows
-
-
 def _computed_once(columns: Mapping[str, str]) -> str:
     """SQL: the columns as the one row of a generator.
 
@@ -168,13 +196,14 @@ def _array(names: Iterable[str]) -> str:
     return f"CAST(array({', '.join(map(literal, names))}) AS array<string>)"
 
 
-def _problems() -> str:
+def _problems(by_type: Mapping[str, Sequence[str]]) -> str:
     """SQL: a record's wrong length, and each filled field that its conversion turned into null."""
     wrong_length = "('field_count' AS problem, string(NULL) AS column_name, string(NULL) AS raw_value)"
-    bad_value = "('bad_value' AS problem, header[place] AS column_name, fields[place] AS raw_value)"
-    lists = [f"if(size(fields) <> size(header), array({wrong_length}), array())"]
+    lists = [f"if(size(fields) <> width, array({wrong_length}), array())"]
     for kind in CONVERTIBLE_TYPES:
         lost = f"filter({kind}_places, (place, i) -> {kind}_values[i] IS NULL AND {_FILLED})"
+        name = f"element_at({_array(by_type[kind])}, int(array_position({kind}_places, place)))"
+        bad_value = f"('bad_value' AS problem, {name} AS column_name, fields[place] AS raw_value)"
         lists.append(f"transform({lost}, place -> {bad_value})")
     return f"concat({', '.join(lists)})"
 

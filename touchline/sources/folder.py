@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +26,16 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files at any depth, and their bytes. What vanishes while it is measured counts as empty."""
+        try:
+            summary = self._fs.getContentSummary(self._path)
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "FileNotFoundException":
+                raise
+            return 0, 0
+        return summary.getFileCount(), summary.getLength()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._new_path(self._path, name))
 

@@ -20,14 +20,18 @@ def read_documents(files: DataFrame) -> DataFrame:
     A file is accepted if it is one complete JSON object stored under its own integer id. A field of the
     wrong type is null, and so is every field of a rejected file.
     """
-    schema = ddl(DOCUMENT_COLUMNS | {"_misfit": "string"})
-    parsed = files.withColumn("document", F.from_json("content", schema, _STRICT_JSON))
-    # from_json salvages the start of a cut-off file and ignores whatever follows a whole object.
-    one_value = "json_array_length(concat('[', content, ', 0]')) = 2"
-    well_formed = "(document._misfit IS NULL OR try_parse_json(content) IS NOT NULL)"
+    parsed = files.select(
+        "*",
+        F.from_json("content", ddl(DOCUMENT_COLUMNS), _STRICT_JSON).alias("document"),
+        # With no field to fill, only bad syntax is a misfit.
+        F.from_json("content", "_misfit string", _STRICT_JSON).alias("syntax"),
+    )
+    # from_json ignores whatever follows a whole value. Put in a list before its own hash, which it cannot
+    # contain, the content is one value exactly if that hash comes second.
+    one_value = """get_json_object(concat('[', content, ',"', md5(content), '"]'), '$[1]') = md5(content)"""
     in_place = f"path = {DOCUMENT_FILES.path_of('document.id')}"
     return parsed.selectExpr(
-        "path", f"if({in_place} AND {one_value} AND {well_formed}, document, NULL) AS document"
+        "path", f"if({in_place} AND syntax._misfit IS NULL AND {one_value}, document, NULL) AS document"
     ).selectExpr(
         "path AS _source_file",
         "localtimestamp() AS _loaded_at",

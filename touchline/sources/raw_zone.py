@@ -8,18 +8,20 @@ tasks, through Arrow's file systems.
 from __future__ import annotations
 
 import hashlib
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.relational import literal_table
-from touchline.sources.csv_files import MAX_BYTES_IN_PLACE, spread_for_parsing
+from touchline.sources.csv_files import MAX_BYTES_IN_PLACE
 from touchline.sources.folder import Folder
 from touchline.sources.schemas import FileType, NoFilesError
 from touchline.sources.scratch import materialize, scratch_folder
@@ -27,7 +29,11 @@ from touchline.sources.scratch import materialize, scratch_folder
 # Tasks are small until every core has one, and then grow, so that a large build writes few, large files.
 MIN_BYTES_PER_TASK = 32 << 20
 MAX_BYTES_PER_TASK = 512 << 20
+BYTES_PER_PARSER = 1 << 20
 BYTES_PER_BATCH = 16 << 20
+ENTRIES_PER_PAGE = 10_000
+
+_LISTING = "path string, size_bytes bigint, landed_at timestamp_ntz"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -43,10 +49,26 @@ class RawZone:
         self.uri = Folder(spark, root or scratch_folder(spark, "raw")).uri()
 
     def listing(self, file_types: Sequence[FileType]) -> DataFrame:
-        """(path, size_bytes, landed_at) of every file now in the types' folders; times are in UTC."""
+        """(path, size_bytes, landed_at) of every file now in the types' folders; times are in UTC.
+
+        One task walks through each folder. Where the paths are known beforehand, `look_up` needs no such walk.
+        """
         folders = literal_table(self.spark, [(kind.folder,) for kind in file_types], "folder string")
-        schema = "path string, size_bytes bigint, landed_at timestamp_ntz"
-        return materialize(folders.mapInArrow(partial(_list_files, self.uri), schema))
+        return materialize(folders.mapInArrow(partial(_list_files, self.uri), _LISTING))
+
+    def look_up(self, paths: DataFrame) -> DataFrame:
+        """The `listing` of those `paths` that exist, empty files included, probed by tasks across the cluster."""
+        spread = paths.select("path").repartition(self.spark.sparkContext.defaultParallelism, "path")
+        return materialize(spread.mapInArrow(partial(_look_up_files, self.uri), _LISTING))
+
+    def unused_paths(self) -> list[str]:
+        """The drafts that stopped tasks left behind. They can go once nothing is being landed."""
+        return [f"{self.uri}/_incoming/{name}" for name in Folder(self.spark, f"{self.uri}/_incoming").names()]
+
+    def contents(self, paths: DataFrame) -> DataFrame:
+        """(path, content) of the files, each read by the task that has its path."""
+        contents = paths.select("path").mapInArrow(partial(_read_files, self.uri), "path string, content binary")
+        return contents.selectExpr("path", "string(content) AS content")
 
     def read(self, file_type: FileType, listed: DataFrame | None = None) -> DataFrame:
         """(path, content) of the type's files that `listed` names with their size_bytes.
@@ -61,12 +83,19 @@ class RawZone:
             raise NoFilesError(file_type)
         cores = self.spark.sparkContext.defaultParallelism
         tasks = max(min(1 + size // MIN_BYTES_PER_TASK, cores), size // MAX_BYTES_PER_TASK)
-        paths = wanted.select("path").repartition(tasks)
-        contents = paths.mapInArrow(partial(_read_files, self.uri), "path string, content binary")
-        files = contents.selectExpr("path", "string(content) AS content")
         if file_type.extension != "csv":
-            return files
-        return spread_for_parsing(files if outsized else files.selectExpr("*", "false AS outsized"), tasks)
+            return self.contents(wanted.repartition(tasks))
+
+        # Parsing costs far more than reading, so a few megabytes are worth a core.
+        tasks = max(tasks, min(1 + size // BYTES_PER_PARSER, cores))
+        if not outsized:
+            return self.contents(wanted.repartition(tasks))
+        usual, large = (
+            self.contents(wanted.where(f"(size_bytes > {MAX_BYTES_IN_PLACE}) = {mark}").repartition(tasks))
+            .selectExpr("*", f"{mark} AS outsized")
+            for mark in (False, True)
+        )
+        return usual.union(large)
 
     def write(self, files: DataFrame, overwrite: bool = False) -> DataFrame:
         """Write (path, content) rows now, and return (path, size_bytes, sha256) of the resulting files.
@@ -94,14 +123,37 @@ def _list_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Batches:
     storage, root = _connect(uri)
     for batch in batches:
         for folder in batch["folder"].to_pylist():
-            entries = storage.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True))
-            files = [entry for entry in entries if entry.is_file]
-            listing = {
-                "path": pa.array([f"{folder}/{file.base_name}" for file in files], pa.string()),
-                "size_bytes": pa.array([file.size for file in files], pa.int64()),
-                "landed_at": pa.array([file.mtime_ns // 1000 for file in files], pa.timestamp("us")),
-            }
-            yield from pa.table(listing).to_batches(max_chunksize=100_000)
+            for entries in _pages(storage, f"{root}/{folder}"):
+                yield _described([f"{folder}/{entry.base_name}" for entry in entries], entries)
+
+
+def _pages(storage: fs.FileSystem, folder: str) -> Iterator[list[fs.FileInfo]]:
+    """A folder's entries, some at a time. A mounted folder is streamed; Arrow can only list other stores whole."""
+    if not isinstance(storage, fs.LocalFileSystem):
+        entries = iter(storage.get_file_info(fs.FileSelector(folder, allow_not_found=True)))
+        while page := list(islice(entries, ENTRIES_PER_PAGE)):
+            yield page
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as entries:
+            while page := [entry.path for entry in islice(entries, ENTRIES_PER_PAGE)]:
+                yield storage.get_file_info(page)
+
+
+def _look_up_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Batches:
+    storage, root = _connect(uri)
+    for batch in batches:
+        paths = batch["path"].to_pylist()
+        yield _described(paths, storage.get_file_info([f"{root}/{path}" for path in paths]))
+
+
+def _described(paths: Sequence[str], entries: Sequence[fs.FileInfo]) -> pa.RecordBatch:
+    files = {path: entry for path, entry in zip(paths, entries) if entry.is_file}
+    listing = {
+        "path": pa.array(list(files), pa.string()),
+        "size_bytes": pa.array([file.size for file in files.values()], pa.int64()),
+        "landed_at": pa.array([file.mtime_ns // 1000 for file in files.values()], pa.timestamp("us")),
+    }
+    return pa.record_batch(listing)
 
 
 def _read_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Batches:

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.sources.folder import Folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may do without the setting."""
@@ -25,6 +27,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/touchline/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_steps(spark: SparkSession) -> list[str]:
+    """The intermediate tables that any job has left in the shared folder. They can go once no job is running."""
+    root = f"{shared_folder(spark)}/touchline"
+    return [f"{root}/{name}" for name in Folder(spark, root).names() if name.startswith("step-")]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a table in the shared folder, and continue from that table.
 

@@ -11,9 +11,10 @@ A table has one writer at a time and any number of readers.
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -33,7 +34,7 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class _Published:
-    """A table's folders: the last full write, then each merge since. A dropped table has none."""
+    """A table's folders: the last full write and each merge since, or one per range. A dropped table has none."""
 
     number: int = 0
     drops: int = 0
@@ -41,6 +42,7 @@ class _Published:
     schema: dict | None = None
     merge_key: list[str] | None = None
     batch_id: int | None = None
+    ranged_by: str | None = None
 
     def followed_by(self, **contents) -> _Published:
         return _Published(self.number + 1, self.drops, **contents)
@@ -65,16 +67,24 @@ class Table:
         """Where a stream into this table keeps its checkpoint. After a drop it is a new, empty one."""
         return f"{self.location}/_progress-{self._current().drops}"
 
+    def append_folder(self, schema: StructType) -> str:
+        """Publish a folder as the table, unless it has one, for a stream's file sink to append to."""
+        current = self._current()
+        if not current.folders:
+            folder = _new_folder(current.number + 1)
+            Folder(self.spark, f"{self.location}/{folder}").add_text("_appended", "")
+            self._publish(current := current.followed_by(folders=[folder], schema=schema.jsonValue()))
+        return f"{self.location}/{current.folders[0]}"
+
     def read(self) -> DataFrame:
         current = self._current()
         if not current.folders:
             raise MissingTableError(f"There is no table at {self.location}")
         schema = StructType.fromJson(current.schema)
-        full_write, *merges = current.folders
-        rows = self.spark.read.schema(schema).parquet(f"{self.location}/{full_write}")
-        if not merges:
-            return rows
+        if not current.merge_key:
+            return self._read_folders(schema, current.folders)
 
+        rows, merges = self._read_folders(schema, current.folders[:1]), current.folders[1:]
         changes = self._read_merges(schema, merges)
         newest = aggregate(changes, current.merge_key, "max(_version) AS _version")
         if len(merges) > 1:
@@ -101,7 +111,8 @@ class Table:
         schema = StructType.fromJson(current.schema)
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in schema}:
             raise ValueError(f"The rows to merge do not have the columns of {self.location}")
-        if len(current.folders) > MERGES_BEFORE_REWRITE or current.merge_key not in (None, list(key)):
+        other_layout = current.ranged_by or current.merge_key not in (None, list(key))
+        if other_layout or len(current.folders) > MERGES_BEFORE_REWRITE:
             self.replace(self.read())
             current = self._current()
 
@@ -111,23 +122,60 @@ class Table:
         self._publish(current.followed_by(folders=folders, schema=current.schema, merge_key=list(key)))
         return _without_removals(self._read_merges(schema, folders[-1:]))
 
+    def rewrite_ranges(self, rows: DataFrame, ranged_by: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace each range that `rows` fall in by what `combine` makes of its stored and its new rows.
+
+        `ranged_by` is an integer expression, never null, with a folder for each value. Other ranges are neither
+        read nor written and nothing piles up to be compacted, so the cost does not grow with the table.
+        """
+        current = self._current()
+        touched, kept = current.folders, []
+        if current.ranged_by == ranged_by:
+            names = {f"_range={number}" for (number,) in rows.selectExpr(ranged_by).distinct().collect()}
+            touched = [folder for folder in current.folders if posixpath.basename(folder) in names]
+            kept = [folder for folder in current.folders if posixpath.basename(folder) not in names]
+        if touched:
+            rows = rows.unionByName(self._read_folders(rows.schema, touched) if kept else self.read())
+        combined = combine(rows)
+        writer = combined.selectExpr("*", f"{ranged_by} AS _range").hint("rebalance", "_range").write
+        folder = self._write(writer.partitionBy("_range"), current.number + 1)
+        written = Folder(self.spark, f"{self.location}/{folder}").names()
+        ranges = kept + [f"{folder}/{name}" for name in written if name.startswith("_range=")]
+        layout = {"folders": ranges, "ranged_by": ranged_by} if ranges else {"folders": [folder]}
+        self._publish(current.followed_by(schema=combined.schema.jsonValue(), **layout))
+
     def drop(self) -> None:
         current = self._current()
         self._publish(_Published(current.number + 1, current.drops + 1))
 
     def unused_paths(self) -> list[str]:
-        """The folders of replaced and dropped versions. A write in progress is never among them."""
+        """Replaced and dropped versions or ranges, what stopped writes left, and the progress of dropped streams.
+
+        The folder of a write in progress is never among them.
+        """
         current = self._current()
-        superseded = {f"_version={number}" for number in range(current.number + 1)}
-        superseded -= {folder.partition("/")[0] for folder in current.folders}
-        return [f"{self.location}/{name}" for name in self._folder.names() if name in superseded]
+        depths = (folder.split("/") for folder in current.folders)
+        needed = {"/".join(parts[:depth]) for parts in depths for depth in (1, 2, 3)}
+
+        def unused_in(folder: str) -> list[str]:
+            if folder not in needed:
+                return [folder]
+            inside = [] if folder in current.folders else Folder(self.spark, f"{self.location}/{folder}").names()
+            return [path for name in inside if "=" in name for path in unused_in(f"{folder}/{name}")]
+
+        published = {f"_version={number}" for number in range(current.number + 1)}
+        stale = published | {f"_progress-{drops}" for drops in range(current.drops)}
+        names = (name for name in self._folder.names() if name in stale or name.startswith("_draft-"))
+        return [f"{self.location}/{path}" for name in names for path in unused_in(name)]
 
     def _write(self, writer: DataFrameWriter, number: int) -> str:
-        # Each attempt has its own folder, so what a stopped one left behind is never in the way.
-        folder = f"_version={number}/_attempt={uuid.uuid4().hex}"
+        folder = _new_folder(number)
         writer.parquet(f"{self.location}/{folder}")
         return folder
 
+    def _read_folders(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.location}/{folder}" for folder in folders))
+
     def _read_merges(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         marked = StructType(list(schema)).add("_removed", "boolean").add("_version", "long").add("_attempt", "string")
         reader = self.spark.read.schema(marked).option("basePath", self.location)
@@ -145,6 +193,11 @@ class Table:
         return _Published(**json.loads(self._folder.read_text(_marker(last)))) if last else _Published()
 
 
+def _new_folder(number: int) -> str:
+    # Each attempt has its own folder, so what a stopped one left behind is never in the way.
+    return f"_version={number}/_attempt={uuid.uuid4().hex}"
+
+
 def _marker(number: int) -> str:
     return f"_published-{number}.json"
 
@@ -166,10 +219,10 @@ class Warehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.table(layer, name).read()
 
-    def store(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
+    def store(self, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return its stored rows."""
         table = self.table(layer, name)
-        table.replace(rows)
+        table.replace(rows, partition_by)
         return table.read()
 
     def tables(self) -> dict[tuple[str, str], Table]:

@@ -25,38 +25,34 @@ from touchline.sources.schemas import DOCUMENT_FILES, EVENT_FILES, FileType
 from touchline.sources.warehouse import Table
 
 LATE_AFTER_HOURS = 72
+# At most a few million events, or one Parquet file, even where ids are dense.
+MATCHES_PER_RANGE = 1024
 
 BatchFunction = Callable[[DataFrame, int], object]
 
 
 def ingest_files(
-    files: DataFrame, location: str, file_type: FileType = EVENT_FILES, every: str | None = None
+    files: DataFrame, table: Table, file_type: FileType = EVENT_FILES, every: str | None = None
 ) -> StreamingQuery:
-    """Append the typed rows of each arriving (path, content) file to a Parquet folder, exactly once."""
+    """Append the typed rows of each arriving (path, content) file to `table`, exactly once."""
     rows = csv_files.read_columns(files.where(file_type.matches("path")), file_type.columns)
-    return _append(rows, location, every)
+    return _append(rows, table, every)
 
 
-def set_aside_keyless_events(events: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
-    """Append the events that lack a match or event id to a Parquet folder, exactly once."""
-    return _append(events.where(f"NOT ({HAS_EVENT_KEY})"), location, every)
+def set_aside_keyless_events(events: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
+    """Append the events that lack a match or event id to `table`, exactly once."""
+    return _append(events.where(f"NOT ({HAS_EVENT_KEY})"), table, every)
 
 
 def keep_latest_events(events: DataFrame, latest: Table, every: str | None = None) -> StreamingQuery:
     """Upsert the latest version of each event that has a key into `latest`.
 
     The stored version competes with the arriving ones, so an old one cannot win by coming late, and
-    replaying a batch changes nothing.
+    replaying a batch changes nothing. A batch reads and rewrites only the ranges of match ids that it touches.
     """
 
     def upsert(batch: DataFrame, _: int) -> None:
-        if not latest.exists():
-            latest.replace(latest_rows(batch))
-            return
-        with _cached(batch.selectExpr(*EVENT_KEY).distinct()) as keys:
-            stored = with_ids(latest.read(), "match_id", keys.select("match_id").distinct())
-            rivals = stored.join(keys, list(EVENT_KEY), "left_semi")
-            latest.merge(latest_rows(batch.unionByName(rivals)), EVENT_KEY)
+        latest.rewrite_ranges(batch.where(HAS_EVENT_KEY), f"match_id div {MATCHES_PER_RANGE}", latest_rows)
 
     return _for_each_batch(events, upsert, latest, every)
 
@@ -157,8 +153,9 @@ def _cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _append(rows: DataFrame, location: str, every: str | None) -> StreamingQuery:
-    return _start(rows.writeStream.format("parquet").option("path", location), f"{location}/_progress", every)
+def _append(rows: DataFrame, table: Table, every: str | None) -> StreamingQuery:
+    sink = rows.writeStream.format("parquet").option("path", table.append_folder(rows.schema))
+    return _start(sink, table.progress_folder(), every)
 
 
 def _for_each_batch(rows: DataFrame, store: BatchFunction, table: Table, every: str | None) -> StreamingQuery:

@@ -21,10 +21,10 @@ LAYER = "live"
 
 def stream_ingest_event_files(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load event files as they arrive, and summarise the stored rows by file, match and type."""
-    location = f"{Warehouse(spark, warehouse_dir).root}/{LAYER}/arrived_events"
-    jobs.ingest_files(Feeds(spark, feed_dir).offered_files(EVENT_FILES, streaming=True), location).awaitTermination()
+    arrived = Warehouse(spark, warehouse_dir).table(LAYER, "arrived_events")
+    jobs.ingest_files(Feeds(spark, feed_dir).offered_files(EVENT_FILES, streaming=True), arrived).awaitTermination()
     return aggregate(
-        spark.read.parquet(location),
+        arrived.read(),
         ["_source_file", "match_id", "event_type"],
         "count(*) AS events",
         "count_if(received) AS received_events",
@@ -39,7 +39,7 @@ def stream_distinct_events(spark: SparkSession, feed_dir: str, warehouse_dir: st
     latest = warehouse.table(LAYER, "latest_events")
     running = [
         jobs.keep_latest_events(events, latest),
-        jobs.set_aside_keyless_events(events, f"{warehouse.root}/{LAYER}/keyless_events"),
+        jobs.set_aside_keyless_events(events, warehouse.table(LAYER, "keyless_events")),
     ]
     for stream in running:
         stream.awaitTermination()

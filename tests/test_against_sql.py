@@ -14,6 +14,8 @@ NEED_FILES = {
     "bootstrap_warehouse",
     "build_gated_by_checks",
     "build_warehouse",
+    "catalog_warehouse",
+    "clean_warehouse",
     "read_match_documents",
     "stg_dynamic_events",
     "stg_events_inferred_schema",

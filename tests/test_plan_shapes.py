@@ -6,20 +6,30 @@ import pytest
 
 from tests.builders import write_files
 from tests.support import QUERIES
+from touchline.models.catalog import with_upstream
+from touchline.models.vocabulary import EVENT_TYPES
+from touchline.plans.build import store_models
 from touchline.sources.csv_files import read_columns
+from touchline.sources.feeds import Feeds
 from touchline.sources.schemas import EVENT_FILES
+from touchline.sources.scratch import Steps
 
 
 @pytest.fixture
-def plan_of(spark, awkward_feeds, capsys):
-    """The plan of a query when no table is small enough to broadcast."""
+def plan_of(spark, awkward_feeds, capsys, monkeypatch):
+    """The plans of a query and of every step that it stores, when no table is small enough to broadcast."""
+    store = Steps.store
+
+    def explained_store(steps, rows, *superseded):
+        rows.explain("formatted")
+        return store(steps, rows, *superseded)
 
     def explained(name, **parameters):
-        rows = QUERIES[name](spark, awkward_feeds, **parameters)
         capsys.readouterr()
-        rows.explain("formatted")
+        QUERIES[name](spark, awkward_feeds, **parameters).explain("formatted")
         return capsys.readouterr().out
 
+    monkeypatch.setattr(Steps, "store", explained_store)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield explained
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -54,6 +64,28 @@ def test_a_raw_folder_is_read_once_and_a_filter_does_not_repeat_the_parse(raw_zo
     assert plan.count("MapInArrow") == plan.count("split(line") == 1
 
 
+@pytest.mark.parametrize("name", ["csv_cast_failures", "infer_csv_column_types", "compare_staging_with_files"])
+def test_offered_content_is_scanned_once(plan_of, name):
+    assert len(re.findall("ReadSchema: .*content", plan_of(name))) == 1
+
+
+def test_a_typed_table_reads_only_its_own_folder_of_staging(spark, awkward_feeds, warehouse, capsys):
+    staging, runs = with_upstream(["int_off_ball_runs"])[-2:]
+    store_models(Feeds(spark, awkward_feeds).sources(), warehouse, [staging])
+    staged = warehouse.read(staging.layer, staging.name)
+    assert {re.search(r"_event_group=(\w+)", file)[1] for file in staged.inputFiles()} == {*EVENT_TYPES, "other"}
+    runs.build(staged).explain("formatted")
+    assert re.search(r"PartitionFilters: .*_event_group#\d+ = off_ball_run", capsys.readouterr().out)
+
+
+def test_a_whole_sheet_is_sorted_by_range(plan_of):
+    assert "rangepartitioning" in plan_of("fixture_team_sheet")
+
+
+def test_one_teams_rows_scan_only_its_matches(plan_of):
+    assert re.search(r"PushedFilters: .*In\(match_id", plan_of("team_player_rows"))
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.ingest import loading
 from touchline.ingest.landing import land_from_folder
 from touchline.models.catalog import ALL_MODELS, CORE_MODELS, Model, with_upstream
+from touchline.plans import inventory
 from touchline.plans.build import BuildReport, build_from_folder, check_warehouse
+from touchline.quality.reconcile import events_through_layers
 from touchline.registry import feed_queries
 from touchline.reports import sheets
 from touchline.session import get_session
 from touchline.sources.csv_files import BadValuesError
 from touchline.sources.raw_zone import RawZone
 from touchline.sources.schemas import ALL_FILE_TYPES, CORE_FILE_TYPES, CSV_FILE_TYPES, NoFilesError
+from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import MissingTableError, Warehouse
 
 # Each report's function, the models it reads and the options it takes.
@@ -123,16 +126,33 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
     """run any job, stream or analysis on a folder of Parquet feeds"""
-    job = feed_queries()[options.job]
-    places = {"raw_dir", "warehouse_dir"} & inspect.signature(job).parameters.keys()
-    return _deliver(job(spark, options.feeds, **{name: getattr(options, name) for name in places}), options)
+    job, failures = feed_queries()[options.job], []
+    offered = {**vars(options), "on_failure": failures.append}
+    taken = {"raw_dir", "warehouse_dir", "wide", "on_failure"} & inspect.signature(job).parameters.keys()
+    _deliver(job(spark, options.feeds, **{name: offered[name] for name in taken}), options)
+    for failure in failures:
+        print(f"FAILED: {failure}")
+    return not failures
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """list the matches whose event counts differ between the stored layers"""
+    audited = materialize(events_through_layers(Warehouse(spark, options.warehouse)).where("status <> 'reconciled'"))
+    _deliver(audited.orderBy("status", "match_id", "event_type"), options)
+    return audited.where("status = 'intermediate_differs'").isEmpty()
+
+
+def _catalog(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """describe the stored models' columns, types, filled rows, checks and lineage"""
+    return _deliver(inventory.catalogue(Warehouse(spark, options.warehouse), _chosen_models(options)), options)
 
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """drop every table, and print the folders that can now be deleted"""
+    """drop every table, and print what can be deleted once no job is running"""
     warehouse = Warehouse(spark, options.warehouse)
     warehouse.clean()
-    print(*warehouse.unused_paths(), sep="\n")
+    for leftover in inventory.leftovers(warehouse, RawZone(spark, options.raw_dir)).collect():
+        print(*leftover, sep="\t")
     return True
 
 
@@ -145,8 +165,10 @@ _COMMANDS = {
     "tables": (_tables, ["--warehouse", "--rows", "--output"]),
     "report": (_report, ["name", "--warehouse", "--match-id", "--team-name", "--rows", "--output"]),
     "sql": (_sql, ["statement", "--warehouse", "--rows", "--output"]),
-    "run": (_run, ["job", "--feeds", "--raw-dir", "--warehouse-dir", "--rows", "--output"]),
-    "clean": (_clean, ["--warehouse"]),
+    "run": (_run, ["job", "--feeds", "--raw-dir", "--warehouse-dir", "--wide", "--rows", "--output"]),
+    "audit": (_audit, ["--warehouse", "--rows", "--output"]),
+    "catalog": (_catalog, ["--warehouse", "--all", "--select", "--rows", "--output"]),
+    "clean": (_clean, ["--warehouse", "--raw-dir"]),
 }
 
 

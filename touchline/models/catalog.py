@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from touchline.functions.text import one_of
 from touchline.models import intermediate, marts, staging, vocabulary
 from touchline.quality.rules import (
     Rule,
@@ -24,6 +25,8 @@ from touchline.quality.rules import (
 )
 from touchline.sources.match_documents import accepted_documents
 
+EVENT_GROUP = "_event_group"
+
 
 @dataclass(frozen=True)
 class Model:
@@ -31,6 +34,7 @@ class Model:
 
     `inputs` names the arguments of `build`: earlier models, or the raw sources 'documents', 'events' and
     'phases'. In a gated build the model also waits for the checks of the models it is `guarded_by`.
+    `partition_by` names the columns that the stored table has folders for.
     """
 
     layer: str
@@ -40,6 +44,7 @@ class Model:
     build: Callable[..., DataFrame]
     rules: Sequence[Rule] = ()
     guarded_by: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
 
     @property
     def parents(self) -> list[str]:
@@ -51,8 +56,21 @@ def _as_delivered(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _with_event_group(events: DataFrame) -> DataFrame:
+    """Unknown types share one folder, so that a bad file cannot create thousands."""
+    known = one_of("event_type", vocabulary.EVENT_TYPES)
+    return events.selectExpr("*", f"if({known}, event_type, 'other') AS {EVENT_GROUP}")
+
+
+def _only(events: DataFrame, *event_types: str) -> DataFrame:
+    """Skip the folders of other event types, if the table has such folders."""
+    return events.where(one_of(EVENT_GROUP, event_types)) if EVENT_GROUP in events.columns else events
+
+
 def _from_stored_layers(mart: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[..., DataFrame]:
-    return lambda played, matches, events: mart(intermediate.with_match_context(played, matches), events)
+    return lambda played, matches, events: mart(
+        intermediate.with_match_context(played, matches), _only(events, *vocabulary.COUNTED_EVENT_TYPES)
+    )
 
 
 RECEIVED_WITHIN_MADE = never("received_within_made", "runs_received > off_ball_runs")
@@ -84,7 +102,8 @@ CORE_MODELS = (
         "stg_dynamic_events",
         grain="match and event",
         inputs=["events"],
-        build=_as_delivered,
+        build=_with_event_group,
+        partition_by=[EVENT_GROUP],
         rules=[
             *not_null("event_id", "match_id", "event_type", "_source_file"),
             accepted_values("event_type", vocabulary.EVENT_TYPES),
@@ -109,7 +128,7 @@ CORE_MODELS = (
         "int_off_ball_runs",
         grain="run",
         inputs=["stg_dynamic_events"],
-        build=intermediate.off_ball_runs,
+        build=lambda events: intermediate.off_ball_runs(_only(events, vocabulary.RUN)),
         rules=[
             *primary_key("run_id"),
             *not_null("match_id", "player_id", "run_type"),
@@ -122,7 +141,7 @@ CORE_MODELS = (
         "int_passing_options",
         grain="passing option",
         inputs=["stg_dynamic_events"],
-        build=intermediate.passing_options,
+        build=lambda events: intermediate.passing_options(_only(events, vocabulary.OPTION)),
         rules=[*primary_key("passing_option_id"), *not_null("match_id", "player_id"), _HAS_DOCUMENT],
     ),
     Model(
@@ -130,7 +149,7 @@ CORE_MODELS = (
         "int_on_ball_engagements",
         grain="engagement",
         inputs=["stg_dynamic_events"],
-        build=intermediate.on_ball_engagements,
+        build=lambda events: intermediate.on_ball_engagements(_only(events, vocabulary.ENGAGEMENT)),
         rules=[
             *primary_key("engagement_id"),
             *not_null("match_id", "engagement_type"),
@@ -207,7 +226,7 @@ POSSESSION_MODELS = (
         "int_player_possessions",
         grain="possession",
         inputs=["stg_dynamic_events"],
-        build=intermediate.player_possessions,
+        build=lambda events: intermediate.player_possessions(_only(events, vocabulary.POSSESSION)),
         rules=[*primary_key("possession_id"), *not_null("match_id", "player_id"), _HAS_DOCUMENT],
     ),
     Model(
@@ -234,6 +253,13 @@ def with_upstream(names: Iterable[str], models: Sequence[Model] = ALL_MODELS) ->
     return [model for model in models if model.name in wanted]
 
 
+def direct_needs(model: Model, models: Sequence[Model] = ALL_MODELS) -> list[str]:
+    """The models that must pass before this one is built, except those that its guards already wait for."""
+    by_name = {other.name: other for other in models}
+    implied = {name for guard in model.guarded_by for name in by_name[guard].inputs}
+    return sorted(by_name.keys() & {*model.inputs, *model.guarded_by} - implied)
+
+
 def derive(sources: Mapping[str, DataFrame], models: Iterable[Model]) -> dict[str, DataFrame]:
     """The models by name, as plans over the sources that store nothing."""
     tables = dict(sources)

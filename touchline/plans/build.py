@@ -11,13 +11,13 @@ from itertools import groupby
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from touchline.ingest.loading import inferred_columns, load_documents
-from touchline.models.catalog import CORE_MODELS, Model
-from touchline.operators.relational import literal_table, union_all
+from touchline.models.catalog import ALL_MODELS, CORE_MODELS, Model
+from touchline.operators.relational import aggregate, literal_table, union_all
 from touchline.quality.rules import check_results, never
 from touchline.sources import csv_files
 from touchline.sources.match_documents import rejected_files
 from touchline.sources.raw_zone import RawZone
-from touchline.sources.schemas import DOCUMENT_FILES, EVENT_FILES, PHASE_FILES, FileType
+from touchline.sources.schemas import DOCUMENT_FILES, EVENT_FILES, PHASE_FILES, FileType, matches_any
 from touchline.sources.warehouse import Warehouse
 from touchline.threads import submit, together
 
@@ -33,6 +33,8 @@ _LOG_SCHEMA = (
 )
 _PROBLEM_SCHEMA = "path string, line_number bigint, problem string, column_name string, raw_value string"
 
+_UNREADABLE = ("rejected_document", "bad_value")
+
 # A rule that every row breaks: its failures are the row count, taken in the same scan as the checks.
 _ROW_COUNT = never("row_count", "true")
 
@@ -66,17 +68,9 @@ class BuildReport:
     @property
     def ok(self) -> bool:
         """Whether every model passed, every document was accepted and every value converted."""
-        unreadable = self.file_problems.keys() & {"rejected_document", "bad_value"}
+        unreadable = self.file_problems.keys() & set(_UNREADABLE)
         return not unreadable and all(outcome.status == "passed" for outcome in self.outcomes)
 
-    def log(self, spark: SparkSession) -> DataFrame:
-        """One row per model."""
-        rows = [
-            (o.model.layer, o.model.name, o.status, o.row_count, len(o.model.rules), o.failed_checks, self.ok)
-            for o in self.outcomes
-        ]
-        return literal_table(spark, rows, _LOG_SCHEMA)
-
     def checks(self, spark: SparkSession) -> DataFrame:
         """One row per check that ran."""
         return literal_table(spark, [row for outcome in self.outcomes for row in outcome.checks], _CHECK_SCHEMA)
@@ -104,8 +98,8 @@ def build_from_files(
 
     It is asked for every type before anything is written, so a `NoFilesError` leaves the warehouse as it was.
 
-    Staging keeps the CSV columns that no model declares in the map `_further`. With `wide` each gets a
-    column of its own instead, at the price of a pass over the files to infer its type.
+    Staging keeps the CSV columns that no model declares as text, for `csv_files.with_further_values`. With
+    `wide` each gets a column of its own instead, at the price of a pass over the files to infer its type.
     """
     needed = {name: kind for name, kind in _FILE_TYPES.items() if any(name in model.inputs for model in models)}
 
@@ -132,12 +126,11 @@ def build(
     keeps its earlier table unless everything it depends on has passed.
 
     The report is also stored, in the `audit` layer: `build_log`, `check_results`, and `file_problems`,
-    which holds the rejected documents and what the CSV reader noted. The earlier log is dropped first, so
-    a warehouse without one is being built or was interrupted.
+    which holds the rejected documents and what the CSV reader noted. Only the rows about these models and their
+    files are replaced, and the log's `build_ok` speaks for every stored model. A model's log row goes first, so
+    one without a row is being built or was interrupted.
     """
-    spark, log = warehouse.spark, warehouse.table("audit", "build_log")
-    if log.exists():
-        log.drop()
+    audit = _Audit(warehouse, models)
     # Checking a layer at once takes fewer jobs, but a gate must not wait for a model's neighbours.
     batches = [list(batch) for _, batch in groupby(models, lambda model: model.name if gated else model.layer)]
     with ThreadPoolExecutor(len(sources) + len(models) + len(batches) + 1) as pool:
@@ -146,13 +139,9 @@ def build(
             for model in batch:
                 run.store(model, gated)
             run.check(batch)
-        file_problems = run.start(_record_file_problems, run.table, models, warehouse)
+        file_problems = run.start(audit.record_file_problems, run.table)
     report = BuildReport([run.outcome(model.name) for model in models], file_problems.result())
-    together(
-        spark,
-        lambda: log.replace(report.log(spark).coalesce(1)),
-        lambda: warehouse.table("audit", "check_results").replace(report.checks(spark).coalesce(1)),
-    )
+    together(warehouse.spark, partial(audit.record_checks, report), partial(audit.record_log, report))
     return report
 
 
@@ -205,7 +194,64 @@ class _Run:
     def _store(self, model: Model, gates: Sequence[str]) -> DataFrame | None:
         if any(self.outcome(name).status != "passed" for name in gates):
             return None
-        return self._warehouse.store(model.layer, model.name, model.build(*map(self.table, model.inputs)))
+        rows = model.build(*map(self.table, model.inputs))
+        return self._warehouse.store(model.layer, model.name, rows, model.partition_by)
+
+
+class _Audit:
+    """The audit tables during one build, which must leave what they say about other models alone."""
+
+    def __init__(self, warehouse: Warehouse, models: Sequence[Model]):
+        self._warehouse, self._models = warehouse, models
+        self._other_files_readable = True
+        self._other_logs = self._rows_besides("build_log", [model.name for model in models])
+        if self._other_logs:
+            self._write("build_log", [(*row[:-1], False) for row in self._other_logs], _LOG_SCHEMA)
+        elif (log := warehouse.table("audit", "build_log")).exists():
+            log.drop()
+
+    def record_file_problems(self, table: Callable[[str], DataFrame]) -> dict[str, int]:
+        """Replace the problems of the file types just read, and count those by kind."""
+        read = {name: model for model in self._models for name in model.inputs if name in _FILE_TYPES}
+        found = [literal_table(self._warehouse.spark, [], _PROBLEM_SCHEMA)]
+        for name, model in read.items():
+            if name == "documents":
+                found.append(rejected_files(table(name)))
+            elif "_problems" in (rows := table(model.name)).columns:
+                headless = csv_files.unrecognised_files(csv_files.headers_of(rows), _FILE_TYPES[name].columns)
+                found += [csv_files.problems(rows), headless]
+        is_new = matches_any(map(_FILE_TYPES.get, read), "path") if read else "false"
+        if (earlier := self._warehouse.table("audit", "file_problems")).exists():
+            found.append(earlier.read().where(f"NOT {is_new}"))
+        stored = self._warehouse.store("audit", "file_problems", union_all(found))
+        counts = aggregate(stored, ["problem", is_new], "count(*)").collect()
+        self._other_files_readable = all(new or problem not in _UNREADABLE for problem, new, _ in counts)
+        return {problem: count for problem, new, count in counts if new}
+
+    def record_checks(self, report: BuildReport) -> None:
+        """A skipped model keeps its earlier table, and so its earlier results."""
+        built = [outcome for outcome in report.outcomes if outcome.status != "skipped"]
+        others = self._rows_besides("check_results", [outcome.model.name for outcome in built])
+        self._write("check_results", [*others, *(row for outcome in built for row in outcome.checks)], _CHECK_SCHEMA)
+
+    def record_log(self, report: BuildReport) -> None:
+        rows = [row[:-1] for row in self._other_logs] + [
+            (o.model.layer, o.model.name, o.status, o.row_count, len(o.model.rules), o.failed_checks)
+            for o in report.outcomes
+        ]
+        logged = {name for _, name, *_ in rows}
+        for model in ALL_MODELS:
+            if model.name not in logged and self._warehouse.table(model.layer, model.name).exists():
+                rows.append((model.layer, model.name, "unchecked", None, len(model.rules), None))
+        ok = report.ok and self._other_files_readable and all(status == "passed" for _, _, status, *_ in rows)
+        self._write("build_log", [(*row, ok) for row in rows], _LOG_SCHEMA)
+
+    def _rows_besides(self, name: str, models: Sequence[str]) -> list[Row]:
+        table = self._warehouse.table("audit", name)
+        return [row for row in table.read().collect() if row["model"] not in models] if table.exists() else []
+
+    def _write(self, name: str, rows: Sequence[Sequence], schema: str) -> None:
+        self._warehouse.table("audit", name).replace(literal_table(self._warehouse.spark, rows, schema).coalesce(1))
 
 
 def _resolve(source: Source) -> DataFrame:
@@ -223,14 +269,3 @@ def _check(table: Callable[[str], DataFrame | None], models: Sequence[Model]) ->
             size, *checks = (results[model.name, rule.name, rule.column] for rule in rules[model.name])
             outcomes[model.name] = Outcome(model, size["failures"], checks)
     return outcomes
-
-
-def _record_file_problems(
-    table: Callable[[str], DataFrame], models: Sequence[Model], warehouse: Warehouse
-) -> dict[str, int]:
-    staged = [table(model.name) for model in models if model.layer == "staging"]
-    found = [csv_files.problems(rows) for rows in staged if "_problems" in rows.columns]
-    if any("documents" in model.inputs for model in models):
-        found.append(rejected_files(table("documents")))
-    problems = union_all(found) if found else literal_table(warehouse.spark, [], _PROBLEM_SCHEMA)
-    return dict(warehouse.store("audit", "file_problems", problems).groupBy("problem").count().collect())

@@ -1,76 +1,169 @@
 """Each whole job run on a feed folder.
 
 Files land in `raw_dir` and tables go to `warehouse_dir`, by default new folders in the shared working folder.
+A job whose checks fail still returns its rows, after telling `on_failure`, which by default logs a warning.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.ingest.landing import fetch_pending
+from touchline.functions.text import one_of
+from touchline.ingest.landing import expected_files, fetch_pending
 from touchline.ingest.queries import ingest_changed_items
 from touchline.models import marts
 from touchline.models.catalog import ALL_MODELS, CORE_MODELS
 from touchline.models.intermediate import appearances
 from touchline.models.queries import stg_matches, team_match_summary
 from touchline.operators.diff import diff_tables
-from touchline.plans import build, cross_provider, incremental, update
+from touchline.plans import build, cross_provider, incremental, inventory, update
+from touchline.quality import reconcile
 from touchline.sources.feeds import Feeds
 from touchline.sources.raw_zone import RawZone
 from touchline.sources.schemas import ALL_FILE_TYPES, EVENT_FILES
+from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse
+from touchline.streaming.queries import stream_ingest_event_files
 from touchline.threads import together
 
 CUT_OFF = datetime(2026, 1, 1)
 
+OnFailure = Callable[[str], object]
+_WARN = logging.getLogger(__name__).warning
 
-def _build_log(feeds: Feeds, warehouse: Warehouse, gated: bool) -> DataFrame:
-    build.build_from_files(feeds.required_files, warehouse, gated=gated)
-    return warehouse.read("audit", "build_log")
 
+def _judged(report: build.BuildReport, on_failure: OnFailure) -> build.BuildReport:
+    if not report.ok:
+        reasons = [f"{o.model.name} {o.status}" for o in report.outcomes if o.status != "passed"]
+        on_failure(", ".join([*reasons, *(f"{count} x {problem}" for problem, count in report.file_problems.items())]))
+    return report
 
-def build_warehouse(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+
+def _log_of(report: build.BuildReport, warehouse: Warehouse) -> DataFrame:
+    return warehouse.read("audit", "build_log").where(one_of("model", (o.model.name for o in report.outcomes)))
+
+
+def _store_from_events(documents: DataFrame, events: DataFrame, warehouse: Warehouse) -> None:
+    """Store every core model but the staged events, for which `events` stands in."""
+    others = [model for model in CORE_MODELS if model.name != "stg_dynamic_events"]
+    build.store_models({"documents": documents, "stg_dynamic_events": events}, warehouse, others)
+
+
+def build_warehouse(
+    spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None, wide: bool = False, on_failure: OnFailure = _WARN
+) -> DataFrame:
     """Build and check all ten models from the offered raw files, and list what was stored."""
-    log = _build_log(Feeds(spark, feed_dir), Warehouse(spark, warehouse_dir), gated=False)
-    return log.selectExpr("layer", "model", "row_count", "checks", "failed_checks")
+    warehouse = Warehouse(spark, warehouse_dir)
+    report = _judged(build.build_from_files(Feeds(spark, feed_dir).required_files, warehouse, wide=wide), on_failure)
+    return _log_of(report, warehouse).selectExpr("layer", "model", "row_count", "checks", "failed_checks")
 
 
-def build_gated_by_checks(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def build_gated_by_checks(
+    spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None, wide: bool = False, on_failure: OnFailure = _WARN
+) -> DataFrame:
     """Build from the offered raw files, skipping every model that depends on a failed one."""
-    log = _build_log(Feeds(spark, feed_dir), Warehouse(spark, warehouse_dir), gated=True)
-    return log.selectExpr("model", "status", "row_count", "failed_checks")
+    files_of, warehouse = Feeds(spark, feed_dir).required_files, Warehouse(spark, warehouse_dir)
+    report = _judged(build.build_from_files(files_of, warehouse, gated=True, wide=wide), on_failure)
+    return _log_of(report, warehouse).selectExpr("model", "status", "row_count", "failed_checks")
 
 
-def check_warehouse(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Run each check on the stored models of the loaded feeds. Only models that are missing are built first."""
-    feeds, warehouse = Feeds(spark, feed_dir), Warehouse(spark, warehouse_dir)
-    # The event feed already is a stored staging table, and by far the largest, so it is not copied.
-    loaded = {"stg_dynamic_events": feeds.events()}
-    present = loaded | {name: table.read() for (_, name), table in warehouse.tables().items()}
-    missing = [model for model in CORE_MODELS if model.name not in present]
-    build.store_models({"documents": feeds.documents(), **present}, warehouse, missing)
-    return build.check_warehouse(warehouse, elsewhere=present).checks(spark)
+def check_warehouse(
+    spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None, on_failure: OnFailure = _WARN
+) -> DataFrame:
+    """Run each check on the stored models, which are only read. A missing one is an error.
 
+    Without a warehouse, the loaded feeds are first built into a new one.
+    """
+    warehouse, elsewhere = Warehouse(spark, warehouse_dir), {}
+    if not warehouse_dir:
+        # The event feed already is a stored staging table, and by far the largest, so it is not copied.
+        feeds = Feeds(spark, feed_dir)
+        elsewhere["stg_dynamic_events"] = feeds.events()
+        _store_from_events(feeds.documents(), feeds.events(), warehouse)
+    return _judged(build.check_warehouse(warehouse, elsewhere=elsewhere), on_failure).checks(spark)
+
+
+def audit_warehouse(
+    spark: SparkSession,
+    feed_dir: str,
+    warehouse_dir: str | None = None,
+    cut_off: datetime = CUT_OFF,
+    on_failure: OnFailure = _WARN,
+) -> DataFrame:
+    """Follow each match's events through the stored layers, to find the one that lost rows or is out of date.
 
-def bootstrap_warehouse(
+    Without a warehouse, a new one is first stored whose staging is current and whose later layers date from the
+    cut-off. The audit then shows what a rebuild would have to catch up on.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse_dir:
+        feeds, in_time = Feeds(spark, feed_dir), f"landed_at < TIMESTAMP_NTZ '{cut_off}'"
+        together(
+            spark,
+            lambda: warehouse.store("staging", "stg_dynamic_events", feeds.events()),
+            lambda: _store_from_events(feeds.documents().where(in_time), feeds.events().where(in_time), warehouse),
+        )
+    audited = materialize(reconcile.events_through_layers(warehouse))
+    if differing := audited.where("status = 'intermediate_differs'").count():
+        on_failure(f"{differing} event counts differ between staging and the intermediate layer")
+    return audited
+
+
+def catalog_warehouse(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store a catalogue of the models' columns, types, filled rows, checks and lineage in the working folder.
+
+    Without a warehouse, the offered files are first built into a new one, with every provider column.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse_dir:
+        build.build_from_files(Feeds(spark, feed_dir).required_files, warehouse, wide=True)
+    return Warehouse(spark).store("docs", "catalogue", inventory.catalogue(warehouse))
+
+
+def clean_warehouse(
     spark: SparkSession, feed_dir: str, raw_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Drop every stored table, streamed ones included, and list the storage that can then be freed.
+
+    Without a warehouse, the offered files are first built and streamed into a new one.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse_dir:
+        build.build_from_files(Feeds(spark, feed_dir).required_files, warehouse)
+        stream_ingest_event_files(spark, feed_dir, warehouse.root)
+    warehouse.clean()
+    return inventory.leftovers(warehouse, RawZone(spark, raw_dir))
+
+
+def bootstrap_warehouse(
+    spark: SparkSession,
+    feed_dir: str,
+    raw_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    wide: bool = False,
+    on_failure: OnFailure = _WARN,
 ) -> DataFrame:
     """Start from nothing: land every indexed file on offer, build all models from that folder, and log each."""
     feeds, raw_zone, warehouse = Feeds(spark, feed_dir), RawZone(spark, raw_dir), Warehouse(spark, warehouse_dir)
-    landed = raw_zone.listing(ALL_FILE_TYPES)
+    landed = raw_zone.look_up(expected_files(feeds.read("match_index"), ALL_FILE_TYPES))
     fetch_pending(feeds.read("match_index"), landed, feeds.read("provider_files"), raw_zone, ALL_FILE_TYPES)
-    build.build_from_folder(raw_zone, warehouse, ALL_MODELS)
-    return warehouse.read("audit", "build_log")
+    return _log_of(_judged(build.build_from_folder(raw_zone, warehouse, ALL_MODELS, wide=wide), on_failure), warehouse)
 
 
 def update_warehouse(
-    spark: SparkSession, feed_dir: str, raw_dir: str | None = None, warehouse_dir: str | None = None
+    spark: SparkSession,
+    feed_dir: str,
+    raw_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    on_failure: OnFailure = _WARN,
 ) -> DataFrame:
     """Pick up newly published matches, rebuild everything, and return the season mart."""
     warehouse = Warehouse(spark, warehouse_dir)
-    update.update_warehouse(Feeds(spark, feed_dir), RawZone(spark, raw_dir), warehouse)
+    _judged(update.update_warehouse(Feeds(spark, feed_dir), RawZone(spark, raw_dir), warehouse), on_failure)
     return warehouse.read("marts", "team_season_summary")
 
 
@@ -94,11 +187,15 @@ def diff_mart_builds(
 
 
 def build_phases_source(
-    spark: SparkSession, feed_dir: str, raw_dir: str | None = None, warehouse_dir: str | None = None
+    spark: SparkSession,
+    feed_dir: str,
+    raw_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    on_failure: OnFailure = _WARN,
 ) -> DataFrame:
     """Add phases of play as a file type, from landing to a checked mart, and return that mart."""
     warehouse = Warehouse(spark, warehouse_dir)
-    update.add_phases(Feeds(spark, feed_dir), RawZone(spark, raw_dir), warehouse)
+    _judged(update.add_phases(Feeds(spark, feed_dir), RawZone(spark, raw_dir), warehouse), on_failure)
     return warehouse.read("marts", "team_phase_summary")
 
 

@@ -6,11 +6,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.models import catalog, marts, staging, vocabulary
+from touchline.models import catalog, marts, staging
 from touchline.models.queries import mart_inputs
 from touchline.operators.relational import row_counts, union_all
 from touchline.quality import invariants, profiling, quarantine, reconcile, rules, versions
 from touchline.sources.feeds import Feeds
+from touchline.sources.schemas import EVENT_FILES
 from touchline.sources.warehouse import Warehouse
 
 
@@ -71,18 +72,22 @@ def quarantine_bad_matches(spark: SparkSession, feed_dir: str, warehouse_dir: st
     return quarantine.screen_matches(documents, events, Warehouse(spark, warehouse_dir))
 
 
-def reconcile_event_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Each event type's count in staging and in its typed table."""
-    homes = {
-        vocabulary.RUN: "int_off_ball_runs",
-        vocabulary.OPTION: "int_passing_options",
-        vocabulary.ENGAGEMENT: "int_on_ball_engagements",
-    }
+def reconcile_event_counts(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Each event type's count in staging and in its typed table, as stored if a warehouse is given."""
+    if warehouse_dir:
+        return reconcile.event_counts(*reconcile.stored_event_tables(Warehouse(spark, warehouse_dir)))
+    homes = {event_type: f"int_{measure}" for event_type, measure in reconcile.MEASURE_OF.items()}
     tables = _models(spark, feed_dir, homes.values())
     typed = {event_type: tables[name] for event_type, name in homes.items()}
     return reconcile.event_counts(tables["stg_dynamic_events"], typed)
 
 
+def compare_staging_with_files(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every loaded event that differs from the provider's current version of its file, and in which columns."""
+    feeds = Feeds(spark, feed_dir)
+    return reconcile.events_against_files(feeds.events(), feeds.offered_files(EVENT_FILES))
+
+
 def reconcile_phase_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The number of phases in staging, the typed table and the mart."""
     tables = _models(spark, feed_dir, ["team_phase_summary"])

@@ -8,8 +8,15 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.text import one_of
 from touchline.models.marts import PLAYER_MATCH, TEAM_MATCH
+from touchline.models.vocabulary import ENGAGEMENT, IS_COUNTED, OPTION, RUN
 from touchline.operators.relational import aggregate, side_by_side, union_all
-from touchline.sources.schemas import ALL_FILE_TYPES, matches_any
+from touchline.quality.versions import EVENT_KEY
+from touchline.sources.csv_files import read_columns
+from touchline.sources.schemas import ALL_FILE_TYPES, EVENT_COLUMNS, matches_any
+from touchline.sources.warehouse import Warehouse
+
+# For each counted event type, the name of its measure in the marts. Its own table is `int_` and that name.
+MEASURE_OF = {RUN: "off_ball_runs", OPTION: "passing_options", ENGAGEMENT: "on_ball_engagements"}
 
 
 def event_counts(staged: DataFrame, typed_tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -26,6 +33,77 @@ def event_counts(staged: DataFrame, typed_tables: Mapping[str, DataFrame]) -> Da
     return union_all([in_staging, *in_tables])
 
 
+def stored_event_tables(warehouse: Warehouse) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The arguments of `event_counts` as a warehouse has stored them."""
+    typed = {kind: warehouse.read("intermediate", f"int_{measure}") for kind, measure in MEASURE_OF.items()}
+    return warehouse.read("staging", "stg_dynamic_events"), typed
+
+
+def events_through_layers(warehouse: Warehouse) -> DataFrame:
+    """Per match and event type, its count in each stored layer, and the first layer that disagrees.
+
+    Nothing is built or changed, and a missing table is an error.
+    """
+    staged, typed = stored_event_tables(warehouse)
+    by_type = ", ".join(f"'{kind}', {measure}" for kind, measure in MEASURE_OF.items())
+    of_mart = ("match_id", f"stack({len(MEASURE_OF)}, {by_type}) AS (event_type, n)")
+    layers = {
+        "staging_rows": staged.where(IS_COUNTED).selectExpr("match_id", "event_type", "1L AS n"),
+        "intermediate_rows": union_all(
+            table.selectExpr("match_id", f"'{kind}' AS event_type", "1L AS n") for kind, table in typed.items()
+        ),
+        "team_mart_events": warehouse.read("marts", "team_match_summary").selectExpr(*of_mart),
+        "player_mart_events": warehouse.read("marts", "player_match_metrics").selectExpr(*of_mart),
+    }
+    stacked = union_all(rows.selectExpr("*", f"'{layer}' AS layer") for layer, rows in layers.items()).where("n > 0")
+    totals = (f"sum(if(layer = '{layer}', n, 0)) AS {layer}" for layer in layers)
+    status = """CASE
+        WHEN intermediate_rows <> staging_rows THEN 'intermediate_differs'
+        WHEN team_mart_events <> intermediate_rows OR player_mart_events <> intermediate_rows THEN 'marts_differ'
+        ELSE 'reconciled'
+    END"""
+    return aggregate(stacked, ["match_id", "event_type"], *totals).selectExpr("*", f"{status} AS status")
+
+
+def events_against_files(staged: DataFrame, files: DataFrame) -> DataFrame:
+    """Each event whose staged rows differ from its rows in the (path, content) file that they came from.
+
+    Only files on both sides are compared. Equal rows are counted before anything else, so repeats never pair up.
+    """
+    in_files = read_columns(files, EVENT_COLUMNS)
+    values, key = sorted(EVENT_COLUMNS.keys() - set(EVENT_KEY)), ["path", *EVENT_KEY]
+
+    def side(rows: DataFrame, paths: DataFrame, is_staged: bool) -> DataFrame:
+        named = rows.selectExpr("_source_file AS path", *EVENT_COLUMNS, f"{is_staged} AS is_staged")
+        return named.join(paths.toDF("path").distinct(), "path", "left_semi")
+
+    both = side(staged, files.select("path"), True).union(side(in_files, staged.select("_source_file"), False))
+    versions = aggregate(both, [*key, *values], "count_if(is_staged) AS staged", "count_if(NOT is_staged) AS filed")
+    events = aggregate(
+        versions,
+        key,
+        "sum(staged) AS staged_rows",
+        "sum(filed) AS file_rows",
+        "bool_or(staged <> filed) AS differs",
+        f"max(if(staged > filed, struct({', '.join(values)}), NULL)) AS ours",
+        f"max(if(filed > staged, struct({', '.join(values)}), NULL)) AS theirs",
+    )
+    difference = """CASE
+        WHEN file_rows = 0 THEN 'only_staged'
+        WHEN staged_rows = 0 THEN 'only_in_file'
+        WHEN staged_rows = 1 AND file_rows = 1 THEN 'changed'
+        ELSE 'repeated'
+    END"""
+    changed = ", ".join(f"if(ours.{name} <=> theirs.{name}, NULL, '{name}')" for name in values)
+    return events.where("differs").selectExpr(
+        *key,
+        f"{difference} AS difference",
+        "staged_rows",
+        "file_rows",
+        f"if(difference = 'changed', concat_ws(',', {changed}), NULL) AS changed_columns",
+    )
+
+
 def phase_rows(staged: DataFrame, typed: DataFrame, mart: DataFrame) -> DataFrame:
     """One row with the number of phases in each layer. Nothing filters phases, so all three must agree."""
     return side_by_side(

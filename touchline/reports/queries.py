@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.models import marts
 from touchline.models import queries as models
+from touchline.operators.relational import with_ids
 from touchline.reports import sheets
 
 
@@ -59,5 +60,7 @@ def dataset_coverage(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def team_player_rows(spark: SparkSession, feed_dir: str, team_name: str | None = None) -> DataFrame:
-    """One team's rows of the main mart."""
-    return sheets.team_player_rows(models.player_match_metrics(spark, feed_dir), team_name)
+    """One team's rows of the main mart, from the events of that team's matches alone."""
+    played, events = models.mart_inputs(spark, feed_dir)
+    players = sheets.team_player_rows(played, team_name)
+    return marts.player_match_metrics(players, with_ids(events, "match_id", players.select("match_id").distinct()))

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
+from touchline.functions.text import quoted
 from touchline.operators.relational import literal_table
 
 # Names that the operators use for their own columns, and two that need quoting.
@@ -56,9 +57,10 @@ def documents(spark, rows, partitions=3):
 
 def crowded(table):
     """The table with many further columns, whose names clash with the operators' own."""
-    return table.select("*", *(F.lit(name).alias(name) for name in CLASHING), F.create_map(F.lit(1), F.lit(2)).alias("map"))
+    unhashable = F.create_map(F.lit(1), F.lit(2)).alias("map")
+    return table.select("*", *(F.lit(name).alias(name) for name in CLASHING), unhashable)
 
 
 def assert_further_columns_kept(result, replaced=()):
     kept = [name for name in CLASHING if name.lower() not in replaced]
-    assert set(rows_of(result.select(*(f"`{name.replace('`', '``')}`" for name in kept)))) == {tuple(kept)}
+    assert set(rows_of(result.select(*map(quoted, kept)))) == {tuple(kept)}

@@ -17,7 +17,8 @@ def turns(spark, rows):
 
 def audited_by_hand(rows):
     for conv_id in {row[0] for row in rows}:
-        own = sorted((turn is None, turn or 0, role or "", text or "") for conv, turn, role, text in rows if conv == conv_id)
+        said = [row[1:] for row in rows if row[0] == conv_id]
+        own = sorted((turn is None, turn or 0, role or "", text or "") for turn, role, text in said)
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         trained = "".join(text for *_, role, text in own if role == "assistant")
         yield conv_id, len(own), sha256(whole.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest()

@@ -31,7 +31,8 @@ def test_alignment_equals_the_recurrence():
     pairs = [[rng.choices(range(4), k=rng.randrange(size)) for size in (15, 40)] for _ in range(500)]
     aligned = align(*(pa.array(side, pa.list_(pa.int64())) for side in zip(*pairs))).to_pylist()
     for (item, passage), best in zip(pairs, aligned):
-        assert best["score"] == smith_waterman(item, passage) == smith_waterman(item, passage[best["start"] : best["end"]])
+        stretch = passage[best["start"] : best["end"]]
+        assert best["score"] == smith_waterman(item, passage) == smith_waterman(item, stretch)
 
 
 def test_exact_edited_and_partial_copies_are_found_and_clean_rows_are_not(spark):
@@ -53,7 +54,8 @@ def test_exact_edited_and_partial_copies_are_found_and_clean_rows_are_not(spark)
     found = find_leaks(docs, tests)
     expected = [(1, 10), (1, None), (2, 10), (3, 10), (4, 10), (5, 10), (None, None), (909, None)]
     assert_rows(found.select("doc_id", "item_id"), expected)
-    assert_rows(found.where("doc_id = 1").select("similarity", "start_word", "end_word"), [(1, 500, 540), (1, 1040, 1060)])
+    places = found.where("doc_id = 1").select("similarity", "start_word", "end_word")
+    assert_rows(places, [(1, 500, 540), (1, 1040, 1060)])
     kept = drop_contaminated(docs, tests)
     assert_rows(kept.select("doc_id", "text"), clean)
     assert kept.columns == docs.columns

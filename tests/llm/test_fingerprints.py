@@ -25,7 +25,8 @@ def versions(spark, pairs):
 
 @pytest.mark.parametrize("width", [1, fingerprints.WIDTH])
 def test_differences_equal_those_of_the_sets(spark, width):
-    pairs = [(lines(0, size), lines(shift, size + 2 * shift)) for size in (0, 1, 9, 70, 400) for shift in (0, 1, 5, 40, 300)]
+    sizes, shifts = (0, 1, 9, 70, 400), (0, 1, 5, 40, 300)
+    pairs = [(lines(0, size), lines(shift, size + 2 * shift)) for size in sizes for shift in shifts]
     pairs += [(None, None), (None, "a"), ("", " \n\n"), ("a\r\n\n b\na", "b\na"), (lines(0, 20_000), lines(3, 20_000))]
     pairs += [pairs[7], (lines(0, 5000), "")]
     expected = [
@@ -46,7 +47,8 @@ def test_stored_fingerprints_are_enough_for_a_small_difference(spark):
     docs = documents(spark, [(1, lines(0, 900)), (2, lines(2, 900)), (3, lines(500, 900))])
     stored = dict(rows_of(fingerprints.with_fingerprint(docs).select("doc_id", "fingerprint")))
     peeled = fingerprints.difference(*map(fingerprints.read_fingerprint, ("old", "new")))
-    (near,), (far,) = rows_of(versions(spark, [(stored[1], stored[2]), (stored[1], stored[3])]).select(F.expr(peeled).alias("d")))
+    pairs = versions(spark, [(stored[1], stored[2]), (stored[1], stored[3])])
+    (near,), (far,) = rows_of(pairs.select(F.expr(peeled).alias("peeled")))
     assert near == {"removed": sorted(digests(lines(0, 2))), "added": [], "complete": True}
     assert not far["complete"]
     assert max(map(len, stored.values())) < 4000
@@ -54,7 +56,8 @@ def test_stored_fingerprints_are_enough_for_a_small_difference(spark):
 
 def test_fingerprints_of_odd_rows_are_equal_exactly_if_their_paragraphs_are(spark):
     printed = fingerprints.with_fingerprint(crowded(documents(spark, ODD_ROWS)))
-    found = [(frozenset(digests(text)), fingerprint) for text, fingerprint in rows_of(printed.select("text", "fingerprint"))]
+    rows = rows_of(printed.select("text", "fingerprint"))
+    found = [(frozenset(digests(text)), fingerprint) for text, fingerprint in rows]
     assert len(found) == len(ODD_ROWS) and (frozenset(), "") in found
     assert len(set(found)) == len(dict(found)) == len(set(dict(found).values()))
     assert_further_columns_kept(printed)

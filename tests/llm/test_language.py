@@ -42,7 +42,8 @@ def test_forward_backward_equals_enumeration():
     marginals, moves = np.zeros((3, 8)), np.zeros((3, 3))
     for start, stop in pairwise([0, *np.cumsum(lengths)]):
         paths = [np.array(path) for path in product(range(3), repeat=stop - start)]
-        weights = np.exp([scores[path, range(start, stop)].sum() + transitions[path[:-1], path[1:]].sum() for path in paths])
+        totals = [scores[path, range(start, stop)].sum() + transitions[path[:-1], path[1:]].sum() for path in paths]
+        weights = np.exp(totals)
         for path, weight in zip(paths, weights / weights.sum()):
             marginals[path, range(start, stop)] += weight
             np.add.at(moves, (path[:-1], path[1:]), weight)
@@ -58,8 +59,9 @@ def test_fitting_is_repeatable_and_learns_that_languages_persist(examples, model
 
 
 def test_switches_are_placed_and_ambiguous_words_follow_their_neighbours(spark, model):
-    text = f"{sentence('aa', -1, 200)} kiku, Bobré la la la bobe {sentence('bb', -2, 24)} bobo! жиши {sentence('cc', -3, 9)}"
-    ((predicted, score, segments),) = rows_of(language.identify(documents(spark, [(1, text)]), model).drop("doc_id", "text"))
+    first, second, third = sentence("aa", -1, 200), sentence("bb", -2, 24), sentence("cc", -3, 9)
+    text = f"{first} kiku, Bobré la la la bobe {second} bobo! жиши {third}"
+    ((*_, predicted, score, segments),) = rows_of(language.identify(documents(spark, [(1, text)]), model))
     assert [(segment["lang"], segment["n_words"]) for segment in segments] == [("aa", 201), ("bb", 30), ("cc", 10)]
     assert (predicted, score) == ("aa", pytest.approx(201 / 241, abs=0.01))
 

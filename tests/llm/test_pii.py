@@ -40,7 +40,8 @@ def scan(*texts):
 
 def test_the_unambiguous_kinds_equal_their_plain_patterns_in_any_context():
     rng = random.Random(0)
-    parts = [*"a_@..-+( )é🙂012", "255", "256", "1.2.", "0001", "x@y.z", "4111 1111 ", "1111 1111", "+49 30 ", " version "]
+    parts = [*"a_@..-+( )é🙂012", "255", "256", "1.2.", "0001", "x@y.z"]
+    parts += ["4111 1111 ", "1111 1111", "+49 30 ", " version "]
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(20_000)]
     found = [[(span.start, span.rule, span.end) for span in spans if span.rule < 4] for spans in scan(*texts)]
     assert found == list(map(plain_spans, texts))

@@ -17,7 +17,8 @@ UNEVEN = [replace(shard, weight=shard.number % 4) for shard in even_layout(14, 3
 
 
 def placements(spark, *layouts, rows=40_000):
-    return rows_of(spark.range(rows).select(*(shard_of(F.col("id"), layout).alias(f"s{n}") for n, layout in enumerate(layouts))))
+    shards = (shard_of(F.col("id"), layout).alias(f"s{n}") for n, layout in enumerate(layouts))
+    return rows_of(spark.range(rows).select(*shards))
 
 
 def descend(key, layout):
@@ -37,19 +38,22 @@ def descend(key, layout):
 
 def assert_gapless(assigned):
     slots = rows_of(assigned.select("shard", "slot"))
-    assert sorted(slots) == sorted((shard, slot) for shard, n in Counter(s for s, _ in slots).items() for slot in range(n))
+    sizes = Counter(shard for shard, _ in slots)
+    assert sorted(slots) == sorted((shard, slot) for shard, size in sizes.items() for slot in range(size))
 
 
 def test_placement_equals_a_descent_by_hand_and_follows_the_weights(spark):
     placed = [shard for (shard,) in placements(spark, UNEVEN)]
     assert placed[:500] == [descend(key, UNEVEN) for key in range(500)]
     total = sum(shard.weight for shard in UNEVEN)
-    assert Counter(placed) == pytest.approx({s.number: len(placed) * s.weight / total for s in UNEVEN if s.weight}, rel=0.08)
+    fair = {shard.number: len(placed) * shard.weight / total for shard in UNEVEN if shard.weight}
+    assert Counter(placed) == pytest.approx(fair, rel=0.08)
 
 
 def test_rows_move_only_into_subtrees_that_gained_weight(spark):
     layout = even_layout(24)
-    moves = {(old, new) for old, new in placements(spark, layout, [replace(layout[0], weight=3), *layout[1:]]) if old != new}
+    heavier = [replace(layout[0], weight=3), *layout[1:]]
+    moves = {(old, new) for old, new in placements(spark, layout, heavier) if old != new}
     for old, new in moves:
         assert new == 0 if old < 4 else new < 4 if old < 8 else new < 8
     assert len(moves) > 24

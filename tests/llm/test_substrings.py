@@ -40,13 +40,14 @@ def overlapping_texts():
     starts = [rng.randrange(180) for _ in range(200)]
     texts = [f"{prose(rng.random(), 9)}\n{'  '.join(source[at : at + rng.randrange(15, 30)])} end" for at in starts]
     texts += [edited(prose(1, 120), n, n % 5) for n in range(60)]
-    texts += [f"{prose(period, period)} " * (times // period + 1) for period in (1, 2, 7, 19, 20, 21) for times in (19, 20, 90)]
+    for period in (1, 2, 7, 19, 20, 21):
+        texts += [f"{prose(period, period)} " * (times // period + 1) for times in (19, 20, 90)]
     texts += [prose(n, 600, vocabulary=2) for n in range(20)]
     rng.shuffle(texts)
     return texts
 
 
-@pytest.mark.parametrize(("window", "max_anchor_seeds"), [(20, 256), (20, 2), (50, 10), (3, 10_000), (1, 5)])
+@pytest.mark.parametrize(("window", "max_anchor_seeds"), [(20, 256), (20, 2), (50, 10), (3, 10_000), (2, 5)])
 def test_removal_equals_a_scan(spark, window, max_anchor_seeds):
     texts = overlapping_texts()
     rows = [*enumerate(texts), *ODD_ROWS, (None, texts[0]), (3, f"{texts[3]} tied"), (4, texts[4])]
@@ -63,5 +64,9 @@ def test_results_do_not_depend_on_where_batches_end(spark, monkeypatch):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_a_window_of_one_word(spark):
+    assert_equals_scan(documents(spark, list(enumerate(overlapping_texts()))), 1, max_anchor_seeds=5)
+
+
 def test_an_empty_table(spark):
     assert rows_of(substrings.remove_repeats(documents(spark, []))) == []

@@ -17,6 +17,7 @@ from touchline.llm.pieces import vocabulary_file
 from touchline.llm.token_store import LibraryEncoder, read_tokens, write_tokens
 
 WORDS = vocabulary_file(queries.WORD_TOKENIZER)
+IDS = st.lists(st.integers(0, 99_999) | st.just(7))
 SKEWED = np.minimum(np.random.default_rng(0).zipf(1.3, 200_000), 70_000)
 
 
@@ -26,7 +27,7 @@ def library_ids(texts, file=WORDS):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(0, 99_999) | st.just(7)), st.integers(1, 40), st.integers(1, 5), st.integers(0, 60), st.integers(0, 60))
+@given(IDS, st.integers(1, 40), st.integers(1, 5), st.integers(0, 60), st.integers(0, 60))
 def test_any_range_of_a_frame_round_trips(ids, block_ids, lanes, start, stop):
     frame = rans.encode(np.array(ids), block_ids, lanes)
     assert rans.decode(frame).tolist() == ids

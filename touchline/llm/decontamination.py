@@ -154,7 +154,8 @@ def _rare_seeds(docs: DataFrame, items: DataFrame, criteria: Criteria) -> DataFr
     (total,) = counts.selectExpr("coalesce(max(n), 0)").first()
 
     places = items.selectExpr("item", "posexplode(arrays_zip(words, grams)) AS (at, hashes)")
-    counted = places.selectExpr("item", "at", "hashes.words AS word", "hashes.grams AS gram").join(counts, "word", "left")
+    hashed = places.selectExpr("item", "at", "hashes.words AS word", "hashes.grams AS gram")
+    counted = hashed.join(counts, "word", "left")
     ahead = f"OVER (PARTITION BY item ORDER BY at ROWS BETWEEN CURRENT ROW AND {criteria.seed_words - 1} FOLLOWING)"
     bits = f"sum(log2(({total} + 1) / (coalesce(n, 0) + 1))) {ahead}"
     return (

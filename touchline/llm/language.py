@@ -29,6 +29,8 @@ CHAIN_WORDS = 128
 
 _FEATURE_BITS, _AFFIX_BYTES, _GRAM_BYTES = 17, 4, (2, 3)
 _LEXICON_WORDS, _LEXICON_MIN_COUNT = 2000, 3
+# The learning rates of the feature weights and of the transitions.
+_RATES = (0.2, 0.5)
 _PREFIX, _SUFFIX, _GRAM, _LEXICON = range(4)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(5)], np.uint32)
 
@@ -125,7 +127,8 @@ class LanguageModel:
         labels = marginals.argmax(axis=0)
         runs = run_starts(owners * len(names) + labels)
         segments = [names.take(labels[runs]), np.diff(runs, append=len(labels))]
-        segments = list_array(np.searchsorted(runs, words.bounds), pa.StructArray.from_arrays(segments, ["lang", "n_words"]))
+        segments = pa.StructArray.from_arrays(segments, ["lang", "n_words"])
+        segments = list_array(np.searchsorted(runs, words.bounds), segments)
         return [predicted, pa.array(means.max(axis=0).round(6).clip(0, 1)), segments]
 
     def _marginals(self, words: Words) -> np.ndarray:
@@ -155,7 +158,9 @@ class LanguageModel:
     def _scores(self, features: np.ndarray, owners: np.ndarray) -> np.ndarray:
         return np.array([np.bincount(owners, weights[features]) for weights in self.weights], np.float32)
 
-    def _train(self, streams: list[list[bytes]], steps: int, chains: int = 128, length: int = 32, run: int = 12) -> None:
+    def _train(
+        self, streams: list[list[bytes]], steps: int, chains: int = 128, length: int = 32, run: int = 12
+    ) -> None:
         """AdaGrad on the likelihood of `chains` new sequences per step, spliced from runs of about `run` words."""
         random, labels = np.random.default_rng(0), np.arange(len(streams))
         sizes = np.array([len(stream) for stream in streams])
@@ -175,6 +180,6 @@ class LanguageModel:
                 np.array([np.bincount(features, error[owners], 1 << _FEATURE_BITS) for error in errors], np.float32),
                 seen - posterior.expected_transitions(),
             )
-            for values, gradient, squares, rate in zip((self.weights, self.transitions), gradients, history, (0.2, 0.5)):
+            for values, gradient, squares, rate in zip((self.weights, self.transitions), gradients, history, _RATES):
                 squares += gradient**2
                 values += rate * gradient / np.sqrt(squares)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.text import literal
+from touchline.functions.text import literal, quoted
 from touchline.operators.ranking import with_position
 
 
@@ -73,7 +73,7 @@ def assign_shards(rows: DataFrame, layout: Sequence[Shard], key: str = "doc_id")
     from a range sort with offsets, so neither a shard nor a hot key has to pass through one task.
     """
     rows = rows.drop("shard", "slot")
-    hashable = [f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if "map<" not in kind]
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
     placed = rows.select(
         shard_of(F.col(key), layout).alias("shard"),
         F.xxhash64(*hashable).alias("order"),

@@ -34,6 +34,7 @@ from touchline.sources.scratch import materialize
 _SEEDS = "anchor bigint, doc_id bigint, text_key bigint, start bigint, stop bigint, lead bigint, text binary"
 _EARLIEST_FIRST = ["anchor", "doc_id", "text_key", "start"]
 _WAITING_BYTES = 2 << 20
+_WORDS_PER_BATCH = 1 << 18
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 50, max_anchor_seeds: int = 256) -> DataFrame:
@@ -67,7 +68,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, max_anchor_seeds: int =
         .mapInArrow(lambda batches: _matches(batches, min_words), _SEEDS)
     )
     spans = spare_name(docs, "spans")
-    found = aggregate(matches, ["doc_id", "text_key"], f"collect_set(shiftleft(start, 32) | stop) AS {spans}")
+    found = aggregate(matches, ["doc_id", "text_key"], f"collect_set(shiftleft(start, 32) + stop - start) AS {spans}")
     schema = "n_words bigint, n_removed bigint, kept_text string, repeats array<struct<start bigint, end bigint>>"
     return with_computed(attach(docs, materialize(found)), _cut_out, schema, spans).drop(spans)
 
@@ -149,22 +150,30 @@ class _Extension:
         return agreed
 
 
+def _occurrences(batches: Iterator[pa.RecordBatch], repeated: KeyFilter, window: int) -> Iterator[pa.RecordBatch]:
+    """The seeds of the repeated anchors, in bounded batches however long a text is."""
+    for rows in text_slices(batches):
+        words = split_words(rows["text"])
+        runs = winnow(words, window)
+        wanted = np.flatnonzero(repeated.passes(runs[0]))
+        for some in np.array_split(wanted, 1 + len(wanted) * window // _WORDS_PER_BATCH):
+            anchors, places, first, stop = (part[some] for part in runs)
+            owner = np.searchsorted(words.bounds, first, "right") - 1
+            origin, text = words.bounds[owner], words.passages(first, stop)
+            yield _rows(rows, owner, anchors, first - origin, stop - origin, places - first, text)
+
+
 def _seeds(
     batches: Iterator[pa.RecordBatch], repeated: KeyFilter, frequent: KeyFilter, window: int
 ) -> Iterator[pa.RecordBatch]:
+    """The seeds that have to travel, and the matches found among those of frequent anchors."""
+
     def compared(parts: list[pa.RecordBatch]) -> _Extension:
         return _Extension(pa.concat_batches(parts).sort_by([(name, "ascending") for name in _EARLIEST_FIRST]), window)
 
     waiting = []
-    for rows in text_slices(batches):
-        words = split_words(rows["text"])
-        runs = winnow(words, window)
-        wanted = repeated.passes(runs[0])
-        anchors, places, first, stop = (part[wanted] for part in runs)
-        owner = np.searchsorted(words.bounds, first, "right") - 1
-        origin = words.bounds[owner]
-        seeds = _rows(rows, owner, anchors, first - origin, stop - origin, places - first, words.passages(first, stop))
-        stays = frequent.passes(anchors)
+    for seeds in _occurrences(batches, repeated, window):
+        stays = frequent.passes(seeds["anchor"].to_numpy())
         yield seeds.filter(~stays)
         waiting.append(seeds.filter(stays))
         if sum(part.nbytes for part in waiting) > _WAITING_BYTES:
@@ -204,7 +213,8 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> list:
     words = split_words(texts)
     span_bounds, packed = list_parts(spans)
     origins, size = np.repeat(words.bounds[:-1], np.diff(span_bounds)), len(words.starts) + 1
-    opened, closed = (np.bincount(origins + edge, minlength=size) for edge in np.divmod(packed.to_numpy(), 1 << 32))
+    first, length = np.divmod(packed.to_numpy(), 1 << 32)
+    opened, closed = (np.bincount(origins + edge, minlength=size) for edge in (first, first + length))
     removed = np.cumsum(opened - closed)[:-1] > 0
 
     kept_bounds = offsets_of(~removed)[words.bounds]
@@ -212,6 +222,7 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> list:
     owners = words.owners()
     runs = run_starts(2 * owners + removed)
     starts, ends = runs[removed[runs]], np.append(runs, len(removed))[1:][removed[runs]]
-    repeats = pa.StructArray.from_arrays([edge - words.bounds[owners[starts]] for edge in (starts, ends)], ["start", "end"])
+    origins = words.bounds[owners[starts]]
+    repeats = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
     repeats = list_array(np.searchsorted(starts, words.bounds), repeats)
     return [words.counts(), words.counts() - np.diff(kept_bounds), kept.view(pa.string()), repeats]

@@ -100,15 +100,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(31)
 
 
-def extended(hashes: np.ndarray, by: np.ndarray) -> np.ndarray:
-    """The rolling hashes of sequences after one more element each."""
-    return hashes * _ODD + by
-
-
 def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """For each position, a hash of the `length` elements from there on. Missing ones count as zero."""
     padded = np.concatenate([hashes, np.zeros(length, np.uint64)])
     rolled = hashes
     for step in range(1, length):
-        rolled = extended(rolled, padded[step : step + len(hashes)])
+        rolled = rolled * _ODD + padded[step : step + len(hashes)]
     return mix(rolled)

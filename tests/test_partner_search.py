@@ -42,7 +42,7 @@ def test_suggestions_equal_brute_force_and_few_pairs_are_compared(spark, monkeyp
             expected.append((partner_id, position, match_id, edits, gap, swapped))
 
     compare, compared = suggestions.compared_fixtures, []
-    monkeypatch.setattr(suggestions, "compared_fixtures", lambda *given: compared.append(compare(*given)) or compared[0])
+    monkeypatch.setattr(suggestions, "compared_fixtures", lambda *args: compared.append(compare(*args)) or compared[0])
     partner = literal_table(spark, theirs, f"partner_match_id bigint, {FIXTURES}")
     unmapped = partner.selectExpr("partner_match_id", "bigint(NULL) AS match_id", "'unmapped' AS status")
     matches = literal_table(spark, ours, f"match_id bigint, {FIXTURES}")

@@ -52,7 +52,12 @@ PARTNER_RESULTS = {
     ],
     "partner_review_candidates": [(74, 1, 4, 0, 0, False), (74, 2, 5, 0, 0, False), (77, 1, 6, 5, 1, True)],
     "map_partner_teams": [(1, 10, 3, 3), (2, 20, 2, 2), (3, None, 0, 0)],
-    "map_partner_players": [(501, 101, 2, 2), (601, 201, 1, 1), (602, 201, 1, 1), *((n, None, 0, 0) for n in (502, 503, 504))],
+    "map_partner_players": [
+        (501, 101, 2, 2),
+        (601, 201, 1, 1),
+        (602, 201, 1, 1),
+        *((unlinked, None, 0, 0) for unlinked in (502, 503, 504)),
+    ],
     "player_identity_groups": [(101, 101, 2, 1), (111, 101, 2, 1), (121, 121, 1, 0), (201, 201, 1, 2)],
 }
 
@@ -64,7 +69,8 @@ def test_partner_mappings(spark, partner_feeds, name):
 
 def test_events_by_players_whom_the_roster_rules_out(spark, tmp_path):
     documents, events = two_matches()
-    events += [event(1, 8, 999, 10), event(1, 9, 999, 10), event(2, 2, 201, 10), event(3, 1, 101, 10), event(1, 10, None, 10)]
+    events += [event(1, 8, 999, 10), event(1, 9, 999, 10), event(2, 2, 201, 10)]
+    events += [event(3, 1, 101, 10), event(1, 10, None, 10)]
     found = QUERIES["check_event_rosters"](spark, write_feeds(tmp_path, match_info=documents, dynamic_events=events))
     assert_rows(found, [(1, 103, 10, "did_not_play", 1), (1, 999, 10, "not_listed", 2), (2, 201, 10, "other_team", 1)])
 
@@ -81,7 +87,10 @@ def test_pressing_by_third_divides_by_the_whole_season(spark, tmp_path):
     found = QUERIES["team_pressing_by_third"](spark, write_feeds(tmp_path, match_info=documents, dynamic_events=events))
     assert_rows(
         found,
-        [(20, "attacking_third", "South", 45.0, 3, 0, 1, 1, 1.75, 2.0), (20, None, "South", 45.0, 1, 1, 1, 0, None, 0.67)],
+        [
+            (20, "attacking_third", "South", 45.0, 3, 0, 1, 1, 1.75, 2.0),
+            (20, None, "South", 45.0, 1, 1, 1, 0, None, 0.67),
+        ],
     )
 
 
@@ -111,7 +120,10 @@ def test_changed_items_follow_the_stamp_in_either_direction(spark, tmp_path):
     feeds = write_feeds(
         tmp_path,
         match_index=[{"id": match, "last_modified": stamp} for match, stamp in index],
-        landed_files=[{"path": p, "size_bytes": 0, "landed_at": LANDED, "source_modified_at": s} for p, s in stamps.items()],
+        landed_files=[
+            {"path": path, "size_bytes": 0, "landed_at": LANDED, "source_modified_at": stamp}
+            for path, stamp in stamps.items()
+        ],
     )
     assert_rows(
         QUERIES["ingest_changed_items"](spark, feeds),

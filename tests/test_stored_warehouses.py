@@ -19,7 +19,8 @@ def delivery(folder, more_events=(), more_files=()):
     documents, events = two_matches()
     events += more_events
     files = offered(raw_files(documents, events) | dict(more_files))
-    return write_feeds(folder, provider_files=files, match_info=documents, dynamic_events=events, phases_of_play=[phase(1, 0, 10)])
+    loaded = {"match_info": documents, "dynamic_events": events, "phases_of_play": [phase(1, 0, 10)]}
+    return write_feeds(folder, provider_files=files, **loaded)
 
 
 def on_disk(warehouse):
@@ -91,7 +92,10 @@ def test_a_lost_run_shows_in_the_stored_layers(spark, warehouse, tmp_path):
 
 
 def test_the_catalogue_has_every_column_under_the_name_that_files_give_it(spark, tmp_path):
-    more = {"dynamic_events/more.csv": "match_id,Period,,it's `odd`\n1,2.5,x,yes\n1,,x,no\n", "dynamic_events/bare.csv": "new"}
+    more = {
+        "dynamic_events/more.csv": "match_id,Period,,it's `odd`\n1,2.5,x,yes\n1,,x,no\n",
+        "dynamic_events/bare.csv": "new",
+    }
     feeds = delivery(tmp_path, more_files=more)
     catalogue = {row[1:3]: (row[0], *row[3:]) for row in rows_of(queries.catalog_warehouse(spark, feeds))}
 
@@ -112,7 +116,8 @@ def test_cleaning_accounts_for_every_stored_row_and_spares_the_raw_files(spark,
     write_files(raw, {"match_info/1_match.json": "{}", "_incoming/left": "{"})
     for job in ("stream_ingest_event_files", "stream_distinct_events", "read_match_documents", "read_match_documents"):
         QUERIES[job](spark, feeds, warehouse_dir=warehouse.root)
-    assert {name for _, name in warehouse.tables()} == {"arrived_events", "keyless_events", "latest_events", "match_documents"}
+    names = {name for _, name in warehouse.tables()}
+    assert names == {"arrived_events", "keyless_events", "latest_events", "match_documents"}
     QUERIES["csv_header_drift"](spark, feeds)
 
     listed = rows_of(queries.clean_warehouse(spark, feeds, str(raw), warehouse.root))

@@ -59,16 +59,17 @@ def compared_fixtures(searches: DataFrame, offers: DataFrame, max_edits: int) ->
     the distinct names of a block are compared once, at half the distance, and fixtures meet only through those.
     """
     half = max_edits // 2
-    sides = f"stack(2, 1, first, second, {half}, 2, second, first, {max_edits - half - 1})"
-    theirs = searches.selectExpr("* EXCEPT (first, second)", f"{sides} AS (side, name, rest, allowed)")
-    ours = offers.selectExpr("* EXCEPT (first, second)", f"{sides} AS (side, our_name, our_rest, unused)").drop("unused")
+    sides = "stack(2, 1, first, second, 2, second, first)"
+    theirs = searches.selectExpr("* EXCEPT (first, second)", f"{sides} AS (side, name, rest)")
+    ours = offers.selectExpr("* EXCEPT (first, second)", f"{sides} AS (side, our_name, our_rest)")
 
     their_names = theirs.selectExpr("block", "name", "name AS text").distinct()
     our_names = ours.selectExpr("block", "our_name", "our_name AS text", "block AS day").distinct()
     names = candidate_pairs(their_names, our_names, half).distinct()
     names = names.selectExpr("day AS block", "name", "our_name", f"levenshtein(name, our_name, {half}) AS spent")
 
-    reaching = theirs.join(names, ["block", "name"]).where("spent BETWEEN 0 AND allowed")
+    allowed = f"if(side = 1, {half}, {max_edits - half - 1})"
+    reaching = theirs.join(names, ["block", "name"]).where(f"spent BETWEEN 0 AND {allowed}")
     pairs = salted_join(ours, reaching, ["block", "side", "our_name"], rows_per_task=FIXTURES_PER_TASK)
     edits = f"bigint(spent + nullif(levenshtein(rest, our_rest, {max_edits} - spent), -1)) AS edits"
-    return pairs.selectExpr("* EXCEPT (side, name, rest, allowed, our_name, our_rest, spent)", edits)
+    return pairs.selectExpr("* EXCEPT (side, name, rest, our_name, our_rest, spent)", edits)

@@ -33,14 +33,18 @@ def leftovers(warehouse: Warehouse, raw_zone: RawZone | None = None) -> DataFram
     Landed files are never among it, and nothing is deleted here.
     """
     spark = warehouse.spark
-    kinds = {"_progress": "stream_progress", "_draft": "draft"}
-    found = [(kinds.get(posixpath.basename(path).split("-")[0], "old_version"), path) for path in warehouse.unused_paths()]
+    found = [(_kind_of(path), path) for path in warehouse.unused_paths()]
     found += [("draft", path) for path in (raw_zone.unused_paths() if raw_zone else [])]
     found += [("scratch_step", path) for path in scratch_steps(spark)]
     sized = [(kind, path, *Folder(spark, path).usage()) for kind, path in found]
     return literal_table(spark, sized, "kind string, path string, files bigint, size_bytes bigint")
 
 
+def _kind_of(path: str) -> str:
+    label = posixpath.basename(path).split("-")[0]
+    return {"_progress": "stream_progress", "_draft": "draft"}.get(label, "old_version")
+
+
 def _describe(model: Model, rows: DataFrame) -> DataFrame:
     columns = [column for column in rows.schema if column.name not in _BOOKKEEPING and header_name(column)]
     facts = (

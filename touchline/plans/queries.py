@@ -54,7 +54,11 @@ def _store_from_events(documents: DataFrame, events: DataFrame, warehouse: Wareh
 
 
 def build_warehouse(
-    spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None, wide: bool = False, on_failure: OnFailure = _WARN
+    spark: SparkSession,
+    feed_dir: str,
+    warehouse_dir: str | None = None,
+    wide: bool = False,
+    on_failure: OnFailure = _WARN,
 ) -> DataFrame:
     """Build and check all ten models from the offered raw files, and list what was stored."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -63,7 +67,11 @@ def build_warehouse(
 
 
 def build_gated_by_checks(
-    spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None, wide: bool = False, on_failure: OnFailure = _WARN
+    spark: SparkSession,
+    feed_dir: str,
+    warehouse_dir: str | None = None,
+    wide: bool = False,
+    on_failure: OnFailure = _WARN,
 ) -> DataFrame:
     """Build from the offered raw files, skipping every model that depends on a failed one."""
     files_of, warehouse = Feeds(spark, feed_dir).required_files, Warehouse(spark, warehouse_dir)

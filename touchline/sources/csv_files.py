@@ -86,7 +86,8 @@ def lines(headed_files: DataFrame, carried: Sequence[str], with_header: bool = F
     marked = "(item.line_number AS line_number, item.line AS line, if(place = 0, header, NULL) AS header)"
     each_line = f"inline(transform({wanted}, (item, place) -> {marked}))"
     if "outsized" in headed_files.columns:
-        usual, large = (headed_files.where(size).selectExpr(*carried, each_line) for size in ("NOT outsized", "outsized"))
+        usual = headed_files.where("NOT outsized").selectExpr(*carried, each_line)
+        large = headed_files.where("outsized").selectExpr(*carried, each_line)
         found = usual.union(large.repartition("path", F.expr(f"line_number div {LINES_PER_SHARE}")))
     else:
         found = headed_files.selectExpr(*carried, each_line)

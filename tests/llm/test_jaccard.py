@@ -44,6 +44,8 @@ def tangled_texts():
     texts += [prose(8, length) for length in range(1, 40)]
     texts += [prose(rng.random(), rng.randrange(1, 25), vocabulary=2) for _ in range(120)]
     texts += [f"{prose(7, 60)} {prose(rng.random(), rng.randrange(12))}" for _ in range(80)]
+    # Outliers of a large group that link only with one another, through words that only they have.
+    texts += [f"{prose(2, 120)} {prose(-n, n)} {end}" for n in range(10, 30) for end in "xy"]
     return [*texts, "One  TWO", "one\ttwo", "É x", "é x", texts[0], texts[0]]
 
 
@@ -71,7 +73,7 @@ def test_a_large_group_of_near_copies_costs_in_proportion_to_its_size(spark, mon
     multiply, tile_sizes = jaccard._Product.multiply, []
 
     def counted(product, tiles, *arguments):
-        tile_sizes.extend(row[-1] for row in rows_of(tiles.groupBy("a", "a_block", "b", "b_block").count()))
+        tile_sizes.extend(row[-1] for row in rows_of(tiles.groupBy("group", "block", "partner_block").count()))
         return multiply(product, tiles, *arguments)
 
     monkeypatch.setattr(jaccard._Product, "multiply", counted)

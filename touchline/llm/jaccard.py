@@ -6,11 +6,13 @@ that product is too small to matter, so rows are grouped into blocks and only so
 1. Shingles are ordered rarest first. Two linked texts share one within a prefix whose length follows from
    their sizes (Bayardo and others, 2007; Xiao and others, 2008). Only these prefixes are shuffled, and only
    entries that share a column with a text of compatible size are kept.
-2. The texts that are left gather in families around a central text, and families are cut into blocks.
-3. A tile is multiplied, over whole shingle sets, if its two blocks share a prefix column within the size
-   bounds. Pairs below the overlap that their sizes demand are discarded inside the task.
+2. Texts that share a crowded column gather in families around a central text. Any other text is a group by
+   itself, so no column ever pairs more than a few texts.
+3. The product of the groups' prefixes accumulates overlap counts. Pairs of groups that cannot reach the overlap
+   which their sizes demand are discarded.
+4. Each group is multiplied with all its remaining partners over whole shingle sets, a block of each at a time.
 
-Equal texts are one row of A. Texts and shingles are identified by hashes of 64 and 59 bits.
+Equal texts are one row of A. Texts and shingles are identified by hashes of 64 and 58 bits.
 """
 
 from __future__ import annotations
@@ -36,9 +38,13 @@ from touchline.sources.scratch import materialize
 BLOCK_TEXTS = 256
 _SHINGLES_PER_TEXT = 1024
 _PANEL_COLUMNS = 4096
-_SHINGLE_BITS, _SKETCH_CELLS = 59, 1 << 22
-# A column with about this many entries is not brought together in one task.
-_CROWDED = 64
+_SHINGLE_BITS, _SKETCH_CELLS = 58, 1 << 22
+# Ranks below this go to shingles that were not seen to repeat.
+_FIRST_REPEATED_RANK = 16
+# A column with more entries than this is crowded.
+_FEW_TEXTS = 8
+# A column whose shingle was seen to repeat this often is never brought together in one task.
+_FREQUENT = 64
 
 
 def components(
@@ -64,8 +70,14 @@ def components(
     labelled = product.rows.where("size > 0").join(labels, "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     firsts = aggregate(labelled, ["component"], "min(struct(doc_id IS NULL, doc_id, node)) AS first", "count(*) AS n")
-    linked = labelled.join(firsts, "component").selectExpr(
-        "doc_id", "node", "size", "first.doc_id", "n", "doc_id <=> first.doc_id AND node = first.node"
+    # Spark can split a hot key when it joins a stored table, but not when it joins a fresh aggregate.
+    linked = labelled.join(materialize(firsts.where("n > 1")), "component", "left").selectExpr(
+        "doc_id",
+        "node",
+        "size",
+        "coalesce(first.doc_id, doc_id)",
+        "coalesce(n, 1)",
+        "n IS NULL OR doc_id <=> first.doc_id AND node = first.node",
     )
     wordless = product.rows.where("size = 0").selectExpr("doc_id", "node", "size", "doc_id", "1L", "true")
     return linked.union(wordless).toDF("doc_id", "text_key", "n_shingles", "component_id", "component_size", "is_first")
@@ -94,22 +106,30 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     kept = attach(docs, contested).where(f"{flag} IS NULL").drop(flag)
     if contested.where(flag).isEmpty():
         return kept
-    tied = attach(docs, contested.where(flag), "inner").drop(flag).select("doc_id", text_key(), F.struct("*").alias("row"))
+    repeated = attach(docs, contested.where(flag), "inner").drop(flag)
+    tied = repeated.select("doc_id", text_key(), F.struct("*").alias("row"))
     chosen = number_within(tied.withColumn("json", F.to_json("row")), ["doc_id", "text_key"], ["json"], limit=1)
     return kept.union(chosen.select("row.*"))
 
 
-def shingle_sets(texts: pa.Array, size: int, levels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The bounds and ascending shingle hashes of each text. `levels`, by sketch cell, go above the hash."""
+def shingle_sets(texts: pa.Array, size: int, ranks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds and ascending shingle hashes of each text.
+
+    Given the `ranks` of the sketch's cells, a shingle's rank goes above its hash. Among those not seen to repeat,
+    long ones rank first, because long words are rare.
+    """
     words = split_words(texts, ASCII_LOWER)
     counts = words.counts()
     # Blanks after each text complete the one shingle of a short text.
-    spaced = np.insert(words.hashes(), np.repeat(words.bounds[1:], size - 1), 0)
+    blanks = np.repeat(words.bounds[1:], size - 1)
     n_shingles = np.where(counts > 0, np.maximum(counts - size + 1, 1), 0)
     places = ranges(words.bounds[:-1] + (size - 1) * np.arange(len(counts)), n_shingles)
-    shingles = sequence_hashes(spaced, size)[places] >> np.uint64(64 - _SHINGLE_BITS)
-    if levels is not None:
-        shingles |= levels[shingles.view(np.int64) & _SKETCH_CELLS - 1].astype(np.uint64) << np.uint64(_SHINGLE_BITS)
+    shingles = sequence_hashes(np.insert(words.hashes(), blanks, 0), size)[places] >> np.uint64(64 - _SHINGLE_BITS)
+    if ranks is not None:
+        letters = offsets_of(np.insert(words.ends - words.starts, blanks, 0))
+        shortness = np.clip(22 - 2 * (letters[size:] - letters[:-size])[places] // size, 0, _FIRST_REPEATED_RANK - 1)
+        rank = np.maximum(ranks[shingles.view(np.int64) & _SKETCH_CELLS - 1], shortness)
+        shingles |= rank.view(np.uint64) << np.uint64(_SHINGLE_BITS)
     bounds = offsets_of(n_shingles)
     for start, stop in pairwise(bounds.tolist()):
         shingles[start:stop].sort()
@@ -125,91 +145,139 @@ class _Product:
             raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1")
         self._words, self._block_texts = shingle_words, block_texts
         self._ratio = Fraction(threshold).limit_denominator(1_000_000)
-        texts = keyed_texts(docs).withColumnRenamed("text_key", "node")
-        self.rows, sketch = _survey(texts, shingle_words)
-        self._entries = materialize(_shared_prefixes(texts, shingle_words, self._ratio, sketch))
+        self._texts = keyed_texts(docs).withColumnRenamed("text_key", "node")
+        self.rows, sketch = _measure(self._texts, shingle_words)
+        self._entries = materialize(_shared_prefixes(self._texts, shingle_words, self._ratio, sketch))
 
-        # A column votes for the text that has it earliest, which is the one with least of its own.
-        centres = aggregate(self._entries, ["shingle"], "max(struct(reach / size, node)).node AS centre")
-        voters = self._entries.join(centres, "shingle")
-        self._families = materialize(aggregate(voters, ["node", "size"], "mode(centre, true) AS family"))
-        wanted = KeyFilter(self._families.select("node")).may_hold(F.col("node"))
-        self._texts = materialize(texts.where(wanted).select("node", "text").dropDuplicates(["node"]))
+        # A crowded column votes for the text that has it earliest, which is the one with least of its own.
+        centre = "max(struct(rest / size, node)).node AS centre"
+        columns = aggregate(self._entries, ["shingle"], centre, "count(*) AS n")
+        voters = self._entries.join(materialize(columns.where(f"n > {_FEW_TEXTS}")), "shingle", "left")
+        families = aggregate(voters, ["node", "size"], "max(rest) AS rest", "mode(centre, true) AS group")
+        self._families = self._with_blocks(families.where("group IS NOT NULL"))
 
     def diagonal_tiles(self) -> DataFrame:
-        """Each block with itself. To connect a family's blocks, each also gets the centre and part of another."""
-        members = self._in_blocks(self._families.selectExpr("node", "size", "family AS group"))
+        """Each block of a family with itself. To connect the blocks, each also gets the centre and part of another."""
         borrower = "if(shiftright(node, 32) & 7 = 0, pmod(xxhash64(node), blocks), block)"
-        placed = members.selectExpr(
+        placed = self._families.withColumn("block", F.expr("pmod(node, blocks)")).selectExpr(
             "group", f"inline(array((node, block), (group AS node, block), (node, {borrower} AS block)))"
         )
-        return placed.selectExpr("group AS a", "block AS a_block", "group AS b", "block AS b_block", "node").distinct()
+        sides = "true AS on_left", "true AS on_right", "true AS own"
+        return placed.distinct().selectExpr("group", "block", "block AS partner_block", "node", *sides)
 
     def remaining_tiles(self, labels: DataFrame) -> DataFrame:
         """The tiles that may link texts which the (node, component) `labels` of the diagonal ones keep apart."""
         large = aggregate(labels, ["component"], "count(*) AS n").where(f"n > {self._block_texts // 4}")
-        settled = labels.join(large, "component", "left_semi")
-        cut_up = self._block_counts(self._families, "family").where("blocks > 1")
-        known = self._families.join(settled, "node", "left").join(cut_up, "family", "left")
-        group, is_open = "coalesce(component, xxhash64(family))", "component IS NULL AND blocks IS NOT NULL"
-        return self._tiles_between(materialize(known.selectExpr("node", "size", f"{group} group", f"{is_open} open")))
+        known = self._families.join(labels.join(materialize(large), "component", "left_semi"), "node", "left")
+        group, is_open = "coalesce(component, xxhash64(group))", "component IS NULL AND blocks > 1"
+        members = known.selectExpr("node", "size", "rest", f"{group} AS group", f"{is_open} AS open")
+        return self._tiles_between(self._with_blocks(members))
 
     def all_tiles(self) -> DataFrame:
-        return self._tiles_between(self._families.selectExpr("node", "size", "family AS group", "true AS open"))
+        return self._tiles_between(self._families.withColumn("open", F.lit(True)))
 
     def multiply(self, tiles: DataFrame, report: Callable[..., pa.Table], schema: str) -> DataFrame:
-        """What `report` makes of the links in each tile. Without `on_left`, a tile's texts are on both sides."""
+        """What `report` makes of the links in each tile. Only the texts that are in some tile are shuffled."""
         shingle_words, ratio = self._words, self._ratio
 
         def links(tile: pa.Table) -> pa.Table:
             bounds, shingles = shingle_sets(tile["text"].combine_chunks(), shingle_words)
-            sizes = np.diff(bounds)
-            on_left = tile["on_left"].to_numpy() if "on_left" in tile.column_names else np.ones(len(tile), bool)
-            left, right = np.flatnonzero(on_left), np.flatnonzero(on_left if on_left.all() else ~on_left)
+            nodes, own, sizes = tile["node"].to_numpy(), tile["own"].to_numpy(), np.diff(bounds)
+            left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("on_left", "on_right"))
             overlap = _overlaps(sizes, shingles, left, right)
             union = sizes[left, None] + sizes[right] - overlap
-            linked = overlap * ratio.denominator >= union * ratio.numerator
-            a, b = np.nonzero(np.triu(linked, 1) if on_left.all() else linked)
-            return report(tile["node"].to_numpy(), left[a], right[b], overlap[a, b] / union[a, b])
-
-        return tiles.join(self._texts, "node").groupBy("a", "a_block", "b", "b_block").applyInArrow(links, schema)
-
-    def _block_counts(self, members: DataFrame, key: str) -> DataFrame:
-        load = f"sum(greatest(size, {_SHINGLES_PER_TEXT})) / {_SHINGLES_PER_TEXT * self._block_texts}"
-        return aggregate(members, [key], f"ceil({load}) AS blocks")
-
-    def _in_blocks(self, members: DataFrame) -> DataFrame:
-        counted = members.join(self._block_counts(members, "group"), "group")
-        return counted.withColumn("block", F.expr("pmod(node, blocks)"))
-
-    def _tiles_between(self, groups: DataFrame) -> DataFrame:
-        """The members of the tiles between groups that share a column, and within groups that are still `open`."""
-        members = materialize(self._in_blocks(groups))
-        entries = self._entries.join(members.drop("size", "block"), "node")
-        cells = aggregate(entries, ["shingle", "group", "blocks", "open"], "min(size) AS size", "max(reach) AS reach")
-        # The smaller text of a link can reach its own size, so the left side needs only such cells.
-        within_bounds = "x.shingle = y.shingle AND x.size <= y.reach AND y.size <= x.reach AND x.size <= x.reach"
-        meeting = cells.alias("x").join(cells.alias("y"), F.expr(f"{within_bounds} AND (x.group <> y.group OR x.open)"))
-        ends = "(x.group AS group, x.blocks AS blocks), (y.group AS group, y.blocks AS blocks)"
-        tiles = (
-            meeting.selectExpr(f"least({ends}) AS low", f"greatest({ends}) AS high")
-            .distinct()
-            .selectExpr("low.group AS a", "explode(sequence(0, low.blocks - 1)) AS a_block", "high")
-            .selectExpr("a", "a_block", "high.group AS b", "explode(sequence(0, high.blocks - 1)) AS b_block")
-            .where("a <> b OR a_block <= b_block")
+            # Two texts of the tile's own group meet in both orders.
+            once = ~own[right] | (nodes[left, None] < nodes[right])
+            a, b = np.nonzero(once & (overlap * ratio.denominator >= union * ratio.numerator))
+            return report(nodes, left[a], right[b], overlap[a, b] / union[a, b])
+
+        tiles = materialize(tiles)
+        wanted = KeyFilter(tiles.select("node")).may_hold(F.col("node"))
+        texts = self._texts.where(wanted).select("node", "text").dropDuplicates(["node"])
+        return tiles.join(texts, "node").groupBy("group", "block", "partner_block").applyInArrow(links, schema)
+
+    def _blocks_needed(self) -> str:
+        return f"ceil(sum(greatest(size, {_SHINGLES_PER_TEXT})) / {_SHINGLES_PER_TEXT * self._block_texts})"
+
+    def _suffices(self, overlap: str, sizes: str) -> str:
+        """SQL: whether that overlap links two texts whose sizes add up to `sizes`."""
+        part, whole = self._ratio.numerator, self._ratio.denominator
+        return f"({overlap}) * {whole + part} >= ({sizes}) * {part}"
+
+    def _with_blocks(self, members: DataFrame) -> DataFrame:
+        """Add the number of `blocks` that each member's group is dealt into."""
+        members = materialize(members)
+        large = materialize(aggregate(members, ["group"], f"{self._blocks_needed()} AS blocks").where("blocks > 1"))
+        return members.join(large, "group", "left").fillna(1, "blocks")
+
+    def _partners(self, members: DataFrame) -> DataFrame:
+        """Each `group` and smaller `partner` whose prefixes overlap enough, with the least size in either.
+
+        A group is its own partner if it is still `open`. A text that is no group's member goes by its node.
+        """
+        part, whole = self._ratio.numerator, self._ratio.denominator
+        entries = self._entries.join(members.drop("size", "rest"), "node", "left")
+        side = "(coalesce(blocks, 0) AS blocks, coalesce(group, node) AS id) AS side"
+        spans = "min(size) AS least", "max(size) AS most", "max(rest) AS rest"
+        cells = aggregate(entries, ["shingle", side, "open"], *spans)
+        compatible = f"x.least * {part} <= y.most * {whole} AND y.least * {part} <= x.most * {whole}"
+        meet = f"x.shingle = y.shingle AND {compatible} AND (x.side > y.side OR x.side = y.side AND x.open)"
+        pairs = aggregate(
+            cells.alias("x").join(cells.alias("y"), F.expr(meet)),
+            ["x.side AS host", "y.side AS guest"],
+            "count(*) AS shared",
+            "min(x.least) AS group_size",
+            "min(y.least) AS partner_size",
+            "min(x.least + y.least) AS sizes",
+            f"(max(greatest(x.most, y.most)) * {part} - 1) div {whole} AS longest_suffix",
+            "max(least(x.rest, y.rest)) AS after_first",
+            "min(least(x.rest, y.rest)) AS after_last",
+        )
+        # Which shared entry is the last is known only for two single texts.
+        at_most = "least(shared + longest_suffix, 1 + after_first, if(host.blocks = 0, shared + after_last, NULL))"
+        return pairs.where(self._suffices(at_most, "sizes")).selectExpr(
+            "host.id AS group",
+            "greatest(1, host.blocks) AS blocks",
+            "guest.id AS partner",
+            "group_size",
+            "partner_size",
         )
-        sides = "array_distinct(array((a AS group, a_block AS block), (b AS group, b_block AS block)))"
-        filled = tiles.selectExpr("*", f"inline({sides})").join(members, ["group", "block"])
-        return filled.selectExpr("a", "a_block", "b", "b_block", "node", "group = a AND block = a_block AS on_left")
+
+    def _tiles_between(self, members: DataFrame) -> DataFrame:
+        """Each group's blocks against blocks made of all its partners, so it travels once for many small ones.
+
+        A member stays out if it has too much of its own to link with even the smallest text on the other side.
+        """
+        of_partner = members.selectExpr("group AS partner", "node", "size", "rest")
+        partners = self._partners(members).join(of_partner, "partner", "left")
+        partners = partners.where(f"node IS NULL OR {self._suffices('1 + rest', 'size + group_size')}")
+        text = "coalesce(node, partner) AS node", "coalesce(size, partner_size) AS size"
+        guests = materialize(partners.selectExpr("group", "blocks", *text, "partner = group AS own"))
+        load = f"{self._blocks_needed()} AS partner_blocks", "min(size) AS partner_size"
+        hosts = materialize(aggregate(guests, ["group", "blocks"], *load))
+        hosting = hosts.join(members.drop("blocks"), "group", "left")
+        left = hosting.where(f"node IS NULL OR {self._suffices('1 + rest', 'size + partner_size')}").selectExpr(
+            "group",
+            "pmod(coalesce(node, 0), blocks) AS block",
+            "explode(sequence(0, partner_blocks - 1)) AS partner_block",
+            "coalesce(node, group) AS node",
+            "true AS on_left",
+            "false AS on_right",
+            "true AS own",
+        )
+        right = guests.join(hosts.drop("blocks"), "group").selectExpr(
+            "group", "explode(sequence(0, blocks - 1))", "pmod(node, partner_blocks)", "node", "false", "true", "own"
+        )
+        return left.union(right)
 
 
-def _survey(texts: DataFrame, shingle_words: int) -> tuple[DataFrame, np.ndarray]:
+def _measure(texts: DataFrame, shingle_words: int) -> tuple[DataFrame, np.ndarray]:
     """(doc_id, node, size) for every row, and a fixed-size count sketch of the shingles that repeat in a slice.
 
     The sketch only sets the order of the columns. Any order gives the same links.
     """
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, 4 << 20):
             bounds, shingles = shingle_sets(rows["text"], shingle_words)
             shingles.sort()
@@ -220,7 +288,7 @@ def _survey(texts: DataFrame, shingle_words: int) -> tuple[DataFrame, np.ndarray
             yield pa.record_batch(lists, ["sized", "cells"])
 
     schema = "sized array<struct<doc_id bigint, node bigint, size bigint>>, cells array<struct<cell bigint, n bigint>>"
-    slices = materialize(texts.mapInArrow(survey, schema))
+    slices = materialize(texts.mapInArrow(measure, schema))
     filled = aggregate(slices.selectExpr("inline(cells)"), ["cell"], "sum(n) AS n").toArrow()
     sketch = np.zeros(_SKETCH_CELLS, np.int64)
     sketch[filled["cell"].to_numpy()] = filled["n"].to_numpy()
@@ -228,11 +296,15 @@ def _survey(texts: DataFrame, shingle_words: int) -> tuple[DataFrame, np.ndarray
 
 
 def _shared_prefixes(texts: DataFrame, shingle_words: int, ratio: Fraction, sketch: np.ndarray) -> DataFrame:
-    """(shingle, node, size, reach) for the prefix entries that may be the first one shared by a linked pair.
+    """(shingle, node, size, rest) for the prefix entries that a text of compatible size may share.
 
-    `reach` is the size of the largest text that could link through this entry and no earlier one.
+    `rest` is the number of the text's shingles that come after this one.
     """
-    levels = texts.sparkSession.sparkContext.broadcast(np.minimum(np.log2(sketch + 1), 31).astype(np.uint8))
+
+    def rank_of(count: np.ndarray | float) -> np.ndarray:
+        return np.where(count > 0, _FIRST_REPEATED_RANK + np.log2(np.clip(count, 1, 2.0**47)), 0).astype(np.uint8)
+
+    ranks = texts.sparkSession.sparkContext.broadcast(rank_of(sketch))
     part, whole = ratio.numerator, ratio.denominator
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,26 +313,25 @@ def _shared_prefixes(texts: DataFrame, shingle_words: int, ratio: Fraction, sket
             fresh = {node: place for place, node in enumerate(rows["node"].to_numpy().tolist()) if node not in seen}
             seen.update(fresh)
             rows = rows.take(pa.array(fresh.values(), pa.int64()))
-            bounds, shingles = shingle_sets(rows["text"], shingle_words, levels.value)
+            bounds, shingles = shingle_sets(rows["text"], shingle_words, ranks.value)
             sizes = np.diff(bounds)
             lengths = np.minimum(sizes, sizes * (whole - part) // whole + 1)
-            size, skipped = np.repeat(sizes, lengths), ranges(0, lengths)
             yield pa.record_batch(
                 {
                     "shingle": shingles[ranges(bounds[:-1], lengths)],
                     "node": np.repeat(rows["node"].to_numpy(), lengths),
-                    "size": size,
-                    "reach": (size - skipped) * (whole + part) // part - size,
+                    "size": np.repeat(sizes, lengths),
+                    "rest": np.repeat(sizes, lengths) - ranges(1, lengths),
                 }
             )
 
-    entries = texts.select("node", "text").mapInArrow(prefixes, "shingle bigint, node bigint, size bigint, reach bigint")
-    crowded_level = min(31, int(np.log2(max(_CROWDED, 8 * sketch.mean()))))
+    entries = texts.select("node", "text").mapInArrow(prefixes, "shingle bigint, node bigint, size bigint, rest bigint")
+    is_frequent = f"shiftrightunsigned(shingle, {_SHINGLE_BITS}) >= {rank_of(max(_FREQUENT, 8 * sketch.mean()))}"
     column = "OVER (PARTITION BY shingle, salt ORDER BY size, node)"
     has_neighbour = f"lag(node) {column} <> node OR lag(node) {column} IS NULL AND lead(node) {column} IS NOT NULL"
-    fits_neighbour = f"lag(size) {column} * {whole} >= size * {part} OR lead(size) {column} <= reach"
+    fits_neighbour = f"lag(size) {column} * {whole} >= size * {part} OR size * {whole} >= lead(size) {column} * {part}"
     return (
-        entries.selectExpr("*", f"if(shiftrightunsigned(shingle, {_SHINGLE_BITS}) >= {crowded_level}, node, NULL) salt")
+        entries.selectExpr("*", f"if({is_frequent}, node, NULL) AS salt")
         .withColumn("keep", F.expr(f"{has_neighbour} OR salt IS NOT NULL AND lag(node) {column} IS NULL"))
         .where("keep")
         .withColumn("keep", F.expr(f"salt IS NOT NULL OR {fits_neighbour}"))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from touchline.operators.relational import aggregate
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import Steps
 
 UNKNOWNS_PER_BLOCK = 1000
 
@@ -32,7 +32,8 @@ def solve_symmetric(
     the more couplings stay inside them, the fewer steps it takes.
     """
     sizes = aggregate(equations, ["xxhash64(family) AS kin"], f"ceil(count(*) / {unknowns_per_block}) AS blocks")
-    state = materialize(
+    steps = Steps()
+    state = stored = steps.store(
         equations.selectExpr("*", "xxhash64(family) AS kin")
         .join(sizes, "kin")
         .selectExpr(
@@ -46,19 +47,19 @@ def solve_symmetric(
         )
     )
     homes = state.selectExpr("unknown", "block")
-    couplings = materialize(couplings.join(homes, "unknown").join(homes.toDF("other", "other_block"), "other"))
+    couplings = steps.store(couplings.join(homes, "unknown").join(homes.toDF("other", "other_block"), "other"))
     within, across = couplings.where("block = other_block"), couplings.where("block <> other_block")
 
     last_energy = last_stride = None
     for _ in range(max_steps):
         blocks = state.groupBy("block").cogroup(within.groupBy("block"))
-        state = materialize(blocks.applyInArrow(_solve_block, f"{_STATE}, correction double"))
-        state = _with_product(state, across)
+        stored = steps.store(blocks.applyInArrow(_solve_block, f"{_STATE}, correction double"), stored)
+        state = _with_product(stored, across)
         worst, energy, curvature = state.selectExpr(
             "coalesce(max(abs(residual)), 0D)", "sum(residual * correction)", "sum(product * correction)"
         ).first()
         if worst <= tolerance:
-            return state.selectExpr("unknown", "x")
+            return steps.store(stored.select("unknown", "x"), stored, couplings)
 
         momentum = energy / last_energy if last_energy else 0.0
         stride = energy / (curvature - (momentum * energy / last_stride if last_stride else 0.0))

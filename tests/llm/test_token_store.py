@@ -59,7 +59,7 @@ def test_blocks_decode_without_one_another():
 
 @pytest.mark.parametrize("file", [WORDS, vocabulary_file("byte_bpe_50k.json")], ids=["drops spaces", "keeps spaces"])
 def test_the_encoder_agrees_with_its_library(file):
-    alphabet = [*"aB1 '\t\n\x01\x1c\x85 ́İΣ.é漢", "'s", "<|endoftext|>"]
+    alphabet = [*"aB1 '\t\n\x01\x1c\x85 ́İΣ.é漢", "'s", "<|endoftext|>", "<|ENDOFTEXT|>", "J\u030c", ",", "!$"]
     rng = np.random.default_rng(1)
     texts = ["".join(rng.choice(alphabet, size)) for size in rng.integers(0, 30, 800)]
     encoder = LibraryEncoder(file)

@@ -9,6 +9,7 @@ any file system, and split the frames among readers.
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from collections.abc import Callable, Iterator
 from functools import cached_property
@@ -25,7 +26,7 @@ from tokenizers import Tokenizer
 from touchline.llm import rans
 from touchline.llm.batches import binary_array, list_array, list_parts, offsets_of, share, text_slices, whole_text
 from touchline.llm.pieces import PieceCache
-from touchline.llm.words import split_words
+from touchline.llm.words import Words, split_words
 from touchline.operators.relational import aggregate, literal_table
 
 FRAME_IDS = 1 << 21
@@ -35,15 +36,20 @@ _PARTS = "part int, part_start bigint"
 # Frames are large and already compressed. Small row groups bound the memory of writers and readers.
 _CONTAINER = {"compression": "none", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
+_LETTER, _PUNCTUATION = 1, 2
+_CLASS_OF = dict.fromkeys(string.ascii_letters, _LETTER) | dict.fromkeys('!"#$%&()*,.:;?', _PUNCTUATION)
+_CLASSES = bytes(_CLASS_OF.get(chr(byte), 0) for byte in range(256))
+
 
 class LibraryEncoder:
     """The ids that a tokenizer file of the `tokenizers` library gives texts, without added special tokens.
 
     If the tokenizer drops white space, a text's ids are those of its words, and each distinct word is encoded
-    only once. Other tokenizers get whole texts.
+    only once. If it also ignores case and splits at punctuation, "Word," is encoded as "word" and ",", which
+    leaves fewer distinct pieces. A probe text tells which holds. Other tokenizers get whole texts.
     """
 
-    _PROBE = " it's  a\ntext,\t12 3 .\r\n"
+    _PROBE = " It's  A\nText,\t12 3 . UPPER!! e.g., Mr. Ab$$ É é.\r\n"
     _DIVIDER, _WORDS_PER_CALL = "\x01", 128
 
     def __init__(self, tokenizer_file: str):
@@ -51,9 +57,9 @@ class LibraryEncoder:
         self._cache = PieceCache()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if not self._drops_white_space:
+        if self._splitter is None:
             return pa.array(self._ids(texts.to_pylist()), pa.list_(pa.int32()))
-        words = split_words(texts)
+        words = self._splitter(texts)
         return self._cache.token_ids(words.strings(), words.bounds, lambda new: list(self._packed_ids(new)))
 
     @cached_property
@@ -65,9 +71,15 @@ class LibraryEncoder:
         return tokenizer
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        whole, *words = self._ids([self._PROBE, *self._PROBE.split()])
-        return whole == sum(words, [])
+    def _splitter(self) -> Callable[[pa.Array], Words] | None:
+        """The finest way of cutting a text that leaves the ids of the probe, and of all added tokens, unchanged."""
+        added = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = f"{self._PROBE} {added} {added.upper()}"
+        for split in (_bare_words, split_words):
+            whole, *pieces = self._ids([probe, *map(bytes.decode, split(pa.array([probe])).strings().to_pylist())])
+            if whole == [token for ids in pieces for token in ids]:
+                return split
+        return None
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -99,7 +111,7 @@ def write_tokens(
 
     def to_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset, waiting = 0, []
-        for rows in text_slices(batches, 2 << 20):
+        for rows in text_slices(batches, 4 << 20):
             bounds, ids = list_parts(shared.value(rows["text"]))
             doc_ids = pa.concat_arrays([rows["doc_id"]])
             waiting.append((doc_ids, np.diff(bounds) + 1, np.insert(ids.to_numpy(), bounds[1:], end_id)))
@@ -145,6 +157,18 @@ def read_tokens(spark: SparkSession, path: str, start: int = 0, stop: int = 1 <<
     )
 
 
+def _bare_words(texts: pa.Array) -> Words:
+    """Words without an initial ASCII capital, and cut where punctuation follows an ASCII letter."""
+    words = split_words(texts)
+    classes, data = np.frombuffer(words.data.tobytes().translate(_CLASSES), np.uint8), words.data.copy()
+    # Some accents compose only with a small letter, so a capital before anything but ASCII stays.
+    data[words.starts[(classes[words.starts] == _LETTER) & (data[words.starts + 1] < 128)]] |= ord("a") - ord("A")
+    cuts = np.flatnonzero((classes[:-1] == _LETTER) & (classes[1:] == _PUNCTUATION)) + 1
+    within = np.searchsorted(words.starts, cuts)
+    bounds = words.bounds + np.searchsorted(within, words.bounds, "right")
+    return Words(data, np.insert(words.starts, within, cuts), np.insert(words.ends, within - 1, cuts), bounds)
+
+
 def _frames(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_FRAMES).parquet(f"{path}/frames")
 

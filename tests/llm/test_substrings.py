@@ -56,10 +56,11 @@ def test_removal_equals_a_scan(spark, window, max_anchor_seeds):
 
 
 def test_results_do_not_depend_on_where_batches_end(spark, monkeypatch):
-    monkeypatch.setattr(substrings, "_WAITING_BYTES", 6000)
+    for limit, value in {"_WAITING_BYTES": 6000, "_WORDS_PER_BATCH": 400, "FILTER_CAPACITY": 150}.items():
+        monkeypatch.setattr(substrings, limit, value)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
     try:
-        assert_equals_scan(documents(spark, list(enumerate(overlapping_texts()))), 20, max_anchor_seeds=12)
+        assert_equals_scan(documents(spark, list(enumerate(overlapping_texts()))), 20, max_anchor_seeds=1)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from touchline.llm.batches import whole_text
 from touchline.operators.relational import aggregate
 
-# 64 MB, which lets through under 1% of other keys up to 40 million members, and 20% at 140 million.
+# 64 MB, which lets through under 1% of other keys at its capacity, and 20% at five times that.
 MAX_FILTER_WORDS = 1 << 23
+FILTER_CAPACITY = 30_000_000
 _BIT_FIELDS = (40, 46, 52, 58)
 
 
@@ -29,11 +30,12 @@ class KeyFilter:
     """A broadcast Bloom filter of the 64-bit hashes in a stored one-column table.
 
     Its size is bounded however many they are. It never misses a member, so an exact join behind it gives the
-    same result at any size, and an overfull filter merely saves less.
+    same result at any size, and an overfull filter merely saves less. More `bits_per_key` pay where far more keys
+    are tested than the filter has.
     """
 
-    def __init__(self, keys: DataFrame, max_words: int = MAX_FILTER_WORDS):
-        words = np.zeros(min(max_words, 1 << (keys.count() // 3).bit_length()), np.int64)
+    def __init__(self, keys: DataFrame, bits_per_key: int = 21, max_words: int = MAX_FILTER_WORDS):
+        words = np.zeros(min(max_words, 1 << (keys.count() * bits_per_key // 64).bit_length()), np.int64)
         bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {field}) & 63))" for field in _BIT_FIELDS)
         filled = aggregate(keys.toDF("key"), [f"key & {len(words) - 1}"], f"bit_or({bits})").toArrow()
         words[filled[0].to_numpy()] = filled[1].to_numpy()

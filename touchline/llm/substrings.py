@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import list_array, list_parts, offsets_of, run_starts, spare_name, text_slices, with_computed
-from touchline.llm.lookup import KeyFilter, attach, keyed_texts
+from touchline.llm.lookup import FILTER_CAPACITY, KeyFilter, attach, keyed_texts
 from touchline.llm.words import Words, mix, sequence_hashes, split_words
 from touchline.operators.relational import aggregate
 from touchline.sources.scratch import materialize
@@ -46,7 +46,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, max_anchor_seeds: int =
 
     A null text has no words. Null ids come last, and equal ids are ordered by a hash of the text. Rows with the
     same id and text are one document, and each gets its result. An anchor with over `max_anchor_seeds` counts
-    as frequent, which changes only the route that its seeds take.
+    as frequent, unless there are too many such, which changes only the route that its seeds take.
     """
     if min_words < 1:
         raise ValueError("A repeat needs at least one word")
@@ -59,6 +59,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, max_anchor_seeds: int =
     counts = aggregate(texts.select("text").mapInArrow(anchors, "anchor bigint"), ["anchor"], "count(*) AS n")
     counts = materialize(counts.where("n > 1"))
     repeated = KeyFilter(counts.select("anchor"))
+    # An overfull filter would send rare anchors the costlier way of frequent ones.
+    while counts.where(f"n > {max_anchor_seeds:d}").count() > FILTER_CAPACITY:
+        max_anchor_seeds = 4 * max_anchor_seeds + 1
     frequent = KeyFilter(counts.where(f"n > {max_anchor_seeds:d}").select("anchor"))
 
     matches = (

@@ -3,9 +3,9 @@
 With A the incidence matrix of texts by shingles, A times its transpose counts every overlap. Almost all of
 that product is too small to matter, so rows are grouped into blocks and only some tiles are computed:
 
-1. Shingles are ordered rarest first. Two linked texts share one within a prefix whose length follows from
-   their sizes (Bayardo and others, 2007; Xiao and others, 2008). Only these prefixes are shuffled, and only
-   entries that share a column with a text of compatible size are kept.
+1. Shingles are ordered rarest first. Two linked texts share several within a prefix whose length follows from
+   their sizes (Bayardo and others, 2007; Xiao and others, 2008; Wang and others, 2012). Only these prefixes are
+   shuffled, and a text is kept only if enough of its entries share a column with a text of compatible size.
 2. Texts that share a crowded column gather in families around a central text. Any other text is a group by
    itself, so no column ever pairs more than a few texts.
 3. The product of the groups' prefixes accumulates overlap counts. Pairs of groups that cannot reach the overlap
@@ -60,7 +60,8 @@ def components(
     of the text to decide `is_first`. Further columns are ignored.
 
     The diagonal tiles come first. Large components that they reveal need no further tiles within themselves, so
-    a group of near copies costs in proportion to its size and not to its pairs.
+    a group of near copies costs in proportion to its size. Only its members that narrowly miss the threshold are
+    still multiplied with all the others, in tiles of bounded size.
     """
     product = _Product(docs, shingle_words, threshold, block_texts)
     near = materialize(product.multiply(product.diagonal_tiles(), _spanning_links, "a bigint, b bigint"))
@@ -88,7 +89,7 @@ def similar_pairs(
 ) -> DataFrame:
     """(key_a, key_b, similarity) once for every link between different texts, under the rules of `components`.
 
-    The keys are its `text_key`. A group of near copies has quadratically many links, which it avoids.
+    The keys are its `text_key`. A group of near copies has quadratically many links, which `components` avoids.
     """
     product = _Product(docs, shingle_words, threshold, block_texts)
     return product.multiply(product.all_tiles(), _all_links, "key_a bigint, key_b bigint, similarity double")
@@ -216,6 +217,7 @@ class _Product:
         A group is its own partner if it is still `open`. A text that is no group's member goes by its node.
         """
         part, whole = self._ratio.numerator, self._ratio.denominator
+        suffix = self._ratio - _margin(self._ratio)
         entries = self._entries.join(members.drop("size", "rest"), "node", "left")
         side = "(coalesce(blocks, 0) AS blocks, coalesce(group, node) AS id) AS side"
         spans = "min(size) AS least", "max(size) AS most", "max(rest) AS rest"
@@ -229,7 +231,7 @@ class _Product:
             "min(x.least) AS group_size",
             "min(y.least) AS partner_size",
             "min(x.least + y.least) AS sizes",
-            f"(max(greatest(x.most, y.most)) * {part} - 1) div {whole} AS longest_suffix",
+            f"(max(greatest(x.most, y.most)) * {suffix.numerator} - 1) div {suffix.denominator} AS longest_suffix",
             "max(least(x.rest, y.rest)) AS after_first",
             "min(least(x.rest, y.rest)) AS after_last",
         )
@@ -295,6 +297,11 @@ def _measure(texts: DataFrame, shingle_words: int) -> tuple[DataFrame, np.ndarra
     return slices.selectExpr("inline(sized)"), sketch
 
 
+def _margin(ratio: Fraction) -> Fraction:
+    """Prefixes are longer than the least by this share of the set, so linked texts share more than that in them."""
+    return min((1 - ratio) / 5, ratio / 2)
+
+
 def _shared_prefixes(texts: DataFrame, shingle_words: int, ratio: Fraction, sketch: np.ndarray) -> DataFrame:
     """(shingle, node, size, rest) for the prefix entries that a text of compatible size may share.
 
@@ -305,7 +312,8 @@ def _shared_prefixes(texts: DataFrame, shingle_words: int, ratio: Fraction, sket
         return np.where(count > 0, _FIRST_REPEATED_RANK + np.log2(np.clip(count, 1, 2.0**47)), 0).astype(np.uint8)
 
     ranks = texts.sparkSession.sparkContext.broadcast(rank_of(sketch))
-    part, whole = ratio.numerator, ratio.denominator
+    part, whole, margin = ratio.numerator, ratio.denominator, _margin(ratio)
+    suffix = ratio - margin
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -315,7 +323,7 @@ def _shared_prefixes(texts: DataFrame, shingle_words: int, ratio: Fraction, sket
             rows = rows.take(pa.array(fresh.values(), pa.int64()))
             bounds, shingles = shingle_sets(rows["text"], shingle_words, ranks.value)
             sizes = np.diff(bounds)
-            lengths = np.minimum(sizes, sizes * (whole - part) // whole + 1)
+            lengths = np.minimum(sizes, sizes - (sizes * suffix.numerator - 1) // suffix.denominator)
             yield pa.record_batch(
                 {
                     "shingle": shingles[ranges(bounds[:-1], lengths)],
@@ -330,12 +338,15 @@ def _shared_prefixes(texts: DataFrame, shingle_words: int, ratio: Fraction, sket
     column = "OVER (PARTITION BY shingle, salt ORDER BY size, node)"
     has_neighbour = f"lag(node) {column} <> node OR lag(node) {column} IS NULL AND lead(node) {column} IS NOT NULL"
     fits_neighbour = f"lag(size) {column} * {whole} >= size * {part} OR size * {whole} >= lead(size) {column} * {part}"
+    shares_enough = f"count(*) OVER (PARTITION BY node) * {margin.denominator} > size * {margin.numerator}"
     return (
         entries.selectExpr("*", f"if({is_frequent}, node, NULL) AS salt")
         .withColumn("keep", F.expr(f"{has_neighbour} OR salt IS NOT NULL AND lag(node) {column} IS NULL"))
         .where("keep")
         .withColumn("keep", F.expr(f"salt IS NOT NULL OR {fits_neighbour}"))
         .where("keep")
+        .withColumn("keep", F.expr(shares_enough))
+        .where("keep")
         .drop("salt", "keep")
     )
 

@@ -52,23 +52,42 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
 
 def decode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add `decoded`, the bytes that `token_ids` stand for. Null gives no bytes; an unknown id is an error."""
-    by_rank = {rank: token for token, rank in ranks.items()}
-    vocabulary = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.large_binary())
+    vocabulary = _by_rank(ranks)
 
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             cuts = run_starts(list_parts(batch)[0][1:] // _IDS_PER_SLICE)
             for start, stop in pairwise([*cuts, len(batch)]):
-                bounds, ids = list_parts(batch[start:stop])
-                tokens = vocabulary.take(ids)
-                if tokens.null_count:
-                    raise ValueError("A token id is not in the vocabulary")
-                offsets, data = binary_parts(tokens)
-                yield binary_array(offsets[bounds], data).cast(pa.binary())
+                yield _spelled(batch[start:stop], vocabulary)
 
     return docs.withColumn("decoded", F.arrow_udf(spell, "binary")("token_ids"))
 
 
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """`encode` and then `decode` in one Python worker, which takes less memory than one for each."""
+    encoder, vocabulary = share(docs.sparkSession, Encoder(ranks, pattern)), _by_rank(ranks)
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        ids = encoder.value(texts)
+        return [ids, _spelled(ids, vocabulary)]
+
+    return with_computed(docs, both, "token_ids array<int>, decoded binary")
+
+
+def _by_rank(ranks: dict[bytes, int]) -> pa.Array:
+    tokens = {rank: token for token, rank in ranks.items()}
+    return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.large_binary())
+
+
+def _spelled(token_ids: pa.Array, vocabulary: pa.Array) -> pa.Array:
+    bounds, ids = list_parts(token_ids)
+    tokens = vocabulary.take(ids)
+    if tokens.null_count:
+        raise ValueError("A token id is not in the vocabulary")
+    offsets, data = binary_parts(tokens)
+    return binary_array(offsets[bounds], data).cast(pa.binary())
+
+
 class PairTable:
     """An open-addressing hash table from two neighbouring ids to the rank of the token they form."""
 

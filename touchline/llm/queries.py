@@ -27,13 +27,14 @@ def stored_token_ids(
     store_dir = store_dir or scratch_folder(spark, "tokens")
     encoder = token_store.LibraryEncoder(vocabulary_file(WORD_TOKENIZER, tokenizer_dir))
     token_store.write_tokens(read_table(spark, corpus_dir), store_dir, encoder, END_ID)
-    return token_store.read_tokens(spark, store_dir).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+    stored = token_store.read_tokens(spark, store_dir)
+    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def bpe_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     ranks = bpe.read_ranks(vocabulary_file(BYTE_RANKS, tokenizer_dir))
-    return bpe.decode(bpe.encode(read_table(spark, corpus_dir).select("doc_id", "text"), ranks), ranks).selectExpr(
+    return bpe.encode_and_decode(read_table(spark, corpus_dir).select("doc_id", "text"), ranks).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(concat_ws(' ', cast(token_ids AS array<string>)), 256) AS ids_sha256",

@@ -42,7 +42,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row (doc_id, token_ids, n_tokens), and in `round_trip` whether they decode to its text, null as empty."""
     ranks = bpe.read_ranks(vocabulary_file(BYTE_RANKS))
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), ranks), ranks).select(
+    return bpe.encode_and_decode(docs.select("doc_id", "text"), ranks).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -45,8 +45,8 @@ def test_hostile_null_tied_and_repeated_turns_read_back(spark):
 
     rows = [(rng.choice([None, *range(300)]), rng.choice([None, *range(6)]), role(), text()) for _ in range(1500)]
     rows += [*rows[:40], (400, 0, "assistant", "<" + "\\" * 200_000 + "say>"), (401, 0, "user", "no reply")]
-    rows += [(402, turn, role(), text()) for turn in range(150)]
-    examples = chat.expand_replies(crowded(turns(spark, rows)), keep_unanswered=True, examples_per_task=4)
+    rows += [(402, turn, role(), text()) for turn in range(500)]
+    examples = chat.expand_replies(crowded(turns(spark, rows)), keep_unanswered=True)
     assert_rows(chat.audit_examples(examples).drop("formatted_chars", "n_examples"), audited_by_hand(rows))
     assert examples.where(F.size(chat.read_turns(F.col("text"))) != F.col("n_turns")).isEmpty()
 

@@ -50,6 +50,11 @@ def test_built_in_operators_start_no_python(plan_of, name):
     assert not re.search("Python|Arrow|Pandas|SinglePartition|NestedLoop|Cartesian", plan_of(*BUILT_IN[name]))
 
 
+def test_short_conversations_are_expanded_and_read_back_after_one_shuffle(plan_of):
+    plan = plan_of("conversations", lambda turns: chat.audit_examples(chat.expand_in_parts(turns)[0]))
+    assert plan.count("Exchange") == 1
+
+
 def test_searches_neither_pair_nor_gather_everything(spark, sample_feeds, plan_of):
     items = read_table(spark, sample_feeds, "benchmark")
     for operator in (substrings.remove_repeats, lambda docs: decontamination.find_leaks(docs, items)):

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import whole_text
+from touchline.operators.relational import union_all
 
 OPEN, SAY, CLOSE = "<turn>", "<say>", "</turn>"
 _REST_OF_MARK = r"(\\*+(?:/?turn|say)>)"
@@ -24,9 +25,7 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"<\\{_REST_OF_MARK}", "<$1")
 
 
-def expand_replies(
-    turns: DataFrame, trainable_role: str = "assistant", keep_unanswered: bool = False, examples_per_task: int = 16
-) -> DataFrame:
+def expand_replies(turns: DataFrame, trainable_role: str = "assistant", keep_unanswered: bool = False) -> DataFrame:
     """One example for each turn of `trainable_role` among (conv_id, turn, role, text) rows.
 
     An example is (conv_id, n_turns, is_last, text, loss_start, loss_end). Its `text` has the first `n_turns`
@@ -35,10 +34,19 @@ def expand_replies(
 
     Turns are ordered by `turn`, null last, then by role and text; repeated rows are separate turns. A null
     role or text is empty, null ids form one conversation, and further columns are ignored.
+    The last example is the whole conversation, which therefore has to fit in one value.
+    """
+    return union_all(expand_in_parts(turns, trainable_role, keep_unanswered))
+
+
+def expand_in_parts(
+    turns: DataFrame, trainable_role: str = "assistant", keep_unanswered: bool = False, examples_per_task: int = 64
+) -> list[DataFrame]:
+    """The examples of `expand_replies` as two tables: those of short and those of long conversations.
 
-    The last example is the whole conversation, which therefore has to fit in one value. All its examples
-    together grow with the square of its length, so they are made `examples_per_task` at a time across the
-    cluster. Conversations with fewer are expanded where they are gathered, after a single shuffle.
+    Short ones are expanded where they are gathered, so grouping their examples by `conv_id` shuffles nothing.
+    A conversation's examples grow with the square of its length, so where there are over `examples_per_task`,
+    they are made that many at a time across the cluster.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     turn = F.struct(F.isnull("turn"), "turn", role.alias("role"), whole_text().alias("text"))
@@ -63,15 +71,7 @@ def expand_replies(
         .repartition("conv_id", "first")
         .drop("first")
     )
-    examples = planned.where(~is_long).unionByName(dealt).selectExpr("conv_id", "written", "last", "inline(targets)")
-    return examples.withColumn("text", F.expr("concat_ws('', slice(written, 1, n_turns))")).selectExpr(
-        "conv_id",
-        "bigint(n_turns) AS n_turns",
-        "n_turns = last AS is_last",
-        "text",
-        f"bigint(length(text) - {len(CLOSE)} - reply_chars) AS loss_start",
-        f"bigint(length(text) - {len(CLOSE)}) AS loss_end",
-    )
+    return [_examples(planned.where(~is_long)), _examples(dealt)]
 
 
 def read_turns(text: Column) -> Column:
@@ -118,5 +118,17 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     )
 
 
+def _examples(planned: DataFrame) -> DataFrame:
+    targets = planned.selectExpr("conv_id", "written", "last", "inline(targets)")
+    return targets.withColumn("text", F.expr("concat_ws('', slice(written, 1, n_turns))")).selectExpr(
+        "conv_id",
+        "bigint(n_turns) AS n_turns",
+        "n_turns = last AS is_last",
+        "text",
+        f"bigint(length(text) - {len(CLOSE)} - reply_chars) AS loss_start",
+        f"bigint(length(text) - {len(CLOSE)}) AS loss_end",
+    )
+
+
 def _written(turn: Column) -> Column:
     return F.concat(F.lit(OPEN), escape(turn["role"]), F.lit(SAY), escape(turn["text"]), F.lit(CLOSE))

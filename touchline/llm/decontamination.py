@@ -57,7 +57,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria(
     items = materialize(_hashed_items(items, criteria.seed_words))
     seeds = materialize(_rare_seeds(docs, items, criteria))
     (longest,) = items.selectExpr("coalesce(max(size(words)), 0)").first()
-    passages = materialize(_seeded_passages(docs, KeyFilter(seeds.select("gram")), criteria.seed_words, 2 * longest))
+    is_seed = KeyFilter(seeds.select("gram"), bits_per_key=512)
+    passages = materialize(_seeded_passages(docs, is_seed, criteria.seed_words, 2 * longest))
 
     hits = salted_join(passages.selectExpr("passage", "inline(hits)"), seeds, ["gram"])
     pairs = materialize(aggregate(hits, ["passage", "item"], "min(at) AS first_hit", "max(at) AS last_hit"))

@@ -43,6 +43,12 @@ def inferred_columns(files: DataFrame, file_type: FileType) -> dict[str, str]:
     return dict(sorted(inferred.collect()))
 
 
+def staged_columns(files: DataFrame, file_type: FileType, wide: bool) -> dict[str, str]:
+    """The declared columns. If `wide`, a pass over the files adds every further one with its inferred type."""
+    inferred = inferred_columns(files, file_type) if wide else {}
+    return {**file_type.columns, **{name: kind for name, kind in inferred.items() if name not in file_type.columns}}
+
+
 def read_with_inferred_types(files: DataFrame, file_type: FileType) -> DataFrame:
     """Read one type's files with no declared schema: every column of any file, typed from all its values."""
     return csv_files.read_columns(files, inferred_columns(files, file_type)).drop("_header", "_record", "_problems")

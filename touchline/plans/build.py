@@ -10,7 +10,7 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from touchline.ingest.loading import inferred_columns, load_documents
+from touchline.ingest.loading import load_documents, staged_columns
 from touchline.models.catalog import ALL_MODELS, CORE_MODELS, Model
 from touchline.operators.relational import aggregate, literal_table, union_all
 from touchline.quality.rules import check_results, never
@@ -106,9 +106,7 @@ def build_from_files(
     def read(files: DataFrame, kind: FileType) -> DataFrame:
         if kind is DOCUMENT_FILES:
             return load_documents(files, warehouse)
-        inferred = inferred_columns(files, kind) if wide else {}
-        further = {name: type_name for name, type_name in inferred.items() if name not in kind.columns}
-        return csv_files.read_columns(files, {**kind.columns, **further})
+        return csv_files.read_columns(files, staged_columns(files, kind, wide))
 
     def source(kind: FileType) -> Source:
         return partial(read, files_of(kind), kind)

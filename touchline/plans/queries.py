@@ -167,11 +167,12 @@ def update_warehouse(
     feed_dir: str,
     raw_dir: str | None = None,
     warehouse_dir: str | None = None,
+    wide: bool = False,
     on_failure: OnFailure = _WARN,
 ) -> DataFrame:
     """Pick up newly published matches, rebuild everything, and return the season mart."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    _judged(update.update_warehouse(Feeds(spark, feed_dir), RawZone(spark, raw_dir), warehouse), on_failure)
+    feeds, raw_zone, warehouse = Feeds(spark, feed_dir), RawZone(spark, raw_dir), Warehouse(spark, warehouse_dir)
+    _judged(update.update_warehouse(feeds, raw_zone, warehouse, wide=wide), on_failure)
     return warehouse.read("marts", "team_season_summary")
 
 

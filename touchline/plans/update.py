@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from touchline.ingest.landing import fetch_pending
-from touchline.ingest.loading import load_documents
+from touchline.ingest.loading import load_documents, staged_columns
 from touchline.models import staging
 from touchline.models.catalog import CORE_MODELS, PHASE_MODELS, Model
 from touchline.plans.build import BuildReport, build
@@ -28,16 +28,17 @@ class ReconciliationError(RuntimeError):
     """Rows went missing, or were multiplied, between two layers."""
 
 
-def updated_sources(feeds: Feeds, raw_zone: RawZone, warehouse: Warehouse) -> dict[str, DataFrame]:
+def updated_sources(feeds: Feeds, raw_zone: RawZone, warehouse: Warehouse, wide: bool = False) -> dict[str, DataFrame]:
     """Land the missing documents and event files, and return old and new rows as the sources of a build.
 
-    A new document replaces an earlier one with its id. Events are only added.
+    A new document replaces an earlier one with its id. Events are only added. With `wide`, every further name in
+    the new event files gets a typed column, which is null in the rows loaded earlier.
     """
     arrivals = _land(feeds, raw_zone, CORE_FILE_TYPES)
     new_documents, new_events = together(
         feeds.spark,
         lambda: load_documents(raw_zone.read(DOCUMENT_FILES, arrivals), warehouse),
-        lambda: _new_records(raw_zone, arrivals, EVENT_FILES),
+        lambda: _new_records(raw_zone, arrivals, EVENT_FILES, wide),
     )
     return {
         "documents": _combined(feeds.documents().join(new_documents, "id", "left_anti"), new_documents),
@@ -46,10 +47,10 @@ def updated_sources(feeds: Feeds, raw_zone: RawZone, warehouse: Warehouse) -> di
 
 
 def update_warehouse(
-    feeds: Feeds, raw_zone: RawZone, warehouse: Warehouse, models: Sequence[Model] = CORE_MODELS
+    feeds: Feeds, raw_zone: RawZone, warehouse: Warehouse, models: Sequence[Model] = CORE_MODELS, wide: bool = False
 ) -> BuildReport:
     """Land what is missing, and rebuild and check the models in full."""
-    return build(updated_sources(feeds, raw_zone, warehouse), warehouse, models)
+    return build(updated_sources(feeds, raw_zone, warehouse, wide), warehouse, models)
 
 
 def add_phases(feeds: Feeds, raw_zone: RawZone, warehouse: Warehouse) -> BuildReport:
@@ -69,8 +70,9 @@ def _land(feeds: Feeds, raw_zone: RawZone, file_types: Sequence[FileType]) -> Da
     return fetch_pending(index, listing, feeds.read("provider_files"), raw_zone, file_types)
 
 
-def _new_records(raw_zone: RawZone, arrivals: DataFrame, file_type: FileType) -> DataFrame:
-    return read_columns(raw_zone.read(file_type, arrivals), file_type.columns)
+def _new_records(raw_zone: RawZone, arrivals: DataFrame, file_type: FileType, wide: bool = False) -> DataFrame:
+    files = raw_zone.read(file_type, arrivals)
+    return read_columns(files, staged_columns(files, file_type, wide))
 
 
 def _combined(earlier: DataFrame, new: DataFrame) -> DataFrame:

@@ -138,6 +138,12 @@ def header_name(column: StructField) -> str:
     return column.metadata.get("header", column.name)
 
 
+def columns_of(rows: DataFrame) -> dict[str, str]:
+    """The `columns` that these rows were read with."""
+    own = (column for column in rows.schema if column.name not in READER_COLUMNS)
+    return {header_name(column): column.dataType.simpleString() for column in own}
+
+
 def headers_of(rows: DataFrame) -> DataFrame:
     """(path, header) of each file that gave some of the rows read here."""
     return rows.where("_header IS NOT NULL").selectExpr("_source_file AS path", "_header AS header")
@@ -145,7 +151,7 @@ def headers_of(rows: DataFrame) -> DataFrame:
 
 def with_further_values(rows: DataFrame, headers: DataFrame) -> DataFrame:
     """Add `_further`, a map of each record's filled fields that have no column, given `headers_of` their table."""
-    own = _array(header_name(column) for column in rows.schema if column.name not in READER_COLUMNS)
+    own = _array(columns_of(rows))
     located = "(name AS name, int(array_position(header, name)) - 1 AS place)"
     places = f"transform(array_except(header, {own}), name -> {located})"
     named = rows.join(headers.selectExpr("path AS _source_file", f"{places} AS _places"), "_source_file", "left")

@@ -7,7 +7,7 @@ by default it works off what has arrived and ends, and with `every` (such as '5
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -32,11 +32,19 @@ BatchFunction = Callable[[DataFrame, int], object]
 
 
 def ingest_files(
-    files: DataFrame, table: Table, file_type: FileType = EVENT_FILES, every: str | None = None
+    files: DataFrame,
+    table: Table,
+    file_type: FileType = EVENT_FILES,
+    every: str | None = None,
+    columns: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Append the typed rows of each arriving (path, content) file to `table`, exactly once."""
-    rows = csv_files.read_columns(files.where(file_type.matches("path")), file_type.columns)
-    return _append(rows, table, every)
+    """Append the typed rows of each arriving (path, content) file to `table`, exactly once.
+
+    A new table gets `columns`, by default the declared ones, and keeps them through every restart. Values under
+    any other name stay as text, for `csv_files.with_further_values`.
+    """
+    columns = csv_files.columns_of(table.read()) if table.exists() else columns or file_type.columns
+    return _append(csv_files.read_columns(files.where(file_type.matches("path")), columns), table, every)
 
 
 def set_aside_keyless_events(events: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:

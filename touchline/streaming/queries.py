@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.exact import sum_or_zero
+from touchline.ingest.loading import staged_columns
 from touchline.models.queries import stg_matches
 from touchline.operators.relational import aggregate
 from touchline.sources.feeds import Feeds
@@ -19,10 +20,16 @@ from touchline.streaming import jobs
 LAYER = "live"
 
 
-def stream_ingest_event_files(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load event files as they arrive, and summarise the stored rows by file, match and type."""
-    arrived = Warehouse(spark, warehouse_dir).table(LAYER, "arrived_events")
-    jobs.ingest_files(Feeds(spark, feed_dir).offered_files(EVENT_FILES, streaming=True), arrived).awaitTermination()
+def stream_ingest_event_files(
+    spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None, wide: bool = False
+) -> DataFrame:
+    """Load event files as they arrive, and summarise the stored rows by file, match and type.
+
+    With `wide`, a new table gets a typed column for every name in the files that are on offer when it starts.
+    """
+    feeds, arrived = Feeds(spark, feed_dir), Warehouse(spark, warehouse_dir).table(LAYER, "arrived_events")
+    columns = staged_columns(feeds.offered_files(EVENT_FILES), EVENT_FILES, wide and not arrived.exists())
+    jobs.ingest_files(feeds.offered_files(EVENT_FILES, streaming=True), arrived, columns=columns).awaitTermination()
     return aggregate(
         arrived.read(),
         ["_source_file", "match_id", "event_type"],

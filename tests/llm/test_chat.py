@@ -1,6 +1,7 @@
 """Every reply becomes one example that reads back exactly. All turns are made up for the tests."""
 
 import random
+from collections import defaultdict
 from hashlib import sha256
 
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def test_each_reply_has_all_turns_before_it_and_alone_is_trainable(spark):
     assert (first[43:45], second[102:103]) == ("🙂b", "c")
 
 
-def test_hostile_null_tied_and_repeated_turns_read_back(spark):
+def hostile_rows():
     rng = random.Random(0)
     parts = [chat.OPEN, chat.SAY, chat.CLOSE, *"<>\\/\n$é🙂", "<\\", "turn>", "say>", "\\### Assistant: "]
 
@@ -45,12 +46,35 @@ def test_hostile_null_tied_and_repeated_turns_read_back(spark):
 
     rows = [(rng.choice([None, *range(300)]), rng.choice([None, *range(6)]), role(), text()) for _ in range(1500)]
     rows += [*rows[:40], (400, 0, "assistant", "<" + "\\" * 200_000 + "say>"), (401, 0, "user", "no reply")]
-    rows += [(402, turn, role(), text()) for turn in range(500)]
+    return rows + [(402, turn, role(), text()) for turn in range(500)]
+
+
+def test_hostile_null_tied_and_repeated_turns_read_back(spark):
+    rows = hostile_rows()
     examples = chat.expand_replies(crowded(turns(spark, rows)), keep_unanswered=True)
     assert_rows(chat.audit_examples(examples).drop("formatted_chars", "n_examples"), audited_by_hand(rows))
     assert examples.where(F.size(chat.read_turns(F.col("text"))) != F.col("n_turns")).isEmpty()
 
 
+def test_offsets_stand_for_the_same_examples(spark, many_partitions):
+    said, so_far, rebuilt = crowded(turns(spark, hostile_rows())), defaultdict(str), []
+    pieces = chat.expand_to_offsets(said, turns_per_block=7).orderBy("n_turns")
+    for conv_id, n_turns, piece, loss_start, loss_end in rows_of(pieces):
+        so_far[conv_id] += piece
+        if (loss_start, loss_end) != (None, None):
+            rebuilt.append((conv_id, n_turns, so_far[conv_id], loss_start, loss_end))
+    assert_rows(chat.expand_replies(said).drop("is_last"), rebuilt)
+
+
+def test_the_offsets_of_one_huge_conversation_are_spread_over_tasks(spark, many_partitions):
+    said = spark.range(600_000).selectExpr("1L AS conv_id", "id AS turn", "'assistant' AS role", "'x' AS text")
+    by_task = chat.expand_to_offsets(said).withColumn("task", F.spark_partition_id()).groupBy("task")
+    _, sizes, ends = zip(*rows_of(by_task.agg(F.count("*"), F.max("loss_end"))))
+    assert sum(sizes) == 600_000 and max(sizes) < 200_000
+    assert max(ends) == 600_000 * len("<turn>assistant<say>x</turn>") - len(chat.CLOSE)
+
+
 def test_nothing_to_train_on(spark):
+    assert rows_of(chat.expand_to_offsets(turns(spark, []))) == []
     assert rows_of(chat.expand_replies(turns(spark, [(1, 0, "user", "hello")]))) == []
     assert rows_of(chat.audit_examples(chat.expand_replies(turns(spark, [])))) == []

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import whole_text
-from touchline.operators.relational import union_all
+from touchline.operators.ranking import with_position
+from touchline.operators.relational import aggregate, union_all
 
 OPEN, SAY, CLOSE = "<turn>", "<say>", "</turn>"
 _REST_OF_MARK = r"(\\*+(?:/?turn|say)>)"
@@ -34,7 +35,8 @@ def expand_replies(turns: DataFrame, trainable_role: str = "assistant", keep_una
 
     Turns are ordered by `turn`, null last, then by role and text; repeated rows are separate turns. A null
     role or text is empty, null ids form one conversation, and further columns are ignored.
-    The last example is the whole conversation, which therefore has to fit in one value.
+    The last example is the whole conversation, which therefore has to fit in one value. `expand_to_offsets` has
+    no such limit.
     """
     return union_all(expand_in_parts(turns, trainable_role, keep_unanswered))
 
@@ -48,9 +50,7 @@ def expand_in_parts(
     A conversation's examples grow with the square of its length, so where there are over `examples_per_task`,
     they are made that many at a time across the cluster.
     """
-    role = F.coalesce(F.col("role").cast("string"), F.lit(""))
-    turn = F.struct(F.isnull("turn"), "turn", role.alias("role"), whole_text().alias("text"))
-    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct(*_turn_order()))).alias("turns"))
 
     def target(turn: Column, place: Column) -> Column:
         trainable = turn["role"] == trainable_role
@@ -74,6 +74,37 @@ def expand_in_parts(
     return [_examples(planned.where(~is_long)), _examples(dealt)]
 
 
+def expand_to_offsets(turns: DataFrame, trainable_role: str = "assistant", turns_per_block: int = 10_000) -> DataFrame:
+    """The examples of `expand_replies`, under its rules, with every turn written only once.
+
+    Each turn gives (conv_id, n_turns, piece, loss_start, loss_end), where `n_turns` is its place in the
+    conversation. A reply stands for the example whose text is all pieces up to its own, and the loss offsets count
+    within that text. Other turns have null offsets.
+
+    Turns are numbered by a range sort and summed in blocks, so no conversation is gathered, whatever its size.
+    """
+    said = turns.select("conv_id", *_turn_order(), F.spark_partition_id().alias("origin"))
+    pieces = with_position(said, said.columns).select(
+        F.expr(f"(conv_id AS conv_id, position div {turns_per_block:d} AS number) AS block"),
+        "position",
+        _written(F.struct("role", "text")).alias("piece"),
+        F.when(F.col("role") == trainable_role, F.length(escape(F.col("text")))).alias("reply_chars"),
+    )
+    over_blocks = "OVER (PARTITION BY block.conv_id ORDER BY block.number)"
+    before = aggregate(pieces, ["block"], "count(*) AS turns", "sum(length(piece)) AS chars").selectExpr(
+        "block", *(f"sum({name}) {over_blocks} - {name} AS {name}_before" for name in ("turns", "chars"))
+    )
+    in_block = "OVER (PARTITION BY block ORDER BY position)"
+    text_end = f"chars_before + sum(length(piece)) {in_block} - {len(CLOSE)}"
+    return pieces.join(before, "block").selectExpr(
+        "block.conv_id",
+        f"turns_before + count(*) {in_block} AS n_turns",
+        "piece",
+        f"{text_end} - reply_chars AS loss_start",
+        f"if(reply_chars IS NULL, NULL, {text_end}) AS loss_end",
+    )
+
+
 def read_turns(text: Column) -> Column:
     """The (role, text) of each turn in an example, as they were before formatting."""
     pieces = F.split(text, CLOSE)
@@ -118,6 +149,11 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     )
 
 
+def _turn_order() -> list[Column]:
+    role = F.coalesce(F.col("role").cast("string"), F.lit(""))
+    return [F.isnull("turn").alias("unnumbered"), F.col("turn"), role.alias("role"), whole_text().alias("text")]
+
+
 def _examples(planned: DataFrame) -> DataFrame:
     targets = planned.selectExpr("conv_id", "written", "last", "inline(targets)")
     return targets.withColumn("text", F.expr("concat_ws('', slice(written, 1, n_turns))")).selectExpr(

@@ -1,7 +1,9 @@
 """Alignments equal the textbook recurrence, and leaks are caught however they are dressed."""
 
 import random
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 
 from tests.llm.corpus import ODD_ROWS, assert_further_columns_kept, crowded, documents, edited, prose
@@ -35,6 +37,17 @@ def test_alignment_equals_the_recurrence():
         assert best["score"] == smith_waterman(item, passage) == smith_waterman(item, stretch)
 
 
+def test_a_large_batch_is_aligned_in_less_memory_than_it_takes_itself():
+    words = np.arange(20_000)
+    passages, copied = pa.array([words] * 200), pa.array([words[at : at + 5] for at in range(200)])
+    tracemalloc.start()
+    aligned = align(copied, passages)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert aligned.to_pylist() == [{"score": 5 * MATCH, "start": at, "end": at + 5} for at in range(200)]
+    assert peak < passages.nbytes / 2
+
+
 def test_exact_edited_and_partial_copies_are_found_and_clean_rows_are_not(spark):
     words = ITEM.split()
     leaky = [

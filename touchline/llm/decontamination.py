@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from touchline.operators.skew import salted_join
 from touchline.sources.scratch import materialize
 
 MATCH, MISMATCH, GAP = 2, 1, 1
+_ALIGNED_WORDS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -99,8 +101,17 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, criteria: Criteria = Cr
 def align(items: pa.Array, passages: pa.Array) -> pa.Array:
     """(score, start, end) of the best local alignment of each item's words within its passage.
 
-    The score matrices of all pairs lie side by side and are filled one item word at a time. A cell packs its
-    score above the place where its alignment starts, so no traceback is needed.
+    Pairs are taken a bounded number of passage words at a time, so memory does not grow with the batch.
+    """
+    filled = list_parts(passages)[0][:-1] // _ALIGNED_WORDS
+    cuts = [0, *np.flatnonzero(np.diff(filled)) + 1, len(passages)]
+    return pa.concat_arrays([_align_together(items[low:high], passages[low:high]) for low, high in pairwise(cuts)])
+
+
+def _align_together(items: pa.Array, passages: pa.Array) -> pa.Array:
+    """The score matrices of all pairs lie side by side and are filled one item word at a time.
+
+    A cell packs its score above the place where its alignment starts, so no traceback is needed.
     """
     longest_first = np.argsort(-np.diff(list_parts(items)[0]), kind="stable")
     item_bounds, item_words = map(np.asarray, list_parts(items.take(longest_first)))

@@ -14,8 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Event tables compress about tenfold. Judging them by file size alone would broadcast too much.
     "spark.sql.sources.fileCompressionFactor": "10",
-    # A write into a few partitions, such as passed and quarantined, then needs no sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A task sorts all its remaining rows once it has this many files open. Staged events need five.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
     # One build compiles more than the default hundred classes, and would evict its own.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM needs some twenty seconds to optimise one fused method over all event columns, and the stage

@@ -62,9 +62,11 @@ def with_headers(files: DataFrame) -> DataFrame:
     """Each file's path, `header` names, the header's line number, and its `body` from there on."""
     carried = [name for name in ("path", "outsized") if name in files.columns]
     without_mark = r"if(startswith(content, '\uFEFF'), substring(content, 2), content)"
+    # Looking for one byte is far quicker than a replacement that finds nothing.
+    unix_lines = rf"if(contains(content, '\r'), replace({without_mark}, '\r\n', '\n'), {without_mark})"
     first_line = r"substring_index(body, '\n', 1)"
     return (
-        files.selectExpr(*carried, rf"replace({without_mark}, '\r\n', '\n') AS text")
+        files.selectExpr(*carried, f"{unix_lines} AS text")
         .selectExpr("*", r"trim(LEADING '\n' FROM text) AS body")
         .selectExpr(
             "* EXCEPT (text)",

@@ -5,6 +5,7 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.builders import write_feeds
 from touchline.session import get_session
+from touchline.sources import scratch
 from touchline.sources.raw_zone import RawZone
 from touchline.sources.warehouse import Warehouse
 
@@ -50,6 +51,13 @@ def raw_zone(spark, tmp_path):
     return RawZone(spark, str(tmp_path / "raw"))
 
 
+@pytest.fixture
+def own_scratch(spark, monkeypatch):
+    """A new part of the shared folder, for tests that count stored steps while other sessions may be running."""
+    folder = scratch.scratch_folder(spark, "test")
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: folder)
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep Spark from merging the partitions of these tiny shuffles, as it could not on a large table."""

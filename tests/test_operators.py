@@ -102,6 +102,7 @@ def test_each_point_gets_the_latest_interval_that_holds_it(spark, rng):
 
 
 @pytest.mark.parametrize("edges_per_task", [0, 40, 10_000])
+@pytest.mark.usefixtures("own_scratch")
 def test_components_of_a_long_chain_a_star_and_random_edges(spark, rng, edges_per_task):
     edges = [(n, n + 1) for n in range(150)] + [(2**62, n) for n in range(200, 400)] + [(-1, -1), (-5, -4), (-4, -5)]
     edges += [(rng.randrange(500, 700), rng.randrange(500, 700)) for _ in range(110)]

@@ -111,6 +111,7 @@ def test_the_catalogue_has_every_column_under_the_name_that_files_give_it(spark,
     assert sum(facts[4] for facts in catalogue.values()) == 54 - 3
 
 
+@pytest.mark.usefixtures("own_scratch")
 def test_cleaning_accounts_for_every_stored_row_and_spares_the_raw_files(spark, warehouse, tmp_path):
     feeds, raw = delivery(tmp_path / "feeds", [event(1, None, 101, 10)]), tmp_path / "raw"
     write_files(raw, {"match_info/1_match.json": "{}", "_incoming/left": "{"})

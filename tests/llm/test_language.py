@@ -36,7 +36,8 @@ def model(examples):
     return language.fit(crowded(examples), docs_per_language=20, steps=30)
 
 
-def test_forward_backward_equals_enumeration():
+@pytest.mark.parametrize("row_steps", [1, 2, 3, 128])
+def test_forward_backward_equals_enumeration(row_steps):
     rng, lengths = np.random.default_rng(0), np.array([4, 1, 3])
     scores, transitions = 3 * rng.normal(size=(3, 8)), rng.normal(size=(3, 3))
     marginals, moves = np.zeros((3, 8)), np.zeros((3, 3))
@@ -47,11 +48,26 @@ def test_forward_backward_equals_enumeration():
         for path, weight in zip(paths, weights / weights.sum()):
             marginals[path, range(start, stop)] += weight
             np.add.at(moves, (path[:-1], path[1:]), weight)
-    posterior = Posterior(scores, lengths, transitions)
+    posterior = Posterior(scores, lengths, transitions, row_steps)
     assert np.allclose(posterior.marginals(), marginals, atol=1e-5)
     assert np.allclose(posterior.expected_transitions(), moves, atol=1e-5)
 
 
+@pytest.mark.parametrize(("evidence", "persistence"), [(3, 2), (0.1, 4), (0.02, 9)])
+def test_folding_long_sequences_changes_nothing(evidence, persistence):
+    lengths = np.array([0, 700, 1, 16, 0, 17, 32, 300])
+    scores = evidence * np.random.default_rng(1).normal(size=(4, lengths.sum()))
+    folded, whole = (Posterior(scores, lengths, persistence * np.eye(4), row_steps) for row_steps in (16, 700))
+    assert np.allclose(folded.marginals(), whole.marginals(), atol=1e-4)
+    assert np.allclose(folded.expected_transitions(), whole.expected_transitions(), rtol=1e-3)
+
+
+def test_ambiguous_words_follow_their_neighbours_wherever_they_stand_in_a_long_text(spark, model):
+    rows = [(n, f"{word} " * n + "la la la") for n in range(120, 135) for word in ("kiku", "bobe", "жиши")]
+    found = language.identify(documents(spark, rows), model)
+    assert_rows(found.selectExpr("doc_id", "explode(segments.n_words)"), [(n, n + 3) for n, _ in rows])
+
+
 def test_fitting_is_repeatable_and_learns_that_languages_persist(examples, model):
     assert model.languages == ["aa", "bb", "cc"]
     assert model.transitions.argmax(axis=1).tolist() == [0, 1, 2]

@@ -4,17 +4,29 @@ from __future__ import annotations
 
 import numpy as np
 
+from touchline.llm.batches import ranges
+
+# A longer sequence is folded into rows of this many elements, so that long and short ones batch together.
+ROW_STEPS = 128
+# A message that changes by less than this share has settled. That is near the precision of its floats.
+_SETTLED = 1e-5
+
 
 class Posterior:
     """The label probabilities of sequences that lie end to end.
 
     `scores` has a row per label and a column per element, `lengths` cuts the columns into sequences, and
-    `transitions[a, b]` scores label b right after label a. The passes step through all sequences together
-    and rescale at every step, so nothing underflows.
+    `transitions[a, b]` scores label b right after label a. The passes step through all rows together and rescale
+    at every step, so nothing underflows. Messages are then carried across each fold for as far as they change
+    anything, so the result is that of the whole sequence, whatever `row_steps` is.
     """
 
-    def __init__(self, scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray):
+    def __init__(self, scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray, row_steps: int = ROW_STEPS):
+        n_rows = -(-lengths // row_steps)
+        skipped = ranges(0, n_rows) * row_steps
+        lengths = np.minimum(np.repeat(lengths, n_rows) - skipped, row_steps)
         labels, steps = len(scores), int(lengths.max(initial=0))
+        self._continuing = np.flatnonzero(skipped)
         self._present = np.arange(steps) < lengths[:, None]
         self._moves = np.exp(transitions - transitions.max()).astype(np.float32)
         padded = np.ones((labels, len(lengths), steps), np.float32)
@@ -29,6 +41,8 @@ class Posterior:
         for step in range(steps - 1, 0, -1):
             ahead = self._moves @ (self._potentials[step] * self._backward[step])
             self._backward[step - 1] = np.where(self._present[:, step], ahead / ahead.sum(axis=0), 1)
+        self._carry_forward()
+        self._carry_backward()
 
     def marginals(self) -> np.ndarray:
         """The probability of each label at each element, shaped like the scores."""
@@ -37,6 +51,40 @@ class Posterior:
 
     def expected_transitions(self) -> np.ndarray:
         """How often each label is expected right after each other one."""
-        before, after = self._forward[:-1], (self._potentials * self._backward)[1:]
-        weight = self._present.T[1:] / (before * (self._moves @ after)).sum(axis=1)
-        return np.einsum("tas,tbs->ab", before * weight[:, None], after) * self._moves
+
+        def expected(before: np.ndarray, after: np.ndarray, present: np.ndarray | bool) -> np.ndarray:
+            weight = present / (before * (self._moves @ after)).sum(axis=1)
+            return np.einsum("tas,tbs->ab", before * weight[:, None], after) * self._moves
+
+        ahead, rows = self._potentials * self._backward, self._continuing
+        at_folds = expected(self._forward[-1:, :, rows - 1], ahead[:1, :, rows], True)
+        return expected(self._forward[:-1], ahead[1:], self._present.T[1:]) + at_folds
+
+    def _carry_forward(self) -> None:
+        rows = self._continuing
+        while len(rows):
+            message = self._forward[-1][:, rows - 1]
+            for potentials, stored in zip(self._potentials, self._forward):
+                rows, message = _revise(stored, rows, potentials[:, rows] * (self._moves.T @ message))
+                if not len(rows):
+                    return
+            rows = np.intersect1d(rows + 1, self._continuing)
+
+    def _carry_backward(self) -> None:
+        rows = self._continuing - 1
+        while len(rows):
+            ahead = self._potentials[0][:, rows + 1] * self._backward[0][:, rows + 1]
+            for potentials, stored in zip(self._potentials[::-1], self._backward[::-1]):
+                rows, message = _revise(stored, rows, self._moves @ ahead)
+                if not len(rows):
+                    return
+                ahead = potentials[:, rows] * message
+            rows = np.intersect1d(rows, self._continuing) - 1
+
+
+def _revise(stored: np.ndarray, rows: np.ndarray, message: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rescale and store the messages of these rows. Return the rows in which they changed, and the messages there."""
+    message = message / message.sum(axis=0)
+    changed = (np.abs(message - stored[:, rows]) > _SETTLED * message).any(axis=0)
+    stored[:, rows] = message
+    return rows[changed], message[:, changed]

@@ -3,7 +3,7 @@
 A linear-chain conditional random field scores each word by its prefixes, suffixes, byte n-grams and the
 lexicons that list it, and learns how readily the language changes between words. It is fitted on a bounded
 sample, from which runs of different languages are spliced into code-switched sequences with known labels.
-Labelling is a plain map over whole texts, without a shuffle.
+Labelling is a plain map without a shuffle, in which each whole text is one chain.
 """
 
 from __future__ import annotations
@@ -17,15 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.batches import binary_parts, list_array, ranges, run_starts, share, spare_name, with_computed
+from touchline.llm.batches import binary_parts, list_array, run_starts, share, spare_name, with_computed
 from touchline.llm.crf import Posterior
 from touchline.llm.words import Words, plain_words
 from touchline.operators.ranking import number_within
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
-# A text is labelled as consecutive chains of this many words, so that long and short texts batch together.
-CHAIN_WORDS = 128
 
 _FEATURE_BITS, _AFFIX_BYTES, _GRAM_BYTES = 17, 4, (2, 3)
 _LEXICON_WORDS, _LEXICON_MIN_COUNT = 2000, 3
@@ -134,8 +132,7 @@ class LanguageModel:
     def _marginals(self, words: Words) -> np.ndarray:
         coded = words.strings().dictionary_encode()
         scores = self._scores(*self._features(coded.dictionary)).take(coded.indices.to_numpy(), axis=1)
-        chain_starts = np.flatnonzero(ranges(0, words.counts()) % CHAIN_WORDS == 0)
-        return Posterior(scores, np.diff(chain_starts, append=len(coded)), self.transitions).marginals()
+        return Posterior(scores, words.counts(), self.transitions).marginals()
 
     def _features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Every hashed feature of the words, and the word that has it."""

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -63,6 +64,13 @@ def test_pairs_equal_brute_force(spark):
     assert_rows(jaccard.similar_pairs(docs, 4, 0.85, block_texts=16), expected)
 
 
+def test_link_counts_equal_brute_force(spark):
+    rows = [*enumerate(tangled_texts()), *ODD_ROWS]
+    ends = Counter(end for *link, _ in all_links([text for _, text in rows], 4, 0.85) for end in link)
+    found = jaccard.link_counts(crowded(documents(spark, rows)), 4, 0.85, block_texts=16)
+    assert_rows(found.drop("text_key"), [(doc_id, ends[place]) for place, (doc_id, _) in enumerate(rows)])
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     rows = [(1, prose(1, 20)), (2, prose(1, 23)), (3, prose(2, 19)), (4, prose(2, 22))]
     found = jaccard.components(documents(spark, rows), 4, 0.85)
@@ -94,3 +102,4 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert rows_of(jaccard.drop_near_duplicates(documents(spark, []))) == []
+    assert rows_of(jaccard.link_counts(documents(spark, []))) == []

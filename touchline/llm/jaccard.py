@@ -32,6 +32,7 @@ from touchline.llm.words import ASCII_LOWER, sequence_hashes, split_words
 from touchline.operators.graphs import connected_components, least_linked
 from touchline.operators.ranking import number_within
 from touchline.operators.relational import aggregate
+from touchline.operators.skew import salted_join
 from touchline.sources.scratch import materialize
 
 # A block has about this many texts, or fewer if they have over a thousand shingles each.
@@ -95,6 +96,23 @@ def similar_pairs(
     return product.multiply(product.all_tiles(), _all_links, "key_a bigint, key_b bigint, similarity double")
 
 
+def link_counts(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_texts: int = BLOCK_TEXTS
+) -> DataFrame:
+    """Per row: (doc_id, text_key, n_links), the number of other rows it links with under the rules of `components`.
+
+    Exact copies and repeated rows count as links, and a row without words has none. Each tile passes on one sum per
+    text and no pair, but unlike in `components`, every tile within a group of near copies has to be multiplied.
+    """
+    product = _Product(docs, shingle_words, threshold, block_texts)
+    copied = materialize(aggregate(product.rows.where("size > 0"), ["node"], "count(*) AS copies").where("copies > 1"))
+    tiles = product.all_tiles().join(copied, "node", "left").fillna(1, "copies")
+    partial = product.multiply(tiles, _linked_rows, "node bigint, n bigint")
+    totals = materialize(aggregate(partial.union(copied.selectExpr("node", "copies - 1")), ["node"], "sum(n) AS n"))
+    counted = salted_join(product.rows, totals, ["node"], "left")
+    return counted.selectExpr("doc_id", "node AS text_key", "coalesce(n, 0) AS n_links")
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The first row of each of the `components`, with all its columns. Rows without words all stay.
 
@@ -190,7 +208,7 @@ class _Product:
             # Two texts of the tile's own group meet in both orders.
             once = ~own[right] | (nodes[left, None] < nodes[right])
             a, b = np.nonzero(once & (overlap * ratio.denominator >= union * ratio.numerator))
-            return report(nodes, left[a], right[b], overlap[a, b] / union[a, b])
+            return report(tile, left[a], right[b], overlap[a, b] / union[a, b])
 
         tiles = materialize(tiles)
         wanted = KeyFilter(tiles.select("node")).may_hold(F.col("node"))
@@ -368,12 +386,22 @@ def _overlaps(sizes: np.ndarray, shingles: np.ndarray, left: np.ndarray, right:
     return overlap
 
 
-def _spanning_links(nodes: np.ndarray, a: np.ndarray, b: np.ndarray, _: np.ndarray) -> pa.Table:
+def _spanning_links(tile: pa.Table, a: np.ndarray, b: np.ndarray, _: np.ndarray) -> pa.Table:
     """At most one link per text, connecting the same texts as all links of the tile."""
+    nodes = tile["node"].to_numpy()
     roots = nodes[least_linked(len(nodes), a, b)]
     return pa.table({"a": nodes[roots != nodes], "b": roots[roots != nodes]})
 
 
-def _all_links(nodes: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: np.ndarray) -> pa.Table:
+def _linked_rows(tile: pa.Table, a: np.ndarray, b: np.ndarray, _: np.ndarray) -> pa.Table:
+    """For each linked text, how many rows its partners in the tile stand for."""
+    copies, counts = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+    np.add.at(counts, a, copies[b])
+    np.add.at(counts, b, copies[a])
+    return pa.table({"node": tile["node"], "n": counts}).filter(counts > 0)
+
+
+def _all_links(tile: pa.Table, a: np.ndarray, b: np.ndarray, similarity: np.ndarray) -> pa.Table:
+    nodes = tile["node"].to_numpy()
     one, other = nodes[a], nodes[b]
     return pa.table({"key_a": np.minimum(one, other), "key_b": np.maximum(one, other), "similarity": similarity})

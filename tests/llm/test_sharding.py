@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_ROWS, assert_further_columns_kept, crowded, documents
 from tests.support import assert_rows, rows_of
 from touchline.llm import queries
-from touchline.llm.sharding import Shard, assign_shards, even_layout, shard_of, write_shards
+from touchline.llm.sharding import Shard, assign_shards, even_layout, shard_of, with_new_shard, write_shards
 
 UNEVEN = [replace(shard, weight=shard.number % 4) for shard in even_layout(14, 3, 2)]
 
@@ -64,6 +64,18 @@ def test_a_seventeenth_shard_takes_its_share_only_into_itself(spark):
     assert set(moved) == {16} and len(moved) == pytest.approx(40_000 / 17, rel=0.08)
 
 
+@pytest.mark.parametrize("layout", [even_layout(1), even_layout(13), UNEVEN, with_new_shard(even_layout(10)[8:])])
+def test_a_new_shard_takes_its_share_only_into_itself_in_any_layout(spark, layout):
+    grown = with_new_shard(layout)
+    moved = [new for old, new in placements(spark, layout, grown) if old != new]
+    assert set(moved) == {grown[-1].number}
+    assert len(moved) == pytest.approx(40_000 / sum(shard.weight for shard in grown), rel=0.08)
+
+
+def test_growing_full_regions_gives_the_next_even_layout():
+    assert with_new_shard(even_layout(16)) == even_layout(17)
+
+
 @pytest.mark.parametrize("layout", [[], [Shard("a", "b", 0, 0)], [Shard("a", "b", 0, -1)], [Shard("a", "b", 0)] * 2])
 def test_impossible_layouts_are_refused(spark, layout):
     with pytest.raises(ValueError):

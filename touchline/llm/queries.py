@@ -80,15 +80,16 @@ def language_predictions(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, corpus_dir: str, shards: int = 16) -> DataFrame:
-    """Each document's shard and slot, and the shard it would have if there were one more."""
+    """Each document's shard and slot, and the shard it would have if one more were added in a new region."""
     manifest = read_table(spark, corpus_dir).select(
         "doc_id",
         (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
         F.crc32(whole_text().cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    grown = sharding.shard_of(F.col("doc_id"), sharding.even_layout(shards + 1))
-    return sharding.assign_shards(manifest, sharding.even_layout(shards)).withColumn("grown_shard", grown)
+    layout = sharding.even_layout(shards)
+    grown = sharding.shard_of(F.col("doc_id"), sharding.with_new_shard(layout))
+    return sharding.assign_shards(manifest, layout).withColumn("grown_shard", grown)
 
 
 def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:

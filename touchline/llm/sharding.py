@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +34,23 @@ def even_layout(shards: int, shards_per_rack: int = 4, racks_per_region: int = 2
     """Shards of equal weight, numbered from 0, that fill one rack and one region after another.
 
     A further shard that opens a new region takes rows only into itself. One that joins a region makes that
-    region heavier, so rows also move to its other shards.
+    region heavier, so rows also move to its other shards; `with_new_shard` avoids that.
     """
     per_region = shards_per_rack * racks_per_region
     return [Shard(f"region-{n // per_region}", f"rack-{n // shards_per_rack}", n) for n in range(shards)]
 
 
+def with_new_shard(layout: Sequence[Shard], weight: float = 1.0) -> list[Shard]:
+    """The layout with one more shard, in a new region. No other weight changes, so rows move only into that shard."""
+
+    def unused(level: str) -> str:
+        taken = {getattr(shard, level) for shard in layout}
+        return next(name for n in count() if (name := f"{level}-{n}") not in taken)
+
+    number = max((shard.number for shard in layout), default=-1) + 1
+    return [*layout, Shard(unused("region"), unused("rack"), number, weight)]
+
+
 def shard_of(key: Column, layout: Sequence[Shard]) -> Column:
     """The number of the shard for `key`. Null is a key like any other; a shard of weight 0 gets nothing."""
     if len({shard.number for shard in layout}) < len(layout) or any(shard.weight < 0 for shard in layout):

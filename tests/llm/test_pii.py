@@ -54,6 +54,10 @@ def test_the_unambiguous_kinds_equal_their_plain_patterns_in_any_context():
         ("pay DE89 3704 0044 0532 0130 00 now", [("iban", "DE89 3704 0044 0532 0130 00")]),
         ("pay GB82WEST12345698765432", [("iban", "GB82WEST12345698765432")]),
         ("pay GB83WEST12345698765432", []),
+        ("pay BE68 5390 0754 7034 250 EUR", [("iban", "BE68 5390 0754 7034")]),
+        ("pay BE69 5390 0754 7034 250 EUR", []),
+        ("AT61 1904 3002 3457 3201 BE68 5390 0754 7035", [("iban", "AT61 1904 3002 3457 3201")]),
+        ("MT84 MALT 0110 0001 2345 MTLC AST0 01S.", [("iban", "MT84 MALT 0110 0001 2345 MTLC AST0 01S")]),
         ("4111 1111 1111 1111", [("card", "4111 1111 1111 1111")]),
         ("4111 1111 1111 1112", []),
         ("4111 1111 1111 1111 12/29", [("card", "4111 1111 1111 1111")]),

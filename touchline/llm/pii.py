@@ -10,6 +10,7 @@ from __future__ import annotations
 import ipaddress
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,6 +27,27 @@ SUPPORT, DOUBT = 0.35, 0.2
 # Words that announce a number which identifies a thing and not a person.
 DOUBTING_WORDS = frozenset("build checksum commit dummy invoice isbn order sample serial sku version".split())
 
+# The countries whose IBANs have each length, by the ISO 13616 registry.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+
 _CONTEXT_WORD = regex.compile(r"\p{L}+")
 
 
@@ -77,6 +99,13 @@ def looks_random(text: str) -> bool:
     return len(set(text)) >= 10 and 2 <= len(_digits(text)) < len(text)
 
 
+def _grouped_iban(length: int, countries: str) -> str:
+    """The pattern of an IBAN of exactly this length, written in groups of four."""
+    groups, rest = divmod(length - 4, 4)
+    last = f" [A-Z0-9]{{{rest}}}" if rest else ""
+    return rf"\b(?:{'|'.join(countries.split())})[0-9]{{2}}(?: [A-Z0-9]{{4}}){{{groups}}}{last}\b"
+
+
 @dataclass(frozen=True)
 class Recognizer:
     """One shape of personal data.
@@ -95,6 +124,7 @@ class Recognizer:
 
 _CARD_WORDS = "amex card carte credit debit karte kreditkarte mastercard tarjeta visa"
 _PHONE_WORDS = "call cell fax mobile phone tel telefon teléfono telephone téléphone"
+_ACCOUNT_WORDS = "account bank compte cuenta iban konto"
 _HOST_WORDS = "address client host ip login server"
 
 # (*SKIP) keeps a failed search from starting again inside the same run, which would take quadratic time.
@@ -117,7 +147,12 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban", r"[A-Z]{2}\d\d", r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7} [A-Z0-9]{0,3}[0-9])\b",
-        is_iban, 0.85, "account bank compte cuenta iban konto",
+        is_iban, 0.85, _ACCOUNT_WORDS,
+    ),
+    # Only its country tells where an IBAN stops if it ends in a letter, or if an amount or a year follows it.
+    Recognizer(
+        "iban", r"[A-Z]{2}\d\d ", "|".join(starmap(_grouped_iban, IBAN_COUNTRIES.items())),
+        is_iban, 0.85, _ACCOUNT_WORDS,
     ),
     Recognizer(
         "ipv6", r":[0-9A-Fa-f]*:", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}\b",

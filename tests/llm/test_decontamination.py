@@ -9,7 +9,7 @@ import pyarrow as pa
 from tests.llm.corpus import ODD_ROWS, assert_further_columns_kept, crowded, documents, edited, prose
 from tests.support import assert_rows, rows_of
 from touchline.llm import queries
-from touchline.llm.decontamination import GAP, MATCH, MISMATCH, align, drop_contaminated, find_leaks
+from touchline.llm.decontamination import GAP, MATCH, MISMATCH, Criteria, align, drop_contaminated, find_leaks
 
 ITEM, OTHER_ITEM = prose(1, 40), prose(2, 20)
 
@@ -80,6 +80,16 @@ def test_an_item_that_leaked_everywhere_keeps_its_seeds(spark):
     assert find_leaks(docs, items(spark, [(1, OTHER_ITEM)])).count() == 12_000
 
 
+def test_a_prompt_template_ties_a_text_only_to_the_items_that_it_holds(spark):
+    template = prose(20, 25)
+    questions = [(n, f"{template} {prose(100 + n, 12)}") for n in range(40)]
+    tests = items(spark, [*questions, *((100 + n, ITEM) for n in range(10)), (200, prose(20, 5))])
+    docs = documents(spark, [(1, f"{template} {prose(21, 50)}"), (2, questions[7][1]), (3, edited(ITEM, 0, 4))])
+    assert find_leaks(docs, tests).where("doc_id = 1").count() == 41
+    expected = [(1, 200), (2, 200), (2, 7), *((3, 100 + n) for n in range(10))]
+    assert_rows(find_leaks(docs, tests, Criteria(template_items=5)).select("doc_id", "item_id"), expected)
+
+
 def test_empty_tables(spark):
     assert rows_of(find_leaks(documents(spark, []), items(spark, [(1, ITEM)]))) == []
     assert rows_of(drop_contaminated(documents(spark, [(1, ITEM)]), items(spark, []))) == [(1, ITEM)]

@@ -39,6 +39,10 @@ class Criteria:
 
     A seed has `seed_words` words. Chance must give it less often than once in 2 ** `seed_bits` places, or
     else it must be in the rarer half of its item's n-grams.
+
+    If `template_items` is set, an n-gram that more than this many differently worded items have is taken for part of
+    a prompt template, and is no seed. An item with nothing else keeps its least shared n-grams, so an exact copy
+    is always found.
     """
 
     min_similarity: float = 0.5
@@ -46,6 +50,7 @@ class Criteria:
     enough_words: int = 13
     seed_words: int = 3
     seed_bits: float = 24.0
+    template_items: int | None = None
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
@@ -170,16 +175,26 @@ def _rare_seeds(docs: DataFrame, items: DataFrame, criteria: Criteria) -> DataFr
     counted = hashed.join(counts, "word", "left")
     ahead = f"OVER (PARTITION BY item ORDER BY at ROWS BETWEEN CURRENT ROW AND {criteria.seed_words - 1} FOLLOWING)"
     bits = f"sum(log2(({total} + 1) / (coalesce(n, 0) + 1))) {ahead}"
+    grams = counted.selectExpr("item", "gram", f"{bits} AS bits", f"count(*) {ahead} AS length")
+    grams = grams.where(f"length = {criteria.seed_words}")
+    if criteria.template_items is not None:
+        grams = _outside_templates(materialize(grams), items, criteria.template_items)
     return (
-        counted.selectExpr("item", "gram", f"{bits} AS bits", f"count(*) {ahead} AS length")
-        .where(f"length = {criteria.seed_words}")
-        .selectExpr("*", "percent_rank() OVER (PARTITION BY item ORDER BY bits DESC) AS rarer")
+        grams.selectExpr("*", "percent_rank() OVER (PARTITION BY item ORDER BY bits DESC) AS rarer")
         .where(f"bits >= {criteria.seed_bits} OR rarer <= 0.5")
         .select("gram", "item")
         .distinct()
     )
 
 
+def _outside_templates(grams: DataFrame, items: DataFrame, template_items: int) -> DataFrame:
+    """Each item's `grams` that at most `template_items` wordings have, or else those that the fewest have."""
+    worded = grams.join(items.selectExpr("item", "xxhash64(words) AS wording"), "item")
+    shared = aggregate(worded, ["gram"], "count(DISTINCT wording) AS holders").where(f"holders > {template_items:d}")
+    marked = salted_join(grams, materialize(shared), ["gram"], "left").fillna(0, "holders")
+    return marked.selectExpr("*", "min(holders) OVER (PARTITION BY item) AS fewest").where("holders = fewest")
+
+
 def _seeded_passages(docs: DataFrame, seeds: KeyFilter, seed_words: int, reach: int) -> DataFrame:
     """The words within `reach` of a possible seed, as separate passages with the places of their `hits`."""
 

@@ -43,6 +43,13 @@ def test_the_width_follows_the_difference_and_not_the_length(spark):
     assert rows_of(fingerprints.with_changes(versions(spark, pairs), "old", "new").select("width")) == [(32,), (128,)]
 
 
+def test_texts_without_line_breaks_can_be_compared_by_sentence(spark):
+    pairs = versions(spark, [("One. Is 2.5 two? Three!", "One.\nIs 2.5 two? Four!"), ("一。二。", "一。"), (None, "")])
+    changes = fingerprints.with_changes(pairs, "old", "new", separator=fingerprints.SENTENCES)
+    expected = [([*digests("Three!")], [*digests("Four!")], 0.5), ([*digests("二。")], [], 0.5), ([], [], 1.0)]
+    assert rows_of(changes.select("removed", "added", "likeness")) == expected
+
+
 def test_stored_fingerprints_are_enough_for_a_small_difference(spark):
     docs = documents(spark, [(1, lines(0, 900)), (2, lines(2, 900)), (3, lines(500, 900))])
     stored = dict(rows_of(fingerprints.with_fingerprint(docs).select("doc_id", "fingerprint")))

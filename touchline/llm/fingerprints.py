@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.text import literal
 from touchline.llm.batches import spare_name
 
 ROWS = 3
@@ -21,32 +22,37 @@ ROWS = 3
 WIDTH = 32
 GROWTH, RETRIES, PEELS = 4, 14, 24
 
+# Patterns for what separates paragraphs. Sentences suit texts that have lost their line breaks.
+LINES = "\n"
+SENTENCES = "\n|(?<=[.!?]) |(?<=[。！？])"
+
 _NO_DIGESTS = "cast(array() AS array<bigint>)"
 _FIELDS = ("place", "count", "digest", "checksum")
 
 
-def with_fingerprint(docs: DataFrame, width: int = WIDTH) -> DataFrame:
+def with_fingerprint(docs: DataFrame, width: int = WIDTH, separator: str = LINES) -> DataFrame:
     """Add the `fingerprint` of each whole text. A null, empty or blank text has the empty one.
 
     Texts with the same paragraphs, in any order and however often, have the same fingerprint.
     """
-    return docs.withColumn("fingerprint", F.expr(fingerprint(sketch(paragraph_digests("text"), width))))
+    return docs.withColumn("fingerprint", F.expr(fingerprint(sketch(paragraph_digests("text", separator), width))))
 
 
-def with_changes(rows: DataFrame, old: str, new: str, width: int = WIDTH) -> DataFrame:
+def with_changes(rows: DataFrame, old: str, new: str, width: int = WIDTH, separator: str = LINES) -> DataFrame:
     """Add the fields of `compare` for the texts in the columns `old` and `new`, where null is empty.
 
     Every row is compared by itself, so null ids and repeated rows stay.
     """
     result = spare_name(rows, "changes")
-    compared = rows.withColumn(result, F.expr(compare(version(old, width), version(new, width), width)))
+    versions = (version(text, width, separator) for text in (old, new))
+    compared = rows.withColumn(result, F.expr(compare(*versions, width)))
     fields = {name: F.col(result)[name] for name in ("removed", "added", "width", "likeness")}
     return compared.withColumns(fields).drop(result)
 
 
-def paragraph_digests(text: str) -> str:
-    """The distinct 64-bit digests of a text's lines, without surrounding spaces. Blank lines do not count."""
-    lines = rf"transform(split(coalesce(string({text}), ''), '\n'), line -> btrim(line, ' \t\r'))"
+def paragraph_digests(text: str, separator: str = LINES) -> str:
+    """The distinct 64-bit digests of a text's paragraphs, without surrounding spaces. Blank ones do not count."""
+    lines = rf"transform(split(coalesce(string({text}), ''), {literal(separator)}), line -> btrim(line, ' \t\r'))"
     return f"array_distinct(transform(array_remove({lines}, ''), paragraph -> xxhash64(paragraph)))"
 
 
@@ -85,9 +91,10 @@ def difference(old: str, new: str, width: int | str = WIDTH) -> str:
         now -> (sort_array(now.removed) AS removed, sort_array(now.added) AS added, size(now.cells) = 0 AS complete))"""
 
 
-def version(text: str, width: int = WIDTH) -> str:
+def version(text: str, width: int = WIDTH, separator: str = LINES) -> str:
     """What `compare` needs of one text: its sketch `cells`, and its `digests` to make wider sketches from."""
-    return _let(f"(digests AS digests, {sketch('digests', width)} AS cells)", digests=paragraph_digests(text))
+    digests = paragraph_digests(text, separator)
+    return _let(f"(digests AS digests, {sketch('digests', width)} AS cells)", digests=digests)
 
 
 def compare(old: str, new: str, width: int = WIDTH) -> str:

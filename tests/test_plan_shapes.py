@@ -43,6 +43,22 @@ def test_the_main_mart_scans_events_once_pruned_and_shuffles_each_side_once(plan
     assert not re.search("ReadSchema: .*(x_start|birthday|stadium)", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "mart_scans"),
+    [
+        ("check_unique_keys", 0),
+        ("check_accepted_values", 0),
+        ("check_match_relationships", 0),
+        ("check_not_null", 1),
+        ("layer_row_counts", 1),
+    ],
+)
+def test_all_event_tables_are_checked_in_one_pruned_scan(plan_of, name, mart_scans):
+    plan = plan_of(name)
+    assert plan.count("dynamic_events.parquet") == 1 + mart_scans
+    assert not re.search("ReadSchema: .*x_start", plan)
+
+
 def test_a_match_filter_reaches_both_scans(plan_of):
     plan = plan_of("match_player_sheet", match_id=2)
     assert "EqualTo(match_id,2)" in plan and "EqualTo(id,2)" in plan

@@ -7,14 +7,15 @@ command line all work from these lists.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from touchline.functions.text import one_of
+from touchline.functions.text import one_of, quoted
 from touchline.models import intermediate, marts, staging, vocabulary
 from touchline.quality.rules import (
     Rule,
+    Rules,
     accepted_values,
     known_match,
     never,
@@ -34,7 +35,8 @@ class Model:
 
     `inputs` names the arguments of `build`: earlier models, or the raw sources 'documents', 'events' and
     'phases'. In a gated build the model also waits for the checks of the models it is `guarded_by`.
-    `partition_by` names the columns that the stored table has folders for.
+    `partition_by` names the columns that the stored table has folders for. A model that is a plain `selection` of
+    events says so, which lets it be checked and counted without a scan of its own.
     """
 
     layer: str
@@ -45,6 +47,7 @@ class Model:
     rules: Sequence[Rule] = ()
     guarded_by: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    selection: intermediate.EventSelection | None = None
 
     @property
     def parents(self) -> list[str]:
@@ -129,6 +132,7 @@ CORE_MODELS = (
         grain="run",
         inputs=["stg_dynamic_events"],
         build=lambda events: intermediate.off_ball_runs(_only(events, vocabulary.RUN)),
+        selection=intermediate.RUNS,
         rules=[
             *primary_key("run_id"),
             *not_null("match_id", "player_id", "run_type"),
@@ -142,6 +146,7 @@ CORE_MODELS = (
         grain="passing option",
         inputs=["stg_dynamic_events"],
         build=lambda events: intermediate.passing_options(_only(events, vocabulary.OPTION)),
+        selection=intermediate.OPTIONS,
         rules=[*primary_key("passing_option_id"), *not_null("match_id", "player_id"), _HAS_DOCUMENT],
     ),
     Model(
@@ -150,6 +155,7 @@ CORE_MODELS = (
         grain="engagement",
         inputs=["stg_dynamic_events"],
         build=lambda events: intermediate.on_ball_engagements(_only(events, vocabulary.ENGAGEMENT)),
+        selection=intermediate.ENGAGEMENTS,
         rules=[
             *primary_key("engagement_id"),
             *not_null("match_id", "engagement_type"),
@@ -227,6 +233,7 @@ POSSESSION_MODELS = (
         grain="possession",
         inputs=["stg_dynamic_events"],
         build=lambda events: intermediate.player_possessions(_only(events, vocabulary.POSSESSION)),
+        selection=intermediate.POSSESSIONS,
         rules=[*primary_key("possession_id"), *not_null("match_id", "player_id"), _HAS_DOCUMENT],
     ),
     Model(
@@ -266,3 +273,21 @@ def derive(sources: Mapping[str, DataFrame], models: Iterable[Model]) -> dict[st
     for model in models:
         tables[model.name] = model.build(*(tables[name] for name in model.inputs))
     return tables
+
+
+def derive_for_checks(sources: Mapping[str, DataFrame], rules: Rules) -> tuple[dict[str, DataFrame], Rules]:
+    """Tables and rules that find what `rules` would on the derived models, in one scan for all event tables.
+
+    Those become one table with the columns of all, and each rule picks only among its own model's rows.
+    """
+    models = with_upstream(rules)
+    tables, rules = derive(sources, models), dict(rules)
+    selections = {model.name: model.selection for model in models if model.selection and model.name in rules}
+    if not selections:
+        return tables, rules
+    events = tables["stg_dynamic_events"]
+    columns = dict.fromkeys(map(quoted, events.columns))
+    for name, selection in selections.items():
+        columns |= dict.fromkeys(column for column in selection.columns if column not in events.columns)
+        rules[name] = [replace(rule, picks=f"({selection.condition}) AND ({rule.picks})") for rule in rules[name]]
+    return tables | dict.fromkeys(["stg_dynamic_events", *selections], events.selectExpr(*columns)), rules

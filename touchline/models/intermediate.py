@@ -6,6 +6,8 @@ stay: finding them is the job of the checks.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from touchline.functions.text import fixture_label, surrogate_key
@@ -67,8 +69,19 @@ def appearances(documents: DataFrame) -> DataFrame:
     return _who_played(staging.rosters(documents)).selectExpr(*_APPEARANCE, *_MATCH_CONTEXT)
 
 
-def _one_event_type(events: DataFrame, condition: str, key: str, *columns: str) -> DataFrame:
-    return events.where(condition).selectExpr(
+@dataclass(frozen=True)
+class EventSelection:
+    """A table that only filters events and renames their columns, both stated in SQL."""
+
+    condition: str
+    columns: tuple[str, ...]
+
+    def of(self, events: DataFrame) -> DataFrame:
+        return events.where(self.condition).selectExpr(*self.columns)
+
+
+def _one_event_type(condition: str, key: str, *columns: str) -> EventSelection:
+    common = (
         f"{surrogate_key('match_id', 'event_id')} AS {key}",
         "event_id",
         "match_id",
@@ -80,85 +93,94 @@ def _one_event_type(events: DataFrame, condition: str, key: str, *columns: str)
         "team_id",
         "team_shortname AS team_name",
         "player_position AS position_acronym",
-        *columns,
     )
+    return EventSelection(condition, common + columns)
+
+
+RUNS = _one_event_type(
+    IS_RUN,
+    "run_id",
+    "event_subtype AS run_type",
+    "x_start",
+    "y_start",
+    "x_end",
+    "y_end",
+    "third_start",
+    "third_end",
+    "distance_covered AS distance_covered_m",
+    "speed_avg AS speed_avg_kmh",
+    "dangerous AS is_dangerous",
+    "targeted AS was_targeted",
+    "received AS was_received",
+    "intended_run_behind AS is_run_in_behind",
+    "break_defensive_line AS breaks_defensive_line",
+    "xthreat",
+    "lead_to_shot AS led_to_shot",
+    "lead_to_goal AS led_to_goal",
+)
 
 
 def off_ball_runs(events: DataFrame) -> DataFrame:
     """Runs made while a team-mate has the ball."""
-    return _one_event_type(
-        events,
-        IS_RUN,
-        "run_id",
-        "event_subtype AS run_type",
-        "x_start",
-        "y_start",
-        "x_end",
-        "y_end",
-        "third_start",
-        "third_end",
-        "distance_covered AS distance_covered_m",
-        "speed_avg AS speed_avg_kmh",
-        "dangerous AS is_dangerous",
-        "targeted AS was_targeted",
-        "received AS was_received",
-        "intended_run_behind AS is_run_in_behind",
-        "break_defensive_line AS breaks_defensive_line",
-        "xthreat",
-        "lead_to_shot AS led_to_shot",
-        "lead_to_goal AS led_to_goal",
-    )
+    return RUNS.of(events)
+
+
+OPTIONS = _one_event_type(
+    IS_OPTION,
+    "passing_option_id",
+    "player_in_possession_id",
+    "player_in_possession_name",
+    "x_start",
+    "y_start",
+    "third_start",
+    "xthreat",
+    "dangerous AS is_dangerous",
+    "difficult_pass_target AS is_difficult_target",
+    "targeted AS was_targeted",
+    "received AS was_received",
+    "received_in_space AS was_received_in_space",
+    "first_line_break AS breaks_first_line",
+    "last_line_break AS breaks_last_line",
+)
 
 
 def passing_options(events: DataFrame) -> DataFrame:
     """Moments at which a player is available for a pass."""
-    return _one_event_type(
-        events,
-        IS_OPTION,
-        "passing_option_id",
-        "player_in_possession_id",
-        "player_in_possession_name",
-        "x_start",
-        "y_start",
-        "third_start",
-        "xthreat",
-        "dangerous AS is_dangerous",
-        "difficult_pass_target AS is_difficult_target",
-        "targeted AS was_targeted",
-        "received AS was_received",
-        "received_in_space AS was_received_in_space",
-        "first_line_break AS breaks_first_line",
-        "last_line_break AS breaks_last_line",
-    )
+    return OPTIONS.of(events)
+
+
+ENGAGEMENTS = _one_event_type(
+    IS_ENGAGEMENT,
+    "engagement_id",
+    "event_subtype AS engagement_type",
+    "player_in_possession_id",
+    "player_in_possession_name",
+    "x_start",
+    "y_start",
+    "third_start",
+    "distance_covered AS distance_covered_m",
+    "speed_avg AS speed_avg_kmh",
+    "interplayer_distance_min AS closest_distance_m",
+    "beaten_by_possession AS was_beaten_by_ball",
+    "beaten_by_movement AS was_beaten_by_movement",
+    "stop_possession_danger AS stopped_danger",
+    "reduce_possession_danger AS reduced_danger",
+    "force_backward AS forced_backward_pass",
+    "pressing_chain AS part_of_pressing_chain",
+)
 
 
 def on_ball_engagements(events: DataFrame) -> DataFrame:
     """A defender pressing or containing the player on the ball."""
-    return _one_event_type(
-        events,
-        IS_ENGAGEMENT,
-        "engagement_id",
-        "event_subtype AS engagement_type",
-        "player_in_possession_id",
-        "player_in_possession_name",
-        "x_start",
-        "y_start",
-        "third_start",
-        "distance_covered AS distance_covered_m",
-        "speed_avg AS speed_avg_kmh",
-        "interplayer_distance_min AS closest_distance_m",
-        "beaten_by_possession AS was_beaten_by_ball",
-        "beaten_by_movement AS was_beaten_by_movement",
-        "stop_possession_danger AS stopped_danger",
-        "reduce_possession_danger AS reduced_danger",
-        "force_backward AS forced_backward_pass",
-        "pressing_chain AS part_of_pressing_chain",
-    )
+    return ENGAGEMENTS.of(events)
+
+
+POSSESSIONS = _one_event_type(IS_POSSESSION, "possession_id", "xshot", "xloss", "end_type")
 
 
 def player_possessions(events: DataFrame) -> DataFrame:
     """A player in control of the ball, with the chances of a shot and of a loss, and how it ended."""
-    return _one_event_type(events, IS_POSSESSION, "possession_id", "xshot", "xloss", "end_type")
+    return POSSESSIONS.of(events)
 
 
 def phases_of_play(phases: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.functions.text import literal
 from touchline.models import catalog, marts, staging
 from touchline.models.queries import mart_inputs
 from touchline.operators.relational import row_counts, union_all
@@ -26,7 +27,7 @@ def _findings(spark: SparkSession, feed_dir: str, kind: str) -> DataFrame:
         for model in (*catalog.CORE_MODELS, *catalog.PHASE_MODELS)
         if (of_kind := [rule for rule in model.rules if rule.name == kind])
     }
-    return rules.findings(_models(spark, feed_dir, declared), declared)
+    return rules.findings(*catalog.derive_for_checks(Feeds(spark, feed_dir).sources(), declared))
 
 
 def check_not_null(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -114,9 +115,19 @@ def check_event_rosters(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """How many rows each model of each layer has."""
+    """How many rows each model of each layer has. The event tables are counted in one scan."""
     tables = _models(spark, feed_dir, [model.name for model in catalog.ALL_MODELS])
-    return row_counts(spark, {(model.layer, model.name): tables[model.name] for model in catalog.ALL_MODELS})
+    of_events, others = [], {}
+    for model in catalog.ALL_MODELS:
+        if model.selection or model.name == "stg_dynamic_events":
+            condition = model.selection.condition if model.selection else "true"
+            of_events.append(f"{literal(model.layer)}, {literal(model.name)}, count_if({condition})")
+        else:
+            others[model.layer, model.name] = tables[model.name]
+    stacked = f"stack({len(of_events)}, {', '.join(of_events)}) AS (layer, model, row_count)"
+    counts = tables["stg_dynamic_events"].selectExpr(stacked).union(row_counts(spark, others))
+    # One row per model.
+    return counts.repartition(1).sortWithinPartitions("layer", "model")
 
 
 def profile_candidate_keys(spark: SparkSession, feed_dir: str) -> DataFrame:

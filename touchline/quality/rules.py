@@ -7,6 +7,7 @@ once for each rule that picks it, and counts are combined before the shuffle.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -126,11 +127,11 @@ def _picked_rows(table: DataFrame, checks: Sequence[tuple[int, Rule]]) -> DataFr
 
 def _broken_groups(tables: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
     checks = _numbered(rules)
-    picked = union_all(
-        _picked_rows(tables[name], [(number, rule) for number, model, rule in checks if model == name])
-        for name, declared in rules.items()
-        if declared
-    )
+    # Names that stand for the same DataFrame share its scan.
+    by_table = defaultdict(list)
+    for number, model, rule in checks:
+        by_table[tables[model]].append((number, rule))
+    picked = union_all(_picked_rows(table, own) for table, own in by_table.items())
     groups = aggregate(picked, ["check", "match_id", "value"], "count(*) AS n").where(_per_check(rules, "breaks"))
     for parent in sorted({rule.parent for _, _, rule in checks if rule.parent}):
         known = tables[parent].selectExpr("match_id AS known_match_id")

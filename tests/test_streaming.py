@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the order of arrival, the batches and the restarts."""
 
 import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -99,6 +100,33 @@ def test_a_batch_reads_and_rewrites_only_the_range_of_its_match(spark, warehouse
     assert [Path(path).name for path in latest.unused_paths()] == ["_range=2", "_version=2", "_version=3"]
 
 
+def test_a_batch_of_events_is_shuffled_once_and_sorted_once(spark, awkward_feeds, warehouse, capsys, monkeypatch):
+    write = Table._write
+
+    def explained_write(table, writer, number):
+        writer._df.explain("formatted")
+        return write(table, writer, number)
+
+    monkeypatch.setattr(Table, "_write", explained_write)
+    events = Feeds(spark, awkward_feeds).stream("dynamic_events")
+    jobs.keep_latest_events(events, warehouse.table("live", "latest")).awaitTermination()
+    assert re.findall(r"^\(\d+\) (Exchange|Sort)\b", capsys.readouterr().out, re.MULTILINE) == ["Exchange", "Sort"]
+
+
+def test_a_large_match_is_divided_between_tasks_without_parting_versions(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_ROWS_PER_TASK", 50)
+    latest, folder = warehouse.table("live", "latest"), tmp_path / "dynamic_events.parquet"
+    folder.mkdir()
+    for duration in (2.0, 1.0):
+        rows = [event(1, number, 101, 10, duration=duration) for number in range(90)]
+        pq.write_table(arrow_feed("dynamic_events", rows), folder / f"{duration}.parquet")
+        jobs.keep_latest_events(Feeds(spark, str(tmp_path)).stream("dynamic_events"), latest).awaitTermination()
+
+    stored = latest.read()
+    assert len(stored.inputFiles()) == 4 and stored.columns == arrow_feed("dynamic_events", rows).column_names
+    assert_rows(stored.select("event_id", "duration"), [(row["event_id"], 2.0) for row in rows])
+
+
 def test_events_without_a_key_are_set_aside_once(spark, awkward_feeds, warehouse):
     for _ in range(2):
         stream_distinct_events(spark, awkward_feeds, warehouse.root)

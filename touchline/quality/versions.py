@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from touchline.operators.ranking import number_within
@@ -31,8 +33,11 @@ def latest_versions(events: DataFrame) -> DataFrame:
     return greatest_per_key(events.where(HAS_EVENT_KEY), EVENT_KEY, VERSION_ORDER, "count(*) AS versions")
 
 
-def latest_rows(events: DataFrame) -> DataFrame:
-    """Each keyed event's winning row, whole. The remaining columns settle any tie that is left."""
-    remaining = [name for name in events.columns if name not in (*EVENT_KEY, *VERSION_ORDER)]
+def latest_rows(events: DataFrame, groups: Sequence[str] = EVENT_KEY) -> DataFrame:
+    """Each keyed event's winning row, whole. The remaining columns settle any tie that is left.
+
+    `groups` may add columns that follow from the key. Events already partitioned by them are not shuffled again.
+    """
+    remaining = [name for name in events.columns if name not in (*groups, *VERSION_ORDER)]
     order = [f"-{name}" for name in (*VERSION_ORDER, *remaining)]
-    return number_within(events.where(HAS_EVENT_KEY), EVENT_KEY, order, limit=1).drop("position")
+    return number_within(events.where(HAS_EVENT_KEY), groups, order, limit=1).drop("position")

@@ -27,6 +27,13 @@ from touchline.sources.scratch import scratch_folder
 # Merges make reading slower, so after this many the table is rewritten as one folder.
 MERGES_BEFORE_REWRITE = 32
 
+# The tasks that rewrite ranges are small until every core has one, and then grow to what can be sorted in memory.
+MIN_ROWS_PER_TASK = 50_000
+MAX_ROWS_PER_TASK = 1_000_000
+
+# Reduces each group of rows, given the rows and the columns to group them by, which it keeps.
+Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 class MissingTableError(LookupError):
     """The table was never built, or has been dropped."""
@@ -122,27 +129,34 @@ class Table:
         self._publish(current.followed_by(folders=folders, schema=current.schema, merge_key=list(key)))
         return _without_removals(self._read_merges(schema, folders[-1:]))
 
-    def rewrite_ranges(self, rows: DataFrame, ranged_by: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite_ranges(self, rows: DataFrame, ranged_by: str, key: Sequence[str], combine: Combine) -> None:
         """Replace each range that `rows` fall in by what `combine` makes of its stored and its new rows.
 
         `ranged_by` is an integer expression, never null, with a folder for each value. Other ranges are neither
         read nor written and nothing piles up to be compacted, so the cost does not grow with the table.
+
+        The rows are shuffled once, by range and `key`, which serves both `combine` and the write. A range that is
+        too large for one task is divided between keys.
         """
         current = self._current()
-        touched, kept = current.folders, []
+        arriving = dict(aggregate(rows, [ranged_by], "count(*)").collect())
+        touched, kept, size = current.folders, [], sum(arriving.values())
         if current.ranged_by == ranged_by:
-            names = {f"_range={number}" for (number,) in rows.selectExpr(ranged_by).distinct().collect()}
+            names = {f"_range={number}" for number in arriving}
             touched = [folder for folder in current.folders if posixpath.basename(folder) in names]
             kept = [folder for folder in current.folders if posixpath.basename(folder) not in names]
         if touched:
-            rows = rows.unionByName(self._read_folders(rows.schema, touched) if kept else self.read())
-        combined = combine(rows)
-        writer = combined.selectExpr("*", f"{ranged_by} AS _range").hint("rebalance", "_range").write
-        folder = self._write(writer.partitionBy("_range"), current.number + 1)
+            stored = self._read_folders(rows.schema, touched) if kept else self.read()
+            rows, size = rows.unionByName(stored), size + stored.count()
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(min(1 + size // MIN_ROWS_PER_TASK, cores), 1 + size // MAX_ROWS_PER_TASK)
+        groups = ["_range", *key]
+        combined = combine(rows.selectExpr("*", f"{ranged_by} AS _range").repartitionByRange(tasks, *groups), groups)
+        folder = self._write(combined.write.partitionBy("_range"), current.number + 1)
         written = Folder(self.spark, f"{self.location}/{folder}").names()
         ranges = kept + [f"{folder}/{name}" for name in written if name.startswith("_range=")]
         layout = {"folders": ranges, "ranged_by": ranged_by} if ranges else {"folders": [folder]}
-        self._publish(current.followed_by(schema=combined.schema.jsonValue(), **layout))
+        self._publish(current.followed_by(schema=combined.drop("_range").schema.jsonValue(), **layout))
 
     def drop(self) -> None:
         current = self._current()

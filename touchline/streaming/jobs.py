@@ -60,7 +60,7 @@ def keep_latest_events(events: DataFrame, latest: Table, every: str | None = Non
     """
 
     def upsert(batch: DataFrame, _: int) -> None:
-        latest.rewrite_ranges(batch.where(HAS_EVENT_KEY), f"match_id div {MATCHES_PER_RANGE}", latest_rows)
+        latest.rewrite_ranges(batch.where(HAS_EVENT_KEY), f"match_id div {MATCHES_PER_RANGE}", EVENT_KEY, latest_rows)
 
     return _for_each_batch(events, upsert, latest, every)
 

@@ -1,11 +1,17 @@
-"""Updates and the file stream can give every provider column a typed column. The files are made up."""
+"""Giving every provider column a typed column, and what that costs. The files are made up."""
 
 import pyarrow.parquet as pq
 
 from tests.builders import arrow_feed, offered, two_matches, write_feeds
 from tests.support import assert_rows
+from touchline.ingest.loading import staged_columns
+from touchline.models.catalog import with_upstream
+from touchline.operators.relational import literal_table
+from touchline.plans import inventory
 from touchline.plans.queries import update_warehouse
+from touchline.sources import csv_files
 from touchline.sources.csv_files import headers_of, problems, with_further_values
+from touchline.sources.schemas import EVENT_FILES
 from touchline.streaming.queries import LAYER, stream_ingest_event_files
 
 FIRST, SECOND = (f"dynamic_events/{match}_dynamic_events.csv" for match in (8, 9))
@@ -34,3 +40,52 @@ def test_a_restarted_stream_keeps_its_columns_and_loses_no_value(spark, tmp_path
     values = with_further_values(stored, headers_of(stored)).selectExpr("match_id", "Pace", "pace_", "_further['spin']")
     assert_rows(values, [(8, 7, 2.5, None), (9, None, 3.0, "left"), (9, None, None, None)])
     assert_rows(problems(stored), [(SECOND, 3, "bad_value", "pace", "fast")])
+
+
+def test_only_files_with_further_columns_are_split_to_infer_types(spark, monkeypatch):
+    lines, split = csv_files.lines, []
+
+    def noted_lines(*arguments, **options):
+        split.append(lines(*arguments, **options))
+        return split[-1]
+
+    monkeypatch.setattr(csv_files, "lines", noted_lines)
+    contents = {FIRST: "match_id,period\n8,1\n", SECOND: "period,pace,bare\nhalf,3\n2,2.5,,surplus\n"}
+    files = literal_table(spark, contents.items(), "path string, content string")
+    assert staged_columns(files, EVENT_FILES, wide=True) == {**EVENT_FILES.columns, "bare": "string", "pace": "double"}
+    assert_rows(split[0].select("path", "line_number"), [(SECOND, 1), (SECOND, 2), (SECOND, 3)])
+
+
+def test_a_narrow_file_has_nulls_for_the_columns_of_a_wide_one(spark):
+    contents = {FIRST: "b\n1\nx\n", SECOND: "d,c,a\nyes,y,2\n"}
+    files = literal_table(spark, contents.items(), "path string, content string")
+    rows = csv_files.read_columns(files, {"a": "bigint", "b": "bigint", "c": "bigint", "d": "boolean"})
+    assert_rows(rows.select(*"abcd"), [(None, 1, None, None), (None, None, None, None), (2, None, None, True)])
+    assert_rows(problems(rows), [(FIRST, 3, "bad_value", "b", "x"), (SECOND, 2, "bad_value", "c", "y")])
+
+
+def test_files_that_crowd_into_one_of_several_splits_are_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    files = spark.range(400 * cores, numPartitions=cores).where("id < 400").selectExpr("string(id) AS path")
+    tasks = csv_files.spread_for_parsing(files, cores).selectExpr("spark_partition_id() AS task")
+    shares = [share for _, share in tasks.groupBy("task").count().collect()]
+    assert sum(shares) == 400 and max(shares) <= max(400 / cores, 25)
+    assert csv_files.spread_for_parsing(files, csv_files.SPLITS_PER_CORE * cores) is files
+
+
+def test_a_wide_table_is_catalogued_from_column_batches(spark, warehouse, capsys, monkeypatch):
+    [model] = with_upstream(["stg_dynamic_events"])
+    kinds = {n: ("bigint", "string", "double")[n % 3] for n in range(120)}
+    rows = spark.range(100).selectExpr(*(f"{kind}(if(id < {n}, id, NULL)) AS c{n}" for n, kind in kinds.items()))
+    warehouse.store(model.layer, model.name, rows.coalesce(1))
+    collect = type(rows).collect
+
+    def explained_collect(frame):
+        frame.explain()
+        return collect(frame)
+
+    monkeypatch.setattr(type(rows), "collect", explained_collect)
+    described = inventory.catalogue(warehouse, [model]).select("column_name", "data_type", "row_count", "filled_rows")
+    assert sorted(described.collect()) == sorted((f"c{n}", kind, 100, min(n, 100)) for n, kind in kinds.items())
+    plans = capsys.readouterr().out
+    assert "Batched: true" in plans and "Batched: false" not in plans

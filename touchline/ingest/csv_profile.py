@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,24 +20,32 @@ def _headed(files: DataFrame, file_types: Sequence[FileType]) -> DataFrame:
     return csv_files.with_headers(chosen).selectExpr("*", "substring_index(path, '/', 1) AS file_type")
 
 
-def infer_column_types(files: DataFrame, file_types: Sequence[FileType] = CSV_FILE_TYPES) -> DataFrame:
+def infer_column_types(
+    files: DataFrame, file_types: Sequence[FileType] = CSV_FILE_TYPES, known: Collection[str] = ()
+) -> DataFrame:
     """Every header name per file type, with the narrowest type that takes all of its values.
 
     No value is left out as in sampling, so one fraction among a billion integers makes a column double.
+    Names whose type is already `known` are not reported, and a file with no other name is not split into records.
     """
     # A repeated name counts at its first place only.
-    names = "transform(header, (name, i) -> if(array_position(header, name) = i + 1, name, NULL)) AS names"
+    wanted = "array_position(header, name) = i + 1" + (f" AND NOT {one_of('name', known)}" if known else "")
+    names = f"transform(header, (name, i) -> if({wanted}, name, NULL)) AS names"
     headed = _headed(files, file_types).selectExpr("*", names)
-    # The header line mentions each name once, without a value.
-    filled = "transform(fields, (value, i) -> if(value = '', NULL, (get(names, i) AS name, value AS value)))"
-    mentions = "transform(names, name -> (name AS name, string(NULL) AS value))"
+    headed = headed.withColumn("body", F.expr("if(exists(names, name -> name IS NOT NULL), body, '')"))
     lines = csv_files.lines(headed, ["path", "file_type", "names"], with_header=True)
-    cells = lines.selectExpr("file_type", f"if(header IS NULL, {filled}, {mentions}) AS cells")
+    # The header line mentions each name once, without a value.
+    cell = "inline(arrays_zip(names, fields)) AS (name, field)"
+    cells = (
+        lines.selectExpr("file_type", "header IS NULL AS is_record", cell)
+        .where("name IS NOT NULL AND (field <> '' OR NOT is_record)")
+        .selectExpr("file_type", "name", "if(is_record, field, NULL) AS value")
+    )
     narrowest = " ".join(
         f"WHEN count({convert('value', kind)}) = count(value) THEN '{kind}'" for kind in CONVERTIBLE_TYPES
     )
     return aggregate(
-        cells.selectExpr("file_type", "inline_outer(cells)").where("name IS NOT NULL"),
+        cells,
         ["file_type", "name AS column_name"],
         f"CASE WHEN count(value) = 0 THEN 'string' {narrowest} ELSE 'string' END AS inferred_type",
         "count_if(value IS NULL) AS files",

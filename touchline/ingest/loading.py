@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from touchline.ingest.csv_profile import infer_column_types
@@ -37,16 +39,16 @@ def load_csv_files(files: DataFrame, file_type: FileType, warehouse: Warehouse,
     return stored
 
 
-def inferred_columns(files: DataFrame, file_type: FileType) -> dict[str, str]:
-    """Every name in any file's header, with the type that all of its values call for."""
-    inferred = infer_column_types(files, [file_type]).select("column_name", "inferred_type")
+def inferred_columns(files: DataFrame, file_type: FileType, known: Collection[str] = ()) -> dict[str, str]:
+    """Every name in any file's header but the `known` ones, with the type that all of its values call for."""
+    inferred = infer_column_types(files, [file_type], known).select("column_name", "inferred_type")
     return dict(sorted(inferred.collect()))
 
 
 def staged_columns(files: DataFrame, file_type: FileType, wide: bool) -> dict[str, str]:
     """The declared columns. If `wide`, a pass over the files adds every further one with its inferred type."""
-    inferred = inferred_columns(files, file_type) if wide else {}
-    return {**file_type.columns, **{name: kind for name, kind in inferred.items() if name not in file_type.columns}}
+    further = inferred_columns(files, file_type, known=file_type.columns) if wide else {}
+    return {**file_type.columns, **further}
 
 
 def read_with_inferred_types(files: DataFrame, file_type: FileType) -> DataFrame:

@@ -4,27 +4,46 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField
 
-from touchline.functions.text import literal, quoted
+from touchline.functions.text import quoted
 from touchline.models.catalog import CORE_MODELS, EVENT_GROUP, Model, direct_needs
-from touchline.operators.relational import literal_table, union_all
+from touchline.operators.relational import literal_table
 from touchline.sources.csv_files import READER_COLUMNS, header_name
 from touchline.sources.folder import Folder
 from touchline.sources.raw_zone import RawZone
 from touchline.sources.scratch import scratch_steps
 from touchline.sources.warehouse import Warehouse
+from touchline.threads import submit
 
 _BOOKKEEPING = {*READER_COLUMNS, EVENT_GROUP} - {"_source_file"}
 
+_CATALOGUE_SCHEMA = (
+    "layer string, model string, column_name string, data_type string, row_count bigint, filled_rows bigint,"
+    " checks bigint, depends_on string"
+)
+
+# Spark counts a few columns straight from Parquet's batches. For hundreds it builds each row, which is far slower.
+COLUMNS_PER_SCAN = 16
+SCANS_AT_ONCE = 4
+
 
 def catalogue(warehouse: Warehouse, models: Sequence[Model] = CORE_MODELS) -> DataFrame:
     """One row per column of each stored model: its type, filled rows and checks, and the model's lineage.
 
-    Each table is scanned once and nothing is changed. Provider columns go by their names in the files.
+    Each column is read once and nothing is changed. Provider columns go by their names in the files.
     """
-    return union_all(_describe(model, warehouse.read(model.layer, model.name)) for model in models)
+    tables = [(model, warehouse.read(model.layer, model.name)) for model in models]
+    with ThreadPoolExecutor(SCANS_AT_ONCE) as pool:
+        scans = [
+            submit(pool, warehouse.spark, _describe, model, rows, columns)
+            for model, rows in tables
+            for columns in _column_groups(rows)
+        ]
+    return literal_table(warehouse.spark, [row for scan in scans for row in scan.result()], _CATALOGUE_SCHEMA)
 
 
 def leftovers(warehouse: Warehouse, raw_zone: RawZone | None = None) -> DataFrame:
@@ -45,17 +64,25 @@ def _kind_of(path: str) -> str:
     return {"_progress": "stream_progress", "_draft": "draft"}.get(label, "old_version")
 
 
-def _describe(model: Model, rows: DataFrame) -> DataFrame:
+def _column_groups(rows: DataFrame) -> list[list[StructField]]:
+    """The columns to describe, a scan's worth at a time. Groups of one type share their compiled code."""
     columns = [column for column in rows.schema if column.name not in _BOOKKEEPING and header_name(column)]
-    facts = (
-        f"""({literal(header_name(column))} AS column_name, '{column.dataType.simpleString()}' AS data_type,
-        count(*) AS row_count, count({quoted(column.name)}) AS filled_rows,
-        {sum(rule.column == column.name for rule in model.rules)}L AS checks)"""
-        for column in columns
-    )
-    return rows.selectExpr(f"array({', '.join(facts)}) AS facts").selectExpr(
-        f"'{model.layer}' AS layer",
-        f"'{model.name}' AS model",
-        "inline(facts)",
-        f"nullif('{','.join(direct_needs(model))}', '') AS depends_on",
-    )
+    columns.sort(key=lambda column: column.dataType.simpleString())
+    return [columns[start : start + COLUMNS_PER_SCAN] for start in range(0, len(columns), COLUMNS_PER_SCAN)]
+
+
+def _describe(model: Model, rows: DataFrame, columns: Sequence[StructField]) -> list[tuple]:
+    [(row_count, *filled)] = rows.selectExpr("count(*)", *(f"count({quoted(c.name)})" for c in columns)).collect()
+    return [
+        (
+            model.layer,
+            model.name,
+            header_name(column),
+            column.dataType.simpleString(),
+            row_count,
+            filled_rows,
+            sum(rule.column == column.name for rule in model.rules),
+            ",".join(direct_needs(model)) or None,
+        )
+        for column, filled_rows in zip(columns, filled)
+    ]

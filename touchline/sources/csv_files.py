@@ -13,6 +13,7 @@ with its line, so a cut-off file spoils only its last record.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from touchline.functions.text import literal, quoted
 MAX_BYTES_IN_PLACE = 8 << 20
 LINES_PER_SHARE = 500
 
+# With this many splits for each core, uneven ones even out.
+SPLITS_PER_CORE = 4
+
 # What `read_columns` adds to the files' own columns.
 READER_COLUMNS = ("_source_file", "_loaded_at", "_line_number", "_header", "_record", "_problems")
 
@@ -51,11 +55,14 @@ def _split_fields(line: str) -> str:
 def spread_for_parsing(files: DataFrame, partitions: int) -> DataFrame:
     """Deal the files out to every core if they arrive in too few `partitions`.
 
-    Parsing costs far more than reading, so one split can be worth the whole cluster. A large input has
-    enough splits, and is parsed where it is read.
+    Parsing costs far more than reading, so one split can be worth the whole cluster. A split for each core is not
+    enough, since the wanted files may lie in a few of them. A large input has many, and is parsed where it is read.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores) if 2 * partitions <= cores else files
+    if partitions >= SPLITS_PER_CORE * cores:
+        return files
+    # Two tasks for each split, rounded up so that every core gets the same number.
+    return files.repartition(cores * max(ceil(2 * partitions / cores), 1), "path")
 
 
 def with_headers(files: DataFrame) -> DataFrame:
@@ -107,11 +114,10 @@ def read_columns(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     # Each type's columns are converted as one array. An expression per column would generate far more
     # code, and takes up to twice as long.
     by_type = {kind: [name for name in columns if columns[name] == kind] for kind in _TYPES}
-    place = "name -> int(array_position(header, name)) - 1"
     layout = {
         "width": "size(header)",
         "has_others": f"size(array_except(header, {_array(columns)})) > 0",
-        **{f"{kind}_places": f"transform({_array(names)}, {place})" for kind, names in by_type.items()},
+        **{f"{kind}_places": _places(names) for kind, names in by_type.items()},
     }
     located = with_headers(files).selectExpr("*", *(f"{value} AS {name}" for name, value in layout.items()))
     values = {
@@ -120,7 +126,7 @@ def read_columns(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     }
     slots = {name: slot for names in by_type.values() for slot, name in enumerate(names)}
     rows = lines(located, ["path", *layout]).selectExpr("*", _computed_once(values)).selectExpr(
-        *(f"{kind}_values[{slots[name]}] AS value" for name, kind in columns.items()),
+        *(f"get({kind}_values, {slots[name]}) AS value" for name, kind in columns.items()),
         "path",
         "localtimestamp() AS loaded_at",
         "line_number",
@@ -205,6 +211,15 @@ def _array(names: Iterable[str]) -> str:
     return f"CAST(array({', '.join(map(literal, names))}) AS array<string>)"
 
 
+def _places(names: Sequence[str]) -> str:
+    """SQL: where `header` has each of the names, or -1, as far as the last name that it has.
+
+    Ending there spares a narrow file's records the work for columns that only wider files have.
+    """
+    last = f"array_max(transform(header, name -> int(array_position({_array(names)}, name))))"
+    return f"transform(slice({_array(names)}, 1, coalesce({last}, 0)), name -> int(array_position(header, name)) - 1)"
+
+
 def _problems(by_type: Mapping[str, Sequence[str]]) -> str:
     """SQL: a record's wrong length, and each filled field that its conversion turned into null."""
     wrong_length = "('field_count' AS problem, string(NULL) AS column_name, string(NULL) AS raw_value)"
